@@ -15,7 +15,6 @@ from airstrata.operators.reports import measure_series
 from airstrata.operators.scoring import adjusted_rand_index, count_cells
 from airstrata.sources.center_sets import SEASON_CENTERS
 from airstrata.sources.readings import DIMENSIONS, FEATURES, MEASURES, invalid_readings, to_points
-from airstrata.storage.checkpoints import checkpoint
 from airstrata.storage.folders import Location, side_by_side
 from airstrata.storage.tables import AppendTable, KeyedTable
 from airstrata.streaming.feeds import for_each_batch, writer
