@@ -31,8 +31,8 @@ COLLECTED_ROWS = Limit("spark.airstrata.collectedRows", 4096)
 TASK_ROWS = Limit("spark.airstrata.taskRows", 400_000)
 # Most points in one tile of a neighbour search.
 TILE_POINTS = Limit("spark.airstrata.tilePoints", 8192)
-# Most entries in one node of the directory over the tiles.
-DIRECTORY_FANOUT = Limit("spark.airstrata.directoryFanout", 128)
+# Most children of one node in the directory over the tiles, and in trees that merge partial results.
+FANOUT = Limit("spark.airstrata.fanout", 128)
 # Largest group that one task clusters by density peaks. Larger groups are tiled.
 PEAKS_GROUP_POINTS = Limit("spark.airstrata.peaksGroupPoints", 16_384)
 # Most points near cluster borders that a k-means run keeps between two passes over its table.

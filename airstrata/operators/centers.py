@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.functions.metrics import EUCLIDEAN, Metric, MetricLike, as_metric
-from airstrata.functions.sql import NAN, aggregate, array, elements, matrix, struct
+from airstrata.functions.sql import aggregate, array, elements, matrix, struct
 from airstrata.limits import COLLECTED_ROWS
 from airstrata.operators.blocks import coordinates, schema_of
 from airstrata.operators.joins import join_on, literal_rows, pair_with
@@ -76,12 +76,12 @@ def _fits_inline(metric: Metric, clusters: int, dimensions: int) -> bool:
 
 
 def _nearest_sql(centers: str, clusters: int, dimensions: int, metric: Metric) -> str:
-    # NaN sorts after all distances and a null place before all places, so the last entry wins only
-    # if no distance is defined.
+    # Naming each distance twice makes it a common subexpression, which Spark compiles as a method of
+    # its own. Written once, they would all land in one method that is too long for the JIT compiler.
     point = elements("features", dimensions)
-    distances = (metric.sql(point, elements(f"get({centers}, {place})", dimensions)) for place in range(clusters))
-    entries = [f"struct(coalesce({found}, {NAN}) AS distance, {at} AS place)" for at, found in enumerate(distances)]
-    return f"least({', '.join(entries)}, struct({NAN} AS distance, int(NULL) AS place))"
+    distances = [metric.sql(point, elements(f"get({centers}, {place})", dimensions)) for place in range(clusters)]
+    smallest = f"least({', '.join(distances)}, NULL)"
+    return f"struct({smallest} AS distance, int(array_position({array(distances)}, {smallest})) - 1 AS place)"
 
 
 def _nearest_udf(sets: Sequence[np.ndarray], metric: Metric, set_number: Column) -> Column:
@@ -158,8 +158,7 @@ def assign_nearest(
             nearest = F.expr(_nearest_sql("_centers", largest, dimensions, metric))
         else:
             nearest = _nearest_udf([found.centers for found in sets], metric, F.col("_set"))
-        # A generator gives each metric a generated method of its own, short enough to be compiled.
-        rows = rows.withColumn("_found", F.explode(F.array(nearest))).selectExpr(
+        rows = rows.withColumn("_found", nearest).selectExpr(
             "* EXCEPT (_found)",
             f"struct({numbering}[_found.place] AS cluster, nanvl(_found.distance, NULL) AS distance) AS {name}",
         )

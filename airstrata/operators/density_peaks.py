@@ -231,7 +231,7 @@ def density_peaks(
     if not keys:
         return _cluster_tiled(points, cutoff, clusters, keys, rules)
     sizes = size_groups(points, keys, PEAKS_GROUP_POINTS.of(points))
-    small = cluster_in_tasks(sizes.in_small_groups(points), cutoff, clusters, keys, rules)
+    small = _cluster_in_tasks(sizes.in_small_groups(points), cutoff, clusters, keys, rules)
     if not sizes.large.count:
         return small
     return small.unionByName(_cluster_tiled(checkpoint(sizes.in_large_groups(points)), cutoff, clusters, keys, rules))
@@ -242,29 +242,30 @@ def _cluster_tiled(points: DataFrame, cutoff: float, clusters: int, keys: Sequen
     return join_on(points, labeled.drop("center_id", "hops"), [*keys, "id"])
 
 
-def cluster_in_tasks(
-    points: DataFrame, cutoff: float, clusters: int, keys: Sequence[str], rules: PeakRules = STANDARD_PEAKS
+def _cluster_in_tasks(
+    points: DataFrame, cutoff: float, clusters: int, keys: Sequence[str], rules: PeakRules
 ) -> DataFrame:
-    """``density_peaks`` for groups that are all known to be small enough for one task."""
     cutoff, clusters = check_cutoff(cutoff), _check_clusters(clusters)
     added = to_arrow_schema(StructType.fromDDL(_RESULT_COLUMNS))
 
     def cluster_group(group: pa.Table) -> pa.Table:
         group = group.sort_by("id")
+        ids, x = group["id"].to_numpy(), coordinates(group["features"])
         with np.errstate(all="ignore"):
-            result = _cluster_block(group["id"].to_numpy(), coordinates(group["features"]), cutoff, clusters, rules)
+            rho = weight_within(x, x, np.ones(len(ids)), cutoff) - 1 + rules.count_self
+            result = cluster_block(ids, x, rho, clusters, rules.farthest_delta)
         return pa.table([*group.columns, *to_batch(result, added).columns], [*group.column_names, *added.names])
 
     return points.groupBy(*keys).applyInArrow(cluster_group, schema_of(points, points.columns, _RESULT_COLUMNS))
 
 
-def _cluster_block(ids: np.ndarray, x: np.ndarray, cutoff: float, clusters: int, rules: PeakRules) -> Record:
-    rho = weight_within(x, x, np.ones(len(ids)), cutoff) - 1 + rules.count_self
+def cluster_block(ids: np.ndarray, x: np.ndarray, rho: np.ndarray, clusters: int, farthest_delta: bool = False) -> Record:
+    """The columns that ``density_peaks`` adds, for one bounded block of points with ascending ids and known densities."""
     sites = np.sort(np.unique(x, axis=1, return_index=True)[1])
     site_x = x.take(sites, axis=1)
     nearest, delta = best_partners(x, site_x, NEAREST, rho, rho[sites])
     is_root = nearest < 0
-    far = np.flatnonzero(is_root | rules.farthest_delta)
+    far = np.flatnonzero(is_root | farthest_delta)
     _, farthest = best_partners(x.take(far, axis=1), site_x, FARTHEST, np.full(len(far), ANY_TAG), rho[sites])
     delta[far] = np.abs(farthest)
 

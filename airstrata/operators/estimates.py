@@ -15,14 +15,15 @@ from pyspark.sql.types import StructType
 from airstrata.functions.metrics import EUCLIDEAN
 from airstrata.functions.sql import aggregate
 from airstrata.limits import TASK_ROWS, task_count
-from airstrata.operators.blocks import Record, coordinates, map_blocks, map_chunks, rows_by_group
-from airstrata.operators.density_peaks import cluster_in_tasks
+from airstrata.operators.blocks import Record, coordinates, local_table, map_blocks, map_chunks, rows_by_group
+from airstrata.operators.density_peaks import cluster_block
 from airstrata.operators.lloyd import Block, Run, nearest_centers
 from airstrata.operators.neighbors import check_cutoff
 from airstrata.operators.proximity import NEAREST, best_partners, distances, rough_squares, weight_within
 from airstrata.operators.sampling import coreset, uniform_sample
 
 _POINTS_PER_PRODUCT = 64
+_POINTS_PER_COUNT = 32_768
 
 
 def _spread(points: DataFrame, count: int) -> DataFrame:
@@ -39,7 +40,7 @@ def distance_percentiles(
     The sample is laid out in a ring, and each point is paired with its next few neighbours there.
     With the defaults, the share of pairs below the first percentile has a relative error near 1%.
     """
-    sample = uniform_sample(points, sample_size, seed).toArrow()
+    sample = uniform_sample(points, sample_size, seed)
     if sample.num_rows < 2:
         return [None] * len(percents)
     x = coordinates(sample["features"])
@@ -48,23 +49,22 @@ def distance_percentiles(
     return np.percentile(found, percents, method="inverted_cdf").tolist()
 
 
-def _sampled_neighbors(
+def _scaled_density(
     ids: np.ndarray, x: np.ndarray, sample_ids: np.ndarray, sample_x: np.ndarray, cutoff: float, count: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each point's neighbours in the sample, and that number scaled to a table of ``count`` points."""
+) -> np.ndarray:
+    """Each point's neighbours in the sample, scaled to a table of ``count`` points."""
     sampled = np.isin(ids, sample_ids)
     found = weight_within(x, sample_x, np.ones(len(sample_ids)), cutoff) - sampled
-    return found, np.rint(found / np.maximum(len(sample_ids) - sampled, 1) * (count - 1)).astype(np.int64)
+    return np.rint(found / np.maximum(len(sample_ids) - sampled, 1) * (count - 1)).astype(np.int64)
 
 
 def estimate_density(points: DataFrame, cutoff: float, seed: int, sample_size: int = 8192) -> DataFrame:
     """``(id, rho_estimate)``. For a point with a share p of n points nearby, the error is about n * sqrt(p / sample_size)."""
-    cutoff, count, sample = check_cutoff(cutoff), points.count(), uniform_sample(points, sample_size, seed).toArrow()
+    cutoff, count, sample = check_cutoff(cutoff), points.count(), uniform_sample(points, sample_size, seed)
 
     def estimate(tables: Iterator[pa.Table]) -> Iterator[Record]:
-        for table in tables:
-            ids, x = _arrays(table)
-            yield {"id": ids, "rho_estimate": _sampled_neighbors(ids, x, *_arrays(sample), cutoff, count)[1]}
+        for ids, x in map(_arrays, tables):
+            yield {"id": ids, "rho_estimate": _scaled_density(ids, x, *_arrays(sample), cutoff, count)}
 
     schema = StructType.fromDDL("id bigint, rho_estimate bigint")
     return map_chunks(_spread(points, count), TASK_ROWS.of(points), estimate, schema)
@@ -79,31 +79,45 @@ def estimate_density_peaks(
 ) -> DataFrame:
     """``(id, rho_estimate, parent_id, delta, is_center, cluster)`` for every point.
 
-    A sample of landmarks is clustered exactly. Every other point measures its density against the
-    landmarks and follows the nearest denser one, or the nearest of the densest if none is denser.
+    A sample of landmarks gets exact densities against the whole table and is clustered by them. Every
+    other point estimates its density from the landmarks and follows the nearest denser one, or the
+    nearest of the densest if none is denser.
     """
-    count, sample = points.count(), uniform_sample(points, sample_size, seed).selectExpr("*", "true AS everyone")
-    landmarks = cluster_in_tasks(sample, cutoff, clusters, ["everyone"]).toArrow().sort_by("id")
+    cutoff, count, sample = check_cutoff(cutoff), points.count(), uniform_sample(points, sample_size, seed).sort_by("id")
+    columns = "id bigint, rho_estimate bigint, parent_id bigint, delta double, is_center boolean, cluster int"
+    if not count:
+        return local_table(points.sparkSession, [], columns)
+    spread, (landmark_ids, landmark_x) = _spread(points, count), _arrays(sample)
+    rho = _exact_densities(spread, landmark_x, cutoff)
+    landmarks = cluster_block(landmark_ids, landmark_x, rho, clusters)
 
     def follow(tables: Iterator[pa.Table]) -> Iterator[Record]:
-        for table in tables:
-            (ids, x), (landmark_ids, landmark_x), rho = _arrays(table), _arrays(landmarks), landmarks["rho"].to_numpy()
-            found, scaled = _sampled_neighbors(ids, x, landmark_ids, landmark_x, cutoff, count)
-            nearest, delta = best_partners(x, landmark_x, NEAREST, np.minimum(found, rho.max() - 1), rho)
-            is_landmark = np.isin(ids, landmark_ids)
-            guide = landmarks.take(np.where(is_landmark, np.searchsorted(landmark_ids, ids), nearest))
-            is_root = is_landmark & (found == rho.max())
+        for ids, x in map(_arrays, tables):
+            own = np.searchsorted(landmark_ids, ids) % len(landmark_ids)
+            is_landmark = landmark_ids[own] == ids
+            density = np.where(is_landmark, rho[own], _scaled_density(ids, x, landmark_ids, landmark_x, cutoff, count))
+            parent, delta = best_partners(x, landmark_x, NEAREST, np.minimum(density, rho.max() - 1), rho)
+            is_root = is_landmark & (density == rho.max())
             yield {
                 "id": ids,
-                "rho_estimate": scaled,
-                "parent_id": np.ma.array(landmark_ids[nearest], mask=is_root),
-                "delta": np.where(is_root, guide["delta"], delta),
-                "is_center": is_landmark & guide["is_center"].to_numpy(),
-                "cluster": np.ma.masked_equal(guide["cluster"].fill_null(0).to_numpy(), 0),
+                "rho_estimate": density,
+                "parent_id": np.ma.array(landmark_ids[parent], mask=is_root),
+                "delta": np.where(is_root, landmarks["delta"][own], delta),
+                "is_center": is_landmark & landmarks["is_center"][own],
+                "cluster": landmarks["cluster"][np.where(is_landmark, own, parent)],
             }
 
-    columns = "id bigint, rho_estimate bigint, parent_id bigint, delta double, is_center boolean, cluster int"
-    return map_chunks(_spread(points, count), TASK_ROWS.of(points), follow, StructType.fromDDL(columns))
+    return map_chunks(spread, TASK_ROWS.of(points), follow, StructType.fromDDL(columns))
+
+
+def _exact_densities(points: DataFrame, landmarks: np.ndarray, cutoff: float) -> np.ndarray:
+    def count(tables: Iterator[pa.Table]) -> Iterator[Record]:
+        for ids, x in map(_arrays, tables):
+            found = weight_within(landmarks, x, np.ones(len(ids)), cutoff)
+            yield {"landmark": np.arange(len(found)), "found": found}
+
+    parts = map_chunks(points, _POINTS_PER_COUNT, count, StructType.fromDDL("landmark int, found bigint"))
+    return aggregate(parts, ["landmark"], "sum(found) - 1 AS rho").toArrow().sort_by("landmark")["rho"].to_numpy()
 
 
 def estimate_centers(
@@ -144,7 +158,7 @@ def estimate_silhouettes(points: DataFrame, sets: Sequence[np.ndarray], seed: in
     The sampled points get their exact silhouette against the whole table, and the estimate is their
     mean, with a standard error below 1 / sqrt(sample_size). All sets share the same distances.
     """
-    count, sample = points.count(), uniform_sample(points, sample_size, seed).toArrow()
+    count, sample = points.count(), uniform_sample(points, sample_size, seed)
 
     def add_up(tables: Iterator[pa.Table]) -> Iterator[Record]:
         for table in tables:

@@ -4,31 +4,28 @@ Points go to the nearest centre (ties: the lowest number), and centres move to t
 members (empty ones stay), until no label changes. A centre at an undefined distance is skipped.
 
 Large inputs are merged into weighted distinct vectors and read in *passes*. All runs share each
-pass, and a pass usually yields several updates (see ``Border``). Only centres are collected.
+pass, and a pass usually yields several updates (see ``passes``). Only centres are collected.
 
 A fitted *model* is one row with the arrays ``centers``, ``members`` and ``costs`` (summed squared
 distances) by cluster, ``updates``, ``converged``, and ``cells``: the counts by cluster and true class.
 """
 
-import json
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import batched, groupby
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from airstrata.functions.metrics import Metric
 from airstrata.functions.sql import aggregate, array, text
-from airstrata.limits import BORDER_POINTS, COLLECTED_ROWS, TASK_ROWS
+from airstrata.limits import COLLECTED_ROWS, TASK_ROWS
 from airstrata.operators.blocks import (
     Record,
     coordinates,
@@ -43,7 +40,8 @@ from airstrata.operators.blocks import (
 )
 from airstrata.operators.groups import size_groups
 from airstrata.operators.joins import join_lookup, measure
-from airstrata.operators.lloyd import STANDARD_UPDATES, Block, Border, Run, Tally, UpdateRules, nearest_centers
+from airstrata.operators.lloyd import STANDARD_UPDATES, Block, Run, UpdateRules, nearest_centers
+from airstrata.operators.passes import advance_in_passes, positions_by_group
 from airstrata.storage.checkpoints import checkpoint
 
 MODEL_COLUMNS = """centers array<array<double>>, members array<bigint>, costs array<double>, updates int,
@@ -53,9 +51,6 @@ TOTAL_COST = "aggregate(costs, double(0), (total, cost) -> total + cost)"
 _NO_CLASS = np.iinfo(np.int64).min
 # Blocks of this many values stay in the processor's cache while they are labelled.
 _BLOCK_VALUES = 65_536
-_SMALLEST_BORDER = 16
-_LARGEST_BORDER_SHARE = 0.25
-_MERGED_AT_ONCE = 256
 
 
 def fit(
@@ -120,7 +115,7 @@ def trace(points: DataFrame, run: Run) -> DataFrame:
     together, in one pass after the fit.
     """
     blocks = _pack(points, "NULL", group=None)
-    _advance_in_passes(blocks, [(0, run)])
+    advance_in_passes(blocks, [(0, run)])
 
     def replay(records: Iterator[Record]) -> Iterator[Record]:
         moved, cost = np.zeros((2, len(run.history)))
@@ -231,8 +226,8 @@ def _pack(points: DataFrame, truth: str, group: str | None) -> DataFrame:
 def _fit_in_passes(
     blocks: DataFrame, runs: Sequence[tuple[int, Run]], after_pass: Callable[[], None] | None = None
 ) -> DataFrame:
-    _advance_in_passes(blocks, runs, after_pass)
-    of_group = _positions_by_group(dict(enumerate(runs)))
+    advance_in_passes(blocks, runs, after_pass)
+    of_group = positions_by_group(dict(enumerate(runs)))
 
     def count(records: Iterator[Record]) -> Iterator[Record]:
         for record in records:
@@ -245,96 +240,3 @@ def _fit_in_passes(
         cells[position].append(cell)
     models = [{"run": at, **_model(run, sorted(cells[at]))} for at, (_, run) in enumerate(runs)]
     return local_table(blocks.sparkSession, models, f"run int, {MODEL_COLUMNS}")
-
-
-def _positions_by_group(runs: dict[int, tuple[int, Run]]) -> dict[int, list[int]]:
-    positions = defaultdict(list)
-    for position, (group, _) in runs.items():
-        positions[group].append(position)
-    return positions
-
-
-def _advance_in_passes(
-    blocks: DataFrame, runs: Sequence[tuple[int, Run]], after_pass: Callable[[], None] | None = None
-) -> None:
-    cached = blocks.persist()
-    try:
-        sizes = dict(aggregate(cached, ["group_no"], "sum(size)").collect())
-        partitions = cached.rdd.getNumPartitions()
-        for group, run in runs:
-            if group not in sizes:
-                run.finish_on(Block(run.centers.T[:, :0], *np.zeros((3, 0), dtype=np.int64)))
-        while active := {at: (group, run) for at, (group, run) in enumerate(runs) if not run.finished}:
-            for position, state in _Pass(active, sizes, BORDER_POINTS.of(blocks)).over(cached, partitions).collect():
-                runs[position][1].restore(json.loads(state))
-            if after_pass:
-                after_pass()
-    finally:
-        cached.unpersist()
-
-
-@dataclass(frozen=True)
-class _Pass:
-    """One scan of the blocks for all unfinished runs, and one task per run to advance it."""
-
-    runs: dict[int, tuple[int, Run]]
-    group_sizes: dict[int, int]
-    border_limit: int
-
-    def over(self, blocks: DataFrame, partitions: int) -> DataFrame:
-        """``(run, state)`` with the state that each run reaches."""
-        schema = StructType().add("run", "integer").add("source", "integer").add("size", "long").add("border", "binary")
-        borders = map_blocks(blocks, self._scan, schema)
-        while partitions > _MERGED_AT_ONCE:
-            partitions = math.ceil(partitions / _MERGED_AT_ONCE)
-            borders = map_blocks(_by_run(borders, partitions, "source"), self._merge_by_run, schema)
-        slot = f"int(array_position({array(self.runs)}, run))"
-        states = StructType().add("run", "integer").add("state", "string")
-        return map_blocks(_by_run(borders, len(self.runs), slot), self._advance, states)
-
-    def _quota(self, position: int, size: int) -> int:
-        """The border points that ``size`` of a run's points may contribute."""
-        share = min(self.border_limit / self.group_sizes[self.runs[position][0]], _LARGEST_BORDER_SHARE)
-        return math.ceil(share * size) + _SMALLEST_BORDER
-
-    def _merge(self, position: int, parts: Iterable[tuple[int, Border]]) -> tuple[int, Border]:
-        merged = []
-        for some in batched(parts, _MERGED_AT_ONCE):
-            sizes, borders = zip(*merged, *some)
-            merged = [(sum(sizes), Border.merge(borders, self.runs[position][1], self._quota(position, sum(sizes))))]
-        return merged[0]
-
-    def _scan(self, records: Iterator[Record]) -> Iterator[Record]:
-        of_group, parts = _positions_by_group(self.runs), defaultdict(list)
-        for record in records:
-            block, size = Block(*unpack(record["block"])), record["size"]
-            for position in of_group[record["group_no"]]:
-                parts[position].append((size, Border.of(block, self.runs[position][1], self._quota(position, size))))
-        return (_border_record(position, *self._merge(position, found)) for position, found in parts.items())
-
-    def _merged(self, records: Iterator[Record]) -> Iterator[tuple[int, int, Border]]:
-        for position, own in groupby(records, lambda record: record["run"]):
-            yield position, *self._merge(position, ((record["size"], _read_border(record)) for record in own))
-
-    def _merge_by_run(self, records: Iterator[Record]) -> Iterator[Record]:
-        return (_border_record(*merged) for merged in self._merged(records))
-
-    def _advance(self, records: Iterator[Record]) -> Iterator[Record]:
-        for position, _, border in self._merged(records):
-            run = self.runs[position][1]
-            border.advance(run)
-            yield {"run": position, "state": json.dumps(run.state())}
-
-
-def _by_run(borders: DataFrame, partitions: int, slot: str) -> DataFrame:
-    return borders.repartitionById(partitions, F.expr(slot)).sortWithinPartitions("run", "source")
-
-
-def _border_record(position: int, size: int, border: Border) -> Record:
-    packed = pack((tuple(border.points), border.leeway, tuple(border.settled), border.horizon))
-    return {"run": position, "source": TaskContext.get().partitionId(), "size": size, "border": packed}
-
-
-def _read_border(record: Record) -> Border:
-    points, leeway, settled, horizon = unpack(record["border"])
-    return Border(Block(*points), leeway, Tally(*settled), horizon)

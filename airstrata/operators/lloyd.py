@@ -1,18 +1,11 @@
 """The arithmetic of one k-means run (Lloyd, 1982), as sums that tasks can add up."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple
 
 import numpy as np
 
 from airstrata.functions.metrics import EUCLIDEAN, Metric
-from airstrata.operators.blocks import concatenate, take
-
-# Rounding allowed for when a margin between two distances is relied on.
-_RELATIVE_ROUNDING, _ABSOLUTE_ROUNDING = 1e-9, 1e-6
-# Even a centre at rest is expected to move this fraction of the fastest centre's step.
-_SLOWEST_PACE = 0.1
 
 
 class Block(NamedTuple):
@@ -75,7 +68,11 @@ STANDARD_UPDATES = UpdateRules()
 
 @dataclass
 class Run:
-    """A k-means run in progress. ``history`` holds the centres at the start and after every update."""
+    """A k-means run in progress.
+
+    ``history`` holds the centres at the start and after every update, ``turn`` is the next centre to
+    move in a sequential update, and ``horizon`` is that of the run's last ``Border``.
+    """
 
     centers: np.ndarray
     metric: Metric = EUCLIDEAN
@@ -83,6 +80,7 @@ class Run:
     history: list = field(default_factory=list)
     turn: int = 0
     fingerprint: int | None = None
+    horizon: float = 0.0
     converged: bool = False
     finished: bool = False
 
@@ -96,7 +94,7 @@ class Run:
 
     def state(self) -> dict[str, Any]:
         """The progress so far, as JSON values for ``restore``."""
-        names = ("history", "turn", "fingerprint", "converged", "finished")
+        names = ("history", "turn", "fingerprint", "horizon", "converged", "finished")
         return {"centers": self.centers.tolist()} | {name: getattr(self, name) for name in names}
 
     def restore(self, state: dict[str, Any]) -> None:
@@ -134,71 +132,3 @@ class Run:
         """Run to the end on a block that holds all points."""
         while not self.finished:
             self.advance(self.label(block))
-
-    def travel(self, origin: np.ndarray) -> np.ndarray:
-        """How far each centre is from its place in ``origin``, on the metric's triangle scale."""
-        moved = self.metric.triangle(self.metric.between(origin, self.centers))
-        return np.where((origin == self.centers).all(axis=1), 0, moved)
-
-    def pace(self) -> np.ndarray:
-        """How fast each centre is expected to move, relative to the fastest."""
-        steps = self.travel(np.array(self.history[-2])) if len(self.history) > 1 else np.ones(len(self.centers))
-        return np.fmax(steps / steps.max(), _SLOWEST_PACE)
-
-
-class Border(NamedTuple):
-    """Points as a run sees them from its current centres: the few near a border, and a tally of the rest.
-
-    No settled point changes its label while each centre travels less than ``horizon`` times its pace.
-    Until then, labelling the border points alone gives exactly the updates that the whole table
-    would. ``leeway`` is that same bound for each border point.
-    """
-
-    points: Block
-    leeway: np.ndarray
-    settled: Tally
-    horizon: float
-
-    @staticmethod
-    def of(block: Block, run: Run, size: int) -> "Border":
-        """Label a block and keep at most ``size`` of its points."""
-        labels, distances = nearest_centers(block.x, run.centers, run.metric)
-        clusters = len(run.centers)
-        leeway = _leeway(run, labels, distances) if run.metric.triangle else np.zeros(len(labels))
-        horizon = _horizon(leeway, size)
-        near, far = np.flatnonzero(leeway < horizon), np.flatnonzero(leeway >= horizon)
-        return Border(take(block, near), leeway[near], tally(take(block, far), labels[far], clusters), horizon)
-
-    @staticmethod
-    def merge(parts: Sequence["Border"], run: Run, size: int) -> "Border":
-        """Join the borders of several blocks and keep at most ``size`` of their points."""
-        points, leeway = concatenate([part.points for part in parts]), np.concatenate([part.leeway for part in parts])
-        horizon = min(_horizon(leeway, size), *(part.horizon for part in parts))
-        settled = run.label(take(points, np.flatnonzero(leeway >= horizon)))
-        for part in parts:
-            settled = settled.plus(part.settled)
-        near = np.flatnonzero(leeway < horizon)
-        return Border(take(points, near), leeway[near], settled, horizon)
-
-    def advance(self, run: Run) -> None:
-        """Advance the run once, and then for as long as the settled points are sure to stay so."""
-        origin = run.centers
-        allowed = self.horizon * run.pace() if run.metric.triangle else None
-        while True:
-            run.advance(run.label(self.points).plus(self.settled))
-            if run.finished or allowed is None or not (run.travel(origin) < allowed).all():
-                return
-
-
-def _horizon(leeway: np.ndarray, size: int) -> float:
-    return np.partition(leeway, size)[size] if len(leeway) > size else np.inf
-
-
-def _leeway(run: Run, labels: np.ndarray, distances: np.ndarray) -> np.ndarray:
-    pace, points = run.pace(), np.arange(len(labels))
-    own = np.minimum(labels, len(pace) - 1)
-    scaled = run.metric.triangle(distances)
-    margins = scaled * (1 - _RELATIVE_ROUNDING) - (scaled[own, points] + _ABSOLUTE_ROUNDING)
-    margins /= pace[:, None] + pace[own]
-    margins[own, points] = np.inf
-    return np.fmin.reduce(margins)

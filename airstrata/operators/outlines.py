@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from airstrata.functions.sql import aggregate, struct
-from airstrata.limits import DIRECTORY_FANOUT, TASK_ROWS
+from airstrata.limits import FANOUT, TASK_ROWS
 from airstrata.operators.blocks import (
     Record,
     concatenate,
@@ -49,7 +49,7 @@ def nearly_farthest(points: DataFrame, dimensions: int, accuracy: float, keys: S
     """``(keys, id, farthest_id, distance)``: for every point, another point of its group that is at
     least ``accuracy`` times as far as the farthest. A group's only point gets null and 0.
     """
-    axes, fanout = _axes(dimensions, accuracy), DIRECTORY_FANOUT.of(points)
+    axes, fanout = _axes(dimensions, accuracy), FANOUT.of(points)
     keyed = points.selectExpr(f"{struct(keys or ['0'])} AS group_key", "id", "features")
     ranged = keyed.repartitionByRange("group_key", "id").sortWithinPartitions("group_key", "id")
     schema = schema_of(keyed, ["group_key"], "nth bigint, block binary, outline binary")

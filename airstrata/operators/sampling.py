@@ -1,6 +1,7 @@
 """Repeatable samples of a fixed size. They depend on ids and a seed, never on how rows are laid out."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from airstrata.functions.metrics import EUCLIDEAN
@@ -12,10 +13,10 @@ def _uniform(seed: int) -> str:
     return f"(shiftrightunsigned(xxhash64({seed}, id), 11) + 1) / {double(2**53)}"
 
 
-def uniform_sample(points: DataFrame, size: int, seed: int) -> DataFrame:
-    """``(id, features)`` of ``size`` points, or of all if there are fewer, in one partition and random order."""
+def uniform_sample(points: DataFrame, size: int, seed: int) -> pa.Table:
+    """``(id, features)`` of ``size`` points, or of all if there are fewer, in random order."""
     drawn = points.selectExpr("id", "features", f"{_uniform(seed)} AS lot")
-    return drawn.orderBy("lot", "id").limit(size).drop("lot")
+    return drawn.orderBy("lot", "id").limit(size).drop("lot").toArrow()
 
 
 def coreset(points: DataFrame, dimensions: int, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.functions.sql import aggregate, struct
-from airstrata.limits import DIRECTORY_FANOUT, TASK_ROWS, TILE_POINTS, task_count
+from airstrata.limits import FANOUT, TASK_ROWS, TILE_POINTS, task_count
 from airstrata.operators.blocks import (
     Record,
     concatenate,
@@ -147,7 +147,7 @@ def directory(tiles: Tiles) -> list[Level]:
 
     No node has more entries than the fanout; larger tables get more levels instead.
     """
-    fanout = DIRECTORY_FANOUT.of(tiles.table.rows)
+    fanout = FANOUT.of(tiles.table.rows)
     entries = tiles.table.rows.selectExpr("group_key", "tile AS entry", "box")
     levels, span = [], 1
     while min(tiles.table.count, math.ceil(tiles.partitions * tiles.stride / span)) > fanout:

@@ -111,7 +111,7 @@ def kmeans_network_job(
 def _fit_resumably(points: DataFrame, run: Run, progress: Location) -> DataFrame:
     if stored := progress.names():
         run.restore((progress / stored[-1]).read_json())
-    return fit(points, [run], "season", lambda: (progress / f"{run.updates:06d}.json").write_json(run.state()))
+    return fit(points, [run], "season", lambda: (progress / f"{len(progress.names()):06d}.json").write_json(run.state()))
 
 
 def sweep_metrics(

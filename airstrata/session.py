@@ -1,10 +1,12 @@
-"""A Spark session for running the library on one machine."""
+"""Spark sessions for the command line and for work on one machine."""
+
+import os
 
 from pyspark.sql import SparkSession
 
 
 def local_session(cores: int | str = "*", memory: str = "8g", **settings: str) -> SparkSession:
-    """A local session with few shuffle partitions and no web page. On a cluster, use ``spark-submit``."""
+    """A local session with few shuffle partitions and no web page."""
     defaults = {
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": "8",
@@ -13,3 +15,9 @@ def local_session(cores: int | str = "*", memory: str = "8g", **settings: str) -
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("airstrata")
     return builder.config(map=defaults | settings).getOrCreate()
+
+
+def application_session() -> SparkSession:
+    """The running session, or the one that ``spark-submit`` has configured, or else a local one."""
+    submitted = "PYSPARK_GATEWAY_PORT" in os.environ
+    return SparkSession.builder.getOrCreate() if submitted or SparkSession.getActiveSession() else local_session()

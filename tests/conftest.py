@@ -14,7 +14,7 @@ TINY_LIMITS = {
     limits.COLLECTED_ROWS: 3,
     limits.TASK_ROWS: 60,
     limits.TILE_POINTS: 12,
-    limits.DIRECTORY_FANOUT: 6,
+    limits.FANOUT: 6,
     limits.PEAKS_GROUP_POINTS: 25,
     limits.BORDER_POINTS: 20,
 }
