@@ -19,7 +19,8 @@ def parse_time(cell: str) -> str:
 
 def whole_seconds(ts: str) -> str:
     """A time without its fraction of a second."""
-    return f"({ts} - make_dt_interval(0, 0, 0, extract(SECOND FROM {ts}) % 1))"
+    midnight = f"CAST(date({ts}) AS timestamp_ntz)"
+    return f"timestampadd(SECOND, timestampdiff(SECOND, {midnight}, {ts}), {midnight})"
 
 
 def season(ts: str) -> str:

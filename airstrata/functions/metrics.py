@@ -7,6 +7,7 @@ last bit and break ties alike.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 
@@ -38,10 +39,8 @@ class Metric:
 
 def fold_features(a: np.ndarray, b: np.ndarray, term: ArrayFormula, combine: np.ufunc = np.add) -> np.ndarray:
     """Combine ``term`` of every feature of ``a`` and ``b``, strictly in feature order."""
-    total = term(a[..., 0], b[..., 0])
-    for feature in range(1, a.shape[-1]):
-        total = combine(total, term(a[..., feature], b[..., feature]))
-    return total
+    terms = term(a, b)
+    return reduce(combine, terms.transpose(-1, *range(terms.ndim - 1)))
 
 
 def unchanged(distance: np.ndarray) -> np.ndarray:

@@ -36,7 +36,7 @@ FANOUT = Limit("spark.airstrata.fanout", 128)
 # Largest group that one task clusters by density peaks. Larger groups are tiled.
 PEAKS_GROUP_POINTS = Limit("spark.airstrata.peaksGroupPoints", 16_384)
 # Most points near cluster borders that a k-means run keeps between two passes over its table.
-BORDER_POINTS = Limit("spark.airstrata.borderPoints", 131_072)
+BORDER_POINTS = Limit("spark.airstrata.borderPoints", 100_000)
 
 _SMALLEST_TASK_ROWS = 512
 

@@ -23,7 +23,7 @@ from airstrata.operators.lloyd import first_smallest, nearest_centers
 # Beyond this many centre coordinates the generated code is too long for the JVM to compile, and
 # runs many times slower than an Arrow UDF.
 _MOST_INLINED_COORDINATES = 40
-_DISTANCES_AT_ONCE = 1 << 16
+_DISTANCES_AT_ONCE = 1 << 20
 _NEAREST = "struct<distance: double, place: int>"
 
 

@@ -32,7 +32,7 @@ from airstrata.operators.neighbors import (
     tile_sites,
 )
 from airstrata.operators.ordering import running_number, top_rows
-from airstrata.operators.proximity import FARTHEST, NEAREST, best_partners, weight_within
+from airstrata.operators.proximity import FARTHEST, NEAREST, best_partners, count_within
 from airstrata.operators.search import ANY_TAG, Count, Partner, all_points, at_top, below_top, gather
 from airstrata.operators.tiles import Cloud, Tiles, tile_record
 from airstrata.storage.checkpoints import checkpoint
@@ -252,7 +252,7 @@ def _cluster_in_tasks(
         group = group.sort_by("id")
         ids, x = group["id"].to_numpy(), coordinates(group["features"])
         with np.errstate(all="ignore"):
-            rho = weight_within(x, x, np.ones(len(ids)), cutoff) - 1 + rules.count_self
+            rho = count_within(x, x, cutoff) - 1 + rules.count_self
             result = cluster_block(ids, x, rho, clusters, rules.farthest_delta)
         return pa.table([*group.columns, *to_batch(result, added).columns], [*group.column_names, *added.names])
 

@@ -19,7 +19,7 @@ from airstrata.operators.blocks import Record, coordinates, local_table, map_blo
 from airstrata.operators.density_peaks import cluster_block
 from airstrata.operators.lloyd import Block, Run, nearest_centers
 from airstrata.operators.neighbors import check_cutoff
-from airstrata.operators.proximity import NEAREST, best_partners, distances, rough_squares, weight_within
+from airstrata.operators.proximity import NEAREST, best_partners, count_within, distances, rough_squares
 from airstrata.operators.sampling import coreset, uniform_sample
 
 _POINTS_PER_PRODUCT = 64
@@ -54,7 +54,7 @@ def _scaled_density(
 ) -> np.ndarray:
     """Each point's neighbours in the sample, scaled to a table of ``count`` points."""
     sampled = np.isin(ids, sample_ids)
-    found = weight_within(x, sample_x, np.ones(len(sample_ids)), cutoff) - sampled
+    found = count_within(x, sample_x, cutoff) - sampled
     return np.rint(found / np.maximum(len(sample_ids) - sampled, 1) * (count - 1)).astype(np.int64)
 
 
@@ -89,15 +89,18 @@ def estimate_density_peaks(
         return local_table(points.sparkSession, [], columns)
     spread, (landmark_ids, landmark_x) = _spread(points, count), _arrays(sample)
     rho = _exact_densities(spread, landmark_x, cutoff)
-    landmarks = cluster_block(landmark_ids, landmark_x, rho, clusters)
+    # Two landmarks often tie just below a peak that was not sampled, and both would become centres.
+    height = rho + np.linspace(0.5, 0, len(rho)) * (len(rho) < count)
+    landmarks = cluster_block(landmark_ids, landmark_x, height, clusters)
 
     def follow(tables: Iterator[pa.Table]) -> Iterator[Record]:
         for ids, x in map(_arrays, tables):
             own = np.searchsorted(landmark_ids, ids) % len(landmark_ids)
             is_landmark = landmark_ids[own] == ids
             density = np.where(is_landmark, rho[own], _scaled_density(ids, x, landmark_ids, landmark_x, cutoff, count))
-            parent, delta = best_partners(x, landmark_x, NEAREST, np.minimum(density, rho.max() - 1), rho)
-            is_root = is_landmark & (density == rho.max())
+            above = np.where(is_landmark, height[own], np.minimum(density, rho.max() - 0.5))
+            parent, delta = best_partners(x, landmark_x, NEAREST, above, height)
+            is_root = parent < 0
             yield {
                 "id": ids,
                 "rho_estimate": density,
@@ -113,7 +116,7 @@ def estimate_density_peaks(
 def _exact_densities(points: DataFrame, landmarks: np.ndarray, cutoff: float) -> np.ndarray:
     def count(tables: Iterator[pa.Table]) -> Iterator[Record]:
         for ids, x in map(_arrays, tables):
-            found = weight_within(landmarks, x, np.ones(len(ids)), cutoff)
+            found = count_within(landmarks, x, cutoff)
             yield {"landmark": np.arange(len(found)), "found": found}
 
     parts = map_chunks(points, _POINTS_PER_COUNT, count, StructType.fromDDL("landmark int, found bigint"))
@@ -135,7 +138,7 @@ def estimate_centers(
         for number in (record["id"] for record in numbers):
             random = np.random.default_rng([abs(seed), number])
             run = Run(_spread_out_start(x, weight, len(start), random) if number else start)
-            run.finish_on(Block(x, weight, random.integers(2**63, size=len(weight)), np.zeros(len(weight))))
+            run.finish_on(Block.unweighted(x)._replace(weight=weight))
             cost = weight @ nearest_centers(x, run.centers, EUCLIDEAN)[1].min(axis=0) ** 2
             yield {"cost": float(cost), "centers": run.centers.tolist()}
 
@@ -185,7 +188,7 @@ def _distance_sums(x: np.ndarray, probes: np.ndarray, sets: Sequence[np.ndarray]
     for alike in rows_by_group([pa.array(own) for own in labels], x.shape[1]):
         total = np.zeros(probes.shape[1])
         for part in np.array_split(alike, math.ceil(len(alike) / _POINTS_PER_PRODUCT)):
-            squares, _ = rough_squares(x.take(part, axis=1), probes)
+            squares, _ = rough_squares(x.take(part, axis=1), probes, np.float64)
             total += np.sqrt(np.abs(squares, out=squares), out=squares).sum(axis=0)
         for own, of_set in zip(labels, totals):
             of_set[own[alike[0]]] += total

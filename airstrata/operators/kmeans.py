@@ -13,7 +13,6 @@ distances) by cluster, ``updates``, ``converged``, and ``cells``: the counts by
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import batched
 
@@ -49,8 +48,7 @@ MODEL_COLUMNS = """centers array<array<double>>, members array<bigint>, costs ar
 TOTAL_COST = "aggregate(costs, double(0), (total, cost) -> total + cost)"
 
 _NO_CLASS = np.iinfo(np.int64).min
-# Blocks of this many values stay in the processor's cache while they are labelled.
-_BLOCK_VALUES = 65_536
+_BLOCK_VALUES = 131_072
 
 
 def fit(
@@ -103,11 +101,6 @@ def model_centers(models: DataFrame, *kept: str) -> DataFrame:
     )
 
 
-def model_cells(models: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The cells ``(keys, cluster, truth, n)`` of the models, ready for scoring."""
-    return models.selectExpr(*keys, "inline(cells)")
-
-
 def trace(points: DataFrame, run: Run) -> DataFrame:
     """Fit ``run`` and return ``(step, moved, cost)`` for its start and for every update.
 

@@ -7,6 +7,9 @@ import numpy as np
 
 from airstrata.functions.metrics import EUCLIDEAN, Metric
 
+# Points are labelled in slices whose terms stay in the processor's cache.
+_TERMS_AT_ONCE, _FEWEST_POINTS_AT_ONCE = 65_536, 256
+
 
 class Block(NamedTuple):
     """Weighted points with one row of ``x`` per feature, a 64-bit hash each, and their true class."""
@@ -16,6 +19,12 @@ class Block(NamedTuple):
     hash: np.ndarray
     truth: np.ndarray
 
+    @staticmethod
+    def unweighted(x: np.ndarray) -> "Block":
+        """Points of weight 1 without a class, hashed by their position."""
+        count = x.shape[1]
+        return Block(x, np.ones(count), np.random.default_rng(0).integers(2**63, size=count), np.zeros(count))
+
 
 class Tally(NamedTuple):
     """What a labeling adds up to. Two labelings are taken as equal if their fingerprints are."""
@@ -24,6 +33,11 @@ class Tally(NamedTuple):
     sums: np.ndarray
     fingerprint: int
 
+    @staticmethod
+    def nothing(centers: np.ndarray) -> "Tally":
+        """The tally of no points."""
+        return Tally(np.zeros(len(centers)), np.zeros_like(centers), 0)
+
     def plus(self, other: "Tally") -> "Tally":
         """The tally of both sets of points."""
         return Tally(self.members + other.members, self.sums + other.sums, (self.fingerprint + other.fingerprint) % 2**64)
@@ -31,7 +45,9 @@ class Tally(NamedTuple):
 
 def nearest_centers(x: np.ndarray, centers: np.ndarray, metric: Metric) -> tuple[np.ndarray, np.ndarray]:
     """Each point's label, and the distances with one row per centre."""
-    distances = metric.between(x.T[None], centers[:, None])
+    distances, step = np.empty((len(centers), x.shape[1])), max(_TERMS_AT_ONCE // centers.size, _FEWEST_POINTS_AT_ONCE)
+    for first in range(0, x.shape[1], step):
+        distances[:, first : first + step] = metric.between(x.T[None, first : first + step], centers[:, None])
     return first_smallest(distances), distances
 
 
@@ -113,11 +129,13 @@ class Run:
             self.finished = self.converged or self.updates >= self.rules.max_updates
             if self.finished:
                 return
-        moves = np.zeros(self.centers.shape, dtype=bool)
-        rows = self.turn if self.rules.sequential else slice(None)
-        moves[rows, slice(None) if self.rules.moving is None else list(self.rules.moving)] = True
-        members = total.members[:, None]
-        self.centers = np.divide(total.sums, members, out=self.centers.copy(), where=moves & (members > 0))
+        moves = total.members > 0
+        if self.rules.sequential:
+            moves &= np.arange(len(moves)) == self.turn
+        moved = np.divide(total.sums, total.members[:, None], out=self.centers.copy(), where=moves[:, None])
+        if self.rules.moving is not None:
+            moved = np.where([at in self.rules.moving for at in range(moved.shape[1])], moved, self.centers)
+        self.centers = moved
         self.turn = (self.turn + 1) % len(self.centers) if self.rules.sequential else 0
 
     def _record_centers(self) -> None:

@@ -1,17 +1,21 @@
 """Online k-means: centres that follow batches of points without ever reading a batch twice."""
 
-import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from airstrata.functions.sql import aggregate, elements
-from airstrata.operators.centers import nearest_cluster
-from airstrata.operators.joins import literal_rows
+from airstrata.functions.metrics import EUCLIDEAN
+from airstrata.limits import TASK_ROWS
+from airstrata.operators.blocks import Record, coordinates, map_chunks, pack, unpack
+from airstrata.operators.lloyd import Block, Run, Tally
+
+# Each task returns one tally, so this bounds what is collected however large the batch is.
+_TASKS_PER_CORE = 4
 
 
 @dataclass(frozen=True)
@@ -40,17 +44,21 @@ class OnlineCenters:
 
     def absorb(self, points: DataFrame) -> "OnlineCenters":
         """Give each point to its nearest centre by Euclidean distance, then move the centres."""
-        centers, sums = np.array(self.centers), np.array(self.sums)
-        added = np.zeros(len(centers), dtype=np.int64)
-        # As data rather than constants, the centres let every batch reuse the same generated code.
-        current = literal_rows([json.dumps({"centers": self.centers})], StructType.fromDDL("centers array<array<double>>"))
-        labeled = points.select("features", current).withColumn("cluster", nearest_cluster("centers", *centers.shape))
-        totals = [f"sum({element})" for element in elements("features", centers.shape[1])]
-        for cluster, count, *total in aggregate(labeled, ["cluster"], "count(1)", *totals).collect():
-            added[cluster - 1] = count
-            sums[cluster - 1] += total
-        members = added + self.members
-        np.divide(sums, members[:, None], out=centers, where=members[:, None] > 0)
+        run = Run(self.centers, EUCLIDEAN)
+
+        def add_up(tables: Iterator[pa.Table]) -> Iterator[Record]:
+            total = Tally.nothing(run.centers)
+            for table in tables:
+                total = total.plus(run.label(Block.unweighted(coordinates(table["features"]))))
+            yield {"tally": pack(total)}
+
+        vectors = points.select("features").coalesce(_TASKS_PER_CORE * points.sparkSession.sparkContext.defaultParallelism)
+        batch = Tally.nothing(run.centers)
+        for (part,) in map_chunks(vectors, TASK_ROWS.of(points), add_up, StructType().add("tally", "binary")).collect():
+            batch = batch.plus(Tally(*unpack(part)))
+        added = batch.members.astype(np.int64)
+        sums, members = batch.sums + self.sums, added + self.members
+        centers = np.divide(sums, members[:, None], out=run.centers, where=members[:, None] > 0)
         return OnlineCenters(centers.tolist(), sums.tolist(), members.tolist(), added.tolist())
 
     def rows(self) -> list[dict]:

@@ -116,7 +116,8 @@ def _merge(axes: np.ndarray, records: Iterator[Record]) -> Iterator[Record]:
 def _answer(records: Iterator[Record]) -> Iterator[Record]:
     for record in records:
         block, outline = Points(*unpack(record["block"])), Points(*unpack(record["outline"]))
-        best = np.concatenate([rough_squares(block.x[:, part], outline.x)[0].argmax(axis=1) for part in _slices(block)])
+        squares = (rough_squares(block.x[:, part], outline.x, np.float64)[0] for part in _slices(block))
+        best = np.concatenate([some.argmax(axis=1) for some in squares])
         partner = take(outline, (best + (outline.ids[best] == block.ids)) % len(outline.ids))
         yield {
             "group_key": record["group_key"],

@@ -30,10 +30,10 @@ from airstrata.operators.lloyd import Block, Run, Tally, nearest_centers, tally
 # Rounding allowed for when a margin between two distances is relied on.
 _RELATIVE_ROUNDING, _ABSOLUTE_ROUNDING = 1e-9, 1e-6
 # Even a centre at rest is expected to move this fraction of the fastest centre's step.
-_SLOWEST_PACE = 0.1
+_SLOWEST_PACE = 0.3
 # Anchors lie this share of the last horizon ahead, but at most this many times the recent movement.
-_LEAD_SHARE, _LONGEST_LEAD = 0.7, 3.0
-_SMALLEST_BORDER, _LARGEST_BORDER_SHARE = 16, 0.25
+_LEAD_SHARE, _LONGEST_LEAD = 0.7, 1.0
+_SMALLEST_BORDER = 16
 _MERGED_AT_ONCE = 256
 
 _BORDERS = StructType().add("run", "integer").add("source", "integer").add("size", "long").add("border", "binary")
@@ -102,8 +102,7 @@ class Border(NamedTuple):
     @staticmethod
     def of(block: Block, outlook: Outlook, size: int) -> "Border":
         """Label a block and keep at most ``size`` of its points."""
-        nothing = Tally(np.zeros(len(outlook.anchors)), np.zeros_like(outlook.anchors), 0)
-        return Border(block, *outlook.label(block), nothing, np.inf).narrowed(size)
+        return Border(block, *outlook.label(block), Tally.nothing(outlook.anchors), np.inf).narrowed(size)
 
     @staticmethod
     def merge(parts: Sequence["Border"], size: int) -> "Border":
@@ -146,7 +145,7 @@ def advance_in_passes(
         partitions = cached.rdd.getNumPartitions()
         for group, run in runs:
             if group not in sizes:
-                run.finish_on(Block(run.centers.T[:, :0], *np.zeros((3, 0), dtype=np.int64)))
+                run.finish_on(Block.unweighted(run.centers.T[:, :0]))
         while active := {at: (group, run) for at, (group, run) in enumerate(runs) if not run.finished}:
             for position, state in _Pass(active, sizes, BORDER_POINTS.of(blocks)).over(cached, partitions).collect():
                 runs[position][1].restore(json.loads(state))
@@ -175,8 +174,7 @@ class _Pass:
 
     def _quota(self, position: int, size: int) -> int:
         """The border points that ``size`` of a run's points may contribute."""
-        share = min(self.border_limit / self.group_sizes[self.runs[position][0]], _LARGEST_BORDER_SHARE)
-        return math.ceil(share * size) + _SMALLEST_BORDER
+        return self.border_limit * size // self.group_sizes[self.runs[position][0]] + _SMALLEST_BORDER
 
     def _merge(self, position: int, parts: Iterable[tuple[int, Border]]) -> tuple[int, Border]:
         merged = []

@@ -13,7 +13,8 @@ from airstrata.functions.metrics import EUCLIDEAN
 NEAREST, FARTHEST = 1, -1
 
 _ROUNDING = 1e-12
-_FIRST_CANDIDATES = 192
+_FIRST_CANDIDATES = 384
+_PAIRS_WORTH_SPLITTING = 150_000
 
 
 def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -70,13 +71,21 @@ def _part_size(x: np.ndarray) -> int:
     return min(max(128, 16 * len(x)), 512)
 
 
-def rough_squares(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, float]:
+def rough_squares(a: np.ndarray, b: np.ndarray, precision: type = np.float32) -> tuple[np.ndarray, float]:
     """Squared distances from each point of ``a`` to each of ``b``, and a bound on their rounding error."""
-    a, b = a - a[:, :1], b - a[:, :1]
-    a_squares, b_squares = np.einsum("ij,ij->j", a, a), np.einsum("ij,ij->j", b, b)
-    left = np.vstack([-2 * a, a_squares, np.ones_like(a_squares)])
-    right = np.vstack([b, np.ones_like(b_squares), b_squares])
-    return left.T @ right, _ROUNDING * (a_squares.max() + b_squares.max()) + np.finfo(float).tiny
+    left, right = (_with_squares(x - a[:, :1], precision) for x in (a, b))
+    largest, limits = float(left[0].max()) + float(right[0].max()), np.finfo(precision)
+    error = 4 * (len(a) + 4) * float(limits.eps) * largest + float(limits.tiny)
+    left[1], left[0] = left[0], 1
+    left[2:] *= -2
+    return left.T @ right, error if 4 * largest < float(limits.max) else np.inf
+
+
+def _with_squares(x: np.ndarray, precision: type) -> np.ndarray:
+    """A row of squared lengths, a row of ones, and ``x``."""
+    extended = np.ones((len(x) + 2, x.shape[1]), dtype=precision)
+    extended[0], extended[2:] = np.einsum("ij,ij->j", x, x), x
+    return extended
 
 
 def _positions(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,14 +95,15 @@ def _positions(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _closer_than(a: np.ndarray, b: np.ndarray, cutoff: float) -> np.ndarray:
     squares, error = rough_squares(a, b)
     close = squares < cutoff * cutoff - error
-    i, j = _positions(~(close | (squares > cutoff * cutoff + error)))
-    close[i, j] = distances(a[:, i], b[:, j]) < cutoff
+    i, j = _positions(close == (squares > cutoff * cutoff + error))
+    if i.size:
+        close[i, j] = distances(a.take(i, axis=1), b.take(j, axis=1)) < cutoff
     return close
 
 
 def weight_within(a: np.ndarray, b: np.ndarray, weight: np.ndarray, cutoff: float) -> np.ndarray:
     """For each point of ``a``, the summed weight of the points of ``b`` strictly closer than ``cutoff``."""
-    total, weight = np.zeros(a.shape[1]), weight.astype(float)
+    total = np.zeros(a.shape[1], dtype=np.int64)
     pending = [(np.arange(a.shape[1]), np.arange(b.shape[1]))]
     while pending:
         points, near = pending.pop()
@@ -102,11 +112,18 @@ def weight_within(a: np.ndarray, b: np.ndarray, weight: np.ndarray, cutoff: floa
         close_to_all = reach(*box, others, others) < cutoff
         total[points] += weight[near[close_to_all]].sum()
         near = near[(gap(*box, others, others) < cutoff) & ~close_to_all]
-        if near.size and len(points) > _part_size(a):
+        if len(points) > _part_size(a) and len(points) * len(near) > _PAIRS_WORTH_SPLITTING:
             pending += [(half, near) for half in _halves(points, part)]
         elif near.size:
-            total[points] += _closer_than(part, b.take(near, axis=1), cutoff) @ weight[near]
-    return total.astype(np.int64)
+            close, heavy = _closer_than(part, b.take(near, axis=1), cutoff), np.flatnonzero(weight[near] > 1)
+            counted = np.bitwise_count(np.packbits(close, axis=1)).sum(axis=1, dtype=np.int64)
+            total[points] += counted + close.take(heavy, axis=1) @ (weight[near[heavy]] - 1)
+    return total
+
+
+def count_within(a: np.ndarray, b: np.ndarray, cutoff: float) -> np.ndarray:
+    """For each point of ``a``, the number of points of ``b`` strictly closer than ``cutoff``."""
+    return weight_within(a, b, np.ones(b.shape[1], dtype=np.int64), cutoff)
 
 
 def pairs_within(a: np.ndarray, b: np.ndarray, cutoff: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -119,12 +136,6 @@ def pairs_within(a: np.ndarray, b: np.ndarray, cutoff: float) -> Iterator[tuple[
             yield points[i], near[j]
 
 
-def winners(owner: np.ndarray, score: np.ndarray, tie: np.ndarray) -> np.ndarray:
-    """The position of each owner's entry with the lowest ``score``, then the lowest ``tie``."""
-    order = np.lexsort((tie, score, owner))
-    return order[np.unique(owner[order], return_index=True)[1]]
-
-
 def best_partners(
     a: np.ndarray, b: np.ndarray, sign: int, above: np.ndarray, tag: np.ndarray, limit: np.ndarray | float = np.inf
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -134,19 +145,18 @@ def best_partners(
     partner scores ``limit`` or less. Ties go to the lowest position.
     """
     partner, score = np.full(a.shape[1], -1), np.full(a.shape[1], limit, dtype=float)
+    position = np.argsort(tag)
+    b, tag = b.take(position, axis=1), tag[position]
 
     def compare(points: np.ndarray, candidates: np.ndarray) -> None:
-        allowed = tag[candidates] > above[points, None]
-        squares, error = rough_squares(a.take(points, axis=1), b.take(candidates, axis=1))
-        rough = np.where(allowed, squares if sign == NEAREST else -squares, np.inf)
-        i, j = _positions(allowed & ~(rough > rough.min(axis=1, keepdims=True) + 2 * error))
+        i, j = _finalists(a.take(points, axis=1), b.take(candidates, axis=1), sign, above[points], tag[candidates])
         i, j = points[i], candidates[j]
-        exact = sign * distances(a[:, i], b[:, j])
-        best = winners(i, exact, j)
-        best = best[exact[best] <= score[i[best]]]
-        partner[i[best]], score[i[best]] = j[best], exact[best]
+        exact = sign * distances(a.take(i, axis=1), b.take(j, axis=1))
+        order = np.lexsort((position[j], exact, i))
+        best = order[(np.diff(i[order], prepend=-1) > 0) & (exact <= score[i])[order]]
+        partner[i[best]], score[i[best]] = position[j[best]], exact[best]
 
-    for points in compact_parts(a, _part_size(a)):
+    for points in compact_parts(a, 2 * _part_size(a)):
         promise = best_case(sign, *corners(a.take(points, axis=1)), b, b)
         count = _FIRST_CANDIDATES
         while points.size:
@@ -156,3 +166,12 @@ def best_partners(
                 compare(points, candidates[promise[candidates] <= tried])
             points, count = points[score[points] > tried], count * 8
     return partner, score
+
+
+def _finalists(a: np.ndarray, b: np.ndarray, sign: int, above: np.ndarray, tag: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The allowed pairs that come within rounding of the best one of their point of ``a``."""
+    rough, error = rough_squares(a, b)
+    rough *= sign
+    barred = np.arange(len(tag), dtype=np.int32) < np.searchsorted(tag, above, side="right").astype(np.int32)[:, None]
+    np.copyto(rough, np.inf, where=barred)
+    return _positions(~(barred | (rough > rough.min(axis=1, keepdims=True) + 2 * error)))

@@ -1,6 +1,8 @@
 """Agreement between two labelings of the same rows.
 
 The rows are counted once into *cells* ``(keys, label, class, n)``. Everything else works on cells.
+Where labels are unbounded, cells are a table. The few cells of a clustering with k clusters can
+also be an array ``cells`` of ``(cluster, truth, n)`` in one row, which is scored without a shuffle.
 """
 
 from collections.abc import Sequence
@@ -8,9 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from airstrata.functions.sql import aggregate, array, unpivot
-from airstrata.operators.joins import join_lookup, join_on, measure
+from airstrata.operators.joins import join_lookup, measure
 from airstrata.operators.ordering import running_number
-from airstrata.storage.checkpoints import checkpoint
+
+_SIDES = ("both", "label", "class")
 
 
 def count_cells(rows: DataFrame, keys: Sequence[str], label: str, truth: str) -> DataFrame:
@@ -20,13 +23,34 @@ def count_cells(rows: DataFrame, keys: Sequence[str], label: str, truth: str) ->
 
 def contingency(rows: DataFrame, keys: Sequence[str], label: str, truth: str, classes: Sequence[int]) -> DataFrame:
     """Like ``count_cells``, but with a row for each of ``classes`` under every label, zeros included."""
-    counts = array(f"count_if({truth} = {number})" for number in classes)
-    cells = ([f"{number} AS {truth}", f"counts[{at}] AS n"] for at, number in enumerate(classes))
-    return aggregate(rows, [*keys, label], f"{counts} AS counts").selectExpr(*keys, label, unpivot(cells))
+    return _count_classes(rows, [*keys, label], truth, classes).selectExpr(*keys, label, f"inline(counts) AS ({truth}, n)")
+
+
+def _count_classes(rows: DataFrame, keys: Sequence[str], truth: str, classes: Sequence[int]) -> DataFrame:
+    counts = array(f"struct({number} AS truth, count_if({truth} = {number}) AS n)" for number in classes)
+    return aggregate(rows, keys, f"{counts} AS counts")
+
+
+def _ordered_pairs(size: str, among: str | None = None) -> str:
+    return f"CAST({size} AS decimal(19, 0)) * ({among or size} - 1)"
+
+
+def _index_of_pairs() -> str:
+    """The adjusted Rand index (Hubert and Arabie, 1985) from ``n`` and the ordered pairs of each side.
+
+    Pair counts and their differences are exact decimals. Only the products are doubles, and the
+    denominator adds two non-negative ones, so no precision is lost however large the table is.
+    """
+    every = _ordered_pairs("n")
+    numerator = f"""double(both_pairs) * double({every} - label_pairs - class_pairs + both_pairs)
+        - double(label_pairs - both_pairs) * double(class_pairs - both_pairs)"""
+    denominator = f"""double(label_pairs) * double({every} - class_pairs)
+        + double(class_pairs) * double({every} - label_pairs)"""
+    return f"coalesce(try_divide(2 * ({numerator}), {denominator}), 1)"
 
 
 def adjusted_rand_index(cells: DataFrame, keys: Sequence[str], label: str, truth: str) -> DataFrame:
-    """The adjusted Rand index (Hubert and Arabie, 1985) of each group.
+    """The adjusted Rand index of each group, for any number of labels and classes.
 
     Returns the keys, ``n``, the numbers of distinct ``labels`` and ``classes``, the unordered pairs
     of rows with ``same_both``, ``same_label`` and ``same_class`` (null beyond bigint), and ``ari``,
@@ -40,77 +64,77 @@ def adjusted_rand_index(cells: DataFrame, keys: Sequence[str], label: str, truth
         ]
     )
     totals = aggregate(cells.selectExpr(*keys, "n", margins), [*keys, "side", "_label", "_class"], "sum(n) AS size")
-    sides = ("both", "label", "class")
     pairs = aggregate(
         totals,
         keys,
         "coalesce(sum(size) FILTER (WHERE side = 'both'), 0) AS n",
         "count_if(side = 'label' AND size > 0) AS labels",
         "count_if(side = 'class' AND size > 0) AS classes",
-        *(f"sum({_ordered_pairs('size')}) FILTER (WHERE side = '{side}') AS {side}_pairs" for side in sides),
+        *(f"sum({_ordered_pairs('size')}) FILTER (WHERE side = '{side}') AS {side}_pairs" for side in _SIDES),
     )
-    # Pair counts and their differences are exact decimals. Only the products are doubles, and the
-    # denominator adds two non-negative ones, so nothing cancels however large the table is.
-    every = _ordered_pairs("n")
-    numerator = f"""double(both_pairs) * double({every} - label_pairs - class_pairs + both_pairs)
-        - double(label_pairs - both_pairs) * double(class_pairs - both_pairs)"""
-    denominator = f"""double(label_pairs) * double({every} - class_pairs)
-        + double(class_pairs) * double({every} - label_pairs)"""
     return pairs.selectExpr(
         *keys,
         "n",
         "labels",
         "classes",
-        *(f"try_cast({side}_pairs / 2 AS bigint) AS same_{side}" for side in sides),
-        f"coalesce(try_divide(2 * ({numerator}), {denominator}), 1) AS ari",
+        *(f"try_cast({side}_pairs / 2 AS bigint) AS same_{side}" for side in _SIDES),
+        f"{_index_of_pairs()} AS ari",
     )
 
 
-def _ordered_pairs(size: str) -> str:
-    return f"CAST({size} AS decimal(19, 0)) * ({size} - 1)"
+def gather_cells(rows: DataFrame, keys: Sequence[str], cluster: str, truth: str, weight: str = "1") -> DataFrame:
+    """One row per group with the array ``cells``. For clusterings, whose clusters and classes are few."""
+    cells = aggregate(rows, [*keys, f"{cluster} AS cluster", f"bigint({truth}) AS truth"], f"sum({weight}) AS n")
+    return aggregate(cells, keys, "collect_list(struct(cluster, truth, n)) AS cells")
+
 
+def rows_where(condition: str) -> str:
+    """The number of rows in those of ``cells`` that meet a SQL condition on ``cell``."""
+    return f"aggregate(cells, 0L, (found, cell) -> found + if({condition}, cell.n, 0))"
 
-def choose_classes(cells: DataFrame, keys: Sequence[str], turn: str, truth: str, classes: Sequence[int]) -> DataFrame:
-    """Let clusters take classes one to one, greedily, in the order of their ``turn`` from 1.
+
+def with_ari(groups: DataFrame) -> DataFrame:
+    """Add ``points`` and their adjusted Rand index ``ari`` to rows with ``cells``."""
+    company = ("own.n", rows_where("cell.cluster <=> own.cluster"), rows_where("cell.truth <=> own.truth"))
+    pairs = [
+        f"aggregate(cells, CAST(0 AS decimal(38, 0)), (total, own) -> total + {_ordered_pairs('own.n', among)})"
+        f" AS {side}_pairs"
+        for side, among in zip(_SIDES, company)
+    ]
+    counted = groups.selectExpr("*", f"{rows_where('true')} AS n", *pairs)
+    return counted.selectExpr(*groups.columns, "n AS points", f"{_index_of_pairs()} AS ari")
+
+
+def _choices(classes: Sequence[int]) -> str:
+    """The classes that the clusters 1, 2, ... of ``cells`` take, one to one and greedily in that order.
 
     Each takes the free class that is most frequent among its rows. Ties go to the lowest class, a
-    zero count can win, and a turn without rows still takes a class. Returns, per group, the array
-    ``choices`` by turn, the rows that are ``correct`` under it, and the ``unassigned`` ones, which
-    have no turn.
+    zero count can win, and a cluster without rows still takes a class.
     """
-    choosing = f"{turn} <= {len(classes)} AND array_contains({array(classes)}, {truth})"
-    gathered = aggregate(
-        cells,
-        keys,
-        f"collect_list(struct({turn} AS turn, {truth} AS class, n)) FILTER (WHERE {choosing}) AS votes",
-        f"coalesce(sum(n) FILTER (WHERE {turn} IS NULL), 0) AS unassigned",
-    )
-    votes = "aggregate(votes, 0L, (total, vote) -> total + if({}, vote.n, 0))".format
-    ranked = f"""transform(
-        array_except({array(classes)}, taken),
-        free -> struct(-{votes("vote.turn = now AND vote.class = free")} AS against, free AS class))"""
-    choices = f"""aggregate(
+    votes = rows_where("cell.cluster = turn AND cell.truth = free")
+    ranked = f"transform(array_except({array(classes)}, taken), free -> struct(-{votes} AS against, free AS class))"
+    return f"""aggregate(
         sequence(1, {len(classes)}), CAST(array() AS array<int>),
-        (taken, now) -> array_append(taken, array_min({ranked}).class))"""
-    return gathered.selectExpr("*", f"{choices} AS choices").selectExpr(
-        *keys, "choices", f"{votes('vote.class = choices[int(vote.turn) - 1]')} AS correct", "unassigned"
-    )
+        (taken, turn) -> array_append(taken, array_min({ranked}).class))"""
 
 
-def matched_class(turn: str, classes: Sequence[int], choices: str = "choices") -> str:
-    """The class that ``choices`` gives a turn. Later turns get new numbers above all classes."""
-    return f"int(coalesce(get({choices}, int({turn}) - 1), {turn} + {max(classes) - len(classes)}))"
+def matched_class(cluster: str, classes: Sequence[int], choices: str = "choices") -> str:
+    """The class that ``choices`` gives a cluster. Clusters left without one get new numbers above all classes."""
+    return f"int(coalesce(get({choices}, int({cluster}) - 1), {cluster} + {max(classes) - len(classes)}))"
 
 
-def score_clusters(cells: DataFrame, keys: Sequence[str], truth: str, classes: Sequence[int]) -> DataFrame:
-    """Match and score clusters that are numbered from 1 in the column ``cluster``.
+def score_clusters(groups: DataFrame, classes: Sequence[int]) -> DataFrame:
+    """Match clusters, numbered from 1, to ``classes`` and score them.
 
-    Returns one row per group: ``points``, ``clusters`` with members, ``unassigned``, ``correct``,
-    ``ari`` and ``choices``.
+    Replaces ``cells`` by ``points``, ``ari``, the array ``choices`` by cluster, the number of
+    ``clusters`` with members, the ``unassigned`` points, and the points whose match is ``correct``.
     """
-    matches = choose_classes(cells, keys, "cluster", truth, classes)
-    return join_on(adjusted_rand_index(cells, keys, "cluster", truth), matches, keys).selectExpr(
-        *keys, "n AS points", "int(labels - sign(unassigned)) AS clusters", "unassigned", "correct", "ari", "choices"
+    matched = with_ari(groups).selectExpr("*", f"{_choices(classes)} AS choices")
+    return matched.selectExpr(
+        "* EXCEPT (cells)",
+        "size(array_distinct(array_compact(cells.cluster))) AS clusters",
+        f"{rows_where('cell.cluster IS NULL')} AS unassigned",
+        f"{rows_where('cell.truth = get(choices, cell.cluster - 1)')} AS correct",
     )
 
 
@@ -120,10 +144,11 @@ def align_labels(rows: DataFrame, keys: Sequence[str], label: str, truth: str, c
     Labels may be any integers and as many as the rows. A null label stays null.
     """
     groups = [*keys, "_all"]
-    cells = checkpoint(count_cells(rows.where(f"{label} IS NOT NULL"), [*keys, "true AS _all"], label, truth))
-    turns = running_number(cells.select(*groups, label).distinct(), groups, [label], "_turn")
-    choosers = join_on(cells, turns.where(f"_turn <= {len(classes)}"), [*groups, label])
-    choices = measure(choose_classes(choosers, groups, "_turn", truth, classes))
+    counted = _count_classes(rows.where(f"{label} IS NOT NULL"), [*keys, "true AS _all", label], truth, classes)
+    turns = running_number(counted, groups, [label], "_turn")
+    choosers = turns.where(f"_turn <= {len(classes)}").selectExpr(*groups, "_turn", "inline(counts)")
+    gathered = aggregate(choosers, groups, "collect_list(struct(_turn AS cluster, truth, n)) AS cells")
+    choices = measure(gathered.selectExpr(*groups, f"{_choices(classes)} AS choices"))
     renaming = join_lookup(turns, choices, groups).selectExpr(
         *keys, label, f"{matched_class('_turn', classes)} AS matched"
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from airstrata.functions.calendar import SEASONS
 from airstrata.functions.sql import aggregate, array, text
+from airstrata.limits import TASK_ROWS
 from airstrata.operators import scoring
 from airstrata.operators.centers import assign_nearest, mean_vector
 from airstrata.operators.joins import pair_with
@@ -125,7 +126,11 @@ def cluster_listing(spark: SparkSession, data_dir: str, output: str | None = Non
     """
     labels = read_labels(spark, data_dir).selectExpr("labeling_id", "reading_id", "label_no")
     listing = running_number(labels, _LABELING, [F.asc_nulls_last("label_no"), "reading_id"], "position")
-    (output_folder(spark, output, "cluster_listing") / "listing").write_table(listing, ["labeling_id", "label_no"])
+    # In sorted order a labeling's many small clusters would all be written by one task, folder by folder.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    by_file = listing.repartition(tasks, "labeling_id", "label_no", F.expr(f"position DIV {TASK_ROWS.of(listing)}"))
+    in_order = by_file.sortWithinPartitions("labeling_id", "label_no", "position")
+    (output_folder(spark, output, "cluster_listing") / "listing").write_table(in_order, ["labeling_id", "label_no"])
     return listing
 
 

@@ -11,10 +11,10 @@ from airstrata.functions.numbers import to_bigint
 from airstrata.functions.sql import aggregate, array, double, elements, matrix, text, unpack_vector, unpivot
 from airstrata.operators.blocks import local_table
 from airstrata.operators.centers import mean_vector, nearest_fixed_cluster, require_sets
-from airstrata.operators.kmeans import TOTAL_COST, fit, fit_groups, model_cells, model_centers, trace
+from airstrata.operators.kmeans import TOTAL_COST, fit, fit_groups, model_centers, trace
 from airstrata.operators.lloyd import Run, UpdateRules
 from airstrata.operators.online import OnlineCenters
-from airstrata.operators.scoring import adjusted_rand_index, count_cells, matched_class, score_clusters
+from airstrata.operators.scoring import gather_cells, matched_class, rows_where, score_clusters, with_ari
 from airstrata.operators.starts import feature_ranges, first_points
 from airstrata.plans.defaults import CLUSTERS, EMBEDDING_CLUSTERS, TRAINING_END
 from airstrata.plans.distances import CANBERRA
@@ -31,13 +31,6 @@ FEATURE_SETS = {"all": FEATURES, "weather": WEATHER, "temperature_pm1": ("temper
 _CENTER = ("cluster", "members", *unpack_vector("center", FEATURES))
 
 
-def _fit_and_score(points: DataFrame, runs: Sequence[Run], truth: str = "season") -> DataFrame:
-    """The models of ``runs`` with their adjusted Rand index against ``truth`` as ``ari``."""
-    models = fit(points, runs, truth)
-    scores = adjusted_rand_index(model_cells(models, ["run"]), ["run"], "cluster", "truth").select("run", "ari")
-    return models.join(scores, "run", "left").fillna({"ari": 1.0})
-
-
 def _deviations(points: DataFrame) -> list[float]:
     """Each feature's population standard deviation, which is exactly 0 for a constant one."""
     spreads = (f"if(min({value}) < max({value}), stddev_pop({value}), 0)" for value in elements("features", DIMENSIONS))
@@ -65,8 +58,7 @@ def kmeans_season_table(spark: SparkSession, data_dir: str, *, clusters: int = C
     start = first_points(points, clusters)
     models = fit(points, [Run(start, rules=UpdateRules(max_updates))] if start else [], "season")
     grid = model_centers(models, "cells").selectExpr("cluster", "cells", f"explode({array(SEASONS)}) AS season")
-    found = "get(filter(cells, cell -> cell.cluster = cluster AND cell.truth = season), 0).n"
-    return grid.selectExpr("cluster", "season", f"coalesce({found}, 0) AS n")
+    return grid.selectExpr("cluster", "season", f"{rows_where('cell.cluster = cluster AND cell.truth = season')} AS n")
 
 
 def kmeans_network_job(
@@ -86,18 +78,9 @@ def kmeans_network_job(
     run = Run(start, as_metric(metric))
     folder = resumable_folder(spark, output, "kmeans_network_job", input=data_dir, start=start, metric=run.metric.name)
     readings = read_table(spark, data_dir, "sensor_readings")
-    points, rejected = to_points(readings), invalid_readings(readings)
-    model = _fit_resumably(points, run, folder / "progress")
-
-    score = score_clusters(model_cells(model, ["run"]), ["run"], "truth", SEASONS).drop("run")
-    centers = model_centers(model, "updates", "converged").selectExpr(*_CENTER, "cost", "updates", "converged")
-    scored, *_ = side_by_side(
-        spark,
-        lambda: (folder / "score").load_or_save(score.schema, lambda: score).first(),
-        lambda: (folder / "centers").load_or_save(centers.schema, lambda: centers),
-        lambda: (folder / "quarantine").load_or_save(rejected.schema, lambda: rejected),
-    )
-    choices, ari = (scored.choices, scored.ari) if scored else (SEASONS, 1.0)
+    points = to_points(readings)
+    model = score_clusters(_fit_resumably(points, run, folder / "progress"), SEASONS)
+    choices, ari = model.select("choices", "ari").first()
     labels = points.withColumn("cluster", nearest_fixed_cluster(run.centers, run.metric)).selectExpr(
         "id AS reading_id",
         "season",
@@ -105,7 +88,17 @@ def kmeans_network_job(
         f"{matched_class('cluster', SEASONS, array(choices))} AS matched_season",
         f"{double(ari)} AS ari",
     )
-    return (folder / "labels").load_or_save(labels.schema, lambda: labels, ["cluster"]).selectExpr(*labels.columns)
+    tables = {
+        "quarantine": invalid_readings(readings),
+        "centers": model_centers(model).selectExpr(*_CENTER, "cost"),
+        "score": model.drop("run", "centers", "members", "costs"),
+    }
+    stored, _ = side_by_side(
+        spark,
+        lambda: (folder / "labels").load_or_save(labels.schema, lambda: labels, ["cluster"]),
+        lambda: folder.write_tables({name: rows for name, rows in tables.items() if not (folder / name).exists()}),
+    )
+    return stored.selectExpr(*labels.columns)
 
 
 def _fit_resumably(points: DataFrame, run: Run, progress: Location) -> DataFrame:
@@ -123,7 +116,7 @@ def sweep_metrics(
 ) -> DataFrame:
     """Run k-means from one start under several metrics, and score each run against the seasons."""
     runs = [Run(start, as_metric(metric)) for metric in metrics]
-    models = _fit_and_score(read_points(spark, data_dir), runs)
+    models = with_ari(fit(read_points(spark, data_dir), runs, "season"))
     return model_centers(models, "run", "updates", "converged", "ari").selectExpr(
         f"{array(text(run.metric.name) for run in runs)}[run] AS metric", *_CENTER, "updates", "converged", "ari"
     )
@@ -144,9 +137,8 @@ def kmeans_start_sets(spark: SparkSession, data_dir: str, output: str | None = N
     """
     sets = require_sets(read_centers(spark, data_dir, only_in_use=False), ["set_id"])
     names = [{"run": run, "numbers": found.clusters, **found.key} for run, found in enumerate(sets)]
-    models = _fit_and_score(read_points(spark, data_dir), [Run(found.centers) for found in sets]).join(
-        local_table(spark, names, "run int, set_id bigint, numbers array<int>"), "run"
-    )
+    fitted = fit(read_points(spark, data_dir), [Run(found.centers) for found in sets], "season")
+    models = with_ari(fitted).join(local_table(spark, names, "run int, set_id bigint, numbers array<int>"), "run")
     centers = model_centers(models, "set_id", "numbers[place] AS cluster_no").drop("cluster")
     (output_folder(spark, output, "kmeans_start_sets") / "centers").write_table(centers.coalesce(1))
     return models.selectExpr(
@@ -176,7 +168,7 @@ def kmeans_per_station(
 def kmeans_standardized(spark: SparkSession, data_dir: str, *, start: Centers = SEASON_CENTERS) -> DataFrame:
     """Run k-means with every feature measured in standard deviations, so that the widest doesn't decide."""
     points = read_points(spark, data_dir)
-    model = _fit_and_score(points, [Run(start, scaled_euclidean(_deviations(points)))])
+    model = with_ari(fit(points, [Run(start, scaled_euclidean(_deviations(points)))], "season"))
     return model_centers(model, "ari").selectExpr(*_CENTER, "ari")
 
 
@@ -190,7 +182,7 @@ def sweep_feature_sets(
     """Run k-means on several choices of features, to see which measures carry the seasons."""
     positions = [sorted(map(FEATURES.index, features)) for features in feature_sets.values()]
     runs = [Run(start, scaled_euclidean([at in used for at in range(DIMENSIONS)])) for used in positions]
-    return model_centers(_fit_and_score(read_points(spark, data_dir), runs), "run", "ari").selectExpr(
+    return model_centers(with_ari(fit(read_points(spark, data_dir), runs, "season")), "run", "ari").selectExpr(
         f"{array(map(text, feature_sets))}[run] AS feature_set",
         "cluster",
         "members",
@@ -244,7 +236,7 @@ def kmeans_long_vectors(
     if not start:
         return points.selectExpr("id AS vec_id", "int(NULL) AS cluster", "double(NULL) AS ari")
     run = Run(start, as_metric(metric))
-    ari = _fit_and_score(points, [run], "label").select("ari").first().ari
+    ari = with_ari(fit(points, [run], "label")).select("ari").first().ari
     labeled = points.withColumn("cluster", nearest_fixed_cluster(run.centers, run.metric))
     return labeled.selectExpr("id AS vec_id", "cluster", f"{double(ari)} AS ari")
 
@@ -262,11 +254,9 @@ def predict_season_holdout(
     is_earlier = f"ts < CAST({text(before)} AS timestamp_ntz)"
     model = (folder / "model").save(_learn_seasons(points.where(is_earlier), max_updates))
     predictions = (folder / "predictions").save(_predict_seasons(points.where(f"NOT {is_earlier}"), model))
-    cells = count_cells(predictions, ["true AS everyone"], "predicted_season", "season")
-    accuracy = aggregate(cells, ["everyone"], "sum(if(predicted_season = season, n, 0)) / sum(n) AS accuracy")
-    agreement = adjusted_rand_index(cells, ["everyone"], "predicted_season", "season")
-    both = accuracy.unionByName(agreement, allowMissingColumns=True)
-    (folder / "score").write_table(both.selectExpr("max(n) AS points", "max(accuracy) AS accuracy", "max(ari) AS ari"))
+    scored = with_ari(gather_cells(predictions, [], "predicted_season", "season"))
+    accuracy = f"try_divide({rows_where('cell.cluster = cell.truth')}, points) AS accuracy"
+    (folder / "score").write_table(scored.selectExpr("points", accuracy, "ari"))
     return predictions
 
 

@@ -1,6 +1,7 @@
 """Clustering of every export file on its own, from its text to scores, listings and plot data."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +12,12 @@ from airstrata.functions.metrics import EUCLIDEAN, NAMED_METRICS, Metric, Metric
 from airstrata.functions.sql import text, unpack_vector
 from airstrata.operators.centers import nearest_cluster
 from airstrata.operators.density_peaks import PeakRules, density_peaks
-from airstrata.operators.joins import Lookup, join_lookup, join_on, measure
-from airstrata.operators.kmeans import TOTAL_COST, fit_groups, model_cells, model_centers
-from airstrata.operators.lloyd import UpdateRules
+from airstrata.operators.joins import Lookup, join_lookup, measure
+from airstrata.operators.kmeans import TOTAL_COST, fit_groups, model_centers
+from airstrata.operators.lloyd import STANDARD_UPDATES, UpdateRules
 from airstrata.operators.ordering import running_number
 from airstrata.operators.reports import measure_series, scatter_views
-from airstrata.operators.scoring import count_cells, matched_class, score_clusters
+from airstrata.operators.scoring import gather_cells, matched_class, rows_where, score_clusters
 from airstrata.operators.starts import drawn_centers, feature_ranges, independent_draw, shared_draw
 from airstrata.plans.defaults import CLUSTERS, CUTOFF, SEED
 from airstrata.plans.reports import BIN_WIDTHS, CLUSTER_VIEWS, SEASON_VIEWS
@@ -26,8 +27,42 @@ from airstrata.storage.checkpoints import checkpoint
 from airstrata.storage.folders import Location, output_folder, side_by_side
 
 _FILE = ["file_id"]
-_FILE_AND_METRIC = ["file_id", "metric"]
-_PLOTTED = ("day_of_year", *FEATURES)
+# The keys of the plot data for each value of the ``plots`` option.
+_PLOT_KEYS = {"pooled": [], "per_file": _FILE, "none": None}
+
+
+@dataclass(frozen=True)
+class _Outputs:
+    """The tables that both clustering jobs write."""
+
+    folder: Location
+    plots: str
+
+    def __post_init__(self) -> None:
+        if self.plots not in _PLOT_KEYS:
+            raise ValueError(f"plots must be one of {', '.join(_PLOT_KEYS)}, not {self.plots!r}")
+
+    def describe_input(self, parsed: DataFrame) -> None:
+        """Write the quarantine and the plots that need no clusters."""
+        tables, points = {"quarantine": exports.invalid_rows(parsed)}, exports.valid_rows(parsed)
+        if (keys := _PLOT_KEYS[self.plots]) is not None:
+            tables["plots/by_season"] = scatter_views(points, keys, SEASON_VIEWS, BIN_WIDTHS)
+            tables["plots/by_day"] = measure_series(points, [*keys, "day_of_year"], MEASURES)
+        self.folder.write_tables(tables)
+
+    def describe_clusters(self, matched: DataFrame, run_keys: Sequence[str], tables: Mapping[str, DataFrame]) -> None:
+        """Write ``tables`` and the plots by cluster, which show a cluster under the number of its season."""
+        if (keys := _PLOT_KEYS[self.plots]) is not None:
+            renamed = matched.selectExpr("* EXCEPT (cluster)", "matched_season AS cluster")
+            views = scatter_views(renamed, [*keys, *run_keys], CLUSTER_VIEWS, BIN_WIDTHS)
+            tables = {**tables, "plots/by_cluster": views}
+        self.folder.write_tables(tables)
+
+    def list_points(self, matched: DataFrame, run_keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+        """Write and return the listing: each run's points by matched season and id, under a ``position``."""
+        rows = matched.selectExpr(*(name for name in columns if name != "position"))
+        listing = running_number(rows, [*_FILE, *run_keys], [F.asc_nulls_last("matched_season"), "id"], "position")
+        return (self.folder / "listing").save(listing.selectExpr(*columns))
 
 
 def density_peaks_job(
@@ -40,33 +75,39 @@ def density_peaks_job(
     count_self: bool = False,
     farthest_delta: bool = False,
     strict: bool = False,
-    plots: bool = True,
+    plots: str = "pooled",
 ) -> DataFrame:
     """Cluster each file by density peaks, match its clusters to seasons, score them and list its points.
 
     ``count_self`` and ``farthest_delta`` are the variants of ``PeakRules``. Writes ``listing``,
-    ``decision_graph``, ``scores``, ``quarantine`` and, with ``plots``, the tables under ``plots``.
+    ``decision_graph``, ``scores``, ``quarantine``, and ``plots`` that are 'pooled' over the files,
+    'per_file' or 'none'.
     """
-    folder, parsed = output_folder(spark, output, "density_peaks_job"), _parse(spark, source, strict)
-
-    def cluster() -> DataFrame:
-        points = exports.valid_rows(parsed).selectExpr("file_id", "id", "season", *_PLOTTED, "features")
-        rules = PeakRules(count_self, farthest_delta)
-        labeled = checkpoint(density_peaks(points, cutoff, clusters, _FILE, rules).drop("features"))
-        scores = measure(score_clusters(count_cells(labeled, _FILE, "cluster", "season"), _FILE, "season", SEASONS))
-        matched = _match_seasons(join_lookup(labeled, scores.select("file_id", "ari", "choices"), _FILE))
-        graph = labeled.selectExpr("file_id", "id", "rho", "parent_id", "delta", "gamma", "is_center")
-        listed = ["file_id", "id", "season", "rho", "delta", "parent_id", "is_center", "cluster"]
-        return _publish(folder, matched, _FILE, listed, {"decision_graph": graph, "scores": scores.rows}, plots)
-
-    return _beside_input_reports(cluster, parsed, folder, plots)
+    outputs, parsed = _Outputs(output_folder(spark, output, "density_peaks_job"), plots), _parse(spark, source, strict)
+    points = exports.valid_rows(parsed).selectExpr("file_id", "id", "season", "day_of_year", "features")
+    labeled, _ = side_by_side(
+        spark,
+        lambda: checkpoint(density_peaks(points, cutoff, clusters, _FILE, PeakRules(count_self, farthest_delta))),
+        lambda: outputs.describe_input(parsed),
+    )
+    scores = measure(score_clusters(gather_cells(labeled, _FILE, "cluster", "season"), SEASONS))
+    matched = _match_seasons(join_lookup(labeled.selectExpr("*", *unpack_vector("features", FEATURES)), scores, _FILE))
+    graph = ["rho", "delta", "parent_id", "is_center"]
+    listed = ["file_id", "id", "season", *graph, "cluster", "matched_season", "ari", "position"]
+    tables = {"decision_graph": labeled.selectExpr("file_id", "id", *graph, "gamma"), "scores": scores.rows}
+    listing, _ = side_by_side(
+        spark, lambda: outputs.list_points(matched, [], listed), lambda: outputs.describe_clusters(matched, [], tables)
+    )
+    return listing
 
 
 def density_peaks_job_as_written(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """The density-peaks job in its legacy form, without plots: a point's density counts the point
-    itself, and every delta is the distance to the farthest point.
+    """Run the density-peaks job by its legacy rules, for results comparable with earlier runs.
+
+    A point's density counts the point itself, and every delta is the distance to the farthest point.
+    No plots are written.
     """
-    return density_peaks_job(spark, source, output, count_self=True, farthest_delta=True, plots=False)
+    return density_peaks_job(spark, source, output, count_self=True, farthest_delta=True, plots="none")
 
 
 def init_centers(spark: SparkSession, source: str, *, clusters: int = CLUSTERS, seed: int = SEED) -> DataFrame:
@@ -87,37 +128,43 @@ def kmeans_job(
     moving_features: Sequence[str] = FEATURES,
     sequential: bool = False,
     strict: bool = False,
-    plots: bool = True,
+    plots: str = "pooled",
 ) -> DataFrame:
     """Cluster each file by k-means under each metric, match the clusters to seasons, score them and list the points.
 
     Only the ``moving_features`` of a centre move, and with ``sequential`` centres move one at a time.
-    Writes ``listing``, ``centers``, ``scores``, ``quarantine`` and, with ``plots``, the tables under ``plots``.
+    Writes ``listing``, the starting and final ``centers``, ``scores``, ``quarantine``, and ``plots``
+    that are 'pooled' over the files, 'per_file' or 'none'.
     """
     chosen = [as_metric(metric) for metric in metrics]
     rules = UpdateRules(moving=tuple(map(FEATURES.index, moving_features)), sequential=sequential)
-    folder, parsed = output_folder(spark, output, "kmeans_job"), _parse(spark, source, strict)
-
-    def cluster() -> DataFrame:
-        points = exports.valid_rows(parsed)
-        models = _fit_files(points, clusters, chosen, seed, rules)
-        scored = measure(join_on(models.drop("cells"), _score_models(models), _FILE_AND_METRIC))
-        matched = _match_seasons(reduce(DataFrame.union, (_label(points, scored, clusters, one) for one in chosen)))
-        tables = {
-            "centers": model_centers(models, *_FILE_AND_METRIC, "start[place] AS start_center"),
-            "scores": scored.rows.drop("start", "centers", "members", "costs"),
-        }
-        listed = ["file_id", "metric", "id", "season", "cluster"]
-        return _publish(folder, matched, _FILE_AND_METRIC, listed, tables, plots, trailing=["updates", "converged"])
-
-    return _beside_input_reports(cluster, parsed, folder, plots)
+    outputs, parsed = _Outputs(output_folder(spark, output, "kmeans_job"), plots), _parse(spark, source, strict)
+    points = exports.valid_rows(parsed)
+    models, _ = side_by_side(
+        spark,
+        lambda: measure(score_clusters(_fit_files(points, clusters, chosen, seed, rules), SEASONS)),
+        lambda: outputs.describe_input(parsed),
+    )
+    matched = _match_seasons(reduce(DataFrame.union, (_label(points, models, clusters, metric) for metric in chosen)))
+    listed = ["file_id", "metric", "id", "season", "cluster", "matched_season", "ari", "position"]
+    tables = {
+        "centers": model_centers(models.rows, "file_id", "metric", "start[place] AS start_center"),
+        "scores": models.rows.drop("start", "centers", "members", "costs"),
+    }
+    listing, _ = side_by_side(
+        spark,
+        lambda: outputs.list_points(matched, ["metric"], [*listed, "updates", "converged"]),
+        lambda: outputs.describe_clusters(matched, ["metric"], tables),
+    )
+    return listing
 
 
 def kmeans_job_as_written(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """The k-means job in its legacy form, without plots: only a centre's temperature and pm1 move, and
-    centres move one at a time.
+    """Run the k-means job by its legacy rules, for results comparable with earlier runs.
+
+    Only a centre's temperature and pm1 move, and centres move one at a time. No plots are written.
     """
-    return kmeans_job(spark, source, output, moving_features=("temperature", "pm1"), sequential=True, plots=False)
+    return kmeans_job(spark, source, output, moving_features=("temperature", "pm1"), sequential=True, plots="none")
 
 
 def compare_methods(
@@ -125,19 +172,15 @@ def compare_methods(
 ) -> DataFrame:
     """Rank density peaks and k-means under the four metrics by how well they recover each file's seasons."""
     points = exports.valid_rows(_parse(spark, source)).selectExpr("file_id", "id", "season", "features")
-
-    def by_density_peaks() -> DataFrame:
-        labeled = density_peaks(points, cutoff, clusters, _FILE)
-        return checkpoint(count_cells(labeled, ["file_id", "'density_peaks' AS method"], "cluster", "season"))
-
-    def by_kmeans() -> DataFrame:
-        models = _fit_files(points, clusters, list(NAMED_METRICS.values()), seed, UpdateRules())
-        return model_cells(models, _FILE_AND_METRIC)
-
-    cells = reduce(DataFrame.union, side_by_side(spark, by_density_peaks, by_kmeans))
-    return score_clusters(cells, ["file_id", "method"], "season", SEASONS).selectExpr(
-        "* EXCEPT (choices)", "rank() OVER (PARTITION BY file_id ORDER BY ari DESC) AS place"
+    labeled, models = side_by_side(
+        spark,
+        lambda: density_peaks(points, cutoff, clusters, _FILE),
+        lambda: _fit_files(points, clusters, list(NAMED_METRICS.values()), seed, STANDARD_UPDATES),
     )
+    by_peaks = gather_cells(labeled, _FILE, "cluster", "season").selectExpr("file_id", "'density_peaks'", "cells")
+    scores = score_clusters(models.selectExpr("file_id", "metric AS method", "cells").union(by_peaks), SEASONS)
+    place = "rank() OVER (PARTITION BY file_id ORDER BY ari DESC) AS place"
+    return scores.selectExpr("file_id", "method", "points", "clusters", "unassigned", "correct", "ari", place)
 
 
 def kmeans_random_restarts(
@@ -157,11 +200,11 @@ def kmeans_random_restarts(
     numbered = feature_ranges(points, _FILE, DIMENSIONS).selectExpr("*", f"explode(sequence(1, {runs}, 1)) AS run_no")
     start = drawn_centers(clusters, FEATURES, independent_draw(seed, ["file_id", "run_no"]))
     models = fit_groups(points, _FILE, numbered.selectExpr("file_id", "run_no", f"{start} AS start"), [EUCLIDEAN])
-    ranked = models.selectExpr("*", f"{TOTAL_COST} AS run_cost").selectExpr(
-        "*", "row_number() OVER (PARTITION BY file_id ORDER BY run_cost, run_no) = 1 AS is_best"
+    ranked = models.selectExpr("*", f"{TOTAL_COST} AS run_cost", f"{rows_where('true')} AS points").selectExpr(
+        "* EXCEPT (cells)", "row_number() OVER (PARTITION BY file_id ORDER BY run_cost, run_no) = 1 AS is_best"
     )
-    kept = ["aggregate(members, 0L, (total, n) -> total + n) AS points", "start[place] AS start_center", "run_cost"]
-    centers = model_centers(checkpoint(ranked), "file_id", "run_no", "is_best", *kept).selectExpr(
+    kept = ["file_id", "run_no", "points", "start[place] AS start_center", "run_cost", "is_best"]
+    centers = model_centers(checkpoint(ranked), *kept).selectExpr(
         "file_id", "run_no", "cluster", "points", "start_center", "center", "members", "run_cost AS cost", "is_best"
     )
     best = centers.where("is_best").drop("is_best")
@@ -182,51 +225,13 @@ def _shared_starts(points: DataFrame, clusters: int, seed: int) -> DataFrame:
 
 
 def _fit_files(points: DataFrame, clusters: int, metrics: Sequence[Metric], seed: int, rules: UpdateRules) -> DataFrame:
-    return checkpoint(fit_groups(points, _FILE, _shared_starts(points, clusters, seed), metrics, rules, truth="season"))
-
-
-def _score_models(models: DataFrame) -> DataFrame:
-    return score_clusters(model_cells(models, _FILE_AND_METRIC), _FILE_AND_METRIC, "truth", SEASONS)
+    return fit_groups(points, _FILE, _shared_starts(points, clusters, seed), metrics, rules, truth="season")
 
 
-def _label(points: DataFrame, scored: Lookup, clusters: int, metric: Metric) -> DataFrame:
-    models = scored.where(f"metric = {text(metric.name)}")
-    needed = models.select(*_FILE_AND_METRIC, "centers", "updates", "converged", "ari", "choices")
-    return join_lookup(points, needed, _FILE).withColumn("cluster", nearest_cluster("centers", clusters, DIMENSIONS, metric))
+def _label(points: DataFrame, models: Lookup, clusters: int, metric: Metric) -> DataFrame:
+    with_model = join_lookup(points, models.where(f"metric = {text(metric.name)}"), _FILE)
+    return with_model.withColumn("cluster", nearest_cluster("centers", clusters, DIMENSIONS, metric))
 
 
 def _match_seasons(labeled: DataFrame) -> DataFrame:
     return labeled.selectExpr("*", f"{matched_class('cluster', SEASONS)} AS matched_season")
-
-
-def _publish(
-    folder: Location,
-    matched: DataFrame,
-    keys: Sequence[str],
-    listed: Sequence[str],
-    tables: dict[str, DataFrame],
-    plots: bool,
-    trailing: Sequence[str] = (),
-) -> DataFrame:
-    """Write the listing, ``tables`` and the plots by cluster, and return the listing."""
-
-    def write_listing() -> DataFrame:
-        rows = matched.selectExpr(*listed, "matched_season", "ari", *trailing)
-        numbered = running_number(rows, keys, [F.asc_nulls_last("matched_season"), "id"], "position")
-        return (folder / "listing").save(numbered.selectExpr(*listed, "matched_season", "ari", "position", *trailing))
-
-    if plots:
-        # Clusters are plotted under their season's number, so colours agree with the plots by season.
-        renamed = matched.selectExpr(*keys, *_PLOTTED, "matched_season AS cluster")
-        tables = tables | {"plots/by_cluster": scatter_views(renamed, keys, CLUSTER_VIEWS, BIN_WIDTHS)}
-    return side_by_side(folder.spark, write_listing, lambda: folder.write_tables(tables))[0]
-
-
-def _beside_input_reports(cluster: Callable[[], DataFrame], parsed: DataFrame, folder: Location, plots: bool) -> DataFrame:
-    """Run ``cluster`` while the tables that depend only on the input are written."""
-    tables = {"quarantine": exports.invalid_rows(parsed)}
-    if plots:
-        points = exports.valid_rows(parsed)
-        tables["plots/by_season"] = scatter_views(points, _FILE, SEASON_VIEWS, BIN_WIDTHS)
-        tables["plots/by_day"] = measure_series(points, [*_FILE, "day_of_year"], MEASURES)
-    return side_by_side(folder.spark, cluster, lambda: folder.write_tables(tables))[0]

@@ -62,14 +62,15 @@ def split_lines(lines: DataFrame) -> DataFrame:
     Data rows count from 0 in file order. The header line stays, with id -1 and no cells, so that a
     file without data rows is still seen.
     """
-    by_block = lines.repartition("file_id", "block")
+    # The join below implies this filter on one branch only. Stated here, both branches share one shuffle.
+    by_block = lines.where("block IS NOT NULL").repartition("file_id", "block")
     blocks = aggregate(by_block, ["file_id", "block"], "count(1) AS lines", "min_by(line_text, line_no) AS opening")
     so_far = "OVER (PARTITION BY file_id ORDER BY block)"
     placed = blocks.selectExpr(
         "file_id", "block", f"sum(lines) {so_far} - lines AS lines_before", f"first(opening) {so_far} AS heading"
     ).selectExpr("file_id", "block", "lines_before", f"{split_cells('heading')} AS header")
     numbered = by_block.selectExpr("*", "row_number() OVER (PARTITION BY file_id, block ORDER BY line_no) AS nth")
-    rows = numbered.join(placed, ["file_id", "block"]).selectExpr(
+    rows = numbered.join(placed.hint("merge"), ["file_id", "block"]).selectExpr(
         "file_id", "lines_before + nth - 2 AS id", "line_text", "header"
     )
     with_cells = rows.selectExpr("*", f"if({IS_DATA_ROW}, {split_cells('line_text')}, array()) AS cells")

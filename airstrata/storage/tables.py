@@ -76,7 +76,7 @@ class KeyedTable:
         """Insert or replace rows as batch number ``batch``, unless that batch is already stored."""
         if batch < self.next_batch():
             return
-        self._changes.append(batch, self.winners(rows))
+        self._changes.append(batch, rows)
         if self._worth_compacting():
             self._snapshots.append(batch, self.read())
 

@@ -12,7 +12,7 @@ from airstrata.operators.blocks import local_table
 from airstrata.operators.centers import assign_nearest, distance, mean_vector
 from airstrata.operators.online import OnlineCenters
 from airstrata.operators.reports import measure_series
-from airstrata.operators.scoring import adjusted_rand_index, count_cells
+from airstrata.operators.scoring import count_cells, gather_cells, with_ari
 from airstrata.sources.center_sets import SEASON_CENTERS
 from airstrata.sources.readings import DIMENSIONS, FEATURES, MEASURES, invalid_readings, to_points
 from airstrata.storage.folders import Location, side_by_side
@@ -123,8 +123,9 @@ def keep_season_score(
     table = season_scores(folder)
 
     def publish(number: int, cells: DataFrame) -> None:
-        scores = adjusted_rand_index(cells, ["set_id"], "cluster_no", "season").select("set_id", "ari")
-        table.append(number, cells.join(scores, "set_id").coalesce(1))
+        sets = with_ari(gather_cells(cells.coalesce(1), ["set_id"], "cluster_no", "season", weight="n"))
+        scored = sets.selectExpr("set_id", "inline(cells)", "ari")
+        table.append(number, scored.selectExpr("set_id", "cluster AS cluster_no", "int(truth) AS season", "n", "ari"))
 
     cells = count_cells(_assigned(feed, centers), ["set_id"], "cluster_no", "season")
     return for_each_batch(cells, folder, publish, interval, mode="complete")

@@ -25,7 +25,7 @@ def run(spark, tmp_path):
 
 
 def test_the_density_peaks_job_writes_all_its_tables(run):
-    output = run("density_peaks_job", "--cutoff", "12", "--count-self")
+    output = run("density_peaks_job", "--cutoff", "12", "--count-self", "--plots", "per_file")
     assert output.names() == ["decision_graph", "listing", "plots", "quarantine", "scores"]
     assert_same_rows((output / "scores").read_table().select("points", "correct", "unassigned", "ari"), [(12, 12, 0, 1.0)])
     centers = (output / "decision_graph").read_table().where("is_center")
@@ -35,7 +35,7 @@ def test_the_density_peaks_job_writes_all_its_tables(run):
 
 
 def test_the_kmeans_job_takes_metrics_clusters_and_seed(run):
-    output = run("kmeans_job", "--metrics", "cityblock", "cosine", "--clusters", "12", "--seed", "7", "--no-plots")
+    output = run("kmeans_job", "--metrics", "cityblock", "cosine", "--clusters", "12", "--seed", "7", "--plots", "none")
     assert output.names() == ["centers", "listing", "quarantine", "scores"]
     listing, centers = (output / "listing").read_table(), (output / "centers").read_table()
     assert_same_rows(listing.select("metric", "position"), [(name, n + 1) for name in ("cityblock", "cosine") for n in range(12)])

@@ -28,6 +28,7 @@ def test_the_index_matches_counting_all_pairs(spark):
     for sides in (("cluster", "truth"), ("truth", "cluster")):
         scores = scoring.adjusted_rand_index(scoring.count_cells(rows, ["name"], *sides), ["name"], *sides)
         assert_same_rows(scores.select("name", "ari"), expected)
+        assert_same_rows(scoring.with_ari(scoring.gather_cells(rows, ["name"], *sides)).select("name", "ari"), expected)
 
 
 def test_the_index_holds_for_trillions_of_rows(spark):
@@ -41,13 +42,16 @@ def test_the_index_holds_for_trillions_of_rows(spark):
     exact = Fraction(2 * (total * both - first * second), total * (first + second) - 2 * first * second)
     cells = frame(spark, [("all", *cell, n) for cell, n in counts.items()], CELLS)
     assert_same_rows(scoring.adjusted_rand_index(cells, [], "cluster", "truth").select("ari"), [(float(exact),)])
-    assert_same_rows(scoring.score_clusters(cells, ["name"], "truth", SEASONS).select("ari"), [(float(exact),)])
+    gathered = scoring.gather_cells(cells, [], "cluster", "truth", weight="n")
+    assert_same_rows(scoring.with_ari(gathered).select("ari"), [(float(exact),)])
 
 
 def test_clusters_choose_greedily_and_empty_ones_take_their_turn(spark):
     cells = [("greedy", *cell) for cell in GREEDY_CASE] + [("gap", 2, 1, 4), ("gap", None, 2, 4), ("none", None, 1, 3)]
+    gathered = scoring.gather_cells(frame(spark, cells, CELLS), ["name"], "cluster", "truth", weight="n")
+    scored = scoring.score_clusters(gathered, SEASONS)
     assert_same_rows(
-        scoring.score_clusters(frame(spark, cells, CELLS), ["name"], "truth", SEASONS),
+        scored.select("name", "points", "clusters", "unassigned", "correct", "ari", "choices"),
         [
             ("greedy", 12, 3, 0, 4, 105 / 347, [3, 1, 2, 4]),
             ("gap", 8, 1, 4, 0, 1.0, [1, 2, 3, 4]),

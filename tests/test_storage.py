@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from airstrata import limits
 from airstrata.plans import kmeans, kmeans_sql, peaks, peaks_sql
 from airstrata.storage.checkpoints import CHECKPOINT_SETTING, shared_folder
 from airstrata.storage.folders import Location
@@ -76,7 +77,8 @@ def test_upserts_keep_the_greatest_version_through_compaction(spark, tmp_path):
     assert_same_rows(table.read(), [("rising", 9), ("falling", 0), (None, 3)])
 
 
-def test_a_stopped_network_run_resumes_from_its_stored_centres(spark, small_data, tmp_path, monkeypatch):
+def test_a_stopped_network_run_resumes_from_its_stored_centres(spark, small_data, set_limits, tmp_path, monkeypatch):
+    set_limits({limits.BORDER_POINTS: 500})
     progress = Location(spark, str(tmp_path / "progress"))
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         stop_at(patch, "write_json", lambda path: len(progress.names()) == 2)
