@@ -19,8 +19,8 @@ def parse_time(cell: str) -> str:
 
 def whole_seconds(ts: str) -> str:
     """A time without its fraction of a second."""
-    midnight = f"CAST(date({ts}) AS timestamp_ntz)"
-    return f"timestampadd(SECOND, timestampdiff(SECOND, {midnight}, {ts}), {midnight})"
+    seconds = f"hour({ts}) * 3600 + minute({ts}) * 60 + second({ts})"
+    return f"(CAST(date({ts}) AS timestamp_ntz) + ({seconds}) * INTERVAL 1 SECOND)"
 
 
 def season(ts: str) -> str:

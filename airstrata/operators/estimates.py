@@ -80,8 +80,8 @@ def estimate_density_peaks(
     """``(id, rho_estimate, parent_id, delta, is_center, cluster)`` for every point.
 
     A sample of landmarks gets exact densities against the whole table and is clustered by them. Every
-    other point estimates its density from the landmarks and follows the nearest denser one, or the
-    nearest of the densest if none is denser.
+    other point estimates its density from the landmarks and takes the nearest one as its parent. It
+    does not insist on a denser one, because an overestimate near a peak would send it to another peak.
     """
     cutoff, count, sample = check_cutoff(cutoff), points.count(), uniform_sample(points, sample_size, seed).sort_by("id")
     columns = "id bigint, rho_estimate bigint, parent_id bigint, delta double, is_center boolean, cluster int"
@@ -98,8 +98,7 @@ def estimate_density_peaks(
             own = np.searchsorted(landmark_ids, ids) % len(landmark_ids)
             is_landmark = landmark_ids[own] == ids
             density = np.where(is_landmark, rho[own], _scaled_density(ids, x, landmark_ids, landmark_x, cutoff, count))
-            above = np.where(is_landmark, height[own], np.minimum(density, rho.max() - 0.5))
-            parent, delta = best_partners(x, landmark_x, NEAREST, above, height)
+            parent, delta = best_partners(x, landmark_x, NEAREST, np.where(is_landmark, height[own], -1), height)
             is_root = parent < 0
             yield {
                 "id": ids,

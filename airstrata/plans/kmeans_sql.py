@@ -58,9 +58,9 @@ steps AS (
                 FROM active) LEFT JOIN means USING (grp, metric, cluster)
             GROUP BY ALL),
         judged AS (
-            SELECT *, step % {turns} = 0 AND now IS NOT DISTINCT FROM labels AS same,
+            SELECT *, step % {turns} = 0 AND step > 0 AND now IS NOT DISTINCT FROM labels AS same,
                 same OR step = {turns * max_updates} AS stops
-            FROM active JOIN fresh USING (grp, metric) JOIN moved USING (grp, metric))
+            FROM active LEFT JOIN fresh USING (grp, metric) JOIN moved USING (grp, metric))
         SELECT grp, metric, if(stops, step, step + 1), if(stops, centers, targets),
             if(step % {turns} = 0, now, labels), same, stops
         FROM judged)),
@@ -85,7 +85,8 @@ def _from_first(points: str, count: int) -> str:
 
 _NETWORK = "network AS (SELECT 0 AS grp, id, ts, season, features FROM readings)"
 _WITH_NETWORK = f"WITH RECURSIVE {READING_CTES}, {_NETWORK}"
-_SCORES = agreement("labeled", "metric", "cluster", "season")
+_SCORES = f"""(SELECT metric, coalesce(ari, 1) AS ari
+    FROM models LEFT JOIN {agreement("labeled", "metric", "cluster", "season")} USING (metric))"""
 _CENTER = f"cluster, members, {named_coordinates('center')}"
 _SQUARES = [f"pow(features[{at}] - center[{at}], 2)" for at in range(1, 5)]
 _STANDARDIZED = " + ".join(f"coalesce({square} / variances[{at}], 0)" for at, square in enumerate(_SQUARES, start=1))
@@ -117,8 +118,9 @@ SELECT {_CENTER}, updates, converged FROM fitted"""
 _FROM_SETS = "SELECT 0 AS grp, set_id AS metric, list(center ORDER BY cluster_no) AS centers FROM centers GROUP BY ALL"
 RUNS_BY_START_SET = f"""WITH RECURSIVE {assigned_ctes("true")}, {_NETWORK}, {lloyd_ctes("network", _FROM_SETS)}
 SELECT metric AS set_id, CAST(len(centers) AS INT) AS k, CAST(count(DISTINCT cluster) AS INT) AS clusters,
-    updates, converged, sum(distance * distance) AS cost, ari
-FROM labeled JOIN {_SCORES} USING (metric) GROUP BY ALL"""
+    updates, converged, coalesce(sum(distance * distance), 0) AS cost, ari
+FROM models JOIN {_SCORES} USING (metric) LEFT JOIN (SELECT metric, cluster, distance FROM labeled) USING (metric)
+GROUP BY ALL"""
 
 CENTERS_BY_STATION = f"""WITH RECURSIVE {READING_CTES},
 stations AS (SELECT station_id AS grp, id, features FROM readings),

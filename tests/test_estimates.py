@@ -9,10 +9,11 @@ from airstrata.functions.metrics import EUCLIDEAN
 from airstrata.operators import estimates as operators
 from airstrata.operators.outlines import nearly_farthest
 from airstrata.operators.sampling import coreset
-from airstrata.plans import estimates, kmeans, peaks_sql
+from airstrata.plans import estimates, kmeans, peaks_sql, per_file
 from airstrata.sources.center_sets import SEASON_CENTERS, read_centers
 from airstrata.sources.readings import FEATURES, read_points
 from tests import brute_force
+from tests.awkward_network import write_barren_network, write_odd_network
 from tests.tables import assert_same_rows, frame, points_frame, rows_of, run_sql
 
 AWKWARD = brute_force.awkward_points(seed=20)
@@ -166,3 +167,28 @@ def test_seasons_of_later_readings_are_predicted_about_as_well_as_by_season_mean
     assert found.reading_id.tolist() == network.table.id[~earlier].tolist()
     assert accuracy >= 0.95 * baseline
     assert spark.read.parquet(str(tmp_path / "score")).first().accuracy == pytest.approx(accuracy)
+
+
+@pytest.mark.parametrize(
+    "job, on_odd_rows, without_valid_rows",
+    [
+        (estimates.approx_cutoff, 3, 3),
+        (estimates.approx_local_density, 184, 0),
+        (estimates.approx_nearest_denser, 200, 0),
+        (estimates.approx_farthest_distance, 184, 0),
+        (estimates.approx_density_peaks, 184, 0),
+        (estimates.approx_kmeans, 4, 4),
+        (estimates.approx_silhouette, 3, 3),
+        (per_file.kmeans_random_restarts, 6 * 10 * 4, 0),
+    ],
+)
+def test_odd_and_invalid_rows_neither_stop_a_job_nor_cost_it_a_row(spark, tmp_path_factory, job, on_odd_rows, without_valid_rows):
+    found = rows_of(job(spark, write_odd_network(tmp_path_factory.mktemp("odd"))))
+    assert len(found) == on_odd_rows
+    assert all(np.isfinite(value) for row in found for value in row if isinstance(value, float))
+    assert len(rows_of(job(spark, write_barren_network(tmp_path_factory.mktemp("barren"))))) == without_valid_rows
+
+
+def test_without_earlier_readings_no_season_is_predicted(spark, tmp_path):
+    found = kmeans.predict_season_holdout(spark, write_odd_network(tmp_path), before="2000-01-01")
+    assert [row.predicted_season for row in found.collect()] == [None] * 184

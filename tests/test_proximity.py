@@ -1,18 +1,25 @@
 """The in-task comparisons give exactly what comparing all pairs gives."""
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from airstrata.operators import proximity
 
 
+@pytest.fixture(scope="module", autouse=True)
+def overflow_as_in_a_task():
+    with np.errstate(all="ignore"):
+        yield
+
+
 @st.composite
 def blocks(draw):
     """Two sets of lattice points, at a scale and offset that provoke rounding, and a cutoff on the lattice."""
     rng = np.random.default_rng(draw(st.integers(0, 2**32)))
     dimensions, width = draw(st.sampled_from([1, 2, 4, 17])), draw(st.sampled_from([1, 3, 40]))
-    step, offset = draw(st.sampled_from([1.0, 0.1, 1e-9, 1e140])), draw(st.sampled_from([0, 1e7]))
+    step, offset = draw(st.sampled_from([1.0, 0.1, 1e-9, 1e-22, 3e17, 1e140])), draw(st.sampled_from([0, 1e7]))
     a, b = ((rng.integers(width, size=(dimensions, draw(st.integers(1, 400)))) + offset) * step for _ in "ab")
     if draw(st.booleans()):
         a[:, 0] = b[:, -1] = 1e12 * step
@@ -23,7 +30,7 @@ def all_distances(a, b):
     return proximity.distances(a[:, None, :], b[:, :, None])
 
 
-examples = settings(max_examples=60, deadline=None, database=None, derandomize=True)
+examples = settings(max_examples=150, deadline=None, database=None, derandomize=True)
 
 
 @examples
