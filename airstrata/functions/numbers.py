@@ -36,7 +36,8 @@ def truncate(value: str) -> str:
 
 def round_down(value: str, width: float) -> str:
     """A double of any size rounded down to a multiple of ``width``."""
-    return f"if(abs({value} / {double(width)}) < {_ALWAYS_WHOLE_FROM}, {bin_of(value, width)} * {double(width)}, {value})"
+    has_fraction = f"abs({value} / {double(width)}) < {_ALWAYS_WHOLE_FROM}"
+    return f"if({has_fraction}, {bin_of(value, width)} * {double(width)}, {value})"
 
 
 def bin_of(value: str, width: float) -> str:

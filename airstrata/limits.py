@@ -22,7 +22,7 @@ class Limit:
 
 
 # Largest measured table that is broadcast. Beyond it, joins shuffle and salt their hot keys.
-BROADCAST_BYTES = Limit("spark.airstrata.broadcastBytes", 32 << 20)
+BROADCAST_BYTES = Limit("spark.airstrata.broadcastBytes", 64 << 20)
 # Bytes of one join key that a task receives before the key is salted.
 SLICE_BYTES = Limit("spark.airstrata.sliceBytes", 64 << 20)
 # Most rows of a model-sized table (centres, k-means runs) that are collected at a time.
@@ -35,13 +35,18 @@ TILE_POINTS = Limit("spark.airstrata.tilePoints", 8192)
 FANOUT = Limit("spark.airstrata.fanout", 128)
 # Largest group that one task clusters by density peaks. Larger groups are tiled.
 PEAKS_GROUP_POINTS = Limit("spark.airstrata.peaksGroupPoints", 16_384)
+# Largest group that one task fits by k-means. Larger groups are read in passes.
+KMEANS_GROUP_POINTS = Limit("spark.airstrata.kmeansGroupPoints", 32_768)
 # Most points near cluster borders that a k-means run keeps between two passes over its table.
 BORDER_POINTS = Limit("spark.airstrata.borderPoints", 100_000)
+# State stores of a streaming aggregate.
+STATE_PARTITIONS = Limit("spark.airstrata.statePartitions", 4)
 
 _SMALLEST_TASK_ROWS = 512
+_MOST_TASKS = 200_000
 
 
 def task_count(frame: DataFrame, rows: int) -> int:
-    """Tasks for compute-heavy work on ``rows`` rows: enough to use all cores and to fit in memory."""
+    """Tasks for compute-heavy work on ``rows`` rows. Adaptive execution goes by bytes and would leave cores idle."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(cores, rows // _SMALLEST_TASK_ROWS), math.ceil(rows / TASK_ROWS.of(frame)))
+    return max(1, min(cores, rows // _SMALLEST_TASK_ROWS), min(math.ceil(rows / TASK_ROWS.of(frame)), _MOST_TASKS))

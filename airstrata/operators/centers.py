@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from airstrata.functions.metrics import EUCLIDEAN, Metric, MetricLike, as_metric
 from airstrata.functions.sql import aggregate, array, elements, matrix, struct
@@ -19,12 +20,13 @@ from airstrata.limits import COLLECTED_ROWS
 from airstrata.operators.blocks import coordinates, schema_of
 from airstrata.operators.joins import join_on, literal_rows, pair_with
 from airstrata.operators.lloyd import first_smallest, nearest_centers
+from airstrata.operators.neighbors import nearest_neighbors
 
-# Beyond this many centre coordinates the generated code is too long for the JVM to compile, and
-# runs many times slower than an Arrow UDF.
+# Beyond this many centre coordinates the generated code gets so long that an Arrow UDF is faster.
 _MOST_INLINED_COORDINATES = 40
 _DISTANCES_AT_ONCE = 1 << 20
 _NEAREST = "struct<distance: double, place: int>"
+_SET_COLUMNS = "_set int, _centers array<array<double>>"
 
 
 def distance(a: str, b: str, dimensions: int, metric: MetricLike = EUCLIDEAN) -> Column:
@@ -93,7 +95,8 @@ def _nearest_udf(sets: Sequence[np.ndarray], metric: Metric, set_number: Column)
             for part in np.array_split(rows, len(rows) * len(centers) // _DISTANCES_AT_ONCE + 1):
                 place[part], distances = nearest_centers(x.take(part, axis=1), centers, metric)
                 found[part] = np.fmin.reduce(distances)
-        return pa.StructArray.from_arrays([pa.array(found), pa.array(place, mask=np.isnan(found))], ["distance", "place"])
+        fields = {"distance": pa.array(found), "place": pa.array(place, mask=np.isnan(found))}
+        return pa.record_batch(fields).to_struct_array()
 
     return F.arrow_udf(nearest, _NEAREST)("features", set_number)
 
@@ -138,22 +141,30 @@ def assign_nearest(
 
     Each entry of ``metrics`` names a column ``struct<cluster, distance>``; the default is ``nearest``,
     by Euclidean distance. Ties go to the lowest cluster, and both fields are null if no distance is
-    defined. Centres that are counted few become part of the plan, and then nothing is shuffled.
+    defined. Centres that are counted few become part of the plan, and then nothing is shuffled. Among
+    many, the Euclidean nearest is found by a tiled search; other metrics have to try every centre.
     """
     chosen = {name: as_metric(metric) for name, metric in (metrics or {"nearest": EUCLIDEAN}).items()}
     sets = require_sets(centers, set_keys) if points.isStreaming else collect_sets(centers, set_keys)
-    if sets is None:
-        return _nearest_by_join(points, centers, dimensions, set_keys, chosen)
+    if sets is not None:
+        return _nearest_in_plan(points, sets, dimensions, schema_of(centers, set_keys, _SET_COLUMNS), chosen)
+    if list(chosen.values()) == [EUCLIDEAN]:
+        return _nearest_by_search(points, centers, set_keys, *chosen)
+    return _nearest_by_join(points, centers, dimensions, set_keys, chosen)
+
 
+def _nearest_in_plan(
+    points: DataFrame, sets: Sequence[CenterSet], dimensions: int, set_schema: StructType, metrics: Mapping[str, Metric]
+) -> DataFrame:
     largest = max((len(found.clusters) for found in sets), default=1)
-    inlined = {name for name, metric in chosen.items() if _fits_inline(metric, largest, dimensions)}
+    inlined = {name for name, metric in metrics.items() if _fits_inline(metric, largest, dimensions)}
     documents = [
         json.dumps({**found.key, "_set": number, "_centers": found.centers.tolist() if inlined else None})
         for number, found in enumerate(sets)
     ]
-    rows = points.select("*", literal_rows(documents, schema_of(centers, set_keys, "_set int, _centers array<array<double>>")))
+    rows = points.select("*", literal_rows(documents, set_schema))
     numbering = f"CAST({array(array(found.clusters) for found in sets)} AS array<array<int>>)[_set]"
-    for name, metric in chosen.items():
+    for name, metric in metrics.items():
         if name in inlined:
             nearest = F.expr(_nearest_sql("_centers", largest, dimensions, metric))
         else:
@@ -165,6 +176,13 @@ def assign_nearest(
     return rows.drop("_set", "_centers")
 
 
+def _nearest_by_search(points: DataFrame, centers: DataFrame, set_keys: Sequence[str], name: str) -> DataFrame:
+    asking = pair_with(points, centers.select(*set_keys).distinct()) if set_keys else points
+    found = nearest_neighbors(asking, centers.selectExpr(*set_keys, "cluster AS id", "center AS features"), set_keys)
+    nearest = found.selectExpr(*set_keys, "id", f"struct(int(nearest_id) AS cluster, distance) AS {name}")
+    return join_on(asking, nearest, [*set_keys, "id"])
+
+
 def _nearest_by_join(
     points: DataFrame, centers: DataFrame, dimensions: int, set_keys: Sequence[str], metrics: Mapping[str, Metric]
 ) -> DataFrame:

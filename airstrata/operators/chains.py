@@ -70,7 +70,8 @@ def _shorten_table(table: pa.Table, keys: Sequence[str]) -> pa.Table:
     rows = np.arange(table.num_rows)
     group = group_numbers([table[key] for key in keys], table.num_rows)
     sources = pa.table({"group": group, "id": table["_next"], "source": rows})
-    inside = sources.join(pa.table({"group": group, "id": table["id"], "target": rows}), ["group", "id"], join_type="inner")
+    targets = pa.table({"group": group, "id": table["id"], "target": rows})
+    inside = sources.join(targets, ["group", "id"], join_type="inner", use_threads=False)
     last, hops = rows.copy(), table["_hops"].to_numpy()
     last[inside["source"].to_numpy()] = inside["target"].to_numpy()
     walked = np.where(last == rows, 0, hops)

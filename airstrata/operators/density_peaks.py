@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from airstrata.functions.sql import aggregate, array
+from airstrata.functions.sql import aggregate, array, double
 from airstrata.limits import PEAKS_GROUP_POINTS
 from airstrata.operators.blocks import Record, coordinates, schema_of, to_batch
 from airstrata.operators.chains import inherit_labels
@@ -27,6 +27,7 @@ from airstrata.operators.neighbors import (
     check_cutoff,
     count_neighbors,
     expand_sites,
+    site_partners,
     site_record,
     tagged,
     tile_sites,
@@ -117,13 +118,7 @@ def relaxed_parents(points: DataFrame, cutoff: float, tolerance: float, keys: Se
     if tolerance < 1:
         raise ValueError(f"the tolerance must be at least 1, not {tolerance}")
     tiles = _density_tiles(points, [cutoff], keys, count_self=False)
-    goal = Partner(NEAREST, below_top, tolerance, exact_within=cutoff)
-
-    def finish(cloud: Cloud, partners: list) -> Iterator[Record]:
-        parent_id, delta = partners[0]
-        yield {**site_record(cloud), "parent_id": parent_id, "delta": delta}
-
-    sites = tiles.with_keys(gather(tiles, [goal], finish, f"{SITE_COLUMNS}, parent_id bigint, delta double"))
+    sites = site_partners(tiles, Partner(NEAREST, below_top, tolerance, exact_within=cutoff))
     return expand_sites(sites, points, keys).selectExpr(*keys, "id", "tag AS rho", "parent_id", "delta")
 
 
@@ -142,7 +137,9 @@ def outstanding_peaks(graph: DataFrame, deviations: float) -> DataFrame:
     """``(id, cluster)`` by rank for the points whose gamma lies more than ``deviations`` population
     standard deviations above the mean, or for the single best point if there are none.
     """
-    threshold, best = graph.selectExpr(f"avg(gamma) + {deviations} * stddev_pop(gamma)", "max(gamma)").first()
+    # Rounding can leave the mean of equal values just below all of them.
+    mean = "greatest(avg(gamma), min(gamma))"
+    threshold, best = graph.selectExpr(f"{mean} + {double(deviations)} * stddev_pop(gamma)", "max(gamma)").first()
     if best is None or not best > threshold:
         return top_peaks(graph, 1).selectExpr("id", "cluster")
     chosen = graph.where(F.col("gamma") > threshold).selectExpr("id", "gamma")
@@ -169,7 +166,7 @@ def cut_by_thresholds(graph: DataFrame, min_rho: int, min_delta: float) -> DataF
 
     A point that is that far from a denser one but not that dense is an 'outlier'.
     """
-    far, dense = f"delta >= {min_delta}", f"rho >= {min_rho}"
+    far, dense = f"delta >= {double(min_delta)}", f"rho >= {double(min_rho)}"
     marked = graph.selectExpr(
         "*",
         f"CASE WHEN {far} AND {dense} THEN 'center' WHEN {far} THEN 'outlier' ELSE 'member' END AS role",
@@ -259,8 +256,10 @@ def _cluster_in_tasks(
     return points.groupBy(*keys).applyInArrow(cluster_group, schema_of(points, points.columns, _RESULT_COLUMNS))
 
 
-def cluster_block(ids: np.ndarray, x: np.ndarray, rho: np.ndarray, clusters: int, farthest_delta: bool = False) -> Record:
-    """The columns that ``density_peaks`` adds, for one bounded block of points with ascending ids and known densities."""
+def cluster_block(
+    ids: np.ndarray, x: np.ndarray, rho: np.ndarray, clusters: int, farthest_delta: bool = False
+) -> Record:
+    """The columns that ``density_peaks`` adds, for a bounded block with ascending ids and known densities."""
     sites = np.sort(np.unique(x, axis=1, return_index=True)[1])
     site_x = x.take(sites, axis=1)
     nearest, delta = best_partners(x, site_x, NEAREST, rho, rho[sites])

@@ -21,11 +21,17 @@ from airstrata.operators.lloyd import Block, Run, nearest_centers
 from airstrata.operators.neighbors import check_cutoff
 from airstrata.operators.proximity import NEAREST, best_partners, count_within, distances, rough_squares
 from airstrata.operators.sampling import coreset, uniform_sample
+from airstrata.session import side_by_side
 
 _POINTS_PER_PRODUCT = 64
 _POINTS_PER_COUNT = 32_768
 
 
+def _count_and_sample(points: DataFrame, size: int, seed: int) -> tuple[int, pa.Table]:
+    count, sample = side_by_side(points.sparkSession, points.count, lambda: uniform_sample(points, size, seed))
+    return count, sample.sort_by("id")
+
+
 def _spread(points: DataFrame, count: int) -> DataFrame:
     """``(id, features)`` on all cores. A large table has enough partitions as it is."""
     slim, tasks = points.selectExpr("id", "features"), task_count(points, count)
@@ -59,8 +65,9 @@ def _scaled_density(
 
 
 def estimate_density(points: DataFrame, cutoff: float, seed: int, sample_size: int = 8192) -> DataFrame:
-    """``(id, rho_estimate)``. For a point with a share p of n points nearby, the error is about n * sqrt(p / sample_size)."""
-    cutoff, count, sample = check_cutoff(cutoff), points.count(), uniform_sample(points, sample_size, seed)
+    """``(id, rho_estimate)``. With a share p of n points nearby, the error is about n * sqrt(p / sample_size)."""
+    check_cutoff(cutoff)
+    count, sample = _count_and_sample(points, sample_size, seed)
 
     def estimate(tables: Iterator[pa.Table]) -> Iterator[Record]:
         for ids, x in map(_arrays, tables):
@@ -83,7 +90,8 @@ def estimate_density_peaks(
     other point estimates its density from the landmarks and takes the nearest one as its parent. It
     does not insist on a denser one, because an overestimate near a peak would send it to another peak.
     """
-    cutoff, count, sample = check_cutoff(cutoff), points.count(), uniform_sample(points, sample_size, seed).sort_by("id")
+    check_cutoff(cutoff)
+    count, sample = _count_and_sample(points, sample_size, seed)
     columns = "id bigint, rho_estimate bigint, parent_id bigint, delta double, is_center boolean, cluster int"
     if not count:
         return local_table(points.sparkSession, [], columns)
@@ -142,7 +150,8 @@ def estimate_centers(
             yield {"cost": float(cost), "centers": run.centers.tolist()}
 
     numbers = points.sparkSession.range(attempts, numPartitions=attempts)
-    return min(map_blocks(numbers, attempt, StructType.fromDDL("cost double, centers array<array<double>>")).collect()).centers
+    outcomes = map_blocks(numbers, attempt, StructType.fromDDL("cost double, centers array<array<double>>"))
+    return min(outcomes.collect()).centers
 
 
 def _spread_out_start(x: np.ndarray, weight: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:
@@ -154,13 +163,15 @@ def _spread_out_start(x: np.ndarray, weight: np.ndarray, clusters: int, random:
     return x.T[chosen]
 
 
-def estimate_silhouettes(points: DataFrame, sets: Sequence[np.ndarray], seed: int, sample_size: int = 3072) -> DataFrame:
+def estimate_silhouettes(
+    points: DataFrame, sets: Sequence[np.ndarray], seed: int, sample_size: int = 3072
+) -> DataFrame:
     """``(set_no, clusters, silhouette)`` for the clusters around each set of centres (Rousseeuw, 1987).
 
     The sampled points get their exact silhouette against the whole table, and the estimate is their
     mean, with a standard error below 1 / sqrt(sample_size). All sets share the same distances.
     """
-    count, sample = points.count(), uniform_sample(points, sample_size, seed)
+    count, sample = _count_and_sample(points, sample_size, seed)
 
     def add_up(tables: Iterator[pa.Table]) -> Iterator[Record]:
         for table in tables:

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from airstrata.functions.metrics import Metric
 from airstrata.functions.sql import aggregate, array, text
-from airstrata.limits import COLLECTED_ROWS, TASK_ROWS
+from airstrata.limits import COLLECTED_ROWS, KMEANS_GROUP_POINTS, TASK_ROWS
 from airstrata.operators.blocks import (
     Record,
     coordinates,
@@ -48,6 +48,7 @@ MODEL_COLUMNS = """centers array<array<double>>, members array<bigint>, costs ar
 TOTAL_COST = "aggregate(costs, double(0), (total, cost) -> total + cost)"
 
 _NO_CLASS = np.iinfo(np.int64).min
+# Coordinates in one block: a megabyte.
 _BLOCK_VALUES = 131_072
 
 
@@ -56,8 +57,8 @@ def fit(
 ) -> DataFrame:
     """Bring ``runs`` to their end on all ``points``, and return their models with ``run``, their position.
 
-    ``truth`` is a whole-number SQL expression to count the final clusters against. ``after_pass`` is
-    called whenever the runs have advanced, for instance to store them.
+    ``truth`` is a SQL expression for one of a few whole-number classes, such as the season, to count
+    the final clusters against. ``after_pass`` is called after every pass, for instance to store the runs.
     """
     return _fit_in_passes(_pack(points, truth, group=None), [(0, run) for run in runs], after_pass)
 
@@ -81,7 +82,7 @@ def fit_groups(
         raise ValueError("metrics must have different names")
     wanted = starts.selectExpr("*", f"explode({array(map(text, by_name))}) AS metric")
     new_run = partial(_new_run, by_name, rules)
-    sizes = size_groups(points, keys, TASK_ROWS.of(points))
+    sizes = size_groups(points, keys, KMEANS_GROUP_POINTS.of(points))
     slim = points.selectExpr(*keys, "id", "features", f"bigint({truth}) AS truth")
     small = _fit_in_tasks(sizes.in_small_groups(slim), sizes.in_small_groups(wanted), keys, new_run)
     if not sizes.large.count:
@@ -125,13 +126,13 @@ def trace(points: DataFrame, run: Run) -> DataFrame:
     return aggregate(parts, ["step"], "sum(moved) AS moved", "sum(cost) AS cost")
 
 
-def to_block(table: pa.Table) -> Block:
+def _to_block(table: pa.Table) -> Block:
     """The block of a table ``(features, weight, hash, truth)``."""
     truth = table["truth"].fill_null(_NO_CLASS).to_numpy()
     return Block(coordinates(table["features"]), table["weight"].to_numpy(), table["hash"].to_numpy(), truth)
 
 
-def final_cells(block: Block, run: Run) -> Record:
+def _final_cells(block: Block, run: Run) -> Record:
     """The weight ``n`` and ``cost`` of a block's points by ``label`` and ``truth`` under the run's centres."""
     labels, distances = nearest_centers(block.x, run.centers, run.metric)
     classes, class_of_point = np.unique(block.truth, return_inverse=True)
@@ -166,21 +167,27 @@ def _new_run(metrics: dict[str, Metric], rules: UpdateRules, start: list, metric
 
 
 def _fit_in_tasks(points: DataFrame, wanted: DataFrame, keys: Sequence[str], new_run: Callable[..., Run]) -> DataFrame:
+    schema = schema_of(wanted, wanted.columns, MODEL_COLUMNS)
     model_schema = to_arrow_schema(StructType.fromDDL(MODEL_COLUMNS))
 
     def fit_group(group: pa.Table, starts: pa.Table) -> pa.Table:
-        starts, models = starts if group.num_rows else starts.slice(0, 0), []
-        block = to_block(group.sort_by("id")) if starts.num_rows else None
-        for run in map(new_run, starts["start"].to_pylist(), starts["metric"].to_pylist()):
-            with np.errstate(all="ignore"):
-                run.finish_on(block)
-                models.append(_model(run, zip(*(column.tolist() for column in final_cells(block, run).values()))))
-        fitted = pa.Table.from_pylist(models, model_schema)
+        if not group.num_rows:
+            return to_arrow_schema(schema).empty_table()
+        block = _to_block(group.sort_by("id"))
+        runs = map(new_run, starts["start"].to_pylist(), starts["metric"].to_pylist())
+        fitted = pa.Table.from_pylist([_fit_block(block, run) for run in runs], model_schema)
         return pa.table([*starts.columns, *fitted.columns], [*starts.column_names, *fitted.column_names])
 
     weighted = points.selectExpr("*", "double(1) AS weight", "xxhash64(id) AS hash")
-    both = weighted.groupBy(*keys).cogroup(wanted.groupBy(*keys))
-    return both.applyInArrow(fit_group, schema_of(wanted, wanted.columns, MODEL_COLUMNS))
+    # Starts are usually derived from the points. Renaming gives each side columns that Spark can tell apart.
+    left, right = (side.toDF(*side.columns).groupBy(*keys) for side in (weighted, wanted))
+    return left.cogroup(right).applyInArrow(fit_group, schema)
+
+
+def _fit_block(block: Block, run: Run) -> Record:
+    with np.errstate(all="ignore"):
+        run.finish_on(block)
+        return _model(run, zip(*(column.tolist() for column in _final_cells(block, run).values())))
 
 
 def _fit_in_waves(blocks: DataFrame, wanted: DataFrame, new_run: Callable[..., Run]) -> DataFrame:
@@ -205,7 +212,7 @@ def _pack(points: DataFrame, truth: str, group: str | None) -> DataFrame:
 
     def cut(tables: Iterator[pa.Table]) -> Iterator[Record]:
         for table in tables:
-            whole, numbers = to_block(table), table["group_no"].to_numpy()
+            whole, numbers = _to_block(table), table["group_no"].to_numpy()
             for rows in rows_by_group([table["group_no"]], table.num_rows):
                 # In hash order every block is a fair sample, so each holds its share of the border.
                 shuffled = rows[np.argsort(whole.hash[rows])]
@@ -225,7 +232,7 @@ def _fit_in_passes(
     def count(records: Iterator[Record]) -> Iterator[Record]:
         for record in records:
             block = Block(*unpack(record["block"]))
-            yield from ({"run": at, **final_cells(block, runs[at][1])} for at in of_group[record["group_no"]])
+            yield from ({"run": at, **_final_cells(block, runs[at][1])} for at in of_group[record["group_no"]])
 
     parts = map_blocks(blocks, count, StructType.fromDDL("run int, label int, truth bigint, n bigint, cost double"))
     cells = defaultdict(list)

@@ -40,7 +40,8 @@ class Tally(NamedTuple):
 
     def plus(self, other: "Tally") -> "Tally":
         """The tally of both sets of points."""
-        return Tally(self.members + other.members, self.sums + other.sums, (self.fingerprint + other.fingerprint) % 2**64)
+        fingerprint = (self.fingerprint + other.fingerprint) % 2**64
+        return Tally(self.members + other.members, self.sums + other.sums, fingerprint)
 
 
 def nearest_centers(x: np.ndarray, centers: np.ndarray, metric: Metric) -> tuple[np.ndarray, np.ndarray]:

@@ -92,21 +92,24 @@ def count_neighbors(
     return expand_sites(sites, points, [*keys, "tag"]).drop("tag")
 
 
-def _partners(points: DataFrame, keys: Sequence[str], goal: Partner) -> DataFrame:
-    tiles = tile_sites(points, keys)
+def site_partners(tiles: Tiles, goal: Partner) -> DataFrame:
+    """The keys and ``SITE_COLUMNS`` of every site, with the ``partner_id`` and ``distance`` that ``goal`` finds."""
 
     def finish(cloud: Cloud, results: list) -> Iterator[Record]:
         partner_id, distance = results[0]
         yield {**site_record(cloud), "partner_id": partner_id, "distance": distance}
 
-    sites = tiles.with_keys(gather(tiles, [goal], finish, f"{SITE_COLUMNS}, partner_id bigint, distance double"))
-    return expand_sites(sites, points, [*keys, "tag"])
+    return tiles.with_keys(gather(tiles, [goal], finish, f"{SITE_COLUMNS}, partner_id bigint, distance double"))
+
+
+def _partners(points: DataFrame, keys: Sequence[str], goal: Partner) -> DataFrame:
+    return expand_sites(site_partners(tile_sites(points, keys), goal), points, [*keys, "tag"])
 
 
 def nearest_neighbors(points: DataFrame, targets: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """``(keys, id, nearest_id, distance)``: each point's nearest target, however far. Ties go to the lowest id.
 
-    Both are null in a group without targets. Within a group, no target may share its id with a point.
+    Both are null in a group without targets.
     """
     both = tagged(points, keys, "0").union(tagged(targets, keys, "1"))
     found = _partners(both, keys, Partner(NEAREST, below_top))

@@ -52,7 +52,8 @@ class OnlineCenters:
                 total = total.plus(run.label(Block.unweighted(coordinates(table["features"]))))
             yield {"tally": pack(total)}
 
-        vectors = points.select("features").coalesce(_TASKS_PER_CORE * points.sparkSession.sparkContext.defaultParallelism)
+        cores = points.sparkSession.sparkContext.defaultParallelism
+        vectors = points.select("features").coalesce(_TASKS_PER_CORE * cores)
         batch = Tally.nothing(run.centers)
         for (part,) in map_chunks(vectors, TASK_ROWS.of(points), add_up, StructType().add("tally", "binary")).collect():
             batch = batch.plus(Tally(*unpack(part)))

@@ -23,8 +23,9 @@ def _sorted_ranges(rows: DataFrame, keys: Sequence[str], order: Order, weight: s
     ``_before`` (the group's weight in earlier ranges) and ``_total`` (the group's whole weight).
     """
     ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    marked = ranged.selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _row")
     # Range bounds come from a sample, so the layout must be fixed before it is read twice.
-    fixed = checkpoint(ranged.selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _row"))
+    fixed = checkpoint(marked)
     parts = aggregate(fixed, [*keys, "_range"], f"sum({weight}) AS _weight", "min(_row) AS _first")
     group = f"PARTITION BY {', '.join(keys)}" if keys else ""
     offsets = parts.selectExpr(

@@ -34,6 +34,7 @@ from airstrata.operators.joins import join_lookup, measure
 from airstrata.operators.proximity import distances, rough_squares
 from airstrata.storage.checkpoints import checkpoint_and_measure
 
+_ANSWER_COLUMNS = "id bigint, farthest_id bigint, distance double"
 _MOST_DIRECTIONS = 50_000
 _POINTS_PER_PRODUCT = 512
 
@@ -53,8 +54,9 @@ def nearly_farthest(points: DataFrame, dimensions: int, accuracy: float, keys: S
     keyed = points.selectExpr(f"{struct(keys or ['0'])} AS group_key", "id", "features")
     ranged = keyed.repartitionByRange("group_key", "id").sortWithinPartitions("group_key", "id")
     schema = schema_of(keyed, ["group_key"], "nth bigint, block binary, outline binary")
+    packed = map_chunks(ranged, TASK_ROWS.of(points), partial(_cut, axes), schema)
     blocks, found = checkpoint_and_measure(
-        map_chunks(ranged, TASK_ROWS.of(points), partial(_cut, axes), schema).selectExpr("*", "spark_partition_id() AS part"),
+        packed.selectExpr("*", "spark_partition_id() AS part"),
         partitions="coalesce(max(part), 0) + 1",
         stride="coalesce(max(nth), 0) + 1",
     )
@@ -65,7 +67,7 @@ def nearly_farthest(points: DataFrame, dimensions: int, accuracy: float, keys: S
         outlines, pieces = map_blocks(gathered, partial(_merge, axes), outlines.schema), math.ceil(pieces / fanout)
 
     joined = join_lookup(blocks.select("group_key", "block"), measure(outlines), ["group_key"])
-    answers = map_blocks(joined, _answer, schema_of(keyed, ["group_key"], "id bigint, farthest_id bigint, distance double"))
+    answers = map_blocks(joined, _answer, schema_of(keyed, ["group_key"], _ANSWER_COLUMNS))
     return answers.selectExpr(*(f"group_key.{key}" for key in keys), "* EXCEPT (group_key)")
 
 

@@ -157,7 +157,7 @@ def advance_in_passes(
 
 @dataclass(frozen=True)
 class _Pass:
-    """One scan of the blocks for all unfinished runs, and one task per run to advance it."""
+    """One scan of the blocks for all unfinished runs, after which each run advances inside a task."""
 
     runs: dict[int, tuple[int, Run]]
     group_sizes: dict[int, int]
@@ -170,7 +170,8 @@ class _Pass:
             partitions = math.ceil(partitions / fanout)
             borders = map_blocks(_by_run(borders, partitions, "source"), self._merge_by_run, _BORDERS)
         slot = f"int(array_position({array(self.runs)}, run))"
-        return map_blocks(_by_run(borders, len(self.runs), slot), self._advance, _STATES)
+        tasks = min(len(self.runs), blocks.sparkSession.sparkContext.defaultParallelism)
+        return map_blocks(_by_run(borders, tasks, slot), self._advance, _STATES)
 
     def _quota(self, position: int, size: int) -> int:
         """The border points that ``size`` of a run's points may contribute."""

@@ -76,6 +76,7 @@ def rough_squares(a: np.ndarray, b: np.ndarray, precision: type = np.float32) ->
     left, right = (_with_squares(x - a[:, :1], precision) for x in (a, b))
     largest, limits = float(left[0].max()) + float(right[0].max()), np.finfo(precision)
     error = 4 * (len(a) + 4) * float(limits.eps) * largest + float(limits.tiny)
+    # |a - b|^2 is the dot product of (1, |a|^2, -2a) and (|b|^2, 1, b).
     left[1], left[0] = left[0], 1
     left[2:] *= -2
     return left.T @ right, error if 4 * largest < float(limits.max) else np.inf
@@ -94,8 +95,8 @@ def _positions(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _closer_than(a: np.ndarray, b: np.ndarray, cutoff: float) -> np.ndarray:
     squares, error = rough_squares(a, b)
-    close = squares < cutoff * cutoff - error
-    i, j = _positions(close == (squares > cutoff * cutoff + error))
+    close, far = squares < cutoff * cutoff - error, squares > cutoff * cutoff + error
+    i, j = _positions(~(close | far))
     if i.size:
         close[i, j] = distances(a.take(i, axis=1), b.take(j, axis=1)) < cutoff
     return close
@@ -126,14 +127,20 @@ def count_within(a: np.ndarray, b: np.ndarray, cutoff: float) -> np.ndarray:
     return weight_within(a, b, np.ones(b.shape[1], dtype=np.int64), cutoff)
 
 
-def pairs_within(a: np.ndarray, b: np.ndarray, cutoff: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Batches of positions ``(i, j)`` of the points of ``a`` and ``b`` strictly closer than ``cutoff``."""
+def close_blocks(a: np.ndarray, b: np.ndarray, cutoff: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Part by part: positions in ``a``, positions in ``b``, and which of those are strictly closer than ``cutoff``."""
     for points in compact_parts(a, _part_size(a)):
         part = a.take(points, axis=1)
         near = np.flatnonzero(gap(*corners(part), b, b) < cutoff)
         if near.size:
-            i, j = _positions(_closer_than(part, b.take(near, axis=1), cutoff))
-            yield points[i], near[j]
+            yield points, near, _closer_than(part, b.take(near, axis=1), cutoff)
+
+
+def pairs_within(a: np.ndarray, b: np.ndarray, cutoff: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Batches of positions ``(i, j)`` of the points of ``a`` and ``b`` strictly closer than ``cutoff``."""
+    for points, near, close in close_blocks(a, b, cutoff):
+        i, j = _positions(close)
+        yield points[i], near[j]
 
 
 def best_partners(
@@ -168,8 +175,10 @@ def best_partners(
     return partner, score
 
 
-def _finalists(a: np.ndarray, b: np.ndarray, sign: int, above: np.ndarray, tag: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The allowed pairs that come within rounding of the best one of their point of ``a``."""
+def _finalists(
+    a: np.ndarray, b: np.ndarray, sign: int, above: np.ndarray, tag: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The allowed pairs that come within rounding of the best one of their point of ``a``. ``tag`` ascends."""
     rough, error = rough_squares(a, b)
     rough *= sign
     barred = np.arange(len(tag), dtype=np.int32) < np.searchsorted(tag, above, side="right").astype(np.int32)[:, None]

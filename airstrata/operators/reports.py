@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from airstrata.functions.numbers import bin_of
-from airstrata.functions.sql import aggregate, array, quote, text, unpivot
+from airstrata.functions.sql import aggregate, array, quote, struct, text, unpivot
 
 
 class View(NamedTuple):
@@ -23,10 +23,13 @@ def scatter_bins(rows: DataFrame, keys: Sequence[str], x: str, y: str, x_width:
     return aggregate(rows, [*keys, *bins], "count(1) AS n")
 
 
-def scatter_views(rows: DataFrame, keys: Sequence[str], views: Sequence[View], widths: Mapping[str, float]) -> DataFrame:
+def scatter_views(
+    rows: DataFrame, keys: Sequence[str], views: Sequence[View], widths: Mapping[str, float]
+) -> DataFrame:
     """``(keys, label_kind, x_name, y_name, label_no, x_bin, y_bin, n)`` for several views, from one scan."""
+    bins = {column: bin_of(column, width) for column, width in widths.items()}
     dots = unpivot(
-        [f"{number} AS view", f"{label} AS label_no", f"{bin_of(x, widths[x])} AS x_bin", f"{bin_of(y, widths[y])} AS y_bin"]
+        [f"{number} AS view", f"{label} AS label_no", f"{bins[x]} AS x_bin", f"{bins[y]} AS y_bin"]
         for number, (label, x, y) in enumerate(views)
     )
     counted = aggregate(rows.selectExpr(*keys, dots), [*keys, "view", "label_no", "x_bin", "y_bin"], "count(1) AS n")
@@ -39,18 +42,19 @@ def measure_series(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]
 
     The measures are aggregated side by side, and only the aggregates are turned into rows.
     """
-    statistics = {"min_value": "min", "mean_value": "avg", "max_value": "max"}
-    wide = aggregate(
-        rows,
-        keys,
-        "count(1) AS n",
-        *(f"{function}({measure}) AS {function}_{measure}" for measure in measures for function in statistics.values()),
-    )
-    long = unpivot(
-        [f"{text(measure)} AS measure", "n", *(f"{function}_{measure} AS {name}" for name, function in statistics.items())]
+    summaries = [
+        struct(
+            [
+                f"{text(measure)} AS measure",
+                "count(1) AS n",
+                f"min({measure}) AS min_value",
+                f"avg({measure}) AS mean_value",
+                f"max({measure}) AS max_value",
+            ]
+        )
         for measure in measures
-    )
-    return wide.selectExpr(*keys, long)
+    ]
+    return aggregate(rows, keys, f"{array(summaries)} AS summaries").selectExpr(*keys, "inline(summaries)")
 
 
 def selections(rows: DataFrame, conditions: Mapping[str, str]) -> DataFrame:

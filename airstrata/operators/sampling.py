@@ -34,7 +34,8 @@ def coreset(points: DataFrame, dimensions: int, size: int, seed: int) -> tuple[n
         return np.empty((dimensions, 0)), np.empty(0)
     remoteness = f"try_divide(pow({EUCLIDEAN.sql(values, [double(value) for value in mean])}, 2), {double(variance)})"
     rated = points.selectExpr("id", "features", f"1 + coalesce(nanvl({remoteness}, 0), 0) AS importance")
-    drawn = rated.selectExpr("*", f"{_uniform(seed)} / importance AS lot").orderBy("lot", "id").limit(size + 1).toArrow()
+    lots = rated.selectExpr("*", f"{_uniform(seed)} / importance AS lot")
+    drawn = lots.orderBy("lot", "id").limit(size + 1).toArrow()
     first_rejected = drawn["lot"][size].as_py() if drawn.num_rows > size else np.inf
     kept = drawn.slice(0, size)
     return coordinates(kept["features"]), 1 / np.minimum(kept["importance"].to_numpy() * first_rejected, 1)

@@ -23,7 +23,8 @@ def count_cells(rows: DataFrame, keys: Sequence[str], label: str, truth: str) ->
 
 def contingency(rows: DataFrame, keys: Sequence[str], label: str, truth: str, classes: Sequence[int]) -> DataFrame:
     """Like ``count_cells``, but with a row for each of ``classes`` under every label, zeros included."""
-    return _count_classes(rows, [*keys, label], truth, classes).selectExpr(*keys, label, f"inline(counts) AS ({truth}, n)")
+    counted = _count_classes(rows, [*keys, label], truth, classes)
+    return counted.selectExpr(*keys, label, f"inline(counts) AS ({truth}, n)")
 
 
 def _count_classes(rows: DataFrame, keys: Sequence[str], truth: str, classes: Sequence[int]) -> DataFrame:

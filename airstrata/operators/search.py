@@ -21,6 +21,7 @@ from airstrata.operators.joins import Lookup, join_lookup
 from airstrata.operators.proximity import (
     best_case,
     best_partners,
+    close_blocks,
     corners,
     distances,
     gap,
@@ -39,18 +40,26 @@ _OWN_CLOUD = -1
 
 
 class Probe(NamedTuple):
-    """Points that seek partners with a tag above ``tag``, where tags matter, and a score up to ``bound``."""
+    """Points in search of partners that score no more than their ``bound``.
 
-    ids: np.ndarray
+    ``names`` is what the answers call the points: by default their positions in the home tile.
+    """
+
+    names: np.ndarray
     tag: np.ndarray
     bound: np.ndarray
     x: np.ndarray
 
+    @staticmethod
+    def of(cloud: Cloud) -> "Probe":
+        """All points of a tile."""
+        return Probe(np.arange(len(cloud.ids), dtype=np.int32), cloud.tag, np.full(len(cloud.ids), np.inf), cloud.x)
+
 
 class Goal(Protocol):
     """What a search looks for."""
 
-    def ask(self, everyone: Probe, top_tag: int) -> Probe:
+    def ask(self, cloud: Cloud, top_tag: int) -> Probe:
         """Those points of a tile that take part, given the greatest tag of their group."""
 
     def route(self, probe: Probe, boxes: Boxes, own: np.ndarray) -> Iterator[tuple[int | None, Probe | Answer]]:
@@ -69,54 +78,58 @@ class Pairs:
 
     cutoff: float
 
-    def ask(self, everyone: Probe, top_tag: int) -> Probe:
-        return everyone
+    def ask(self, cloud: Cloud, top_tag: int) -> Probe:
+        return Probe.of(cloud)._replace(names=cloud.ids)
 
     def route(self, probe: Probe, boxes: Boxes, own: np.ndarray) -> Iterator[tuple[int, Probe]]:
         return _boxes_within(probe, boxes, self.cutoff)
 
     def visit(self, probe: Probe, cloud: Cloud) -> Iterator[Answer]:
         for i, j in pairs_within(probe.x, cloud.x, self.cutoff):
-            yield probe.ids[i], cloud.ids[j], distances(probe.x[:, i], cloud.x[:, j])
+            yield probe.names[i], cloud.ids[j], distances(probe.x.take(i, axis=1), cloud.x.take(j, axis=1))
 
 
 @dataclass(frozen=True)
 class Count:
     """The weight of the other points strictly closer than ``cutoff``.
 
-    ``counts(own_tag, tags)`` may say which points count for a point. Without it all do, and a box
-    that lies wholly within the cutoff is counted without being opened.
+    ``counts(own_tag, tags)`` may say which points count for a point; without it all do. A box whose
+    points share one tag is not opened if they do not count, nor if it lies wholly within the cutoff.
     """
 
     cutoff: float
     counts: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
 
-    def ask(self, everyone: Probe, top_tag: int) -> Probe:
-        return everyone
+    def ask(self, cloud: Cloud, top_tag: int) -> Probe:
+        return Probe.of(cloud)
 
     def route(self, probe: Probe, boxes: Boxes, own: np.ndarray) -> Iterator[tuple[int | None, Probe | Answer]]:
         for box, near in _boxes_within(probe, boxes, self.cutoff):
-            whole = reach(near.x, near.x, boxes.low[:, [box]], boxes.high[:, [box]]) < self.cutoff
-            whole &= self.counts is None and not own[box]
-            yield None, (near.ids[whole], np.full(whole.sum(), boxes.weight[box]))
-            yield box, take(near, np.flatnonzero(~whole))
+            if boxes.least_tag[box] == boxes.tag[box] and not own[box]:
+                counted = self._counted(near.tag, boxes.tag[box])
+                whole = counted & (reach(near.x, near.x, boxes.low[:, [box]], boxes.high[:, [box]]) < self.cutoff)
+                yield None, (near.names[whole], np.full(whole.sum(), boxes.weight[box]))
+                near = take(near, np.flatnonzero(counted & ~whole))
+            yield box, near
 
     def visit(self, probe: Probe, cloud: Cloud) -> Iterator[Answer]:
         if self.counts is None:
-            yield probe.ids, weight_within(probe.x, cloud.x, cloud.weight, self.cutoff)
+            yield probe.names, weight_within(probe.x, cloud.x, cloud.weight, self.cutoff)
             return
-        found = np.zeros(len(probe.ids), dtype=np.int64)
-        for tag in np.unique(probe.tag):
-            asking, others = probe.tag == tag, take(cloud, np.flatnonzero(self.counts(tag, cloud.tag)))
-            found[asking] = weight_within(probe.x[:, asking], others.x, others.weight, self.cutoff)
-        yield probe.ids, found
+        found = np.zeros(len(probe.names), dtype=np.int64)
+        for points, near, close in close_blocks(probe.x, cloud.x, self.cutoff):
+            found[points] = (close & self.counts(probe.tag[points, None], cloud.tag[near])) @ cloud.weight[near]
+        yield probe.names, found
 
     def combine(self, cloud: Cloud, answers: Iterable[Answer]) -> np.ndarray:
         """The count of every point of the home tile, which leaves out the point itself."""
         total = np.zeros(len(cloud.ids), dtype=np.int64)
-        for ids, found in answers:
-            total[np.searchsorted(cloud.ids, ids)] += found
-        return total - (1 if self.counts is None else self.counts(cloud.tag, cloud.tag))
+        for at, found in answers:
+            total[at] += found
+        return total - self._counted(cloud.tag, cloud.tag)
+
+    def _counted(self, own_tag: np.ndarray, tag: np.ndarray) -> np.ndarray:
+        return np.True_ if self.counts is None else self.counts(own_tag, tag)
 
 
 def _boxes_within(probe: Probe, boxes: Boxes, cutoff: float) -> Iterator[tuple[int, Probe]]:
@@ -125,25 +138,29 @@ def _boxes_within(probe: Probe, boxes: Boxes, cutoff: float) -> Iterator[tuple[i
         yield box, take(probe, np.flatnonzero(near))
 
 
-def below_top(everyone: Probe, top_tag: int) -> Probe:
+def below_top(cloud: Cloud, top_tag: int) -> Probe:
     """Every point for which a greater tag exists seeks among the points that have one."""
-    return take(everyone, np.flatnonzero(everyone.tag < top_tag))
+    return take(Probe.of(cloud), np.flatnonzero(cloud.tag < top_tag))
 
 
-def all_points(everyone: Probe, top_tag: int) -> Probe:
+def all_points(cloud: Cloud, top_tag: int) -> Probe:
     """Every point seeks among all points."""
-    return everyone._replace(tag=np.full(len(everyone.ids), ANY_TAG))
+    return Probe.of(cloud)._replace(tag=np.full(len(cloud.ids), ANY_TAG))
 
 
-def at_top(everyone: Probe, top_tag: int) -> Probe:
+def at_top(cloud: Cloud, top_tag: int) -> Probe:
     """The points with the greatest tag seek among all points."""
-    return take(all_points(everyone, top_tag), np.flatnonzero(everyone.tag == top_tag))
+    return take(all_points(cloud, top_tag), np.flatnonzero(cloud.tag == top_tag))
 
 
 @dataclass(frozen=True)
 class Partner:
     """The nearest or the farthest point, by ``sign``, with ties going to the lowest id.
 
+    ``ask`` chooses the points that seek, and the tag that a partner must exceed. The search is by
+    branch and bound: every real point met on the way tightens the probe's bound in place, and a box
+    is opened only if it could hold a point that meets the bound.
+
     With a ``tolerance`` above 1, a nearest point at ``exact_within`` or beyond may be replaced by one
     up to that many times as far, which spares most visits to distant tiles.
     """
@@ -171,13 +188,12 @@ class Partner:
         partner, score = best_partners(probe.x, cloud.x, self.sign, probe.tag, cloud.tag, probe.bound)
         probe.bound[:] = score
         found = partner >= 0
-        yield probe.ids[found], cloud.ids[partner[found]], score[found]
+        yield probe.names[found], cloud.ids[partner[found]], score[found]
 
     def combine(self, cloud: Cloud, answers: Iterable[Answer]) -> tuple[np.ndarray, np.ndarray]:
         """The partner's id and distance for every point of the home tile, masked where it has none."""
         partner, score = np.zeros_like(cloud.ids), np.full(len(cloud.ids), np.nan)
-        for ids, other, other_score in answers:
-            at = np.searchsorted(cloud.ids, ids)
+        for at, other, other_score in answers:
             better = ~((score[at] < other_score) | ((score[at] == other_score) & (partner[at] < other)))
             partner[at[better]], score[at[better]] = other[better], other_score[better]
         return np.ma.array(partner, mask=np.isnan(score)), np.ma.array(np.abs(score), mask=np.isnan(score))
@@ -223,6 +239,7 @@ def gather(
 
 
 def _deliver(messages: DataFrame, nodes: Lookup) -> DataFrame:
+    """Join each message to the node that it is addressed to. A salted join reads the messages twice."""
     stable = messages if nodes.fits_broadcast else checkpoint(messages)
     return join_lookup(stable, nodes, ["group_key", "node"], "left")
 
@@ -232,12 +249,15 @@ def _reply(message: Record, answers: Iterable[Answer]) -> Iterator[Record]:
     return ({**message, "node": -1 - message["home"], "payload": pack(found)} for found in answers if found[0].size)
 
 
-def _forward(message: Record, goal: Goal, probe: Probe, numbers: np.ndarray, boxes: Boxes, span: int) -> Iterator[Record]:
+def _forward(
+    message: Record, goal: Goal, probe: Probe, numbers: np.ndarray, boxes: Boxes, span: int
+) -> Iterator[Record]:
+    """Address a probe's points to the entries of one directory node. The home tile has already answered."""
     own = numbers == message["home"] // span
     for box, content in goal.route(probe, boxes, own):
         if box is None:
             yield from _reply(message, [content])
-        elif content.ids.size and not (span == 1 and own[box]):
+        elif content.names.size and not (span == 1 and own[box]):
             yield {**message, "node": int(numbers[box]), "payload": pack(content)}
 
 
@@ -246,8 +266,8 @@ def _set_out(goals: Sequence[Goal], span: int, homes: Iterator[Record]) -> Itera
         cloud, (numbers, boxes) = Cloud(*unpack(home["cloud"])), read_entries(home["entries"])
         for number, goal in enumerate(goals):
             message = {**home, "goal": number}
-            probe = goal.ask(Probe(cloud.ids, cloud.tag, np.full(len(cloud.ids), np.inf), cloud.x), boxes.tag.max())
-            if probe.ids.size:
+            probe = goal.ask(cloud, boxes.tag.max())
+            if probe.names.size:
                 yield from _reply(message, goal.visit(probe, cloud))
                 yield from _forward(message, goal, probe, numbers, boxes, span)
 

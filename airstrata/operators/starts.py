@@ -5,14 +5,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from airstrata.functions.sql import aggregate, array, elements
+from airstrata.functions.sql import aggregate, array, elements, text
 
 # Given a cluster number and a feature name, a non-negative whole number as SQL.
 Draw = Callable[[int, str], str]
 
 
 def feature_ranges(points: DataFrame, keys: Sequence[str], dimensions: int) -> DataFrame:
-    """Per group the arrays ``smallest`` and ``largest``, and ``lo`` and ``hi``: the same rounded half away from zero."""
+    """Per group the arrays ``smallest`` and ``largest``, and as ``lo`` and ``hi`` rounded half away from zero."""
     values = elements("features", dimensions)
     return aggregate(
         points,
@@ -36,7 +36,8 @@ def shared_draw(seed: int) -> Draw:
 
 def independent_draw(seed: int, columns: Sequence[str]) -> Draw:
     """Repeatable numbers that are independent for every combination of ``columns``."""
-    return lambda cluster, feature: f"shiftrightunsigned(xxhash64({seed}, {', '.join(columns)}, {cluster}, '{feature}'), 11)"
+    hashed = ", ".join([str(seed), *columns])
+    return lambda cluster, feature: f"shiftrightunsigned(xxhash64({hashed}, {cluster}, {text(feature)}), 11)"
 
 
 def drawn_centers(clusters: int, features: Sequence[str], draw: Draw) -> str:

@@ -52,6 +52,7 @@ class Boxes(NamedTuple):
     """Summaries of tiles or of runs of tiles. ``mark`` is a real point that has the greatest ``tag``."""
 
     weight: np.ndarray
+    least_tag: np.ndarray
     tag: np.ndarray
     low: np.ndarray
     high: np.ndarray
@@ -60,7 +61,8 @@ class Boxes(NamedTuple):
     def enclosed(self) -> "Boxes":
         """One summary of all these."""
         top = take(self, self.tag.argmax(keepdims=True))
-        return top._replace(weight=self.weight.sum(keepdims=True), low=corners(self.low)[0], high=corners(self.high)[1])
+        low, high = corners(self.low)[0], corners(self.high)[1]
+        return Boxes(self.weight.sum(keepdims=True), self.least_tag.min(keepdims=True), top.tag, low, high, top.mark)
 
 
 @dataclass(frozen=True)
@@ -82,7 +84,7 @@ class Tiles:
 
 def tile_record(cloud: Cloud) -> Record:
     """The ``cloud`` and ``box`` columns of a tile."""
-    box = Boxes(cloud.weight, cloud.tag, cloud.x, cloud.x, cloud.x).enclosed()
+    box = Boxes(cloud.weight, cloud.tag, cloud.tag, cloud.x, cloud.x, cloud.x).enclosed()
     return {"cloud": pack(cloud), "box": pack(box)}
 
 

@@ -1,6 +1,6 @@
 """The distance results stated by brute force in DuckDB SQL, as a cross-check on the Spark jobs."""
 
-from airstrata.plans.defaults import CUTOFF, EMBEDDING_CUTOFF
+from airstrata.defaults import CUTOFF, EMBEDDING_CUTOFF
 from airstrata.plans.ingest_sql import READING_CTES
 from airstrata.sources.center_sets import SEASON_CENTERS
 from airstrata.sources.readings import FEATURES

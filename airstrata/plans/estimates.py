@@ -4,20 +4,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airstrata.defaults import CLUSTERS, CUTOFF, SEED
 from airstrata.functions.sql import aggregate, matrix, unpack_vector
 from airstrata.operators import estimates
 from airstrata.operators.blocks import local_table
 from airstrata.operators.centers import distance, nearest_fixed_cluster, require_sets
 from airstrata.operators.density_peaks import relaxed_parents
 from airstrata.operators.outlines import nearly_farthest
-from airstrata.plans.defaults import CLUSTERS, CUTOFF, SEED
+from airstrata.session import side_by_side
 from airstrata.sources.center_sets import SEASON_CENTERS, read_centers
 from airstrata.sources.readings import DIMENSIONS, FEATURES, read_points
 from airstrata.sources.vectors import SURVEY_POINTS
-from airstrata.storage.folders import side_by_side
 
 
-def approx_cutoff(spark: SparkSession, data_dir: str, *, percents: Sequence[int] = (1, 2, 5), seed: int = SEED) -> DataFrame:
+def approx_cutoff(
+    spark: SparkSession, data_dir: str, *, percents: Sequence[int] = (1, 2, 5), seed: int = SEED
+) -> DataFrame:
     """Suggest cutoffs at which a reading has on average the given percentages of all readings as neighbours."""
     points = read_points(spark, data_dir)
     count, cutoffs = side_by_side(spark, points.count, lambda: estimates.distance_percentiles(points, percents, seed))
@@ -30,7 +32,9 @@ def approx_local_density(spark: SparkSession, data_dir: str, *, cutoff: float =
     return estimates.estimate_density(read_points(spark, data_dir), cutoff, seed).withColumnRenamed("id", "reading_id")
 
 
-def approx_nearest_denser(spark: SparkSession, data_dir: str, *, cutoff: float = CUTOFF, tolerance: float = 1.25) -> DataFrame:
+def approx_nearest_denser(
+    spark: SparkSession, data_dir: str, *, cutoff: float = CUTOFF, tolerance: float = 1.25
+) -> DataFrame:
     """Build a cheaper decision graph, in which a parent beyond the cutoff may be ``tolerance`` times too far."""
     return relaxed_parents(SURVEY_POINTS.read_points(spark, data_dir), cutoff, tolerance).selectExpr(
         "id AS point_id", "rho", "parent_id IS NULL AS is_root", "parent_id", "delta"
@@ -63,14 +67,13 @@ def approx_kmeans(
         "distance", distance("features", "center", DIMENSIONS)
     )
     totals = aggregate(measured, ["cluster"], "count(1) AS members", "sum(distance * distance) AS cost").collect()
-    found = {row.cluster: row.asDict() for row in totals}
+    found, count = {row.cluster: row.asDict() for row in totals}, sum(row.members for row in totals)
     rows = [
-        {"cluster": cluster, "center": center, "members": 0, "cost": 0.0} | found.get(cluster, {})
+        {"cluster": cluster, "center": center, "members": 0, "cost": 0.0, "points": count} | found.get(cluster, {})
         for cluster, center in enumerate(centers, start=1)
     ]
-    return local_table(spark, rows, "cluster int, center array<double>, members bigint, cost double").selectExpr(
-        "cluster", *unpack_vector("center", FEATURES), "members", "cost", f"{sum(row.members for row in totals)}L AS points"
-    )
+    table = local_table(spark, rows, "cluster int, center array<double>, members bigint, cost double, points bigint")
+    return table.selectExpr("cluster", *unpack_vector("center", FEATURES), "members", "cost", "points")
 
 
 def approx_silhouette(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:

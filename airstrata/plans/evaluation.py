@@ -74,7 +74,8 @@ def assignment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _shared_cells(labels: DataFrame) -> DataFrame:
     """For every two labelings, the readings that both cover, counted by their two labels."""
-    a, b = (labels.selectExpr("reading_id", f"labeling_id AS labeling_{side}", f"label_no AS label_{side}") for side in "ab")
+    a = labels.selectExpr("reading_id", "labeling_id AS labeling_a", "label_no AS label_a")
+    b = labels.selectExpr("reading_id", "labeling_id AS labeling_b", "label_no AS label_b")
     return scoring.count_cells(a.join(b, "reading_id").where("labeling_a < labeling_b"), _PAIR, "label_a", "label_b")
 
 
@@ -83,7 +84,8 @@ def assignment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_labels(spark, data_dir)
     sizes = checkpoint(aggregate(labels, _LABELING, "count(1) AS size"))
     a, b = (sizes.selectExpr(f"labeling_id AS labeling_{side}", f"size AS size_{side}") for side in "ab")
-    overlaps = aggregate(_shared_cells(labels), _PAIR, "sum(n) AS shared", "sum(if(label_a <=> label_b, 0, n)) AS moved")
+    moved = "sum(n) FILTER (WHERE label_a IS DISTINCT FROM label_b) AS moved"
+    overlaps = aggregate(_shared_cells(labels), _PAIR, "sum(n) AS shared", moved)
     pairs = pair_with(a, b).where("labeling_a < labeling_b").join(overlaps, _PAIR, "left")
     return pairs.fillna({"shared": 0, "moved": 0}).selectExpr(
         *_PAIR, "shared", "moved", "size_a - shared AS only_a", "size_b - shared AS only_b"
@@ -112,11 +114,10 @@ def cluster_members(spark: SparkSession, data_dir: str, *, cluster: int = 2, sea
 
 def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every cluster of each labeling by the range, mean and exact median of its features."""
-    values = read_labeled_points(spark, data_dir).selectExpr("labeling_id", "label_no", "posexplode(features) AS (place, value)")
-    described = describe_values(values, ["labeling_id", "label_no", "place"], "value")
-    return described.selectExpr(
-        "labeling_id", "label_no", f"{array(map(text, FEATURES))}[place] AS feature", "* EXCEPT (labeling_id, label_no, place)"
-    )
+    keys = ["labeling_id", "label_no"]
+    values = read_labeled_points(spark, data_dir).selectExpr(*keys, "posexplode(features) AS (feature, value)")
+    described = describe_values(values, [*keys, "feature"], "value")
+    return described.withColumn("feature", F.expr(f"{array(map(text, FEATURES))}[feature]"))
 
 
 def cluster_listing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -142,10 +143,10 @@ def extend_outside_labels(spark: SparkSession, data_dir: str, output: str | None
     taught = read_labeled_points(spark, data_dir).where("label_no IS NOT NULL")
     learned = aggregate(taught, ["labeling_id", "label_no AS cluster"], f"{mean_vector(DIMENSIONS)} AS center")
     centers = (output_folder(spark, output, "extend_outside_labels") / "centers").save(learned)
-    points = read_points(spark, data_dir).selectExpr("id AS reading_id", "features")
     given = read_table(spark, data_dir, "outside_labels").where("label_no IS NOT NULL")
-    covered = points.join(aggregate(given, ["reading_id"], "collect_set(labeling_id) AS covering"), "reading_id", "left")
-    predicted = assign_nearest(covered, centers, DIMENSIONS, _LABELING)
+    covering = aggregate(given, ["reading_id AS id"], "collect_set(labeling_id) AS covering")
+    points = read_points(spark, data_dir).select("id", "features").join(covering, "id", "left")
+    predicted = assign_nearest(points, centers, DIMENSIONS, _LABELING)
     return predicted.where("array_contains(covering, labeling_id) IS NOT TRUE").selectExpr(
-        "labeling_id", "reading_id", "nearest.cluster AS predicted_label", "nearest.distance"
+        "labeling_id", "id AS reading_id", "nearest.cluster AS predicted_label", "nearest.distance"
     )

@@ -6,12 +6,13 @@ from airstrata.functions.calendar import whole_seconds
 from airstrata.functions.numbers import to_bigint
 from airstrata.functions.sql import aggregate, array, text
 from airstrata.operators.joins import join_lookup, measure
+from airstrata.session import side_by_side
 from airstrata.sources import exports
 from airstrata.sources.exports import IS_DATA_ROW, REQUIRED_COLUMNS
 from airstrata.sources.readings import MEASURES, PASCALS_PER_HECTOPASCAL, invalid_readings, to_points
 from airstrata.sources.tables import read_table
 from airstrata.storage.checkpoints import checkpoint, checkpoint_and_measure
-from airstrata.storage.folders import Location, output_folder, side_by_side
+from airstrata.storage.folders import Location, output_folder
 from airstrata.storage.tables import KeyedTable
 
 _REQUIRED = array(map(text, REQUIRED_COLUMNS))

@@ -5,6 +5,7 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airstrata.defaults import CLUSTERS, EMBEDDING_CLUSTERS, TRAINING_END
 from airstrata.functions.calendar import SEASONS, month_start
 from airstrata.functions.metrics import EUCLIDEAN, NAMED_METRICS, MetricLike, as_metric, scaled_euclidean
 from airstrata.functions.numbers import to_bigint
@@ -14,15 +15,24 @@ from airstrata.operators.centers import mean_vector, nearest_fixed_cluster, requ
 from airstrata.operators.kmeans import TOTAL_COST, fit, fit_groups, model_centers, trace
 from airstrata.operators.lloyd import Run, UpdateRules
 from airstrata.operators.online import OnlineCenters
-from airstrata.operators.scoring import gather_cells, matched_class, rows_where, score_clusters, with_ari
+from airstrata.operators.scoring import (
+    adjusted_rand_index,
+    count_cells,
+    gather_cells,
+    matched_class,
+    rows_where,
+    score_clusters,
+    with_ari,
+)
 from airstrata.operators.starts import feature_ranges, first_points
-from airstrata.plans.defaults import CLUSTERS, EMBEDDING_CLUSTERS, TRAINING_END
 from airstrata.plans.distances import CANBERRA
+from airstrata.session import side_by_side
 from airstrata.sources.center_sets import SEASON_CENTERS, read_centers
 from airstrata.sources.readings import DIMENSIONS, FEATURES, WEATHER, invalid_readings, read_points, to_points
 from airstrata.sources.tables import read_table
 from airstrata.sources.vectors import EMBEDDINGS
-from airstrata.storage.folders import Location, output_folder, resumable_folder, side_by_side
+from airstrata.storage.checkpoints import checkpoint
+from airstrata.storage.folders import Location, output_folder, resumable_folder
 
 Centers = Sequence[Sequence[float]]
 
@@ -49,10 +59,13 @@ def feature_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
         ]
         for at, feature in enumerate(FEATURES)
     )
-    return feature_ranges(read_points(spark, data_dir), ["station_id"], DIMENSIONS).selectExpr("station_id", per_feature)
+    ranges = feature_ranges(read_points(spark, data_dir), ["station_id"], DIMENSIONS)
+    return ranges.selectExpr("station_id", per_feature)
 
 
-def kmeans_season_table(spark: SparkSession, data_dir: str, *, clusters: int = CLUSTERS, max_updates: int = 5) -> DataFrame:
+def kmeans_season_table(
+    spark: SparkSession, data_dir: str, *, clusters: int = CLUSTERS, max_updates: int = 5
+) -> DataFrame:
     """Take a quick look at how clusters meet seasons: a few updates from the first readings, then counts."""
     points = read_points(spark, data_dir)
     start = first_points(points, clusters)
@@ -104,7 +117,11 @@ def kmeans_network_job(
 def _fit_resumably(points: DataFrame, run: Run, progress: Location) -> DataFrame:
     if stored := progress.names():
         run.restore((progress / stored[-1]).read_json())
-    return fit(points, [run], "season", lambda: (progress / f"{len(progress.names()):06d}.json").write_json(run.state()))
+
+    def store() -> None:
+        (progress / f"{len(progress.names()):06d}.json").write_json(run.state())
+
+    return fit(points, [run], "season", after_pass=store)
 
 
 def sweep_metrics(
@@ -162,7 +179,8 @@ def kmeans_per_station(
     centers = model_centers(models, "station_id", "updates", "converged").selectExpr(
         "station_id", *_CENTER, "updates", "converged"
     )
-    return (output_folder(spark, output, "kmeans_per_station") / "centers").save(centers.sortWithinPartitions("station_id"))
+    folder = output_folder(spark, output, "kmeans_per_station")
+    return (folder / "centers").save(centers.sortWithinPartitions("station_id"))
 
 
 def kmeans_standardized(spark: SparkSession, data_dir: str, *, start: Centers = SEASON_CENTERS) -> DataFrame:
@@ -236,8 +254,9 @@ def kmeans_long_vectors(
     if not start:
         return points.selectExpr("id AS vec_id", "int(NULL) AS cluster", "double(NULL) AS ari")
     run = Run(start, as_metric(metric))
-    ari = with_ari(fit(points, [run], "label")).select("ari").first().ari
-    labeled = points.withColumn("cluster", nearest_fixed_cluster(run.centers, run.metric))
+    fit(points, [run])
+    labeled = checkpoint(points.select("id", "label", nearest_fixed_cluster(run.centers, run.metric).alias("cluster")))
+    ari = adjusted_rand_index(count_cells(labeled, [], "cluster", "label"), [], "cluster", "label").first().ari
     return labeled.selectExpr("id AS vec_id", "cluster", f"{double(ari)} AS ari")
 
 
@@ -269,7 +288,8 @@ def _learn_seasons(points: DataFrame, max_updates: int) -> DataFrame:
     runs = [Run([row.mean for row in monthly], scaled_euclidean(scales), UpdateRules(max_updates))] if monthly else []
     own_cells = "filter(cells, cell -> cell.cluster = cluster)"
     commonest = f"array_min(transform({own_cells}, cell -> struct(-cell.n AS rarity, cell.truth AS season))).season"
-    return model_centers(fit(points, runs, "season"), "cells").where("members > 0").selectExpr(
+    filled = model_centers(fit(points, runs, "season"), "cells").where("members > 0")
+    return filled.selectExpr(
         "cluster", "center", f"{array(map(double, scales))} AS scales", f"int({commonest}) AS season"
     )
 

@@ -5,22 +5,27 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airstrata.defaults import CLUSTERS, CUTOFF, EMBEDDING_CLUSTERS, EMBEDDING_CUTOFF, TRAINING_END
+from airstrata.functions.calendar import SEASONS, season
 from airstrata.functions.numbers import bin_of, round_down
 from airstrata.functions.sql import aggregate, array, elements, text
 from airstrata.operators import density_peaks as peaks
 from airstrata.operators import neighbors
 from airstrata.operators.joins import join_lookup, measure
-from airstrata.plans.defaults import CLUSTERS, CUTOFF, EMBEDDING_CLUSTERS, EMBEDDING_CUTOFF, TRAINING_END
+from airstrata.operators.scoring import gather_cells, score_clusters
+from airstrata.session import side_by_side
 from airstrata.sources.readings import DIMENSIONS, read_points
 from airstrata.sources.vectors import EMBEDDINGS, SURVEY_POINTS
 from airstrata.storage.checkpoints import checkpoint
-from airstrata.storage.folders import output_folder, resumable_folder, side_by_side
+from airstrata.storage.folders import output_folder, resumable_folder
 from airstrata.storage.tables import AppendTable
 
 # A point is a centre by thresholds if it is at least this dense and this far from any denser point.
 MIN_RHO, MIN_DELTA = 10, 45.0
 
 _GRAPH_COLUMNS = "point_id bigint, rho bigint, parent_id bigint, delta double, gamma double"
+_LABEL_COLUMNS = "point_id bigint, center_id bigint, hops bigint, cluster int"
+_EXTENDED_COLUMNS = "id bigint, features array<double>, cluster int, nearest_id bigint, distance double"
 
 
 def _graph(spark: SparkSession, data_dir: str, cutoff: float, stored_graph: str | None = None) -> DataFrame:
@@ -41,7 +46,9 @@ def local_density(spark: SparkSession, data_dir: str, *, cutoff: float = CUTOFF)
     return counted.selectExpr("id AS point_id", "neighbors AS rho")
 
 
-def decision_graph(spark: SparkSession, data_dir: str, output: str | None = None, *, cutoff: float = CUTOFF) -> DataFrame:
+def decision_graph(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, cutoff: float = CUTOFF
+) -> DataFrame:
     """Find each survey point's density, its nearest denser point and the distance to it.
 
     Writes ``decision_graph``, whose path the jobs that cut the graph accept as ``stored_graph``.
@@ -51,7 +58,12 @@ def decision_graph(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def select_peaks(
-    spark: SparkSession, data_dir: str, *, clusters: int = CLUSTERS, cutoff: float = CUTOFF, stored_graph: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    clusters: int = CLUSTERS,
+    cutoff: float = CUTOFF,
+    stored_graph: str | None = None,
 ) -> DataFrame:
     """List the cluster centres by rank, with the values that made them centres."""
     centers = measure(peaks.top_peaks(_graph(spark, data_dir, cutoff, stored_graph), clusters))
@@ -85,7 +97,8 @@ def density_peaks_survey_job(
     Writes ``quarantine``, ``decision_graph``, ``labels`` in folders by cluster, and ``counts``. Run
     again on the same ``output``, it keeps the tables that are complete and goes on from there.
     """
-    folder = resumable_folder(spark, output, "density_peaks_survey_job", input=data_dir, clusters=clusters, cutoff=cutoff)
+    settings = {"input": data_dir, "clusters": clusters, "cutoff": cutoff}
+    folder = resumable_folder(spark, output, "density_peaks_survey_job", **settings)
     rows = SURVEY_POINTS.read(spark, data_dir)
     graph, _ = side_by_side(
         spark,
@@ -99,14 +112,20 @@ def density_peaks_survey_job(
         labeled = peaks.cut_by_rank(graph.withColumnRenamed("point_id", "id"), clusters)
         return labeled.selectExpr("id AS point_id", "center_id", "hops", "cluster")
 
-    labels = (folder / "labels").load_or_save("point_id bigint, center_id bigint, hops bigint, cluster int", label, ["cluster"])
+    labels = (folder / "labels").load_or_save(_LABEL_COLUMNS, label, ["cluster"])
     counts = labels.selectExpr("count(1) AS points", "count_if(cluster IS NULL) AS unassigned")
     (folder / "counts").load_or_save(counts.schema, lambda: counts)
     return labels.selectExpr("point_id", "center_id", "cluster", "int(hops) AS hops")
 
 
 def sweep_cutoffs(
-    spark: SparkSession, data_dir: str, *, first: float = 12, last: float = 18, step: float = 1, clusters: int = CLUSTERS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first: float = 12,
+    last: float = 18,
+    step: float = 1,
+    clusters: int = CLUSTERS,
 ) -> DataFrame:
     """Cluster the survey points for each cutoff from ``first`` to ``last``, to see how much the cutoff matters.
 
@@ -132,7 +151,45 @@ def sweep_cluster_counts(
 ) -> DataFrame:
     """Cluster the survey points for each number of clusters from ``first`` to ``last``."""
     counts = _inclusive_range(first, last, step)
-    return peaks.cut_for_each_count(_graph(spark, data_dir, cutoff, stored_graph), counts).withColumnRenamed("id", "point_id")
+    swept = peaks.cut_for_each_count(_graph(spark, data_dir, cutoff, stored_graph), counts)
+    return swept.withColumnRenamed("id", "point_id")
+
+
+def score_cutoffs(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first: float = 12,
+    last: float = 18,
+    step: float = 3,
+    clusters: int = CLUSTERS,
+) -> DataFrame:
+    """Tell for each cutoff how well the clusters recover the season in which the dated points were surveyed."""
+    swept = sweep_cutoffs(spark, data_dir, first=first, last=last, step=step, clusters=clusters)
+    return _score_sweep(swept, "cutoff", SURVEY_POINTS.read(spark, data_dir))
+
+
+def score_cluster_counts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first: int = 1,
+    last: int = 8,
+    step: int = 1,
+    cutoff: float = CUTOFF,
+    stored_graph: str | None = None,
+) -> DataFrame:
+    """Tell for each number of clusters how well they recover the season in which the dated points were surveyed."""
+    swept = sweep_cluster_counts(
+        spark, data_dir, first=first, last=last, step=step, cutoff=cutoff, stored_graph=stored_graph
+    )
+    return _score_sweep(swept, "k", SURVEY_POINTS.read(spark, data_dir))
+
+
+def _score_sweep(swept: DataFrame, parameter: str, survey_points: DataFrame) -> DataFrame:
+    dated = swept.join(survey_points.where("surveyed_on IS NOT NULL"), "point_id")
+    scores = score_clusters(gather_cells(dated, [parameter], "cluster", season("surveyed_on")), SEASONS)
+    return scores.select(parameter, "points", "clusters", "unassigned", "correct", "ari")
 
 
 def density_peaks_by_threshold(
@@ -147,7 +204,8 @@ def density_peaks_by_threshold(
     """Cut the decision graph by density and distance, as an analyst does by eye, and flag the outliers."""
     labeled = peaks.cut_by_thresholds(_graph(spark, data_dir, cutoff, stored_graph), min_rho, min_delta)
     sizes = measure(aggregate(labeled.where("center_id IS NOT NULL"), ["center_id"], "count(1) AS cluster_size"))
-    return join_lookup(labeled, sizes, ["center_id"], "left").selectExpr("id AS point_id", "role", "center_id", "cluster_size")
+    sized = join_lookup(labeled, sizes, ["center_id"], "left")
+    return sized.selectExpr("id AS point_id", "role", "center_id", "cluster_size")
 
 
 def density_peaks_halo(
@@ -161,17 +219,24 @@ def density_peaks_halo(
 ) -> DataFrame:
     """Split the clusters of the threshold cut into a reliable core and a doubtful halo."""
     labeled = peaks.cut_by_thresholds(_graph(spark, data_dir, cutoff, stored_graph), min_rho, min_delta)
-    marked = peaks.mark_halo(labeled.selectExpr("id", "center_id", "rho"), SURVEY_POINTS.read_points(spark, data_dir), cutoff)
+    points = SURVEY_POINTS.read_points(spark, data_dir)
+    marked = peaks.mark_halo(labeled.selectExpr("id", "center_id", "rho"), points, cutoff)
     return marked.selectExpr("id AS point_id", "center_id", "rho", "is_border", "is_halo")
 
 
 def density_peaks_auto_k(
-    spark: SparkSession, data_dir: str, *, deviations: float = 3.0, cutoff: float = CUTOFF, stored_graph: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    deviations: float = 3.0,
+    cutoff: float = CUTOFF,
+    stored_graph: str | None = None,
 ) -> DataFrame:
     """Cluster the survey points with as many centres as stand out in the decision graph."""
     graph = _graph(spark, data_dir, cutoff, stored_graph).selectExpr("id", "parent_id", "gamma")
     centers = measure(peaks.outstanding_peaks(graph, deviations))
-    return peaks.assign_to_peaks(graph, centers).selectExpr("id AS point_id", f"int({centers.count}) AS k", "is_center", "cluster")
+    labeled = peaks.assign_to_peaks(graph, centers)
+    return labeled.selectExpr("id AS point_id", f"int({centers.count}) AS k", "is_center", "cluster")
 
 
 def density_peaks_extend(
@@ -189,7 +254,7 @@ def density_peaks_extend(
     adds one batch with the points not yet stored and changes no label. Returns all added points.
     """
     folder = resumable_folder(spark, output, "density_peaks_extend", before=before, clusters=clusters, cutoff=cutoff)
-    table = AppendTable(folder / "labels", "id bigint, features array<double>, cluster int, nearest_id bigint, distance double")
+    table = AppendTable(folder / "labels", _EXTENDED_COLUMNS)
     points = SURVEY_POINTS.read_points(spark, data_dir)
     if not table.batches():
         labeled = peaks.density_peaks(points.where(f"surveyed_on < date({text(before)})"), cutoff, clusters)
@@ -216,9 +281,13 @@ def density_peaks_station_years(
 def density_peaks_gridded(
     spark: SparkSession, data_dir: str, *, cell_width: float = 5.0, clusters: int = CLUSTERS, cutoff: float = CUTOFF
 ) -> DataFrame:
-    """Cluster the whole network by density peaks, with features rounded down to cells that weigh as much as their readings."""
+    """Cluster the whole network by density peaks at a coarser resolution.
+
+    Features are rounded down to cells, and each cell weighs as much as the readings in it.
+    """
     rounded = array(round_down(value, cell_width) for value in elements("features", DIMENSIONS))
-    cells = checkpoint(peaks.site_graphs(read_points(spark, data_dir).selectExpr("id", f"{rounded} AS features"), [cutoff]))
+    points = read_points(spark, data_dir).selectExpr("id", f"{rounded} AS features")
+    cells = checkpoint(peaks.site_graphs(points, [cutoff]))
     return peaks.cut_by_rank(cells, clusters).selectExpr(
         "id AS cell_id", "features", "weight AS points", "rho", "parent_id", "delta", "cluster"
     )

@@ -3,9 +3,10 @@
 All pairs are compared and labels move one link at a time, so this suits small tables only.
 """
 
-from airstrata.plans.defaults import CLUSTERS, CUTOFF, EMBEDDING_CLUSTERS, EMBEDDING_CUTOFF, TRAINING_END
+from airstrata.defaults import CLUSTERS, CUTOFF, EMBEDDING_CLUSTERS, EMBEDDING_CUTOFF, TRAINING_END
 from airstrata.plans.distances_sql import EMBEDDING_CTES, SURVEY_CTES, distance
-from airstrata.plans.ingest_sql import READING_CTES
+from airstrata.plans.evaluation_sql import agreement, matching_ctes
+from airstrata.plans.ingest_sql import READING_CTES, SEASON
 from airstrata.plans.peaks import MIN_DELTA, MIN_RHO
 
 _APART = "list_distance(a.features, b.features)"
@@ -44,6 +45,17 @@ reached AS (
 clustered AS (SELECT * FROM graph LEFT JOIN reached USING (grp, id))"""
 
 
+def _sweep_scores(sweep: str, parameter: str) -> str:
+    return f"""WITH RECURSIVE
+dated AS (
+    SELECT {parameter}, cluster, surveyed_on AS ts, {SEASON} AS season
+    FROM ({sweep}) JOIN survey_points USING (point_id) WHERE ts IS NOT NULL),
+{matching_ctes("dated", parameter, "cluster")}
+SELECT {parameter}, n AS points, CAST(count(DISTINCT cluster) AS INT) AS clusters,
+    count(*) - count(cluster) AS unassigned, count(*) FILTER (WHERE taken[cluster] = season) AS correct, ari
+FROM dated NATURAL JOIN matching NATURAL JOIN {agreement("dated", parameter, "cluster", "season")} GROUP BY ALL"""
+
+
 _BY_RANK = f"WITH RECURSIVE {SURVEY_CTES}, {peak_ctes('surveyed')}"
 _BY_THRESHOLD = f"""WITH RECURSIVE {SURVEY_CTES},
 {peak_ctes("surveyed", is_center=f"rho >= {MIN_RHO} AND delta >= {MIN_DELTA}")}"""
@@ -77,6 +89,10 @@ spread AS (
     SELECT k, child.id, cluster FROM graph child JOIN spread ON child.parent_id = spread.id WHERE place > k)
 SELECT k, id AS point_id, cluster FROM graph CROSS JOIN counts LEFT JOIN spread USING (k, id)"""
 
+SCORES_BY_CUTOFF = _sweep_scores(f"FROM ({CLUSTERS_BY_CUTOFF}) WHERE cutoff IN (12, 15, 18)", "cutoff")
+
+SCORES_BY_COUNT = _sweep_scores(CLUSTERS_BY_COUNT, "k")
+
 CLUSTERS_BY_THRESHOLD = f"""{_BY_THRESHOLD}
 SELECT id AS point_id, CASE WHEN is_center THEN 'center' WHEN delta >= {MIN_DELTA} THEN 'outlier' ELSE 'member' END
     AS role, center_id, nullif(count(center_id) OVER (PARTITION BY center_id), 0) AS cluster_size

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airstrata.defaults import CLUSTERS, CUTOFF, SEED
 from airstrata.functions.calendar import SEASONS
 from airstrata.functions.metrics import EUCLIDEAN, NAMED_METRICS, Metric, MetricLike, as_metric
 from airstrata.functions.sql import text, unpack_vector
@@ -19,12 +20,12 @@ from airstrata.operators.ordering import running_number
 from airstrata.operators.reports import measure_series, scatter_views
 from airstrata.operators.scoring import gather_cells, matched_class, rows_where, score_clusters
 from airstrata.operators.starts import drawn_centers, feature_ranges, independent_draw, shared_draw
-from airstrata.plans.defaults import CLUSTERS, CUTOFF, SEED
 from airstrata.plans.reports import BIN_WIDTHS, CLUSTER_VIEWS, SEASON_VIEWS
+from airstrata.session import side_by_side
 from airstrata.sources import exports
 from airstrata.sources.readings import DIMENSIONS, FEATURES, MEASURES
 from airstrata.storage.checkpoints import checkpoint
-from airstrata.storage.folders import Location, output_folder, side_by_side
+from airstrata.storage.folders import Location, output_folder
 
 _FILE = ["file_id"]
 # The keys of the plot data for each value of the ``plots`` option.

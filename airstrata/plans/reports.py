@@ -37,7 +37,8 @@ def scatter_bins(
     y_width: float = 10.0,
 ) -> DataFrame:
     """Count the points of each labeling's clusters per bin of two columns."""
-    return reports.scatter_bins(read_labeled_points(spark, data_dir), ["labeling_id", "label_no"], x, y, x_width, y_width)
+    labeled = read_labeled_points(spark, data_dir)
+    return reports.scatter_bins(labeled, ["labeling_id", "label_no"], x, y, x_width, y_width)
 
 
 def scatter_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,7 +1,11 @@
-"""Spark sessions for the command line and for work on one machine."""
+"""Getting a Spark session, and running several actions in it at once."""
 
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
@@ -21,3 +25,10 @@ def application_session() -> SparkSession:
     """The running session, or the one that ``spark-submit`` has configured, or else a local one."""
     submitted = "PYSPARK_GATEWAY_PORT" in os.environ
     return SparkSession.builder.getOrCreate() if submitted or SparkSession.getActiveSession() else local_session()
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions, such as a job's writes, at the same time and return their results."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

@@ -7,15 +7,14 @@ complete. Nothing is ever overwritten or deleted.
 import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property, partial
 from typing import Any
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from airstrata.session import side_by_side
 from airstrata.storage.checkpoints import shared_folder
 
 
@@ -124,10 +123,3 @@ def resumable_folder(spark: SparkSession, path: str | None, job: str, **settings
     elif (stored := record.read_json()) != wanted:
         raise ValueError(f"{folder.path} holds a run with other settings: {stored}")
     return folder
-
-
-def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions, such as a job's writes, at the same time and return their results."""
-    with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]

@@ -4,24 +4,27 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from airstrata.defaults import CUTOFF
 from airstrata.functions.numbers import bin_of
-from airstrata.functions.sql import double, unpivot
+from airstrata.functions.sql import double, unpack_vector, unpivot
 from airstrata.operators.joins import join_lookup, measure
 from airstrata.operators.neighbors import count_neighbors
-from airstrata.plans.defaults import CUTOFF
 from airstrata.sources.vectors import SURVEY_POINTS
-from airstrata.storage.checkpoints import checkpoint
+from airstrata.storage.checkpoints import checkpoint, checkpoint_and_measure
 from airstrata.storage.folders import Location
 from airstrata.storage.tables import KeyedTable
 from airstrata.streaming.feeds import for_each_batch
 
+# The first two features place a point on the map.
+_MAP_AXES = ("east", "north")
 # Squares of the map are a little over two cutoffs wide, so a neighbourhood touches at most four.
 _CUTOFFS_PER_SQUARE = 2.125
 
 
 def densities(folder: Location) -> KeyedTable:
     """The table that ``keep_local_density`` maintains. A density only grows, so it is its own version."""
-    return KeyedTable(folder / "densities", "id bigint, features array<double>, rho bigint", keys=["id"], version=["rho"])
+    columns = "id bigint, features array<double>, east double, north double, rho bigint"
+    return KeyedTable(folder / "densities", columns, keys=["id"], version=["rho"])
 
 
 def keep_local_density(
@@ -37,23 +40,36 @@ def keep_local_density(
     def absorb(number: int, batch: DataFrame) -> None:
         if number < table.next_batch():
             return
-        new = SURVEY_POINTS.to_points(batch).selectExpr("id", "features", "0L AS rho", "true AS is_new")
-        old = table.winners(_around(new, table.versions(), cutoff)).selectExpr("*", "false AS is_new")
-        both = checkpoint(old.union(new))
-        gained = count_neighbors(both, cutoff, tag="is_new", counts=np.logical_or)
-        changed = both.join(gained, "id").where("is_new OR neighbors > 0")
-        table.upsert(number, changed.selectExpr("id", "features", "rho + neighbors AS rho"))
+        placed = SURVEY_POINTS.to_points(batch).selectExpr("id", "features", *unpack_vector("features", _MAP_AXES))
+        new, extent = checkpoint_and_measure(placed, **{axis: f"array(min({axis}), max({axis}))" for axis in _MAP_AXES})
+        if None in extent["east"]:
+            return
+        old = table.winners(_in_squares_around(new, _near_extent(table.versions(), extent, cutoff), cutoff))
+        both = checkpoint(old.unionByName(new, allowMissingColumns=True))
+        gained = count_neighbors(both, cutoff, tag="rho IS NULL", counts=np.logical_or)
+        changed = both.join(gained, "id").where("rho IS NULL OR neighbors > 0")
+        table.upsert(number, changed.selectExpr(*new.columns, "coalesce(rho, 0) + neighbors AS rho"))
 
     return for_each_batch(feed, folder, absorb, interval)
 
 
-def _around(new: DataFrame, stored: DataFrame, cutoff: float) -> DataFrame:
+def _near_extent(stored: DataFrame, extent: dict[str, list[float]], cutoff: float) -> DataFrame:
+    """A filter that reaches the Parquet scan, so that files from other districts are skipped."""
+    for axis, (low, high) in extent.items():
+        stored = stored.where(f"{axis} BETWEEN {double(low - cutoff)} AND {double(high + cutoff)}")
+    return stored
+
+
+def _in_squares_around(new: DataFrame, stored: DataFrame, cutoff: float) -> DataFrame:
     """The stored rows in the map squares that the neighbourhood of a new point touches."""
 
-    def square(east: float, north: float) -> list[str]:
-        shifted = {"east": f"(features[0] + {double(east)})", "north": f"(features[1] + {double(north)})"}
-        return [f"{bin_of(value, _CUTOFFS_PER_SQUARE * cutoff)} AS {name}" for name, value in shifted.items()]
+    def square(*shifts: float) -> list[str]:
+        return [
+            f"{bin_of(f'({axis} + {double(shift)})', _CUTOFFS_PER_SQUARE * cutoff)} AS {axis}_square"
+            for axis, shift in zip(_MAP_AXES, shifts)
+        ]
 
     corners = unpivot(square(east, north) for east in (-cutoff, cutoff) for north in (-cutoff, cutoff))
     touched = measure(new.selectExpr(corners).distinct())
-    return join_lookup(stored.selectExpr("*", *square(0, 0)), touched, ["east", "north"], "left_semi").drop("east", "north")
+    squares = touched.rows.columns
+    return join_lookup(stored.selectExpr("*", *square(0, 0)), touched, squares, "left_semi").drop(*squares)

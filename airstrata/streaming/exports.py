@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from airstrata.session import side_by_side
 from airstrata.sources import exports
 from airstrata.storage.checkpoints import checkpoint
-from airstrata.storage.folders import Location, side_by_side
+from airstrata.storage.folders import Location
 from airstrata.storage.tables import AppendTable
 from airstrata.streaming.feeds import for_each_batch
 

@@ -5,11 +5,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from airstrata.limits import STATE_PARTITIONS
 from airstrata.sources.exports import TEXT_COLUMNS
 from airstrata.sources.tables import SCHEMAS
 from airstrata.storage.checkpoints import checkpoint
 from airstrata.storage.folders import Location
 
+Handler = Callable[[int, DataFrame], None]
+
 
 def table_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in ``folder``, under the declared schema of ``table``."""
@@ -32,14 +35,27 @@ def writer(rows: DataFrame, folder: Location, interval: str | None) -> DataStrea
     return rows.writeStream.option("checkpointLocation", (folder / "checkpoint").path).trigger(**trigger)
 
 
-def for_each_batch(
-    rows: DataFrame, folder: Location, handle: Callable[[int, DataFrame], None], interval: str | None, mode: str = "append"
-) -> StreamingQuery:
+def for_each_batch(rows: DataFrame, folder: Location, handle: Handler, interval: str | None) -> StreamingQuery:
     """Start a query that calls ``handle`` with the number and the rows of every batch, at least once."""
+    return writer(rows, folder, interval).foreachBatch(lambda batch, number: handle(number, batch)).start()
+
+
+def for_each_result(
+    aggregates: DataFrame, mode: str, folder: Location, handle: Handler, interval: str | None
+) -> StreamingQuery:
+    """``for_each_batch`` for a running aggregate with few groups, in the output mode 'update' or 'complete'."""
 
     def deliver(batch: DataFrame, number: int) -> None:
         # Reading an aggregate is what commits its state, so it must be read exactly once, even when
         # the handler finds a replayed batch already stored.
-        handle(number, batch if mode == "append" else checkpoint(batch))
-
-    return writer(rows, folder, interval).outputMode(mode).foreachBatch(deliver).start()
+        handle(number, checkpoint(batch))
+
+    # A query takes its number of state stores from this setting when it first starts. Rows are summed
+    # up before the shuffle, so a cluster's usual thousands would be nearly empty files to commit.
+    settings, setting = aggregates.sparkSession.conf, "spark.sql.shuffle.partitions"
+    usual = settings.get(setting)
+    settings.set(setting, STATE_PARTITIONS.of(aggregates))
+    try:
+        return writer(aggregates, folder, interval).outputMode(mode).foreachBatch(deliver).start()
+    finally:
+        settings.set(setting, usual)

@@ -13,11 +13,12 @@ from airstrata.operators.centers import assign_nearest, distance, mean_vector
 from airstrata.operators.online import OnlineCenters
 from airstrata.operators.reports import measure_series
 from airstrata.operators.scoring import count_cells, gather_cells, with_ari
+from airstrata.session import side_by_side
 from airstrata.sources.center_sets import SEASON_CENTERS
 from airstrata.sources.readings import DIMENSIONS, FEATURES, MEASURES, invalid_readings, to_points
-from airstrata.storage.folders import Location, side_by_side
+from airstrata.storage.folders import Location
 from airstrata.storage.tables import AppendTable, KeyedTable
-from airstrata.streaming.feeds import for_each_batch, writer
+from airstrata.streaming.feeds import for_each_batch, for_each_result, writer
 
 
 def latest_readings(folder: Location) -> KeyedTable:
@@ -56,10 +57,13 @@ def _assigned(feed: DataFrame, centers: DataFrame) -> DataFrame:
 
 def labeled_readings(folder: Location) -> DataFrame:
     """The rows that ``label_readings`` has committed."""
-    return (folder / "labels").read_table("reading_id bigint, set_id bigint, station_id bigint, cluster_no int, distance double")
+    columns = "reading_id bigint, set_id bigint, station_id bigint, cluster_no int, distance double"
+    return (folder / "labels").read_table(columns)
 
 
-def label_readings(feed: DataFrame, folder: Location, centers: DataFrame, *, interval: str | None = None) -> StreamingQuery:
+def label_readings(
+    feed: DataFrame, folder: Location, centers: DataFrame, *, interval: str | None = None
+) -> StreamingQuery:
     """Append every arriving reading to ``labels`` with its nearest centre in each set of ``centers``."""
     labels = _assigned(feed, centers).selectExpr("id AS reading_id", "set_id", "station_id", "cluster_no", "distance")
     return writer(labels, folder, interval).format("parquet").start((folder / "labels").path)
@@ -92,7 +96,7 @@ def watch_center_drift(
         placed = changed.join(fixed, ["set_id", "cluster_no"])
         table.upsert(number, placed.withColumn("drift", distance("center", "mean", DIMENSIONS)).drop("center", "mean"))
 
-    return for_each_batch(months, folder, upsert, interval, mode="update")
+    return for_each_result(months, "update", folder, upsert, interval)
 
 
 def daily_series(folder: Location) -> KeyedTable:
@@ -108,7 +112,7 @@ def daily_series(folder: Location) -> KeyedTable:
 def keep_daily_series(feed: DataFrame, folder: Location, *, interval: str | None = None) -> StreamingQuery:
     """Keep the range and mean of the six measures for every date. A late reading revises its day."""
     days = measure_series(to_points(feed), ["date"], MEASURES)
-    return for_each_batch(days, folder, daily_series(folder).upsert, interval, mode="update")
+    return for_each_result(days, "update", folder, daily_series(folder).upsert, interval)
 
 
 def season_scores(folder: Location) -> AppendTable:
@@ -128,7 +132,7 @@ def keep_season_score(
         table.append(number, scored.selectExpr("set_id", "cluster AS cluster_no", "int(truth) AS season", "n", "ari"))
 
     cells = count_cells(_assigned(feed, centers), ["set_id"], "cluster_no", "season")
-    return for_each_batch(cells, folder, publish, interval, mode="complete")
+    return for_each_result(cells, "complete", folder, publish, interval)
 
 
 def learned_centers(folder: Location, start: Sequence[Sequence[float]] = SEASON_CENTERS) -> DataFrame:

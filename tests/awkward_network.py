@@ -45,7 +45,7 @@ def _measured(rng):
 
 
 def _write_readings(folder, rows):
-    numbered = ((2**40 + 3 * row, station, ts, NEW_YEAR, *measures) for row, (station, ts, *measures) in enumerate(rows))
+    numbered = ((2**40 + 3 * row, station, ts, NEW_YEAR, *values) for row, (station, ts, *values) in enumerate(rows))
     write_table(folder, "sensor_readings", numbered)
 
 
@@ -61,6 +61,7 @@ def _export_files(rng):
         '2023-03-01T06:00:00;8;50;1e5;1;1;2;"never closed;1;2',
         "2023-03-01T06:00:00;1e999;50;1e5;1;1;2",
         "2023-03-01T06:00:00;7;50;1e5;9223372036854775808;1;2",
+        "0001-01-01T00:00:00;7;50;1e5;1;1;2",
         "2023-02-30T06:00:00;7;50;1e5;1;1;2",
         "2023-03-01T24:00:00;7;50;1e5;1;1;2",
         "2023-03-01T06:00:00;7;50;1e5;1;1;2;;;;",
@@ -77,7 +78,7 @@ def _export_files(rng):
 
 
 def write_odd_network(folder):
-    """Ties, copies, zero vectors, huge values, tiny groups, nulls and dangling references."""
+    """Ties, copies, zero vectors, huge values, tiny groups, nulls and ids that lead nowhere."""
     rng = random.Random(26)
     special = [(2, NEW_YEAR, *ORDINARY)] * 60 + [(3, NEW_YEAR, *[0.0] * 6), (4, NEW_YEAR, *ORDINARY[:4], 1e19, -1e19)]
     readings = special[:2] + [(rng.choice([1, 1, 5]), *_measured(rng)) for _ in range(120)] + special + INVALID_READINGS
@@ -98,7 +99,8 @@ def write_odd_network(folder):
 
     long = [[rng.gauss(0, 0.11) for _ in range(64)] for _ in range(40)]
     embeddings = [[0.0] * 64, *long[:3], *long, [NAN] * 64, *INVALID_VECTORS]
-    write_table(folder, "embeddings", [(row, vector, rng.choice([None, 0, 1])) for row, vector in enumerate(embeddings)])
+    classed = [(row, vector, rng.choice([None, 0, 1])) for row, vector in enumerate(embeddings)]
+    write_table(folder, "embeddings", classed)
     return write_table(folder, "center_sets", CENTER_SETS)
 
 

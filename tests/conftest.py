@@ -5,19 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from airstrata import limits
 from airstrata.session import local_session
-
-TINY_LIMITS = {
-    limits.BROADCAST_BYTES: 0,
-    limits.SLICE_BYTES: 2048,
-    limits.COLLECTED_ROWS: 3,
-    limits.TASK_ROWS: 60,
-    limits.TILE_POINTS: 12,
-    limits.FANOUT: 6,
-    limits.PEAKS_GROUP_POINTS: 25,
-    limits.BORDER_POINTS: 20,
-}
+from tests.tables import TINY_LIMITS
 
 
 @pytest.fixture(scope="session")

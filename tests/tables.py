@@ -9,8 +9,22 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from airstrata import limits
 from airstrata.sources.tables import SCHEMAS, table_path
 
+# Under these, a few hundred rows take the plans that are meant for the largest tables.
+TINY_LIMITS = {
+    limits.BROADCAST_BYTES: 0,
+    limits.SLICE_BYTES: 2048,
+    limits.COLLECTED_ROWS: 3,
+    limits.TASK_ROWS: 60,
+    limits.TILE_POINTS: 12,
+    limits.FANOUT: 6,
+    limits.PEAKS_GROUP_POINTS: 25,
+    limits.KMEANS_GROUP_POINTS: 60,
+    limits.BORDER_POINTS: 20,
+}
+
 
 def arrow_table(rows, columns):
     schema = to_arrow_schema(StructType.fromDDL(columns))

@@ -8,7 +8,9 @@ from tests.tables import assert_same_rows
 
 # One clear type of weather per season, with a densest reading in the middle of each.
 SEASONAL_FILE = "time;temperature;humidity;pressure;pm1;pm25;pm10\n" + "".join(
-    f"2023-{month}-{day}T12:00:00;{month * 20 + day * 10};50;100000;5;6;7\n" for month in (1, 4, 7, 10) for day in (1, 2, 3)
+    f"2023-{month}-{day}T12:00:00;{month * 20 + day * 10};50;100000;5;6;7\n"
+    for month in (1, 4, 7, 10)
+    for day in (1, 2, 3)
 )
 
 
@@ -27,10 +29,13 @@ def run(spark, tmp_path):
 def test_the_density_peaks_job_writes_all_its_tables(run):
     output = run("density_peaks_job", "--cutoff", "12", "--count-self", "--plots", "per_file")
     assert output.names() == ["decision_graph", "listing", "plots", "quarantine", "scores"]
-    assert_same_rows((output / "scores").read_table().select("points", "correct", "unassigned", "ari"), [(12, 12, 0, 1.0)])
+    assert_same_rows(
+        (output / "scores").read_table().select("points", "correct", "unassigned", "ari"), [(12, 12, 0, 1.0)]
+    )
     centers = (output / "decision_graph").read_table().where("is_center")
     assert_same_rows(centers.select("id", "rho"), [(1, 3), (4, 3), (7, 3), (10, 3)])
-    totals = {name: (output / "plots" / name).read_table().selectExpr("sum(n)").first()[0] for name in (output / "plots").names()}
+    plots = output / "plots"
+    totals = {name: (plots / name).read_table().selectExpr("sum(n)").first()[0] for name in plots.names()}
     assert totals == {"by_season": 4 * 12, "by_cluster": 5 * 12, "by_day": 6 * 12}
 
 
@@ -38,9 +43,14 @@ def test_the_kmeans_job_takes_metrics_clusters_and_seed(run):
     output = run("kmeans_job", "--metrics", "cityblock", "cosine", "--clusters", "12", "--seed", "7", "--plots", "none")
     assert output.names() == ["centers", "listing", "quarantine", "scores"]
     listing, centers = (output / "listing").read_table(), (output / "centers").read_table()
-    assert_same_rows(listing.select("metric", "position"), [(name, n + 1) for name in ("cityblock", "cosine") for n in range(12)])
+    assert_same_rows(
+        listing.select("metric", "position"), [(name, n + 1) for name in ("cityblock", "cosine") for n in range(12)]
+    )
     assert centers.count() == 24
-    assert_same_rows(centers.where("members > 0").select("metric", "cluster", "members"), listing.groupBy("metric", "cluster").count())
+    assert_same_rows(
+        centers.where("members > 0").select("metric", "cluster", "members"),
+        listing.groupBy("metric", "cluster").count(),
+    )
 
 
 def test_a_report_without_tables_of_its_own_is_stored_under_its_name(run):

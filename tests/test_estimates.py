@@ -63,7 +63,8 @@ def test_estimated_density_peaks_are_exact_when_the_sample_is_the_table(spark):
 
 def test_estimated_density_peaks_recover_blobs_from_a_small_sample(spark):
     blobs = np.array([[0, 0], [40, 0], [0, 40]])
-    vectors = blobs[np.arange(6000) % 3] + np.random.default_rng(21).normal(scale=[[3], [4], [5]] * 2000, size=(6000, 2))
+    noise = np.random.default_rng(21).normal(scale=[[3], [4], [5]] * 2000, size=(6000, 2))
+    vectors = blobs[np.arange(6000) % 3] + noise
     points = points_frame(spark, dict(enumerate(vectors.tolist())))
     labeled = operators.estimate_density_peaks(points, 4, 3, seed=1, sample_size=600)
     largest = labeled.selectExpr("id % 3 AS blob", "cluster").groupBy("blob", "cluster").count().where("count > 1980")
@@ -101,9 +102,14 @@ def test_nearly_farthest_readings_are_of_the_same_station(spark, medium_data, ne
 def test_outlines_merge_across_blocks_and_hold_on_a_sphere(spark, tiny_limits):
     directions = np.random.default_rng(22).normal(size=(700, 3))
     sphere = directions / np.linalg.norm(directions, axis=1, keepdims=True)
-    groups = {"sphere": dict(enumerate(sphere.tolist())), "stuck": dict.fromkeys(range(70), [1.0] * 3), None: {5: [0.0] * 3}}
+    groups = {
+        "sphere": dict(enumerate(sphere.tolist())),
+        "stuck": dict.fromkeys(range(70), [1.0] * 3),
+        None: {5: [0.0] * 3},
+    }
     rows = [(name, *point) for name, points in groups.items() for point in points.items()]
-    found = nearly_farthest(frame(spark, rows, "name string, id bigint, features array<double>"), 3, 0.9, ["name"]).collect()
+    table = frame(spark, rows, "name string, id bigint, features array<double>")
+    found = nearly_farthest(table, 3, 0.9, ["name"]).collect()
     assert len(found) == len(rows)
     for name, point, partner, distance in found:
         true_partner, true_distance = brute_force.farthest(groups[name], point)
@@ -146,19 +152,23 @@ def test_silhouettes_are_close_to_those_of_other_points(spark, medium_data, netw
     for set_id, clusters, silhouette in found:
         labels = all_distances(network.x, [row.center for row in stored if row.set_id == set_id]).argmin(axis=1)
         assert clusters == len(set(labels))
-        assert silhouette == pytest.approx(silhouettes(checked_distances, labels[network.checked], labels).mean(), abs=0.02)
+        exact = silhouettes(checked_distances, labels[network.checked], labels).mean()
+        assert silhouette == pytest.approx(exact, abs=0.02)
 
 
 def test_silhouettes_of_a_small_table_are_exact(spark, tiny_limits):
     vectors = np.vstack([np.random.default_rng(24).normal(size=(200, 2)), [[90, 90]]])
     sets = [np.array([[-1.0, 0], [1, 0], [99, 99], [-99, 0]]), np.array([[0.0, 0]])]
     labels = all_distances(vectors, sets[0]).argmin(axis=1)
-    found = sorted(operators.estimate_silhouettes(points_frame(spark, dict(enumerate(vectors.tolist()))), sets, 1).collect())
+    points = points_frame(spark, dict(enumerate(vectors.tolist())))
+    found = sorted(operators.estimate_silhouettes(points, sets, seed=1).collect())
     exact = silhouettes(all_distances(vectors, vectors), labels, labels).mean()
     assert found == [(0, 3, pytest.approx(exact)), (1, 1, None)]
 
 
-def test_seasons_of_later_readings_are_predicted_about_as_well_as_by_season_means(spark, medium_data, network, tmp_path):
+def test_seasons_of_later_readings_are_predicted_about_as_well_as_by_season_means(
+    spark, medium_data, network, tmp_path
+):
     earlier, seasons = (network.table.ts < "2024-01-01").to_numpy(), network.table.season.to_numpy()
     means = [network.x[earlier & (seasons == season)].mean(axis=0) for season in (1, 2, 3, 4)]
     baseline = (all_distances(network.x[~earlier], means).argmin(axis=1) + 1 == seasons[~earlier]).mean()
@@ -182,7 +192,9 @@ def test_seasons_of_later_readings_are_predicted_about_as_well_as_by_season_mean
         (per_file.kmeans_random_restarts, 6 * 10 * 4, 0),
     ],
 )
-def test_odd_and_invalid_rows_neither_stop_a_job_nor_cost_it_a_row(spark, tmp_path_factory, job, on_odd_rows, without_valid_rows):
+def test_odd_and_invalid_rows_neither_stop_a_job_nor_cost_it_a_row(
+    spark, tmp_path_factory, job, on_odd_rows, without_valid_rows
+):
     found = rows_of(job(spark, write_odd_network(tmp_path_factory.mktemp("odd"))))
     assert len(found) == on_odd_rows
     assert all(np.isfinite(value) for row in found for value in row if isinstance(value, float))

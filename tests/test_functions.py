@@ -125,7 +125,8 @@ def test_a_plain_function_of_two_vectors_is_a_metric(spark, vector_pairs):
     def largest_gap(a, b):
         return max(abs(a - b))
 
-    assert distances_in_spark(spark, *vector_pairs, largest_gap) == distances_in_spark(spark, *vector_pairs, "chebyshev")
+    expected = distances_in_spark(spark, *vector_pairs, "chebyshev")
+    assert distances_in_spark(spark, *vector_pairs, largest_gap) == expected
 
 
 def test_an_unknown_metric_is_refused():

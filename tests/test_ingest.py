@@ -97,4 +97,6 @@ def test_deliveries_merge_in_any_order_and_any_number_of_times(spark, tmp_path):
         write_table(folder, "export_lines", export_line_rows(files))
         data = write_table(folder, "export_files", [log[file_id] for file_id in delivered])
         merged = ingest.merge_exports(spark, data, tmp_path / "store")
-    assert_same_rows(merged.selectExpr("hour(ts)", "file_id", "temperature"), [(1, 2, 21.0), (2, 1, 10.0), (3, 1, 10.0)])
+    assert_same_rows(
+        merged.selectExpr("hour(ts)", "file_id", "temperature"), [(1, 2, 21.0), (2, 1, 10.0), (3, 1, 10.0)]
+    )

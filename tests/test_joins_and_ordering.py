@@ -49,7 +49,8 @@ def test_lookups_join_alike_when_broadcast_and_when_salted(spark, either_limits,
 
 def test_a_hot_key_is_spread_over_tasks_when_the_lookup_is_not_broadcast(spark, tiny_limits, table):
     joined = join_lookup(table, measure(frame(spark, [("hot",)], "name string")), ["name"])
-    loads = [row["count"] for row in joined.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    tasks = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    loads = [row["count"] for row in tasks.collect()]
     assert sum(loads) == 1500 and max(loads) < 600
 
 

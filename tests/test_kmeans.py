@@ -138,6 +138,16 @@ def test_nearest_centres_skip_undefined_distances_and_break_ties_low(spark, eith
     assert_same_rows(assigned.select("id", "name", *(f"{name}.*" for name in NAMED_METRICS)).collect(), expected)
 
 
+def test_the_nearest_of_very_many_centres_is_found_by_search(spark, set_limits):
+    set_limits({limits.COLLECTED_ROWS: 10, limits.TILE_POINTS: 20})
+    points, sets = dict(enumerate(cloud(18, 60))), {"many": START + cloud(19, 40), None: [[0, 0, 0]]}
+    rows = [(name, *numbered) for name, own in sets.items() for numbered in enumerate(own, start=1)]
+    stored = frame(spark, rows, "name string, cluster int, center array<double>")
+    assigned = centers.assign_nearest(points_frame(spark, points), stored, 3, ["name"])
+    expected = [(at, name, *brute_force.nearest_center(points[at], sets[name])) for at in points for name in sets]
+    assert_same_rows(assigned.select("id", "name", "nearest.distance", "nearest.cluster"), expected)
+
+
 def test_drawn_coordinates_cover_the_rounded_range_without_its_top(spark):
     ranges = starts.feature_ranges(points_frame(spark, {1: [-2.5, 7.4], 2: [2.5, 6.5]}), [], 2)
     drawn = starts.drawn_centers(2, ["wide", "narrow"], starts.independent_draw(1, ["attempt"]))
@@ -156,7 +166,8 @@ def test_random_restarts_follow_from_their_starts_and_mark_the_cheapest(spark, s
         vectors = files[run[0].file_id]
         final, members, *_ = brute_force.kmeans(vectors, [row.start_center for row in run])
         cost = sum(brute_force.nearest_center(vector, final)[0] ** 2 for vector in vectors)
-        assert [(row.center, row.members, row.points) for row in run] == [(*pair, len(vectors)) for pair in zip(final, members)]
+        assert [(row.center, row.members) for row in run] == list(zip(final, members))
+        assert {row.points for row in run} == {len(vectors)}
         assert run[0].cost == pytest.approx(cost)
     cheapest = [(file_id, min(row.cost for row in result if row.file_id == file_id)) for file_id in files]
     assert_same_rows([(row.file_id, row.cost) for row in result if row.is_best], cheapest * 4)

@@ -19,13 +19,17 @@ CUTOFF = 5
 
 
 def test_radius_join_lists_each_close_pair_in_both_directions(spark, either_limits):
-    assert_same_rows(neighbors.radius_join(points_frame(spark, POINTS), CUTOFF), brute_force.close_pairs(POINTS, CUTOFF))
+    assert_same_rows(
+        neighbors.radius_join(points_frame(spark, POINTS), CUTOFF), brute_force.close_pairs(POINTS, CUTOFF)
+    )
 
 
 @pytest.mark.parametrize("cutoff", [CUTOFF, 60])
 def test_neighbours_are_counted_without_the_point_itself(spark, tiny_limits, cutoff):
     counts = Counter(point for point, _, _ in brute_force.close_pairs(POINTS, cutoff))
-    assert_same_rows(neighbors.count_neighbors(points_frame(spark, POINTS), cutoff), [(at, counts[at]) for at in POINTS])
+    assert_same_rows(
+        neighbors.count_neighbors(points_frame(spark, POINTS), cutoff), [(at, counts[at]) for at in POINTS]
+    )
 
 
 def test_tags_choose_which_neighbours_count(spark, either_limits):
@@ -34,6 +38,15 @@ def test_tags_choose_which_neighbours_count(spark, either_limits):
     assert_same_rows(counted, [(point, counts[point]) for point in POINTS])
 
 
+@pytest.mark.parametrize("counts", [np.not_equal, np.logical_or])
+def test_tiles_with_a_single_tag_are_counted_or_skipped_whole(spark, set_limits, counts):
+    set_limits({limits.TILE_POINTS: 8, limits.FANOUT: 8})
+    pairs = brute_force.close_pairs(POINTS, 40)
+    expected = Counter(a for a, b, _ in pairs if counts(POINTS[a][0] > 10, POINTS[b][0] > 10))
+    counted = neighbors.count_neighbors(points_frame(spark, POINTS), 40, tag="features[0] > 10", counts=counts)
+    assert_same_rows(counted, [(point, expected[point]) for point in POINTS])
+
+
 def test_the_nearest_target_is_found_however_far(spark, either_limits):
     targets = {point: vector for point, vector in POINTS.items() if point % 2 and vector[0] < 10}
     others = {point: vector for point, vector in POINTS.items() if point not in targets}

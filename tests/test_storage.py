@@ -85,7 +85,7 @@ def test_a_stopped_network_run_resumes_from_its_stored_centres(spark, small_data
         kmeans.kmeans_network_job(spark, small_data, tmp_path)
     assert_matches_sql(kmeans.kmeans_network_job(spark, small_data, tmp_path), small_data, kmeans_sql.NETWORK_LABELS)
     assert len(progress.names()) > 2
-    assert sorted(path.name for path in (tmp_path / "labels").glob("cluster=*")) == [f"cluster={n}" for n in (1, 2, 3, 4)]
+    assert Location(spark, str(tmp_path / "labels")).names() == [f"cluster={n}" for n in (1, 2, 3, 4)]
     with pytest.raises(ValueError, match="other settings"):
         kmeans.kmeans_network_job(spark, small_data, tmp_path, metric="cosine")
 
@@ -95,14 +95,16 @@ def test_a_stopped_survey_run_resumes_from_its_stored_graph(spark, small_data, t
         stop_at(patch, "write_table", lambda path: path.endswith("labels"))
         peaks.density_peaks_survey_job(spark, small_data, tmp_path)
     monkeypatch.delattr("airstrata.operators.density_peaks.decision_graph")
-    assert_matches_sql(peaks.density_peaks_survey_job(spark, small_data, tmp_path), small_data, peaks_sql.CLUSTERED_POINTS)
+    assert_matches_sql(
+        peaks.density_peaks_survey_job(spark, small_data, tmp_path), small_data, peaks_sql.CLUSTERED_POINTS
+    )
     recut = peaks.density_peaks_by_threshold(spark, small_data, stored_graph=tmp_path / "decision_graph")
     assert_matches_sql(recut, small_data, peaks_sql.CLUSTERS_BY_THRESHOLD)
 
 
 def test_a_stopped_refresh_counts_no_month_twice(spark, tmp_path, monkeypatch):
     times = [datetime(2023, 1 + row % 4 * 2, 1) for row in range(40)]
-    rows = [(row, 1, ts, ts, row - 10.0, 90.0 - row, 101300.0, row * 7.0 % 50, 1.0, 1.0) for row, ts in enumerate(times)]
+    rows = [(n, 1, ts, ts, n - 10.0, 90.0 - n, 101300.0, n * 7.0 % 50, 1.0, 1.0) for n, ts in enumerate(times)]
     data, output = write_table(tmp_path, "sensor_readings", rows), tmp_path / "out"
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         stop_at(patch, "write_json", lambda path: "2023-05" in path)
