@@ -20,18 +20,12 @@ from airstrata.operators.density_peaks import cluster_block
 from airstrata.operators.lloyd import Block, Run, nearest_centers
 from airstrata.operators.neighbors import check_cutoff
 from airstrata.operators.proximity import NEAREST, best_partners, count_within, distances, rough_squares
-from airstrata.operators.sampling import coreset, uniform_sample
-from airstrata.session import side_by_side
+from airstrata.operators.sampling import coreset, stratified_sample, uniform_sample
 
 _POINTS_PER_PRODUCT = 64
 _POINTS_PER_COUNT = 32_768
 
 
-def _count_and_sample(points: DataFrame, size: int, seed: int) -> tuple[int, pa.Table]:
-    count, sample = side_by_side(points.sparkSession, points.count, lambda: uniform_sample(points, size, seed))
-    return count, sample.sort_by("id")
-
-
 def _spread(points: DataFrame, count: int) -> DataFrame:
     """``(id, features)`` on all cores. A large table has enough partitions as it is."""
     slim, tasks = points.selectExpr("id", "features"), task_count(points, count)
@@ -39,20 +33,22 @@ def _spread(points: DataFrame, count: int) -> DataFrame:
 
 
 def distance_percentiles(
-    points: DataFrame, percents: Sequence[float], seed: int, sample_size: int = 30_000, pairs: int = 3_000_000
-) -> list[float | None]:
-    """Percentiles of the distances between two different points, or None with fewer than two points.
+    points: DataFrame, percents: Sequence[int], seed: int, sample_size: int = 30_000, pairs: int = 3_000_000
+) -> DataFrame:
+    """``(percent, points, distance)``: percentiles of the distances between two different points.
 
     The sample is laid out in a ring, and each point is paired with its next few neighbours there.
     With the defaults, the share of pairs below the first percentile has a relative error near 1%.
+    The distance is null with fewer than two points.
     """
-    sample = uniform_sample(points, sample_size, seed)
-    if sample.num_rows < 2:
-        return [None] * len(percents)
-    x = coordinates(sample["features"])
-    steps = range(1, min(math.ceil(pairs / sample.num_rows) + 1, sample.num_rows))
-    found = np.concatenate([distances(x, np.roll(x, step, axis=1)) for step in steps])
-    return np.percentile(found, percents, method="inverted_cdf").tolist()
+    count, found = points.count(), [None] * len(percents)
+    if count > 1:
+        x = coordinates(uniform_sample(points, count, sample_size, seed)["features"])
+        steps = range(1, min(math.ceil(pairs / x.shape[1]) + 1, x.shape[1]))
+        apart = np.concatenate([distances(x, np.roll(x, step, axis=1)) for step in steps])
+        found = np.percentile(apart, percents, method="inverted_cdf").tolist()
+    rows = [{"percent": percent, "points": count, "distance": distance} for percent, distance in zip(percents, found)]
+    return local_table(points.sparkSession, rows, "percent int, points bigint, distance double")
 
 
 def _scaled_density(
@@ -67,7 +63,8 @@ def _scaled_density(
 def estimate_density(points: DataFrame, cutoff: float, seed: int, sample_size: int = 8192) -> DataFrame:
     """``(id, rho_estimate)``. With a share p of n points nearby, the error is about n * sqrt(p / sample_size)."""
     check_cutoff(cutoff)
-    count, sample = _count_and_sample(points, sample_size, seed)
+    count = points.count()
+    sample = uniform_sample(points, count, sample_size, seed)
 
     def estimate(tables: Iterator[pa.Table]) -> Iterator[Record]:
         for ids, x in map(_arrays, tables):
@@ -91,7 +88,8 @@ def estimate_density_peaks(
     does not insist on a denser one, because an overestimate near a peak would send it to another peak.
     """
     check_cutoff(cutoff)
-    count, sample = _count_and_sample(points, sample_size, seed)
+    count = points.count()
+    sample = uniform_sample(points, count, sample_size, seed).sort_by("id")
     columns = "id bigint, rho_estimate bigint, parent_id bigint, delta double, is_center boolean, cluster int"
     if not count:
         return local_table(points.sparkSession, [], columns)
@@ -164,14 +162,15 @@ def _spread_out_start(x: np.ndarray, weight: np.ndarray, clusters: int, random:
 
 
 def estimate_silhouettes(
-    points: DataFrame, sets: Sequence[np.ndarray], seed: int, sample_size: int = 3072
+    points: DataFrame, sets: Sequence[np.ndarray], seed: int, sample_size: int = 2500
 ) -> DataFrame:
     """``(set_no, clusters, silhouette)`` for the clusters around each set of centres (Rousseeuw, 1987).
 
     The sampled points get their exact silhouette against the whole table, and the estimate is their
-    mean, with a standard error below 1 / sqrt(sample_size). All sets share the same distances.
+    mean, which is typically right to within 0.005. All sets share the same distances.
     """
-    count, sample = _count_and_sample(points, sample_size, seed)
+    count = points.count()
+    sample = stratified_sample(points, count, sample_size, seed)
 
     def add_up(tables: Iterator[pa.Table]) -> Iterator[Record]:
         for table in tables:

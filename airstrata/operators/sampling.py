@@ -1,5 +1,7 @@
 """Repeatable samples of a fixed size. They depend on ids and a seed, never on how rows are laid out."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -7,16 +9,36 @@ from pyspark.sql import DataFrame
 from airstrata.functions.metrics import EUCLIDEAN
 from airstrata.functions.sql import array, double, elements
 from airstrata.operators.blocks import coordinates
+from airstrata.operators.proximity import compact_parts
+
+_POINTS_PER_STRATUM = 12
+
 
+def _draw(points: DataFrame, count: int, size: int, seed: int, importance: str = "1") -> pa.Table:
+    """The ``size`` points with the lowest ``lot``: a uniform number divided by an ``importance`` of at least 1."""
+    uniform = f"(shiftrightunsigned(xxhash64({seed}, id), 11) + 1) / {double(2**53)}"
+    lots = points.selectExpr("id", "features", f"{importance} AS importance", f"{uniform} / ({importance}) AS lot")
+    # Enough lots fall below this, by a margin of ten standard deviations, and few others leave their task.
+    ceiling = (size + 10 * math.sqrt(size) + 100) / max(count, 1)
+    return lots.where(f"lot <= {double(ceiling)}").orderBy("lot", "id").limit(size).toArrow()
 
-def _uniform(seed: int) -> str:
-    return f"(shiftrightunsigned(xxhash64({seed}, id), 11) + 1) / {double(2**53)}"
 
+def uniform_sample(points: DataFrame, count: int, size: int, seed: int) -> pa.Table:
+    """``(id, features)`` of ``size`` of the table's ``count`` points, or of all if there are fewer, in random order."""
+    return _draw(points, count, size, seed).select(["id", "features"])
 
-def uniform_sample(points: DataFrame, size: int, seed: int) -> pa.Table:
-    """``(id, features)`` of ``size`` points, or of all if there are fewer, in random order."""
-    drawn = points.selectExpr("id", "features", f"{_uniform(seed)} AS lot")
-    return drawn.orderBy("lot", "id").limit(size).drop("lot").toArrow()
+
+def stratified_sample(points: DataFrame, count: int, size: int, seed: int) -> pa.Table:
+    """Like ``uniform_sample``, but by ascending id and with every region in its right proportion.
+
+    A larger sample is put in spatial order and thinned at even steps, which takes most of the noise
+    out of the mean of anything that varies smoothly in space.
+    """
+    pool = uniform_sample(points, count, size * _POINTS_PER_STRATUM, seed)
+    if pool.num_rows > size:
+        order = np.concatenate(list(compact_parts(coordinates(pool["features"]), 4 * _POINTS_PER_STRATUM)))
+        pool = pool.take(order[(2 * np.arange(size) + 1) * pool.num_rows // (2 * size)])
+    return pool.sort_by("id")
 
 
 def coreset(points: DataFrame, dimensions: int, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -27,15 +49,13 @@ def coreset(points: DataFrame, dimensions: int, size: int, seed: int) -> tuple[n
     Returns the coordinates, with one row per feature, and the weights.
     """
     values = elements("features", dimensions)
-    mean, variance = points.selectExpr(
-        array(f"avg({value})" for value in values), " + ".join(f"var_pop({value})" for value in values)
+    count, mean, variance = points.selectExpr(
+        "count(1)", array(f"avg({value})" for value in values), " + ".join(f"var_pop({value})" for value in values)
     ).first()
-    if variance is None:
+    if not count:
         return np.empty((dimensions, 0)), np.empty(0)
     remoteness = f"try_divide(pow({EUCLIDEAN.sql(values, [double(value) for value in mean])}, 2), {double(variance)})"
-    rated = points.selectExpr("id", "features", f"1 + coalesce(nanvl({remoteness}, 0), 0) AS importance")
-    lots = rated.selectExpr("*", f"{_uniform(seed)} / importance AS lot")
-    drawn = lots.orderBy("lot", "id").limit(size + 1).toArrow()
+    drawn = _draw(points, count, size + 1, seed, f"1 + coalesce(nanvl({remoteness}, 0), 0)")
     first_rejected = drawn["lot"][size].as_py() if drawn.num_rows > size else np.inf
     kept = drawn.slice(0, size)
     return coordinates(kept["features"]), 1 / np.minimum(kept["importance"].to_numpy() * first_rejected, 1)

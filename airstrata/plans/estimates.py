@@ -11,7 +11,6 @@ from airstrata.operators.blocks import local_table
 from airstrata.operators.centers import distance, nearest_fixed_cluster, require_sets
 from airstrata.operators.density_peaks import relaxed_parents
 from airstrata.operators.outlines import nearly_farthest
-from airstrata.session import side_by_side
 from airstrata.sources.center_sets import SEASON_CENTERS, read_centers
 from airstrata.sources.readings import DIMENSIONS, FEATURES, read_points
 from airstrata.sources.vectors import SURVEY_POINTS
@@ -21,10 +20,8 @@ def approx_cutoff(
     spark: SparkSession, data_dir: str, *, percents: Sequence[int] = (1, 2, 5), seed: int = SEED
 ) -> DataFrame:
     """Suggest cutoffs at which a reading has on average the given percentages of all readings as neighbours."""
-    points = read_points(spark, data_dir)
-    count, cutoffs = side_by_side(spark, points.count, lambda: estimates.distance_percentiles(points, percents, seed))
-    rows = [{"percent": percent, "points": count, "cutoff": cutoff} for percent, cutoff in zip(percents, cutoffs)]
-    return local_table(spark, rows, "percent int, points bigint, cutoff double")
+    percentiles = estimates.distance_percentiles(read_points(spark, data_dir), percents, seed)
+    return percentiles.withColumnRenamed("distance", "cutoff")
 
 
 def approx_local_density(spark: SparkSession, data_dir: str, *, cutoff: float = CUTOFF, seed: int = SEED) -> DataFrame:

@@ -44,9 +44,9 @@ def test_suggested_cutoffs_give_the_wanted_share_of_neighbours(spark, medium_dat
 
 def test_percentiles_of_a_small_table_are_exact(spark):
     distances = sorted(distance for _, _, distance in brute_force.close_pairs(AWKWARD, float("inf")))
-    found = operators.distance_percentiles(points_frame(spark, AWKWARD), [25, 50], seed=1)
-    assert found == [distances[len(distances) // 4 - 1], distances[len(distances) // 2 - 1]]
-    assert operators.distance_percentiles(points_frame(spark, {1: [0.0]}), [1], seed=1) == [None]
+    found = operators.distance_percentiles(points_frame(spark, AWKWARD), [25, 50], seed=1).collect()
+    assert [row.distance for row in found] == [distances[len(distances) // 4 - 1], distances[len(distances) // 2 - 1]]
+    assert rows_of(operators.distance_percentiles(points_frame(spark, {1: [0.0]}), [5], seed=1)) == [(5, 1, None)]
 
 
 def test_estimated_densities_are_close_for_nearly_all_points(spark, medium_data, network, checked_distances):

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
-from airstrata.plans import distances, evaluation, ingest, kmeans, reports
+from airstrata.operators.reports import measure_series
+from airstrata.plans import distances, evaluation, ingest, kmeans
+from airstrata.sources.readings import MEASURES, read_points
 
 
 def final_plan(result):
@@ -17,7 +19,11 @@ def test_readings_meet_centres_without_a_shuffle_a_join_or_python(spark, small_d
     assert not re.search("Exchange|Join|Cartesian|Python", final_plan(job(spark, small_data)))
 
 
-@pytest.mark.parametrize("job", [reports.daily_series, kmeans.feature_bounds])
+def series_by_date(spark, data_dir):
+    return measure_series(read_points(spark, data_dir), ["date"], MEASURES)
+
+
+@pytest.mark.parametrize("job", [series_by_date, kmeans.feature_bounds])
 def test_summaries_are_aggregated_before_their_only_shuffle(spark, small_data, job):
     _, below_the_shuffle = final_plan(job(spark, small_data)).split("Exchange")
     assert "partial_" in below_the_shuffle and "Generate" not in below_the_shuffle
