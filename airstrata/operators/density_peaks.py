@@ -119,7 +119,8 @@ def relaxed_parents(points: DataFrame, cutoff: float, tolerance: float, keys: Se
         raise ValueError(f"the tolerance must be at least 1, not {tolerance}")
     tiles = _density_tiles(points, [cutoff], keys, count_self=False)
     sites = site_partners(tiles, Partner(NEAREST, below_top, tolerance, exact_within=cutoff))
-    return expand_sites(sites, points, keys).selectExpr(*keys, "id", "tag AS rho", "parent_id", "delta")
+    found = expand_sites(sites, points, keys)
+    return found.selectExpr(*keys, "id", "tag AS rho", "partner_id AS parent_id", "distance AS delta")
 
 
 def top_peaks(graph: DataFrame, clusters: int, keys: Sequence[str] = ()) -> DataFrame:
