@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +40,7 @@ class Lookup:
         return Lookup(self.rows.where(condition), self.count, self.size)
 
 
-def row_bytes(schema: StructType) -> str:
+def _row_bytes(schema: StructType) -> str:
     """A SQL expression for the size of one row."""
     return " + ".join(_value_bytes(quote(field.name), field.dataType) for field in schema)
 
@@ -59,8 +60,14 @@ def _value_bytes(value: str, kind: DataType) -> str:
 
 def measure(rows: DataFrame) -> Lookup:
     """Checkpoint ``rows`` and learn their exact count and size on the way."""
-    stored, found = checkpoint_and_measure(rows, count="count(1)", size=f"coalesce(sum({row_bytes(rows.schema)}), 0)")
-    return Lookup(stored, found["count"], found["size"])
+    return measure_part(rows, "true")[1]
+
+
+def measure_part(rows: DataFrame, condition: str, **aggregates: str) -> tuple[DataFrame, Lookup, dict[str, Any]]:
+    """Checkpoint ``rows``. Returns them, the measured part that meets a condition, and further SQL aggregates."""
+    size = f"coalesce(sum(if({condition}, {_row_bytes(rows.schema)}, 0)), 0)"
+    stored, found = checkpoint_and_measure(rows, count=f"count_if({condition})", size=size, **aggregates)
+    return stored, Lookup(stored.where(condition), found["count"], found["size"]), found
 
 
 def join_lookup(rows: DataFrame, lookup: Lookup, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -72,7 +79,7 @@ def join_lookup(rows: DataFrame, lookup: Lookup, keys: Sequence[str], how: str =
     """
     if lookup.fits_broadcast:
         return join_on(rows, F.broadcast(lookup.rows), keys, how)
-    weights = aggregate(rows, keys, f"ceil(sum({row_bytes(rows.schema)}) / {SLICE_BYTES.of(rows)}) AS _slices")
+    weights = aggregate(rows, keys, f"ceil(sum({_row_bytes(rows.schema)}) / {SLICE_BYTES.of(rows)}) AS _slices")
     hot = F.broadcast(checkpoint(weights.where("_slices > 1").orderBy(F.desc("_slices")).limit(_HOT_KEYS)))
     content = ", ".join(map(quote, rows.columns))
     salted = join_on(rows, hot, keys, "left").selectExpr(

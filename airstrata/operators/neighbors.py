@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame
 
 from airstrata.functions.sql import aggregate
 from airstrata.operators.blocks import Record, map_blocks, schema_of, unpack
-from airstrata.operators.joins import Lookup, join_lookup, measure, row_bytes
+from airstrata.operators.joins import join_lookup, measure, measure_part
 from airstrata.operators.proximity import FARTHEST, NEAREST
 from airstrata.operators.search import Count, Pairs, Partner, all_points, below_top, gather, search
 from airstrata.operators.tiles import Cloud, Tiles, make_tiles
-from airstrata.storage.checkpoints import checkpoint_and_measure
 
 SITE_COLUMNS = "id bigint, weight bigint, tag bigint, features array<double>"
 
@@ -44,14 +43,13 @@ def site_record(cloud: Cloud) -> Record:
 
 def expand_sites(sites: DataFrame, points: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Turn results per site into results per point. Only sites that have copies are joined."""
-    stored, found = checkpoint_and_measure(
-        sites, count="count_if(weight > 1)", size=f"coalesce(sum(if(weight > 1, {row_bytes(sites.schema)}, 0)), 0)"
-    )
+    slim = sites.selectExpr("* EXCEPT (features)", "if(weight > 1, features, NULL) AS features")
+    stored, shared, _ = measure_part(slim, "weight > 1")
     firsts = stored.drop("weight", "features")
-    if not found["count"]:
+    if not shared.count:
         return firsts
-    shared = Lookup(stored.where("weight > 1").withColumnRenamed("id", "first_id"), found["count"], found["size"])
-    copies = join_lookup(points.selectExpr(*keys, "id", "features"), shared, [*keys, "features"])
+    renamed = shared.select("id AS first_id", "* EXCEPT (id)")
+    copies = join_lookup(points.selectExpr(*keys, "id", "features"), renamed, [*keys, "features"])
     return firsts.union(copies.where("id != first_id").selectExpr(*firsts.columns))
 
 

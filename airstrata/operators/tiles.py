@@ -28,7 +28,7 @@ from airstrata.operators.blocks import (
     take,
     unpack,
 )
-from airstrata.operators.joins import Lookup, measure, row_bytes
+from airstrata.operators.joins import Lookup, measure, measure_part
 from airstrata.operators.proximity import compact_parts, corners
 from airstrata.storage.checkpoints import checkpoint_and_measure
 
@@ -89,6 +89,7 @@ def tile_record(cloud: Cloud) -> Record:
 
 
 def _curve_position(features: pa.Array) -> pa.Array:
+    """Sort keys that interleave the bits of the leading features. A poor order costs speed, never exactness."""
     x = coordinates(features)[:_CURVE_FEATURES].T
     cells = np.clip(np.floor(x * _CURVE_STEPS_PER_UNIT), -_CURVE_ORIGIN, _CURVE_ORIGIN) + _CURVE_ORIGIN
     digits = np.ascontiguousarray(cells, dtype=">u8").view(np.uint8).reshape(*x.shape, 8)[..., -_CURVE_BYTES:]
@@ -112,14 +113,10 @@ def make_tiles(points: DataFrame, keys: Sequence[str]) -> Tiles:
 
     schema = schema_of(keyed, ["group_key"], "nth bigint, cloud binary, box binary")
     packed = map_chunks(ranged.drop("position"), TASK_ROWS.of(points), cut, schema)
-    stored, found = checkpoint_and_measure(
-        packed.selectExpr("*", "bigint(spark_partition_id()) AS part"),
-        count="count(1)",
-        size=f"coalesce(sum({row_bytes(schema)}), 0)",
-        stride="coalesce(max(nth), 0) + 1",
-    )
-    tiles = stored.selectExpr("group_key", f"part * {found['stride']} + nth AS tile", "cloud", "box")
-    return Tiles(Lookup(tiles, found["count"], found["size"]), keys, partitions, found["stride"])
+    located = packed.selectExpr("*", "bigint(spark_partition_id()) AS part")
+    _, stored, found = measure_part(located, "true", stride="coalesce(max(nth), 0) + 1")
+    numbered = stored.select("group_key", f"part * {found['stride']} + nth AS tile", "cloud", "box")
+    return Tiles(numbered, keys, partitions, found["stride"])
 
 
 def _tiles_of(table: pa.Table, size: int) -> Iterator[Record]:
