@@ -166,7 +166,7 @@ class Partner:
     """
 
     sign: int
-    ask: Callable[[Probe, int], Probe]
+    ask: Callable[[Cloud, int], Probe]
     tolerance: float = 1.0
     exact_within: float = 0.0
 

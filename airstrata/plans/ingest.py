@@ -126,6 +126,7 @@ def merge_exports(spark: SparkSession, data_dir: str, output: str | None = None,
     batch_of_row = f"({moment} - {span['first']}) * {batches} DIV {span['last'] - span['first'] + 1}"
     for batch in range(batches):
         _apply_deliveries(parsed.where(f"{batch_of_row} = {batch}"), readings, quarantine)
+    readings.compact()
     return readings.read().drop("delivered_at")
 
 

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from airstrata.defaults import CLUSTERS, CUTOFF, SEED
 from airstrata.functions.calendar import SEASONS
 from airstrata.functions.metrics import EUCLIDEAN, NAMED_METRICS, Metric, MetricLike, as_metric
-from airstrata.functions.sql import text, unpack_vector
+from airstrata.functions.sql import aggregate, array, text, unpack_vector, unpivot
 from airstrata.operators.centers import nearest_cluster
 from airstrata.operators.density_peaks import PeakRules, density_peaks
 from airstrata.operators.joins import Lookup, join_lookup, measure
@@ -146,7 +145,7 @@ def kmeans_job(
         lambda: measure(score_clusters(_fit_files(points, clusters, chosen, seed, rules), SEASONS)),
         lambda: outputs.describe_input(parsed),
     )
-    matched = _match_seasons(reduce(DataFrame.union, (_label(points, models, clusters, metric) for metric in chosen)))
+    matched = _match_seasons(_label(points, models, clusters, chosen))
     listed = ["file_id", "metric", "id", "season", "cluster", "matched_season", "ari", "position"]
     tables = {
         "centers": model_centers(models.rows, "file_id", "metric", "start[place] AS start_center"),
@@ -229,9 +228,18 @@ def _fit_files(points: DataFrame, clusters: int, metrics: Sequence[Metric], seed
     return fit_groups(points, _FILE, _shared_starts(points, clusters, seed), metrics, rules, truth="season")
 
 
-def _label(points: DataFrame, models: Lookup, clusters: int, metric: Metric) -> DataFrame:
-    with_model = join_lookup(points, models.where(f"metric = {text(metric.name)}"), _FILE)
-    return with_model.withColumn("cluster", nearest_cluster("centers", clusters, DIMENSIONS, metric))
+def _label(points: DataFrame, models: Lookup, clusters: int, metrics: Sequence[Metric]) -> DataFrame:
+    """One row per point and metric, with the point's ``cluster`` and its model's scores, from a single join."""
+    place = f"array_position({array(text(metric.name) for metric in metrics)}, metric)"
+    model = f"struct({place} AS place, metric, updates, converged, ari, choices, centers)"
+    by_file = aggregate(models.rows, _FILE, f"sort_array(collect_list({model})) AS models")
+    nearest = {
+        f"cluster_{at}": nearest_cluster(f"get(models, {at}).centers", clusters, DIMENSIONS, metric)
+        for at, metric in enumerate(metrics)
+    }
+    labeled = join_lookup(points, Lookup(by_file, models.count, models.size), _FILE).withColumns(nearest)
+    by_metric = unpivot([f"{name} AS cluster", f"models[{at}] AS model"] for at, name in enumerate(nearest))
+    return labeled.selectExpr(*points.columns, by_metric).selectExpr("*", "model.*")
 
 
 def _match_seasons(labeled: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ def local_session(cores: int | str = "*", memory: str = "8g", **settings: str) -
     """A local session with few shuffle partitions and no web page."""
     defaults = {
         "spark.driver.memory": memory,
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

@@ -78,11 +78,18 @@ class KeyedTable:
             return
         self._changes.append(batch, rows)
         if self._worth_compacting():
-            self._snapshots.append(batch, self.read())
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold the changes into a new snapshot: plain Parquet with one row per key."""
+        _, changes = self._live_batches()
+        if changes:
+            self._snapshots.append(changes[-1], self.read())
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self.winners(self.versions())
+        snapshot, changes = self._live_batches()
+        return self.winners(self.versions()) if changes else self._snapshots.read(snapshot)
 
     def versions(self) -> DataFrame:
         """The stored rows, replaced ones included. Filter these by key before calling ``winners``."""
