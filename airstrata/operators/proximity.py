@@ -96,9 +96,11 @@ def _positions(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _closer_than(a: np.ndarray, b: np.ndarray, cutoff: float) -> np.ndarray:
     squares, error = rough_squares(a, b)
     close, far = squares < cutoff * cutoff - error, squares > cutoff * cutoff + error
-    i, j = _positions(~(close | far))
-    if i.size:
-        close[i, j] = distances(a.take(i, axis=1), b.take(j, axis=1)) < cutoff
+    decided = close | far
+    doubtful = np.flatnonzero(~decided.all(axis=1))
+    if doubtful.size:
+        i, j = _positions(~decided[doubtful])
+        close[doubtful[i], j] = distances(a.take(doubtful[i], axis=1), b.take(j, axis=1)) < cutoff
     return close
 
 
@@ -153,6 +155,8 @@ def best_partners(
     """
     partner, score = np.full(a.shape[1], -1), np.full(a.shape[1], limit, dtype=float)
     position = np.argsort(tag)
+    if sign == FARTHEST and a.size and tag.min() > above.max():
+        position = position[_may_be_farthest(a, b)[position]]
     b, tag = b.take(position, axis=1), tag[position]
 
     def compare(points: np.ndarray, candidates: np.ndarray) -> None:
@@ -163,7 +167,8 @@ def best_partners(
         best = order[(np.diff(i[order], prepend=-1) > 0) & (exact <= score[i])[order]]
         partner[i[best]], score[i[best]] = position[j[best]], exact[best]
 
-    for points in compact_parts(a, 2 * _part_size(a)):
+    # Each part tries its most promising candidates first, and more only for points that they leave in doubt.
+    for points in compact_parts(a, max(2 * _part_size(a), _PAIRS_WORTH_SPLITTING // len(position))):
         promise = best_case(sign, *corners(a.take(points, axis=1)), b, b)
         count = _FIRST_CANDIDATES
         while points.size:
@@ -175,6 +180,20 @@ def best_partners(
     return partner, score
 
 
+def _may_be_farthest(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Rule out each point of ``b`` that one remote rival beats from everywhere in the box around ``a``.
+
+    The difference of two squared distances is linear in the viewpoint, so it is enough to look from
+    the corner that favours the point most.
+    """
+    low, high = corners(a)
+    reaches = reach(low, high, b, b)
+    rival = b[:, [reaches.argmax()]]
+    viewpoint = np.where(b > rival, low, high)
+    lead = distances(viewpoint, rival) ** 2 - distances(viewpoint, b) ** 2
+    return ~(lead > _ROUNDING * reaches.max() ** 2 + np.finfo(float).tiny)
+
+
 def _finalists(
     a: np.ndarray, b: np.ndarray, sign: int, above: np.ndarray, tag: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.operators.blocks import Record, map_blocks, pack, schema_of, take, unpack
-from airstrata.operators.joins import Lookup, join_lookup
+from airstrata.operators.joins import Lookup, join_lookup, measure
 from airstrata.operators.proximity import (
     best_case,
     best_partners,
@@ -30,13 +30,15 @@ from airstrata.operators.proximity import (
     weight_within,
 )
 from airstrata.operators.tiles import Boxes, Cloud, Tiles, directory, read_entries
-from airstrata.storage.checkpoints import checkpoint
+from airstrata.storage.checkpoints import checkpoint_and_measure
 
 Answer = tuple[np.ndarray, ...]
 
 ANY_TAG = np.iinfo(np.int64).min
 _MESSAGE = "home bigint, node bigint, goal int, payload binary"
+_ADDRESS = ["group_key", "node"]
 _OWN_CLOUD = -1
+_FEW_NODES_SHARE = 0.1
 
 
 class Probe(NamedTuple):
@@ -239,9 +241,15 @@ def gather(
 
 
 def _deliver(messages: DataFrame, nodes: Lookup) -> DataFrame:
-    """Join each message to the node that it is addressed to. A salted join reads the messages twice."""
-    stable = messages if nodes.fits_broadcast else checkpoint(messages)
-    return join_lookup(stable, nodes, ["group_key", "node"], "left")
+    """Join each message to the node that it is addressed to."""
+    if nodes.fits_broadcast:
+        return join_lookup(messages, nodes, _ADDRESS, "left")
+    stored, found = checkpoint_and_measure(messages, addressed="approx_count_distinct(greatest(node, 0))")
+    if found["addressed"] < nodes.count * _FEW_NODES_SHARE:
+        # Probes for farthest points all head for a few outer tiles, which may then fit a broadcast.
+        addresses = measure(stored.where("node >= 0").select(*_ADDRESS).distinct())
+        nodes = measure(join_lookup(nodes.rows, addresses, _ADDRESS, "left_semi"))
+    return join_lookup(stored, nodes, _ADDRESS, "left")
 
 
 def _reply(message: Record, answers: Iterable[Answer]) -> Iterator[Record]:

@@ -85,6 +85,15 @@ def test_a_tile_hears_from_a_few_tiles_however_many_there_are(spark, set_limits)
     assert all(row["count"] < 12 * tiles.table.count for row in answers)
 
 
+def test_only_the_outer_tiles_are_sent_to_the_probes_for_farthest_points(spark, set_limits):
+    set_limits({limits.TILE_POINTS: 16, limits.BROADCAST_BYTES: 50_000})
+    side = 63
+    lattice = spark.range(side**2).selectExpr("id", f"array(double(id % {side}), double(id DIV {side})) AS features")
+    corners = {point: divmod(point, side) for point in (0, side - 1, side**2 - side, side**2 - 1)}
+    expected = [(at, *brute_force.farthest(corners | {at: divmod(at, side)}, at)) for at in range(side**2)]
+    assert_same_rows(neighbors.farthest_neighbors(lattice), expected)
+
+
 def test_a_cutoff_must_be_positive(spark):
     with pytest.raises(ValueError, match="cutoff"):
         neighbors.radius_join(points_frame(spark, POINTS), 0)
