@@ -1 +1,5 @@
-"""Scalar formulas. They take and return Spark SQL text, for use in ``selectExpr`` and ``where``."""
+"""Scalar formulas. They take and return Spark SQL text, for use in ``selectExpr`` and ``where``.
+
+Text is parsed in one call to the JVM, whereas a ``Column`` costs several calls per operator, and a
+nearest-centre formula has hundreds of operators.
+"""

@@ -5,7 +5,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-NAN = "double('NaN')"
 INFINITY = "double('Infinity')"
 
 

@@ -82,7 +82,7 @@ def _nearest_sql(centers: str, clusters: int, dimensions: int, metric: Metric) -
     # its own. Written once, they would all land in one method that is too long for the JIT compiler.
     point = elements("features", dimensions)
     distances = [metric.sql(point, elements(f"get({centers}, {place})", dimensions)) for place in range(clusters)]
-    smallest = f"least({', '.join(distances)}, NULL)"
+    smallest = f"nanvl(least({', '.join(distances)}, NULL), NULL)"
     return f"struct({smallest} AS distance, int(array_position({array(distances)}, {smallest})) - 1 AS place)"
 
 
@@ -95,7 +95,8 @@ def _nearest_udf(sets: Sequence[np.ndarray], metric: Metric, set_number: Column)
             for part in np.array_split(rows, len(rows) * len(centers) // _DISTANCES_AT_ONCE + 1):
                 place[part], distances = nearest_centers(x.take(part, axis=1), centers, metric)
                 found[part] = np.fmin.reduce(distances)
-        fields = {"distance": pa.array(found), "place": pa.array(place, mask=np.isnan(found))}
+        undefined = np.isnan(found)
+        fields = {"distance": pa.array(found, mask=undefined), "place": pa.array(place, mask=undefined)}
         return pa.record_batch(fields).to_struct_array()
 
     return F.arrow_udf(nearest, _NEAREST)("features", set_number)
@@ -170,8 +171,7 @@ def _nearest_in_plan(
         else:
             nearest = _nearest_udf([found.centers for found in sets], metric, F.col("_set"))
         rows = rows.withColumn("_found", nearest).selectExpr(
-            "* EXCEPT (_found)",
-            f"struct({numbering}[_found.place] AS cluster, nanvl(_found.distance, NULL) AS distance) AS {name}",
+            "* EXCEPT (_found)", f"struct({numbering}[_found.place] AS cluster, _found.distance) AS {name}"
         )
     return rows.drop("_set", "_centers")
 

@@ -92,7 +92,7 @@ def site_graphs(
 
     sites = tiles.with_keys(gather(tiles, goals, finish, f"{SITE_COLUMNS}, parent_id bigint, delta double"))
     return sites.selectExpr(
-        *tiles.keys, "id", "weight", "features", "tag AS rho", "parent_id", "delta", "tag * delta AS gamma"
+        *tiles.keys, "id", "weight", "features", "tag AS rho", "parent_id", "delta", "nanvl(tag * delta, 0) AS gamma"
     )
 
 
@@ -269,7 +269,8 @@ def cluster_block(
     _, farthest = best_partners(x.take(far, axis=1), site_x, FARTHEST, np.full(len(far), ANY_TAG), rho[sites])
     delta[far] = np.abs(farthest)
 
-    centers = np.argsort(-rho * delta, kind="stable")[:clusters]
+    gamma = np.where(rho == 0, 0, rho * delta)
+    centers = np.argsort(-gamma, kind="stable")[:clusters]
     number = np.zeros(len(ids), dtype=np.int32)
     number[centers] = np.arange(1, len(centers) + 1)
     end = np.where(is_root | (number > 0), np.arange(len(ids)), sites[nearest])
@@ -279,7 +280,7 @@ def cluster_block(
         "rho": rho,
         "parent_id": np.ma.array(ids[sites[nearest]], mask=is_root),
         "delta": delta,
-        "gamma": rho * delta,
+        "gamma": gamma,
         "is_center": number > 0,
         "cluster": np.ma.array(number[end], mask=number[end] == 0),
     }

@@ -73,7 +73,9 @@ class Outlook(NamedTuple):
         """Whether points with a leeway of ``horizon`` have the same labels under ``centers`` as under the anchors."""
         if np.array_equal(centers, self.anchors, equal_nan=True):
             return True
-        return bool(self.metric.triangle) and (self.travel(centers) < horizon * self.pace).all()
+        if not self.metric.triangle:
+            return horizon == np.inf
+        return (self.travel(centers) < horizon * self.pace).all()
 
     def label(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """Each point's label under the anchors, and its leeway: it keeps that label while every centre

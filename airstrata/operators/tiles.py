@@ -91,7 +91,8 @@ def tile_record(cloud: Cloud) -> Record:
 def _curve_position(features: pa.Array) -> pa.Array:
     """Sort keys that interleave the bits of the leading features. A poor order costs speed, never exactness."""
     x = coordinates(features)[:_CURVE_FEATURES].T
-    cells = np.clip(np.floor(x * _CURVE_STEPS_PER_UNIT), -_CURVE_ORIGIN, _CURVE_ORIGIN) + _CURVE_ORIGIN
+    extent = _CURVE_ORIGIN / _CURVE_STEPS_PER_UNIT
+    cells = np.floor(np.clip(x, -extent, extent) * _CURVE_STEPS_PER_UNIT) + _CURVE_ORIGIN
     digits = np.ascontiguousarray(cells, dtype=">u8").view(np.uint8).reshape(*x.shape, 8)[..., -_CURVE_BYTES:]
     interleaved = np.packbits(np.unpackbits(digits, axis=2).transpose(0, 2, 1).ravel())
     kind = pa.binary(_CURVE_BYTES * x.shape[1])

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 def local_session(cores: int | str = "*", memory: str = "8g", **settings: str) -> SparkSession:
     """A local session with few shuffle partitions and no web page."""
     defaults = {
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.driver.memory": memory,
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",

@@ -96,6 +96,15 @@ class Location:
 
         self._publish(write)
 
+    def claim(self, **settings: Any) -> "Location":
+        """Record the settings of the run that writes here, or check that they are those of the earlier run."""
+        record, wanted = self / "settings.json", json.loads(json.dumps(settings, default=str))
+        if not record.exists():
+            record.write_json(wanted)
+        elif (stored := record.read_json()) != wanted:
+            raise ValueError(f"{self.path} holds a run with other settings: {stored}")
+        return self
+
     def _publish(self, write: Callable[["Location"], None]) -> None:
         if self.exists():
             raise FileExistsError(f"{self.path} already exists; choose a new output folder")
@@ -115,11 +124,4 @@ def output_folder(spark: SparkSession, path: str | None, job: str) -> Location:
 
 def resumable_folder(spark: SparkSession, path: str | None, job: str, **settings: Any) -> Location:
     """An output folder that a later run may continue in, provided that its settings are the same."""
-    folder = output_folder(spark, path, job)
-    record = folder / "settings.json"
-    wanted = json.loads(json.dumps({"job": job, **settings}, default=str))
-    if not record.exists():
-        record.write_json(wanted)
-    elif (stored := record.read_json()) != wanted:
-        raise ValueError(f"{folder.path} holds a run with other settings: {stored}")
-    return folder
+    return output_folder(spark, path, job).claim(job=job, **settings)

@@ -35,7 +35,7 @@ def keep_local_density(
     A batch is compared only with the stored points in the map squares around it, only pairs with a
     new point are counted, and only new and changed densities are written.
     """
-    table = densities(folder)
+    table = densities(folder.claim(cutoff=cutoff))
 
     def absorb(number: int, batch: DataFrame) -> None:
         if number < table.next_batch():

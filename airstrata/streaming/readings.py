@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from airstrata.functions.calendar import month_start
 from airstrata.functions.sql import aggregate, unpack_vector
 from airstrata.operators.blocks import local_table
-from airstrata.operators.centers import assign_nearest, distance, mean_vector
+from airstrata.operators.centers import assign_nearest, distance, mean_vector, require_sets
 from airstrata.operators.online import OnlineCenters
 from airstrata.operators.reports import measure_series
 from airstrata.operators.scoring import count_cells, gather_cells, with_ari
@@ -55,6 +55,12 @@ def _assigned(feed: DataFrame, centers: DataFrame) -> DataFrame:
     return assigned.selectExpr("* EXCEPT (nearest)", "nearest.cluster AS cluster_no", "nearest.distance")
 
 
+def _claim_for(folder: Location, centers: DataFrame) -> Location:
+    """Running totals mean nothing under other centres, so a restart must bring the same ones."""
+    sets = require_sets(centers, ["set_id"])
+    return folder.claim(centers=[(found.key, found.clusters, found.centers.tolist()) for found in sets])
+
+
 def labeled_readings(folder: Location) -> DataFrame:
     """The rows that ``label_readings`` has committed."""
     columns = "reading_id bigint, set_id bigint, station_id bigint, cluster_no int, distance double"
@@ -83,7 +89,7 @@ def watch_center_drift(
     feed: DataFrame, folder: Location, centers: DataFrame, *, interval: str | None = None
 ) -> StreamingQuery:
     """Track by month how far the members of each centre lie from it, and how far their mean does."""
-    table, fixed = center_drift(folder), centers.withColumnRenamed("cluster", "cluster_no")
+    table, fixed = center_drift(_claim_for(folder, centers)), centers.withColumnRenamed("cluster", "cluster_no")
     months = aggregate(
         _assigned(feed, centers),
         ["set_id", "cluster_no", f"{month_start('ts')} AS month_start"],
@@ -124,7 +130,7 @@ def keep_season_score(
     feed: DataFrame, folder: Location, centers: DataFrame, *, interval: str | None = None
 ) -> StreamingQuery:
     """Publish after every batch the counts by centre and season so far, with each set's adjusted Rand index."""
-    table = season_scores(folder)
+    table = season_scores(_claim_for(folder, centers))
 
     def publish(number: int, cells: DataFrame) -> None:
         sets = with_ari(gather_cells(cells.coalesce(1), ["set_id"], "cluster_no", "season", weight="n"))

@@ -51,6 +51,12 @@ def test_a_root_that_is_no_centre_leaves_its_points_unassigned(spark):
     )
 
 
+@pytest.mark.parametrize("keys", [[], ["name"]], ids=["tiled", "in one task"])
+def test_a_stray_point_whose_distances_overflow_is_no_centre(spark, keys):
+    labeled = peaks.density_peaks(grouped_frame(spark, {"line": on_a_line(1e300, 0, 1, 2)}), 1.5, 1, keys)
+    assert_same_rows(labeled.where("is_center OR gamma = 0").select("id", "is_center"), [(0, False), (2, True)])
+
+
 @pytest.mark.parametrize("rules", [PeakRules(), LEGACY], ids=["standard", "legacy"])
 def test_groups_of_any_size_match_brute_force(spark, either_limits, rules):
     groups = {

@@ -93,6 +93,14 @@ def test_runs_under_all_metrics_share_their_passes(spark, set_limits):
     assert_same_rows(kmeans.fit(points_frame(spark, dict(enumerate(vectors))), runs).select("run", *MODEL), expected)
 
 
+def test_a_run_survives_losing_its_cached_blocks(spark, set_limits):
+    set_limits({limits.BORDER_POINTS: 100})
+    vectors, rules = cloud(13, 400), UpdateRules(max_updates=3)
+    points = points_frame(spark, dict(enumerate(vectors)))
+    model = kmeans.fit(points, [Run(START, rules=rules)], after_pass=spark.catalog.clearCache)
+    assert_same_rows(model.select(*MODEL), [brute_force.kmeans(vectors, START, **asdict(rules))])
+
+
 def test_borders_merge_in_a_tree_when_there_are_many_tasks(spark, set_limits):
     set_limits({limits.FANOUT: 2, limits.BORDER_POINTS: 200})
     vectors, rules = cloud(13, 900), UpdateRules(max_updates=3)

@@ -98,6 +98,8 @@ def test_the_score_is_published_after_every_batch(feed, centers):
     scores = readings.season_scores(feed.replay(readings.keep_season_score, centers))
     assert scores.batches() == [0, 1, 2, 3]
     assert_same_rows(scores.read_last(), [(9, 1, 1, 2, 1.0), (9, 2, 3, 2, 1.0)])
+    with pytest.raises(ValueError, match="other settings"):
+        feed.replay(readings.keep_season_score, centers.where("cluster = 1"))
 
 
 def test_online_centres_are_the_means_of_all_they_were_given(feed):
