@@ -8,11 +8,18 @@ import pytest
 from airstrata.session import local_session
 from tests.tables import TINY_LIMITS
 
+SETTINGS = {
+    # A zone with daylight saving shows any place where a local time passes through the session's zone.
+    "spark.sql.session.timeZone": "Europe/Warsaw",
+    # Thousands of tiny stages end before the JVM's optimising compiler pays off.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with daylight saving shows any place where a local time passes through the session's zone.
-    session = local_session(**{"spark.sql.session.timeZone": "Europe/Warsaw"})
+    session = local_session(**SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     return session
 
