@@ -43,6 +43,13 @@ def running_number(rows: DataFrame, keys: Sequence[str], order: Order, name: str
     return placed.selectExpr("* EXCEPT (_range, _nth, _before, _total)", f"_before + _nth AS {name}")
 
 
+def running_total(rows: DataFrame, keys: Sequence[str], order: Order, value: str, name: str) -> DataFrame:
+    """Add the column ``name``: the sum of the non-null column ``value`` in each group, up to and with the row."""
+    within = f"sum({value}) OVER (PARTITION BY {', '.join([*keys, '_range'])} ORDER BY _nth ROWS UNBOUNDED PRECEDING)"
+    placed = _sorted_ranges(rows, keys, order, value)
+    return placed.selectExpr("* EXCEPT (_range, _nth, _before, _total)", f"_before + {within} AS {name}")
+
+
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, count: int, name: str) -> DataFrame:
     """The first ``count`` points of each group, with their place from 1 in the int column ``name``."""
     if keys:
