@@ -72,8 +72,7 @@ class Hasher:
         hashes = np.tile(self.coins[0], (len(padded), 1))
         for coins, weights in zip(self.coins, self.weights):
             symbols = padded.take(cursors)
-            sampling = np.flatnonzero(weights)
-            hashes[:, sampling] += symbols[:, sampling] * weights[sampling]
+            hashes += symbols * weights
             cursors += (symbols * coins).view(np.int64) < 0
         return hashes
 

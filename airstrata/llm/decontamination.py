@@ -28,8 +28,8 @@ _SLICE_BYTES = 2 << 20
 _CELLS_AT_ONCE = 1 << 18
 # What an item's hashes and bookkeeping count towards the size of its block.
 _ITEM_BYTES = 128
-_SLOTS_PER_PAIR = 8
-_LENGTH_CLASSES = 16
+_SLOTS_PER_PAIR = 4
+_LENGTH_CLASSES = 32
 
 
 def _normal_words(contents: Iterable[bytes]) -> Words:
@@ -85,7 +85,7 @@ class _ItemIndex:
         self.words = _normal_words(contents)
         symbols, lengths = self.words.hashes(), np.diff(self.words.bounds)
         # For each slot of a word pair, a bit for every class of item lengths in which such a pair occurs.
-        self.pairs = np.zeros(1 << max(18, (_SLOTS_PER_PAIR * len(symbols)).bit_length()), np.uint16)
+        self.pairs = np.zeros(1 << max(18, (_SLOTS_PER_PAIR * len(symbols)).bit_length()), np.uint32)
         slots, self.tables = _pair_slots(symbols, len(self.pairs)), []
         for length in distinct(lengths[lengths > 0]).tolist():
             items, edits = np.flatnonzero(lengths == length), math.floor(max_edit_share * length + 1e-9)
@@ -118,7 +118,7 @@ class _ItemIndex:
 
     def _plausible_windows(self, symbols: np.ndarray) -> Iterator[tuple[_LengthTable, np.ndarray]]:
         """Where windows of each length start that lack at most two of the items' word pairs per allowed edit."""
-        overhang = np.zeros(max((table.length for table in self.tables), default=0), np.uint16)
+        overhang = np.zeros(max((table.length for table in self.tables), default=0), np.uint32)
         classes = np.concatenate([self.pairs[_pair_slots(symbols, len(self.pairs))], overhang])
         unknown = np.concatenate([[0], np.cumsum(classes == 0)], dtype=np.int32)
         for edits, tables in groupby(self.tables, lambda table: table.edits):
