@@ -93,7 +93,7 @@ def _in_order(docs: pa.Table) -> pa.Table:
 
 
 @dataclass(frozen=True)
-class _Sketch:
+class Sketch:
     """Steps 1 to 3, on ``shards`` sketches of ``_SKETCH_ROWS`` rows of ``width`` counters that stop at two."""
 
     window: int
@@ -238,7 +238,7 @@ def remove_repeated_passages(docs: DataFrame, *, window_words: int = 50, block_b
     tasks = min(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // _SMALLEST_BLOCK_BYTES)
     block_count, shard_count = (max(math.ceil(size / part), tasks) for part in (block_bytes, 2 * block_bytes))
     # One counter for each byte of text leaves most counters of a row empty.
-    sketch = _Sketch(window_words, shard_count, width=math.ceil(size / shard_count))
+    sketch = Sketch(window_words, shard_count, width=math.ceil(size / shard_count))
 
     def blocks() -> DataFrame:
         return rows.selectExpr(f"int(pmod(xxhash64(doc_id, text), {block_count})) AS block", "doc_id", "text")

@@ -14,6 +14,7 @@ from airstrata.functions.sql import aggregate, array, double, text
 from airstrata.llm.boosting import BINS, BoostedTrees, fit_boosted_trees
 from airstrata.llm.documents import pick
 from airstrata.operators.joins import Lookup, join_lookup, measure
+from airstrata.storage.checkpoints import checkpoint
 
 _HOST_AND_PATH = "'://([^/?#]*)([^?#]*)'"
 _CHARACTER_SHARE = "(1 - length(replace(url, character)) / length(url))"
@@ -43,9 +44,10 @@ def _with_parts(rows: DataFrame) -> DataFrame:
     return parts.selectExpr("*", "substring_index(host, '.', -1) AS suffix")
 
 
-def _with_features(parts: DataFrame, suffixes: Lookup) -> DataFrame:
+def url_features(rows: DataFrame, suffixes: Lookup) -> DataFrame:
+    """Add the parts of ``url`` and its binned lexical features, given the statistics of host ``suffixes``."""
     binned = (f"int(least(floor({value}), {BINS - 1})) AS {name}" for name, value in _FEATURES.items())
-    return join_lookup(parts, suffixes, ["suffix"], "left").selectExpr("*", *binned)
+    return join_lookup(_with_parts(rows), suffixes, ["suffix"], "left").selectExpr("*", *binned)
 
 
 @dataclass(frozen=True)
@@ -67,16 +69,16 @@ def fit_url_model(labelled: DataFrame, **options: float) -> UrlModel:
 
     A repeated URL counts as often as it is labelled. The ``options`` go to ``fit_boosted_trees``.
     """
-    examples = _with_parts(pick(labelled, url="string", label="int").where("url IS NOT NULL AND label IN (0, 1)"))
+    examples = checkpoint(pick(labelled, url="string", label="int").where("url IS NOT NULL AND label IN (0, 1)"))
     suffixes = measure(
         aggregate(
-            examples,
+            _with_parts(examples),
             ["suffix"],
             f"count(1) / {max(examples.count(), 1)} AS suffix_share",
             "(sum(label) + 1) / (count(1) + 2) AS suffix_blocked",
         )
     )
-    return UrlModel(fit_boosted_trees(_with_features(examples, suffixes), list(_FEATURES), **options), suffixes)
+    return UrlModel(fit_boosted_trees(url_features(examples, suffixes), list(_FEATURES), **options), suffixes)
 
 
 def _longest_rule(rules: Mapping[str, str]) -> str:
@@ -103,7 +105,7 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Mapping[str, str], *, t
     count in full. Repeated rows and rows without an id each get a row. A model that saw no labels gives 0.5.
     Other columns are ignored, and an empty table gives no rows.
     """
-    features = _with_features(_with_parts(pick(pages, page_id="bigint", url="string")), model.suffixes)
+    features = url_features(pick(pages, page_id="bigint", url="string"), model.suffixes)
     scored = features.selectExpr(
         "page_id", "host", "path", f"{_longest_rule(rules)} AS fit", f"{model.trees.probability} AS block_probability"
     )
