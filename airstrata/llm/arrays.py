@@ -57,7 +57,9 @@ def sum_over_partitions(
     So only one copy of the array is collected, however many partitions there are.
     """
     result = np.zeros(shape, dtype)
-    pieces = min(math.ceil(result.nbytes / _PIECE_BYTES), rows.sparkSession.sparkContext.defaultParallelism, _MOST_PIECES)
+    pieces = min(
+        math.ceil(result.nbytes / _PIECE_BYTES), rows.sparkSession.sparkContext.defaultParallelism, _MOST_PIECES
+    )
 
     def packed(number: int, values: np.ndarray) -> pa.RecordBatch:
         return pa.record_batch({"piece": pa.array([number], pa.int32()), "values": [zstandard.compress(values, 1)]})

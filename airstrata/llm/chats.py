@@ -69,7 +69,11 @@ def maximal_conversations(conversations: DataFrame) -> DataFrame:
 
 
 def format_chats(
-    conversations: DataFrame, template: ChatTemplate = CHATML, *, trained_role: str = "assistant", part_turns: int = 1024
+    conversations: DataFrame,
+    template: ChatTemplate = CHATML,
+    *,
+    trained_role: str = "assistant",
+    part_turns: int = 1024,
 ) -> DataFrame:
     """Render the ``maximal_conversations``. See the module's description for odd input.
 

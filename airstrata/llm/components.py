@@ -43,6 +43,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             "coalesce(onward, low) AS b",
             "low != parent OR onward IS NOT NULL AS moved",
         )
-        merged = aggregate(lifted.where("a != b"), ["greatest(a, b) AS high", "least(a, b) AS low"], "max(moved) AS moved")
+        merged = aggregate(
+            lifted.where("a != b"), ["greatest(a, b) AS high", "least(a, b) AS low"], "max(moved) AS moved"
+        )
         edges, found = checkpoint_and_measure(merged.coalesce(tasks), count="count(1)", moved="count_if(moved)")
     return edges.selectExpr("high AS node", "low AS root")

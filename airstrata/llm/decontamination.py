@@ -103,13 +103,17 @@ class _ItemIndex:
         for table, starts in self._plausible_windows(symbols):
             owners = words.text_of(starts)
             positions, ends = starts[:, None] + np.arange(table.length), words.bounds[owners + 1]
-            items, rows = table.collisions(np.where(positions < ends[:, None], symbols.take(positions, mode="clip"), PADDING))
+            items, rows = table.collisions(
+                np.where(positions < ends[:, None], symbols.take(positions, mode="clip"), PADDING)
+            )
             # Whatever match overlaps a colliding window lies in this stretch. Overlapping stretches are joined.
             firsts = np.maximum(starts - table.length - table.edits, words.bounds[owners])[rows]
             lasts = np.minimum(starts + 2 * table.length + table.edits, ends)[rows]
             opens = np.ones(len(rows), bool)
             opens[1:] = (items[1:] != items[:-1]) | (firsts[1:] >= lasts[:-1])
-            for text, item, first, last in zip(owners[rows][opens], items[opens], firsts[opens], lasts[np.roll(opens, -1)]):
+            for text, item, first, last in zip(
+                owners[rows][opens], items[opens], firsts[opens], lasts[np.roll(opens, -1)]
+            ):
                 wanted = self.words.between(*self.words.bounds[item : item + 2])
                 distance = substring_distance(wanted, words.between(first, last))
                 if distance <= found.get((text, item), table.edits):
@@ -126,7 +130,9 @@ class _ItemIndex:
             for table in tables:
                 pairs = table.length - 1
                 if starts is None:
-                    starts = np.flatnonzero(unknown[pairs : pairs + len(symbols)] - unknown[: len(symbols)] <= 2 * edits)
+                    starts = np.flatnonzero(
+                        unknown[pairs : pairs + len(symbols)] - unknown[: len(symbols)] <= 2 * edits
+                    )
                 starts = starts[unknown[starts + pairs] - unknown[starts] <= 2 * edits]
                 step = max(1, _CELLS_AT_ONCE // max(table.length, table.hasher.repetitions))
                 for first in range(0, len(starts), step):
@@ -191,7 +197,11 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -
     quotes = find_quotes(docs, benchmark, **options)
     summary = measure(aggregate(quotes, KEY, "count(1) AS n_items", "min(struct(edits, item_id)) AS closest"))
     return join_lookup(texts(docs).select(*KEY), summary, KEY, "left").selectExpr(
-        *KEY, "n_items IS NOT NULL AS contaminated", "coalesce(n_items, 0) AS n_items", "closest.item_id", "closest.edits"
+        *KEY,
+        "n_items IS NOT NULL AS contaminated",
+        "coalesce(n_items, 0) AS n_items",
+        "closest.item_id",
+        "closest.edits",
     )
 
 

@@ -52,7 +52,9 @@ def source_targets(sources: DataFrame, share: float, max_repeats: float) -> Data
     """
     cap = f"{double(max_repeats)} * source_size"
     usable = sources.selectExpr("source", "source_size", f"CAST(greatest(weight, 0) AS {_EXACT}) AS weight")
-    usable, totals = checkpoint_and_measure(usable, words="coalesce(sum(source_size), 0)", weight="coalesce(sum(weight), 0)")
+    usable, totals = checkpoint_and_measure(
+        usable, words="coalesce(sum(source_size), 0)", weight="coalesce(sum(weight), 0)"
+    )
     order = [F.expr("source_size / double(weight)"), "source"]
     filling = running_total(usable.where("weight > 0"), [], order, "source_size", "words_through")
     filling = running_total(filling, [], order, "weight", "weight_through")

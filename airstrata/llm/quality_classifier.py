@@ -176,7 +176,9 @@ def fit_quality_model(
             mapped, label = features(_matrix(some)), some["label"].to_numpy()
             leverage = (mapped @ inverse * mapped).sum(axis=1)
             left_out = (mapped @ weights - leverage * label) / (1 - leverage)
-            np.add.at(total, np.searchsorted(_SCORE_EDGES, left_out), np.column_stack([np.ones(len(some)), left_out, label]))
+            np.add.at(
+                total, np.searchsorted(_SCORE_EDGES, left_out), np.column_stack([np.ones(len(some)), left_out, label])
+            )
 
     bins = sum_over_partitions(examples, add_bins, (len(_SCORE_EDGES) + 1, 3))
     counts, scores, positives = bins[bins[:, 0] > 0].T if found["count"] else np.array([[1], [0], [0.5]])

@@ -17,6 +17,7 @@ from airstrata.llm.words import WORD_PATTERN
 from airstrata.storage.checkpoints import checkpoint
 
 _WINDOW_WORDS = 5
+_ENDS_A_SENTENCE = r"""contains('.!?"”»。', right(rtrim(' \t\r', line), 1))"""
 # No vote saves a document that is too short or mostly repeats itself.
 BASE_FAILURE = "n_words < 10 OR 100 * n_repeat_words > 20 * n_words"
 # Bounds the table of vote patterns, which is all that is collected, at 3 ** 12 rows.
@@ -45,13 +46,19 @@ RULES = (
     Rule("symbols", "n_symbols > 2 + 0.1 * n_words", "n_symbols < 0.02 * n_words"),
     Rule("plain_characters", "n_marks > 5 + 0.2 * word_chars", "n_marks < 0.08 * word_chars"),
     Rule("real_words", "n_mark_words > 2 + 0.1 * n_words", "n_mark_words < 0.02 * n_words"),
-    Rule("word_length", "word_chars NOT BETWEEN 3 * n_words AND 10 * n_words", "word_chars BETWEEN 4 * n_words AND 7 * n_words"),
+    Rule(
+        "word_length",
+        "word_chars NOT BETWEEN 3 * n_words AND 10 * n_words",
+        "word_chars BETWEEN 4 * n_words AND 7 * n_words",
+    ),
     Rule("capitals", "n_capitals > 10 + 0.5 * word_chars", "n_capitals < 0.2 * word_chars"),
     Rule("sentence_ends", "n_closed_lines < 0.5 * n_lines", "n_closed_lines = n_lines"),
     Rule("repeated_lines", "n_dup_lines > 1 + 0.3 * n_lines", "n_lines > 2 AND n_dup_lines < 0.1 * n_lines"),
     Rule("repeated_phrases", "n_repeat_words > 0.2 * n_words", "n_words >= 50 AND n_repeat_words < 0.05 * n_words"),
     Rule("stutter", "n_echo_words > 2 + 0.2 * n_words", "n_echo_words < 0.05 * n_words"),
-    Rule("vocabulary", "n_distinct_words <= least(0.5 * n_words, 6 * sqrt(n_words))", "n_distinct_words > 0.6 * n_words"),
+    Rule(
+        "vocabulary", "n_distinct_words <= least(0.5 * n_words, 6 * sqrt(n_words))", "n_distinct_words > 0.6 * n_words"
+    ),
 )
 
 
@@ -82,10 +89,9 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     )
     hashed = split.selectExpr("*", f"transform({starts}, i -> xxhash64({window})) AS hashes")
     # Distinct hashes prove distinct windows. Only the other texts sort their windows, to compare neighbours.
+    windows = f"transform(hashes, (hash, i) -> struct(hash, concat_ws(' ', {window}) AS phrase, i))"
     ordered = hashed.selectExpr(
-        "*",
-        f"""if(size(array_distinct(hashes)) = size(hashes), array(),
-            sort_array(transform(hashes, (hash, i) -> struct(hash, concat_ws(' ', {window}) AS phrase, i)))) AS windows""",
+        "*", f"if(size(array_distinct(hashes)) = size(hashes), array(), sort_array({windows})) AS windows"
     )
     repeated = ordered.selectExpr(
         "*",
@@ -106,7 +112,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         f"aggregate({covered}, 0L, (total, count) -> total + count) AS n_repeat_words",
         "bigint(size(lines)) AS n_lines",
         "bigint(size(lines) - size(array_distinct(lines))) AS n_dup_lines",
-        r"""bigint(size(filter(lines, line -> contains('.!?"”»。', right(rtrim(' \t\r', line), 1))))) AS n_closed_lines""",
+        f"bigint(size(filter(lines, line -> {_ENDS_A_SENTENCE}))) AS n_closed_lines",
     )
 
 

@@ -27,7 +27,9 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash of 3-word shingles, and the smallest id that steps of up to 3 bits lead to."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=3, max_distance=3)
-    return groups.selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id", "group_size")
+    return groups.selectExpr(
+        "doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id", "group_size"
+    )
 
 
 def _training_labels(spark: SparkSession, data_dir: str, column: str, held_out: str) -> DataFrame:
@@ -37,7 +39,9 @@ def _training_labels(spark: SparkSession, data_dir: str, column: str, held_out:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's calibrated quality score. A quarter of the documents is held out of training."""
     held_out = "crc32(string(doc_id)) % 4 = 2"
-    scores = score_quality(read_table(spark, data_dir, "documents"), _training_labels(spark, data_dir, "quality", held_out))
+    scores = score_quality(
+        read_table(spark, data_dir, "documents"), _training_labels(spark, data_dir, "quality", held_out)
+    )
     return scores.selectExpr("doc_id", f"{held_out} AS held_out", "score", "int(score >= 0.7) AS predicted")
 
 
@@ -72,12 +76,16 @@ def export_tokens(docs: DataFrame, output: str | None = None, tokenizer: str | N
     ``TOKENIZER_FILE`` in the folder that the environment variable ``TOKENIZER_DIR`` names.
     """
     folder = output_folder(docs.sparkSession, output, "token_records").path
-    records.write_records(docs, folder, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), end_id=0)
+    records.write_records(
+        docs, folder, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), end_id=0
+    )
     stored = records.read_records(records.read_index(docs.sparkSession, folder), folder)
     return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32", "record")
 
 
-def token_records(spark: SparkSession, data_dir: str, output: str | None = None, *, tokenizer: str | None = None) -> DataFrame:
+def token_records(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, tokenizer: str | None = None
+) -> DataFrame:
     """Store all documents as checksummed records of token ids, in order of id, and list what was stored."""
     return export_tokens(read_table(spark, data_dir, "documents"), output, tokenizer)
 
@@ -85,7 +93,9 @@ def token_records(spark: SparkSession, data_dir: str, output: str | None = None,
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic. A fifth of the documents is held out of training."""
     held_out = "crc32(string(doc_id)) % 5 = 0"
-    scores = score_toxicity(read_table(spark, data_dir, "documents"), _training_labels(spark, data_dir, "toxic", held_out))
+    scores = score_toxicity(
+        read_table(spark, data_dir, "documents"), _training_labels(spark, data_dir, "toxic", held_out)
+    )
     return scores.selectExpr("doc_id", f"{held_out} AS held_out", "score", "int(score >= 0.5) AS predicted")
 
 

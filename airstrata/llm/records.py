@@ -163,7 +163,9 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                         for _, offset, length, row in wanted:
                             ids[row] = np.frombuffer(unframe(file.read_at(length, offset)), dtype).astype("<u4")
                 ordered = [ids[row] for row in range(len(some))]
-                found = some.select(["record", "doc_id", "start"]).append_column("n_tokens", pa.array(map(len, ordered)))
+                found = some.select(["record", "doc_id", "start"]).append_column(
+                    "n_tokens", pa.array(map(len, ordered))
+                )
                 yield found.append_column("ids", pa.array([values.tobytes() for values in ordered]))
 
     return index.mapInArrow(read, "record bigint, doc_id bigint, start bigint, n_tokens bigint, ids binary")

@@ -46,7 +46,8 @@ _ESTIMATES = ("repeated",)
 _CLAIMS = ("starts", "digests", "doc_ids", "leaders")
 _LOSSES = ("starts", "leaders")
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-_RESULT = "doc_id bigint, n_words bigint, n_removed bigint, removed array<struct<start: bigint, end: bigint>>, text binary"
+_RESULT = """doc_id bigint, n_words bigint, n_removed bigint,
+    removed array<struct<start: bigint, end: bigint>>, text binary"""
 
 
 def _schema(fields: Iterable[str]) -> str:
@@ -112,7 +113,9 @@ class Sketch:
         sums = np.cumulative_sum(words.hashes() * up, include_initial=True)
         hashes = mix((sums[starts + self.window] - sums[starts]) * down[starts])
         rows = np.arange(_SKETCH_ROWS, dtype=np.uint64)[:, None]
-        return starts, (hashes % self.shards * self.size + rows * self.width + mix(hashes + rows) % self.width).view(np.int64)
+        return starts, (
+            hashes % self.shards * self.size + rows * self.width + mix(hashes + rows) % self.width
+        ).view(np.int64)
 
     def build(self, docs: pa.Table) -> pa.Table:
         """The counters that a block raises, and whether it raises them twice."""
@@ -121,7 +124,12 @@ class Sketch:
         first = is_first(ordered)
         raised, twice = ordered[first], ~np.roll(first, -1)[first]
         parts = (
-            {"block": block, "shard": shard, "counters": _pack(raised[run] % self.size), "twice": np.packbits(twice[run]).tobytes()}
+            {
+                "block": block,
+                "shard": shard,
+                "counters": _pack(raised[run] % self.size),
+                "twice": np.packbits(twice[run]).tobytes(),
+            }
             for shard, run in _runs(raised // self.size)
         )
         return _messages(parts, _SKETCH)
@@ -170,7 +178,9 @@ class Sketch:
             for shard, run in _runs(shards[leading])
         ]
         leaders[doc_ids[leaders] < doc_ids[starts]] = _LOST
-        claims.append({"shard": block % self.shards, "starts": _pack(starts[following]), "leaders": _pack(leaders[following])})
+        claims.append(
+            {"shard": block % self.shards, "starts": _pack(starts[following]), "leaders": _pack(leaders[following])}
+        )
         return _messages((claim | {"block": block} for claim in claims), _CLAIMS)
 
 
@@ -202,13 +212,17 @@ def _cut(docs: pa.Table, losses: pa.Table, window: int) -> pa.Table:
     opens = is_first(owners) | (np.diff(starts, prepend=0) > window)
 
     spans = [[] for _ in contents]
-    for owner, first, last in zip(owners[opens], starts[opens].tolist(), (starts[np.roll(opens, -1)] + window).tolist()):
+    for owner, first, last in zip(
+        owners[opens], starts[opens].tolist(), (starts[np.roll(opens, -1)] + window).tolist()
+    ):
         spans[owner].append((first, last))
     for owner in owners[is_first(owners)]:
         edges = [words.bounds[owner], *(edge for span in spans[owner] for edge in span), words.bounds[owner + 1]]
         kept = ((first, last) for first, last in zip(edges[::2], edges[1::2]) if first < last)
         contents[owner] = b" ".join(words.data[words.starts[first] : words.ends[last - 1]] for first, last in kept)
-    removed = [[(first - origin, last - origin) for first, last in own] for own, origin in zip(spans, words.bounds.tolist())]
+    removed = [
+        [(first - origin, last - origin) for first, last in own] for own, origin in zip(spans, words.bounds.tolist())
+    ]
     return pa.table(
         {
             "doc_id": docs["doc_id"],
@@ -248,7 +262,9 @@ def remove_repeated_passages(docs: DataFrame, *, window_words: int = 50, block_b
 
     parts = blocks().groupBy("block").applyInArrow(lambda block: sketch.build(block), _schema(_SKETCH))
     estimates = parts.groupBy("shard").applyInArrow(lambda shard: sketch.merge(shard), _schema(_ESTIMATES))
-    claims = blocks().groupBy("block").cogroup(estimates.groupBy("block")).applyInArrow(lambda block, answers: sketch.claim(block, answers), _schema(_CLAIMS))
+    claims = blocks().groupBy("block").cogroup(estimates.groupBy("block")).applyInArrow(
+        lambda block, answers: sketch.claim(block, answers), _schema(_CLAIMS)
+    )
     losses = claims.groupBy("shard").applyInArrow(_settle, _schema(_LOSSES))
     result = blocks().groupBy("block").cogroup(losses.groupBy("block")).applyInArrow(cut, _RESULT)
     return result.withColumn("text", result["text"].cast("string"))

@@ -111,4 +111,6 @@ class Encoder:
             yield from zip(some, [packed[first:last] for first, last in pairwise(cuts)])
 
     def _ids(self, text: bytes) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids, self._dtype)
+        return np.array(
+            self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids, self._dtype
+        )

@@ -141,7 +141,9 @@ def fit_toxicity_model(
         vocabulary = _Vocabulary(buckets, sizes)
         for batch in text_slices(batches, _SLICE_BYTES):
             owners, features = vocabulary.find(batch["text"].to_pylist())
-            lists = pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(batch) + 1)), features.astype(np.int32))
+            lists = pa.ListArray.from_arrays(
+                np.searchsorted(owners, np.arange(len(batch) + 1)), features.astype(np.int32)
+            )
             yield batch.select(["text_hash", "label"]).append_column("features", lists)
 
     def fit_shard(table: pa.Table) -> pa.Table:

@@ -32,7 +32,14 @@ def test_only_maximal_conversations_stay(spark, either_limits):
     for conv_id in range(150):
         first = chance.randrange(5)
         for turn in range(chance.randint(1, 6)):
-            rows.append((conv_id, first + 2 * turn, chance.choice(["user", "assistant"]), chance.choice("ab") if turn else "hello"))
+            rows.append(
+                (
+                    conv_id,
+                    first + 2 * turn,
+                    chance.choice(["user", "assistant"]),
+                    chance.choice("ab") if turn else "hello",
+                )
+            )
     expected = [(min(ids), len(turns), len(ids)) for turns, ids in plain_maximal(rows).items()]
     assert len(expected) < 100
     assert_same_rows(maximal_conversations(turns_frame(spark, rows + rows[:40])), expected)

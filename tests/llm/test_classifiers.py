@@ -9,7 +9,14 @@ import pytest
 from airstrata.llm import queries
 from airstrata.llm.arrays import sum_over_partitions
 from airstrata.llm.logistic import fit_logistic, sigmoid
-from airstrata.llm.quality_classifier import STATISTICS, FourierMap, describe, fit_quality_model, isotonic, score_quality
+from airstrata.llm.quality_classifier import (
+    STATISTICS,
+    FourierMap,
+    describe,
+    fit_quality_model,
+    isotonic,
+    score_quality,
+)
 from airstrata.llm.toxicity import fit_toxicity_model, score_toxicity, select_features
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, docs_frame, prose, read_rows, with_clashes, write_tables
 from tests.tables import assert_same_rows, frame, rows_of
@@ -29,13 +36,17 @@ def test_both_classes_are_recognised_in_held_out_documents(spark, data_root, job
     assert sorted(scored.index) == sorted(i for (i,) in read_rows(tables, "documents", "doc_id"))
     assert scored.held_out.tolist() == [zlib.crc32(str(i).encode()) % folds == held for i in scored.index]
     assert scored.score.between(0, 1).all() and (scored.predicted == (scored.score >= threshold)).all()
-    tested = [(label, scored.predicted[i]) for i, label in read_rows(tables, "labels", "doc_id", column) if scored.held_out[i]]
+    tested = [
+        (label, scored.predicted[i]) for i, label in read_rows(tables, "labels", "doc_id", column) if scored.held_out[i]
+    ]
     recalls = [np.mean([predicted == wanted for label, predicted in tested if label == wanted]) for wanted in (0, 1)]
     assert min(recalls) > 0.85 and max(recalls) > 0.99
 
 
 @pytest.mark.parametrize(("job", "column", "folds", "held", "threshold"), JOBS)
-def test_scores_ignore_held_out_labels_language_and_source(spark, small_data, tmp_path, job, column, folds, held, threshold):
+def test_scores_ignore_held_out_labels_language_and_source(
+    spark, small_data, tmp_path, job, column, folds, held, threshold
+):
     documents = [(i, text, None, "other", 0) for i, text in read_rows(small_data, "documents", "doc_id", "text")]
     labels = [
         (i, 1 - quality, 1 - toxic) if zlib.crc32(str(i).encode()) % folds == held else (i, quality, toxic)
@@ -46,7 +57,9 @@ def test_scores_ignore_held_out_labels_language_and_source(spark, small_data, tm
 
 @pytest.mark.parametrize("scorer", SCORERS)
 def test_every_odd_row_gets_the_score_of_its_text(spark, scorer):
-    labels = labels_frame(spark, [(1, 0), (2, None), (4, 0), (4, 1), (6, 1), (7, 0), (8, 1), (8, 1), (None, 1), (77, 0), (9, 5)])
+    labels = labels_frame(
+        spark, [(1, 0), (2, None), (4, 0), (4, 1), (6, 1), (7, 0), (8, 1), (8, 1), (None, 1), (77, 0), (9, 5)]
+    )
     scored = rows_of(scorer(with_clashes(docs_frame(spark, ODD_ROWS)), with_clashes(labels)))
     assert_same_rows([row[:1] for row in scored], [row[:1] for row in ODD_ROWS])
     assert all(0 <= score <= 1 for _, _, score in scored)

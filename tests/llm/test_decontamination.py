@@ -79,7 +79,9 @@ def test_the_job_flags_exactly_the_documents_with_an_item(spark, medium_data):
 
 def test_odd_rows_on_both_sides(spark, either_limits):
     ending = " ".join(LONG_TEXT.split()[-20:])
-    items = [(1, None), (2, ""), (3, "?!"), (4, "Alone"), (5, ending), (5, ending), (6, ending), (None, prose("two texts"))]
+    items = [
+        (1, None), (2, ""), (3, "?!"), (4, "Alone"), (5, ending), (5, ending), (6, ending), (None, prose("two texts"))
+    ]
     docs, benchmark = with_clashes(docs_frame(spark, ODD_ROWS)), with_clashes(items_frame(spark, items))
     flagged = flag_contaminated(docs, benchmark).drop("text_hash")
     assert flagged.count() == len(ODD_ROWS)
@@ -90,7 +92,9 @@ def test_odd_rows_on_both_sides(spark, either_limits):
 
 def test_a_quote_does_not_run_from_one_document_into_the_next(spark):
     words = prose("split", 30).split()
-    docs = docs_frame(spark, [(1, " ".join(words[:15])), (2, " ".join(words[15:]))]).coalesce(1).sortWithinPartitions("doc_id")
+    docs = docs_frame(
+        spark, [(1, " ".join(words[:15])), (2, " ".join(words[15:]))]
+    ).coalesce(1).sortWithinPartitions("doc_id")
     assert find_quotes(docs, items_frame(spark, [(1, " ".join(words))])).count() == 0
 
 

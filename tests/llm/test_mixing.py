@@ -4,8 +4,6 @@ import math
 import random
 from collections import Counter, defaultdict
 
-import pytest
-
 from airstrata.llm import queries
 from airstrata.llm.mixing import mix_sources, named_weights, plan_mix
 from tests.llm.corpus import ODD_ROWS, docs_frame, read_rows, with_clashes, words_of
@@ -19,7 +17,10 @@ def plain_targets(sizes):
     full = {}
     while True:
         rest = {source: weight for source, weight in weights.items() if source not in full}
-        shares = {source: (sum(sizes.values()) - sum(full.values())) * weight / sum(rest.values()) for source, weight in rest.items()}
+        shares = {
+            source: (sum(sizes.values()) - sum(full.values())) * weight / sum(rest.values())
+            for source, weight in rest.items()
+        }
         if not (over := {source: 3.0 * sizes[source] for source in rest if shares[source] > 3 * sizes[source]}):
             return full | shares
         full |= over
@@ -41,7 +42,10 @@ def assert_sound_mix(plan, rows):
 
 
 def test_the_job_brings_every_source_near_its_target(spark, medium_data):
-    assert_sound_mix(queries.source_mix(spark, medium_data).collect(), read_rows(medium_data, "documents", "doc_id", "text", "source"))
+    assert_sound_mix(
+        queries.source_mix(spark, medium_data).collect(),
+        read_rows(medium_data, "documents", "doc_id", "text", "source"),
+    )
 
 
 def test_a_hot_source_capped_sources_and_odd_rows_in_any_partitioning(spark, either_limits):
@@ -57,7 +61,10 @@ def test_a_hot_source_capped_sources_and_odd_rows_in_any_partitioning(spark, eit
 def test_named_weights_share_and_seed(spark):
     docs = docs_frame(spark, [(n, "one two", source) for source in ("a", None, "unnamed") for n in range(100)], COLUMNS)
     weights = named_weights({"a": 1, None: 4, "absent": 9})
-    first, second = ([(row.source, row.doc_id) for row in mix_sources(docs, weights, share=0.5, seed=seed).collect()] for seed in (1, 2))
+    first, second = (
+        [(row.source, row.doc_id) for row in mix_sources(docs, weights, share=0.5, seed=seed).collect()]
+        for seed in (1, 2)
+    )
     assert Counter(source for source, _ in first) == Counter(source for source, _ in second) == {"a": 30, None: 120}
     assert Counter(first) != Counter(second)
 

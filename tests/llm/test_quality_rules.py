@@ -25,18 +25,26 @@ def plain_counts(doc_id, text):
 
 def test_the_job_counts_like_brute_force_and_agrees_with_the_labels(spark, medium_data):
     judged = queries.quality_verdicts(spark, medium_data)
-    assert_same_rows(judged.select(*BASE), [plain_counts(*row) for row in read_rows(medium_data, "documents", "doc_id", "text")])
+    assert_same_rows(
+        judged.select(*BASE), [plain_counts(*row) for row in read_rows(medium_data, "documents", "doc_id", "text")]
+    )
     assert judged.where("base_failed AND kept").count() == 0
     kept = dict(rows_of(judged.where("NOT base_failed").select("doc_id", "kept")))
-    outcomes = Counter((label, kept[i]) for i, label in read_rows(medium_data, "labels", "doc_id", "quality") if i in kept)
+    outcomes = Counter(
+        (label, kept[i]) for i, label in read_rows(medium_data, "labels", "doc_id", "quality") if i in kept
+    )
     assert outcomes[1, False] <= 0.01 * outcomes[1, True]
     assert outcomes[0, True] <= 0.05 * outcomes[0, False] > 0
 
 
 def test_odd_rows_are_counted_like_brute_force(spark):
-    texts = ["a a a a a a", "a b c d e x a b c d e", "a b c d e", "x\nx\r\nx\n \n \n\nx", "#*$%&|<> é😀", "a b c d e " * 3]
+    texts = [
+        "a a a a a a", "a b c d e x a b c d e", "a b c d e", "x\nx\r\nx\n \n \n\nx", "#*$%&|<> é😀", "a b c d e " * 3
+    ]
     rows = ODD_ROWS + list(enumerate(texts, start=20))
-    assert_same_rows(judge_quality(with_clashes(docs_frame(spark, rows))).select(*BASE), [plain_counts(*row) for row in rows])
+    assert_same_rows(
+        judge_quality(with_clashes(docs_frame(spark, rows))).select(*BASE), [plain_counts(*row) for row in rows]
+    )
 
 
 def test_filtering_keeps_each_clean_row_whatever_its_id(spark, either_limits):
@@ -56,9 +64,13 @@ def test_accuracies_are_recovered_without_labels():
     on_good, on_bad, chance, patterns = [0.99, 0.9, 0.7, 0.95], [0.6, 0.9, 0.8, 0.4], random.Random(1), Counter()
     for _ in range(40_000):
         truth, accuracies = (1, on_good) if chance.random() < 0.7 else (-1, on_bad)
-        patterns[tuple((chance.random() < 0.8) * (truth if chance.random() < right else -truth) for right in accuracies)] += 1
+        patterns[
+            tuple((chance.random() < 0.8) * (truth if chance.random() < right else -truth) for right in accuracies)
+        ] += 1
     model = fit_label_model(patterns, 4)
-    assert [model.good_share, *model.accuracy_on_good, *model.accuracy_on_bad] == pytest.approx([0.7, *on_good, *on_bad], abs=0.03)
+    assert [model.good_share, *model.accuracy_on_good, *model.accuracy_on_bad] == pytest.approx(
+        [0.7, *on_good, *on_bad], abs=0.03
+    )
 
 
 def test_the_objection_of_an_unreliable_rule_is_outvoted(spark, medium_data):

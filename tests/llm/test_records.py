@@ -49,7 +49,9 @@ def read_all(spark, folder):
 
 
 @settings(max_examples=1000, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(PIECES) | st.text(max_size=2), max_size=12).map("".join), min_size=1, max_size=4))
+@given(
+    st.lists(st.lists(st.sampled_from(PIECES) | st.text(max_size=2), max_size=12).map("".join), min_size=1, max_size=4)
+)
 def test_remembered_words_give_the_ids_of_the_tokenizer(texts):
     encoded = ENCODER.encode([text.encode() for text in texts])
     assert [np.frombuffer(ids, "<u2").tolist() for ids in encoded] == [plain_ids(text)[:-1] for text in texts]
@@ -58,13 +60,17 @@ def test_remembered_words_give_the_ids_of_the_tokenizer(texts):
 def test_other_tokenizers_and_plain_special_tokens():
     other, text = FOLDER / "word_bpe_49k.json", "Some Words, and <|endoftext|> more"
     (ids,) = Encoder(other.read_text(encoding="utf-8"), "<u4", plain_specials=False).encode([text.encode()])
-    assert np.frombuffer(ids, "<u4").tolist() == Tokenizer.from_file(str(other)).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(ids, "<u4").tolist() == Tokenizer.from_file(str(other)).encode(
+        text, add_special_tokens=False
+    ).ids
     (ids,) = Encoder(BYTE_BPE.read_text(encoding="utf-8"), "<u2", plain_specials=True).encode([text.encode()])
     assert TOKENIZER.decode(np.frombuffer(ids, "<u2").tolist(), skip_special_tokens=True) == text
 
 
 def test_the_job_stores_every_document_in_order(spark, medium_data, tmp_path):
-    doc_ids, ids = zip(*((i, plain_ids(text)) for i, text in sorted(read_rows(medium_data, "documents", "doc_id", "text"))))
+    doc_ids, ids = zip(
+        *((i, plain_ids(text)) for i, text in sorted(read_rows(medium_data, "documents", "doc_id", "text")))
+    )
     checksums = (zlib.crc32(struct.pack(f"<{len(own)}I", *own)) for own in ids)
     expected = zip(doc_ids, accumulate(map(len, ids), initial=0), map(len, ids), checksums, range(len(ids)))
     assert_same_rows(queries.token_records(spark, medium_data, str(tmp_path)), expected)
@@ -79,7 +85,9 @@ def test_odd_rows_and_a_run_of_copies_over_several_shards(spark, tmp_path, eithe
     assert [row.record for row in stored] == list(range(len(rows)))
     assert [row.doc_id for row in stored] == sorted(i for i, _ in rows if i is not None) + [None] * 3
     assert [row.start for row in stored] == list(accumulate(map(len, ids), initial=0))[:-1]
-    assert_same_rows([(row.doc_id, str(own)) for row, own in zip(stored, ids)], [(i, str(plain_ids(text))) for i, text in rows])
+    assert_same_rows(
+        [(row.doc_id, str(own)) for row, own in zip(stored, ids)], [(i, str(plain_ids(text))) for i, text in rows]
+    )
     assert list(plain_records(folder)) == ids
     assert records.read_index(spark, str(folder)).where("doc_id = 10").select("shard").distinct().count() > 1
 
@@ -89,7 +97,9 @@ def test_shuffled_reads_ignore_stray_files_and_notice_damage(spark, tmp_path):
     records.write_records(docs, str(tmp_path), BYTE_BPE, shards=3)
     shard = min((tmp_path / "shards").glob("*.rec"))
     (tmp_path / "shards" / "part-00000000-lost.rec").write_bytes(shard.read_bytes()[:30])
-    mixed = rows_of(records.read_records(records.shuffled(records.read_index(spark, str(tmp_path)), seed=1), str(tmp_path)))
+    mixed = rows_of(
+        records.read_records(records.shuffled(records.read_index(spark, str(tmp_path)), seed=1), str(tmp_path))
+    )
     assert mixed != sorted(mixed) == sorted(rows_of(read_all(spark, tmp_path)))
     with pytest.raises(FileExistsError):
         records.write_records(docs, str(tmp_path), BYTE_BPE)

@@ -43,7 +43,9 @@ def plain_links(values, distance):
 def plain_groups(rows):
     prints = [plain_fingerprint(text) for _, text in rows]
     root = plain_roots(prints, plain_links(set(prints), 3))
-    ids = {own: [i for (i, _), other in zip(rows, prints) if root[other] == own and i is not None] for own in root.values()}
+    ids = {
+        own: [i for (i, _), other in zip(rows, prints) if root[other] == own and i is not None] for own in root.values()
+    }
     return [(doc_id, own, min(ids[root[own]], default=None)) for (doc_id, _), own in zip(rows, prints)]
 
 
@@ -59,7 +61,10 @@ def crowded_fingerprints():
 
 
 def test_the_job_matches_brute_force(spark, medium_data):
-    expected = [(i, f"{own:016x}", first) for i, own, first in plain_groups(read_rows(medium_data, "documents", "doc_id", "text"))]
+    expected = [
+        (i, f"{own:016x}", first)
+        for i, own, first in plain_groups(read_rows(medium_data, "documents", "doc_id", "text"))
+    ]
     assert any(doc_id != first for doc_id, _, first in expected)
     assert_same_rows(queries.near_duplicates(spark, medium_data).drop("group_size"), expected)
 
@@ -83,7 +88,9 @@ def test_an_empty_table_gives_no_rows(spark):
     assert drop_near_duplicates(docs_frame(spark, [])).count() == 0
 
 
-@pytest.mark.parametrize(("distance", "partitions", "tile_rows"), [(3, None, 8), (3, 2, 1024), (4, 3, 20), (2, 8, 30), (0, None, 5)])
+@pytest.mark.parametrize(
+    ("distance", "partitions", "tile_rows"), [(3, None, 8), (3, 2, 1024), (4, 3, 20), (2, 8, 30), (0, None, 5)]
+)
 def test_links_connect_what_all_close_pairs_connect(spark, distance, partitions, tile_rows):
     values = crowded_fingerprints()
     table = frame(spark, zip(values), "fingerprint bigint").repartition(3)

@@ -49,27 +49,45 @@ def test_the_job_matches_its_sql(spark, medium_data):
 
 def test_the_job_needs_fifty_equal_words_whatever_the_spacing(spark, tmp_path):
     words = prose("passage", 60).split()
-    texts = [" ".join(words), "\t a\n\n" + " \r\n".join(words[:50]) + "\vb ", " ".join(words[:49]), " ".join(words).upper(), None]
-    assert_like_sql(spark, write_tables(tmp_path, documents=[(n, text, None, None, None) for n, text in enumerate(texts)]))
+    texts = [
+        " ".join(words),
+        "\t a\n\n" + " \r\n".join(words[:50]) + "\vb ",
+        " ".join(words[:49]),
+        " ".join(words).upper(),
+        None,
+    ]
+    assert_like_sql(
+        spark, write_tables(tmp_path, documents=[(n, text, None, None, None) for n, text in enumerate(texts)])
+    )
 
 
 @pytest.mark.parametrize(("window", "block_bytes"), [(1, 4 << 20), (6, 300), (9, 2000)])
 def test_texts_full_of_repeats(spark, window, block_bytes):
     chance = random.Random(window)
-    rows = [(n, " ".join(chance.choices(["a", "b", "a_long_word_é"], k=chance.randrange(60)))) for n in chance.sample(range(999), 80)]
+    rows = [
+        (n, " ".join(chance.choices(["a", "b", "a_long_word_é"], k=chance.randrange(60))))
+        for n in chance.sample(range(999), 80)
+    ]
     rows += [(1000 + n, "b " * 40) for n in range(40)]
     assert_like_brute_force(docs_frame(spark, rows), rows, window, block_bytes=block_bytes)
 
 
 def test_odd_rows(spark, either_limits):
-    rows = [*ODD_ROWS, (20, f"new {LONG_TEXT[-900:]}"), (9, prose("one id") + " more"), (21, f"{prose('own')} {prose('own')}")]
+    rows = [
+        *ODD_ROWS,
+        (20, f"new {LONG_TEXT[-900:]}"),
+        (9, prose("one id") + " more"),
+        (21, f"{prose('own')} {prose('own')}"),
+    ]
     assert_like_brute_force(with_clashes(docs_frame(spark, rows)), rows, 50, block_bytes=50_000)
 
 
 def test_kept_stretches_keep_their_layout(spark):
     docs = docs_frame(spark, [(1, " a b c\n"), (2, "x\ny a  b c z\tw a b c")])
     found = remove_repeated_passages(docs, window_words=3).orderBy("doc_id").collect()
-    assert [(row.text, list(map(tuple, row.removed))) for row in found] == [(" a b c\n", []), ("x\ny z\tw", [(2, 5), (7, 10)])]
+    assert [(row.text, list(map(tuple, row.removed))) for row in found] == [
+        (" a b c\n", []), ("x\ny z\tw", [(2, 5), (7, 10)])
+    ]
 
 
 def test_an_empty_table_gives_no_rows(spark):
@@ -86,8 +104,12 @@ def test_texts_are_shuffled_once_and_nothing_is_broadcast(spark, small_data):
 @pytest.mark.parametrize(("width", "most_false"), [(3, 1.0), (20_000, 0.03)])
 def test_merged_sketches_miss_no_repeat_and_pass_few_others(width, most_false):
     sketch = substrings.Sketch(window=5, shards=3, width=width)
-    texts = [[prose(f"{block} {n}", 200).encode() for n in range(10)] + [prose(block // 2).encode()] for block in range(3)]
-    parts = pa.concat_tables(sketch.build(pa.table({"block": [n] * len(own), "text": own})) for n, own in enumerate(texts))
+    texts = [
+        [prose(f"{block} {n}", 200).encode() for n in range(10)] + [prose(block // 2).encode()] for block in range(3)
+    ]
+    parts = pa.concat_tables(
+        sketch.build(pa.table({"block": [n] * len(own), "text": own})) for n, own in enumerate(texts)
+    )
     estimates = pa.concat_tables(sketch.merge(parts.filter(pc.field("shard") == shard)) for shard in range(3))
     split = [text.split() for own in texts for text in own]
     counts = Counter(tuple(words[at : at + 5]) for words in split for at in range(len(words) - 4))
@@ -99,7 +121,11 @@ def test_merged_sketches_miss_no_repeat_and_pass_few_others(width, most_false):
     assert sum(counts[window] == 1 for window in suspects) <= most_false * len(counts)
 
 
-@given(st.lists(st.lists(st.sampled_from([b" ", b"\n", b"\x00", b"a", b"abcdefgh", b"\xc3\xa9"]), max_size=30).map(b"".join)))
+@given(
+    st.lists(
+        st.lists(st.sampled_from([b" ", b"\n", b"\x00", b"a", b"abcdefgh", b"\xc3\xa9"]), max_size=30).map(b"".join)
+    )
+)
 def test_words_hash_alike_exactly_if_they_are_equal(texts):
     words = Words.of(texts)
     assert [words.between(*words.bounds[n : n + 2]) for n in range(len(texts))] == [text.split() for text in texts]

@@ -39,7 +39,9 @@ def untrained(spark):
 def test_parts_and_rules_worked_out_by_hand(spark, either_limits):
     numbered = [*enumerate(CASES), (0, CASES[0]), (None, CASES[1])]
     pages = with_clashes(docs_frame(spark, [(n, case[0]) for n, case in numbered], PAGES))
-    assert_same_rows(judge_urls(pages, untrained(spark), queries.URL_RULES), [(n, *case[1:], 0.5) for n, case in numbered])
+    assert_same_rows(
+        judge_urls(pages, untrained(spark), queries.URL_RULES), [(n, *case[1:], 0.5) for n, case in numbered]
+    )
 
 
 def test_an_empty_table_gives_no_rows_and_a_bad_rule_an_error(spark):
@@ -54,7 +56,9 @@ def test_features_worked_out_by_hand(spark):
     pages = frame(spark, [(1, "x://a-1.cc/b/?a&b")], PAGES)
     found = url_features(pages, fit_url_model(labelled).suffixes).first().asDict()
     expected = {"url_length": 33, "host_length": 6, "host_depth": 2, "host_hyphens": 1, "host_digit_ratio": 5}
-    expected |= {"path_depth": 1, "digit_ratio": 1, "entropy": 26, "parameters": 2, "suffix_rarity": 8, "suffix_block_rate": 66}
+    expected |= {
+        "path_depth": 1, "digit_ratio": 1, "entropy": 26, "parameters": 2, "suffix_rarity": 8, "suffix_block_rate": 66
+    }
     assert {name: found[name] for name in expected} == expected
 
 
@@ -76,7 +80,9 @@ def test_unseen_hosts_are_judged_by_their_look(spark):
         query = "?" + "&".join(f"k={chance.randrange(9)}" for _ in range(chance.randint(5, 8) if kind == 2 else 1))
         return f"https://{name}.{suffix}/{chance.randrange(999)}{query}"
 
-    model = fit_url_model(frame(spark, [(url(n % 9), int(n % 9 < 3)) for n in range(900)], "url string, label int"), trees=4)
+    model = fit_url_model(
+        frame(spark, [(url(n % 9), int(n % 9 < 3)) for n in range(900)], "url string, label int"), trees=4
+    )
     judged = judge_urls(frame(spark, [(n, url(n % 9)) for n in range(450)], PAGES), model, {})
     assert judged.where("(verdict = 'block') = (page_id % 9 < 3)").count() >= 0.98 * 450
     assert "Python" not in plan_of(judged) and "InArrow" not in plan_of(judged)
