@@ -39,8 +39,6 @@ PEAKS_GROUP_POINTS = Limit("spark.airstrata.peaksGroupPoints", 16_384)
 KMEANS_GROUP_POINTS = Limit("spark.airstrata.kmeansGroupPoints", 32_768)
 # Most points near cluster borders that a k-means run keeps between two passes over its table.
 BORDER_POINTS = Limit("spark.airstrata.borderPoints", 100_000)
-# State stores of a streaming aggregate.
-STATE_PARTITIONS = Limit("spark.airstrata.statePartitions", 4)
 
 _SMALLEST_TASK_ROWS = 512
 _MOST_TASKS = 200_000

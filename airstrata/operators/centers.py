@@ -4,13 +4,14 @@ A table of *centres* has ``cluster``, the array ``center``, and ``set_keys`` tha
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import reduce
 from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +22,7 @@ from airstrata.operators.blocks import coordinates, schema_of
 from airstrata.operators.joins import join_on, literal_rows, pair_with
 from airstrata.operators.lloyd import first_smallest, nearest_centers
 from airstrata.operators.neighbors import nearest_neighbors
+from airstrata.storage.checkpoints import checkpoint
 
 # Beyond this many centre coordinates the generated code gets so long that an Arrow UDF is faster.
 _MOST_INLINED_COORDINATES = 40
@@ -29,8 +31,16 @@ _NEAREST = "struct<distance: double, place: int>"
 _SET_COLUMNS = "_set int, _centers array<array<double>>"
 
 
-def distance(a: str, b: str, dimensions: int, metric: MetricLike = EUCLIDEAN) -> Column:
+class ColumnMetric(NamedTuple):
+    """A distance given as a function of two array columns. It serves joins, but not k-means, which needs NumPy."""
+
+    between: Callable[[Column, Column], Column]
+
+
+def distance(a: str, b: str, dimensions: int, metric: MetricLike | ColumnMetric = EUCLIDEAN) -> Column:
     """The distance between two array columns, null where it is undefined."""
+    if isinstance(metric, ColumnMetric):
+        return metric.between(F.col(a), F.col(b))
     metric = as_metric(metric)
     if metric.sql and dimensions <= _MOST_INLINED_COORDINATES:
         return F.expr(metric.sql(elements(a, dimensions), elements(b, dimensions)))
@@ -42,7 +52,7 @@ def distance(a: str, b: str, dimensions: int, metric: MetricLike = EUCLIDEAN) ->
 
 
 def distance_join(
-    points: DataFrame, centers: DataFrame, dimensions: int, metrics: Mapping[str, MetricLike]
+    points: DataFrame, centers: DataFrame, dimensions: int, metrics: Mapping[str, MetricLike | ColumnMetric]
 ) -> DataFrame:
     """Every point beside every centre, with one distance column for each entry of ``metrics``."""
     distances = {name: distance("features", "center", dimensions, metric) for name, metric in metrics.items()}
@@ -110,25 +120,37 @@ class CenterSet(NamedTuple):
     centers: np.ndarray
 
 
+def _keyed(centers: DataFrame, set_keys: Sequence[str]) -> DataFrame:
+    return centers.selectExpr(f"to_json({struct(set_keys)}) AS key", "cluster", "center")
+
+
+def _sets_of(ordered: Iterable[Row]) -> Iterator[CenterSet]:
+    for key, rows in groupby(ordered, lambda row: row.key):
+        _, clusters, centers = zip(*rows)
+        yield CenterSet(json.loads(key), list(clusters), np.array(centers))
+
+
 def collect_sets(centers: DataFrame, set_keys: Sequence[str]) -> list[CenterSet] | None:
     """The sets of a table of centres, or None if it has too many rows to collect."""
     bound = COLLECTED_ROWS.of(centers)
-    listed = centers.selectExpr(f"to_json({struct(set_keys)}) AS key", "cluster", "center").limit(bound + 1).collect()
-    if len(listed) > bound:
-        return None
-    by_set = ((key, list(rows)) for key, rows in groupby(sorted(listed), lambda row: row.key))
-    return [
-        CenterSet(json.loads(key), [row.cluster for row in rows], np.array([row.center for row in rows]))
-        for key, rows in by_set
-    ]
+    listed = _keyed(centers, set_keys).limit(bound + 1).collect()
+    return list(_sets_of(sorted(listed))) if len(listed) <= bound else None
 
 
-def require_sets(centers: DataFrame, set_keys: Sequence[str]) -> list[CenterSet]:
-    """``collect_sets`` for work that needs every centre in every task."""
-    sets = collect_sets(centers, set_keys)
-    if sets is None:
-        raise ValueError(f"more than {COLLECTED_ROWS.of(centers)} centres; raise {COLLECTED_ROWS.key} to allow them")
-    return sets
+def for_all_sets(
+    centers: DataFrame, set_keys: Sequence[str], work: Callable[[Sequence[CenterSet]], DataFrame]
+) -> DataFrame:
+    """The union of ``work`` over all sets, which it gets in waves of a bounded number of centres or of one set."""
+    if (sets := collect_sets(centers, set_keys)) is not None:
+        return work(sets)
+    results, wave, room = [], [], COLLECTED_ROWS.of(centers)
+    for found in _sets_of(_keyed(centers, set_keys).orderBy("key", "cluster").toLocalIterator()):
+        if wave and len(found.clusters) > room:
+            results.append(checkpoint(work(wave)))
+            wave, room = [], COLLECTED_ROWS.of(centers)
+        wave.append(found)
+        room -= len(found.clusters)
+    return reduce(DataFrame.union, results, work(wave))
 
 
 def assign_nearest(
@@ -146,7 +168,7 @@ def assign_nearest(
     many, the Euclidean nearest is found by a tiled search; other metrics have to try every centre.
     """
     chosen = {name: as_metric(metric) for name, metric in (metrics or {"nearest": EUCLIDEAN}).items()}
-    sets = require_sets(centers, set_keys) if points.isStreaming else collect_sets(centers, set_keys)
+    sets = collect_sets(centers, set_keys)
     if sets is not None:
         return _nearest_in_plan(points, sets, dimensions, schema_of(centers, set_keys, _SET_COLUMNS), chosen)
     if list(chosen.values()) == [EUCLIDEAN]:

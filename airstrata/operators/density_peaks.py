@@ -7,7 +7,7 @@ takes the cluster of the first centre on its parent chain.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -72,7 +72,7 @@ def _density_tiles(points: DataFrame, cutoffs: Sequence[float], keys: Sequence[s
 
     dense = gather(tiles, goals, retag, "cutoff double, tile bigint, cloud binary, box binary")
     keyed = dense.selectExpr("struct(group_key.*, cutoff) AS group_key", "tile", "cloud", "box")
-    return Tiles(measure(keyed), [*keys, "cutoff"], tiles.partitions, tiles.stride)
+    return replace(tiles, table=measure(keyed), keys=[*keys, "cutoff"])
 
 
 def site_graphs(
@@ -83,8 +83,12 @@ def site_graphs(
     Returns ``(keys, cutoff, id, weight, features, rho, parent_id, delta, gamma)``, where ``id`` is
     the lowest among the vector's ``weight`` copies.
     """
-    tiles = _density_tiles(points, cutoffs, keys, rules.count_self)
-    goals = [Partner(NEAREST, below_top), Partner(FARTHEST, all_points if rules.farthest_delta else at_top)]
+    return graph_of_tiles(_density_tiles(points, cutoffs, keys, rules.count_self), rules.farthest_delta)
+
+
+def graph_of_tiles(tiles: Tiles, farthest_delta: bool = False) -> DataFrame:
+    """``site_graphs`` for tiles whose tags are the densities."""
+    goals = [Partner(NEAREST, below_top), Partner(FARTHEST, all_points if farthest_delta else at_top)]
 
     def finish(cloud: Cloud, partners: list) -> Iterator[Record]:
         (parent_id, nearest), (_, farthest) = partners
@@ -251,13 +255,13 @@ def _cluster_in_tasks(
         ids, x = group["id"].to_numpy(), coordinates(group["features"])
         with np.errstate(all="ignore"):
             rho = count_within(x, x, cutoff) - 1 + rules.count_self
-            result = cluster_block(ids, x, rho, clusters, rules.farthest_delta)
+            result = _cluster_block(ids, x, rho, clusters, rules.farthest_delta)
         return pa.table([*group.columns, *to_batch(result, added).columns], [*group.column_names, *added.names])
 
     return points.groupBy(*keys).applyInArrow(cluster_group, schema_of(points, points.columns, _RESULT_COLUMNS))
 
 
-def cluster_block(
+def _cluster_block(
     ids: np.ndarray, x: np.ndarray, rho: np.ndarray, clusters: int, farthest_delta: bool = False
 ) -> Record:
     """The columns that ``density_peaks`` adds, for a bounded block with ascending ids and known densities."""

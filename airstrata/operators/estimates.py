@@ -6,6 +6,7 @@ table no larger than the sample, the answers are exact.
 
 import math
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -13,17 +14,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from airstrata.functions.metrics import EUCLIDEAN
-from airstrata.functions.sql import aggregate
+from airstrata.functions.sql import aggregate, array, double, unpivot
 from airstrata.limits import TASK_ROWS, task_count
-from airstrata.operators.blocks import Record, coordinates, local_table, map_blocks, map_chunks, rows_by_group
-from airstrata.operators.density_peaks import cluster_block
+from airstrata.operators.blocks import Record, coordinates, map_blocks, map_chunks, rows_by_group, unpack
+from airstrata.operators.centers import distance
+from airstrata.operators.density_peaks import cut_by_rank, graph_of_tiles
+from airstrata.operators.joins import join_lookup, measure
 from airstrata.operators.lloyd import Block, Run, nearest_centers
-from airstrata.operators.neighbors import check_cutoff
-from airstrata.operators.proximity import NEAREST, best_partners, count_within, distances, rough_squares
-from airstrata.operators.sampling import coreset, stratified_sample, uniform_sample
+from airstrata.operators.neighbors import check_cutoff, expand_sites, tagged, tile_sites
+from airstrata.operators.proximity import count_within, rough_squares
+from airstrata.operators.sampling import coreset, draw, stratified_sample, uniform_sample
+from airstrata.operators.tiles import Cloud, tile_record
+from airstrata.session import side_by_side
+from airstrata.storage.checkpoints import checkpoint
 
 _POINTS_PER_PRODUCT = 64
-_POINTS_PER_COUNT = 32_768
+# A percentile's rank is off by at most one pair in this many.
+_PERCENTILE_ACCURACY = 100_000
+# Estimated densities are searched in this many steps per point; the factor spreads nearby ids over them.
+_STEPS, _SCRAMBLE = 1 << 20, 648_061
 
 
 def _spread(points: DataFrame, count: int) -> DataFrame:
@@ -37,18 +46,23 @@ def distance_percentiles(
 ) -> DataFrame:
     """``(percent, points, distance)``: percentiles of the distances between two different points.
 
-    The sample is laid out in a ring, and each point is paired with its next few neighbours there.
-    With the defaults, the share of pairs below the first percentile has a relative error near 1%.
-    The distance is null with fewer than two points.
+    A sample is dealt into hash buckets of such a size that pairing the points of each gives about ``pairs``
+    pairs; a table with no more than that is one bucket. With the defaults, the share of pairs below the
+    first percentile has a relative error near 1%. The distance is null with fewer than two points.
     """
-    count, found = points.count(), [None] * len(percents)
-    if count > 1:
-        x = coordinates(uniform_sample(points, count, sample_size, seed)["features"])
-        steps = range(1, min(math.ceil(pairs / x.shape[1]) + 1, x.shape[1]))
-        apart = np.concatenate([distances(x, np.roll(x, step, axis=1)) for step in steps])
-        found = np.percentile(apart, percents, method="inverted_cdf").tolist()
-    rows = [{"percent": percent, "points": count, "distance": distance} for percent, distance in zip(percents, found)]
-    return local_table(points.sparkSession, rows, "percent int, points bigint, distance double")
+    count, dimensions = points.selectExpr("count(1)", "coalesce(max(size(features)), 1)").first()
+    buckets = max(1, math.ceil(math.comb(min(count, sample_size), 2) / pairs))
+    bucket = f"pmod(xxhash64(id, {seed}), {buckets}) AS bucket"
+    sample = draw(points, count, sample_size, seed).selectExpr(bucket, "id", "features")
+    sample = measure(sample.repartition(task_count(points, min(count, sample_size))))
+    others = sample.select("bucket", "id AS other_id", "features AS other")
+    apart = join_lookup(sample.rows, others, ["bucket"]).where("id < other_id")
+    shares = array(double(percent / 100) for percent in percents)
+    found = apart.select(distance("features", "other", dimensions).alias("apart")).selectExpr(
+        f"percentile_approx(apart, {shares}, {_PERCENTILE_ACCURACY}) AS found"
+    )
+    rows = unpivot([f"{percent} AS percent", f"get(found, {at}) AS distance"] for at, percent in enumerate(percents))
+    return found.selectExpr(rows).selectExpr("percent", f"bigint({count}) AS points", "distance")
 
 
 def _scaled_density(
@@ -83,49 +97,37 @@ def estimate_density_peaks(
 ) -> DataFrame:
     """``(id, rho_estimate, parent_id, delta, is_center, cluster)`` for every point.
 
-    A sample of landmarks gets exact densities against the whole table and is clustered by them. Every
-    other point estimates its density from the landmarks and takes the nearest one as its parent. It
-    does not insist on a denser one, because an overestimate near a peak would send it to another peak.
+    Only the densities are estimated, from each point's neighbours in a sample. Parents, deltas, centres and
+    labels are then exact for these densities, among all points. An estimate is so coarse that a whole hilltop
+    would tie and supply every centre, so a seeded fraction below 1 is added to it. Of equal vectors only the
+    one with the lowest id gets a fraction, and thereby becomes the parent of the others.
     """
     check_cutoff(cutoff)
     count = points.count()
-    sample = uniform_sample(points, count, sample_size, seed).sort_by("id")
-    columns = "id bigint, rho_estimate bigint, parent_id bigint, delta double, is_center boolean, cluster int"
-    if not count:
-        return local_table(points.sparkSession, [], columns)
-    spread, (landmark_ids, landmark_x) = _spread(points, count), _arrays(sample)
-    rho = _exact_densities(spread, landmark_x, cutoff)
-    # Two landmarks often tie just below a peak that was not sampled, and both would become centres.
-    height = rho + np.linspace(0.5, 0, len(rho)) * (len(rho) < count)
-    landmarks = cluster_block(landmark_ids, landmark_x, height, clusters)
-
-    def follow(tables: Iterator[pa.Table]) -> Iterator[Record]:
-        for ids, x in map(_arrays, tables):
-            own = np.searchsorted(landmark_ids, ids) % len(landmark_ids)
-            is_landmark = landmark_ids[own] == ids
-            density = np.where(is_landmark, rho[own], _scaled_density(ids, x, landmark_ids, landmark_x, cutoff, count))
-            parent, delta = best_partners(x, landmark_x, NEAREST, np.where(is_landmark, height[own], -1), height)
-            is_root = parent < 0
-            yield {
-                "id": ids,
-                "rho_estimate": density,
-                "parent_id": np.ma.array(landmark_ids[parent], mask=is_root),
-                "delta": np.where(is_root, landmarks["delta"][own], delta),
-                "is_center": is_landmark & landmarks["is_center"][own],
-                "cluster": landmarks["cluster"][np.where(is_landmark, own, parent)],
-            }
-
-    return map_chunks(spread, TASK_ROWS.of(points), follow, StructType.fromDDL(columns))
-
-
-def _exact_densities(points: DataFrame, landmarks: np.ndarray, cutoff: float) -> np.ndarray:
-    def count(tables: Iterator[pa.Table]) -> Iterator[Record]:
-        for ids, x in map(_arrays, tables):
-            found = count_within(landmarks, x, cutoff)
-            yield {"landmark": np.arange(len(found)), "found": found}
+    sample, tiles = side_by_side(
+        points.sparkSession,
+        lambda: uniform_sample(points, count, sample_size, seed),
+        lambda: tile_sites(tagged(points, []), []),
+    )
 
-    parts = map_chunks(points, _POINTS_PER_COUNT, count, StructType.fromDDL("landmark int, found bigint"))
-    return aggregate(parts, ["landmark"], "sum(found) - 1 AS rho").toArrow().sort_by("landmark")["rho"].to_numpy()
+    def estimate(records: Iterator[Record]) -> Iterator[Record]:
+        for record in records:
+            cloud = Cloud(*unpack(record["cloud"]))
+            share = count_within(cloud.x, coordinates(sample["features"]), cutoff) / sample.num_rows
+            rho = np.maximum(np.rint(share * count).astype(np.int64) - 1, 0)
+            fraction = (cloud.ids + seed) % (_STEPS - 1) * _SCRAMBLE % (_STEPS - 1) + 1
+            yield record | tile_record(cloud._replace(tag=rho * _STEPS + fraction))
+
+    dense = replace(tiles, table=measure(map_blocks(tiles.table.rows, estimate, tiles.table.rows.schema)))
+    sites = cut_by_rank(checkpoint(graph_of_tiles(dense)), clusters).selectExpr("*", "id AS site_id")
+    return expand_sites(sites, points, []).selectExpr(
+        "id",
+        f"if(id = site_id, rho / {_STEPS}, rho DIV {_STEPS}) AS rho_estimate",
+        "if(id = site_id, parent_id, site_id) AS parent_id",
+        "if(id = site_id, delta, 0) AS delta",
+        "id = site_id AND is_center AS is_center",
+        "cluster",
+    )
 
 
 def estimate_centers(

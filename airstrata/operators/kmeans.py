@@ -3,7 +3,7 @@
 Points go to the nearest centre (ties: the lowest number), and centres move to the mean of their
 members (empty ones stay), until no label changes. A centre at an undefined distance is skipped.
 
-Large inputs are merged into weighted distinct vectors and read in *passes*. All runs share each
+Large inputs are packed into blocks of weighted vectors and read in *passes*. All runs share each
 pass, and a pass usually yields several updates (see ``passes``). Only centres are collected.
 
 A fitted *model* is one row with the arrays ``centers``, ``members`` and ``costs`` (summed squared
@@ -13,12 +13,14 @@ distances) by cluster, ``updates``, ``converged``, and ``cells``: the counts by
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial, reduce
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -32,7 +34,6 @@ from airstrata.operators.blocks import (
     map_blocks,
     map_chunks,
     pack,
-    rows_by_group,
     schema_of,
     take,
     unpack,
@@ -88,7 +89,7 @@ def fit_groups(
     if not sizes.large.count:
         return small
     large = measure(sizes.large.rows.selectExpr(*keys, "monotonically_increasing_id() AS group_no"))
-    blocks = _pack(join_lookup(slim, large, keys), "truth", "group_no")
+    blocks = checkpoint(_pack(join_lookup(slim, large, keys), "truth", "group_no"))
     return small.unionByName(_fit_in_waves(blocks, join_lookup(wanted, large, keys), new_run))
 
 
@@ -108,8 +109,8 @@ def trace(points: DataFrame, run: Run) -> DataFrame:
     ``moved`` counts the points whose label differs from the step before. All steps are measured
     together, in one pass after the fit.
     """
-    blocks = _pack(points, "NULL", group=None)
-    advance_in_passes(blocks, [(0, run)])
+    with _cached(_pack(points, "NULL", group=None)) as blocks:
+        advance_in_passes(blocks, [(0, run)])
 
     def replay(records: Iterator[Record]) -> Iterator[Record]:
         moved, cost = np.zeros((2, len(run.history)))
@@ -203,30 +204,46 @@ def _fit_in_waves(blocks: DataFrame, wanted: DataFrame, new_run: Callable[..., R
     return numbered.join(reduce(DataFrame.union, waves), "run_no").drop("group_no", "run_no")
 
 
+def _merge_copies(block: Block) -> Block:
+    """Put points in hash order, in which every stretch is a fair sample, and merge the equal ones."""
+    ordered = take(block, np.argsort(block.hash))
+    differs = (ordered.x[:, 1:] != ordered.x[:, :-1]).any(axis=0) | (ordered.truth[1:] != ordered.truth[:-1])
+    firsts = np.flatnonzero(np.append(True, differs))
+    return take(ordered, firsts)._replace(weight=np.add.reduceat(ordered.weight, firsts))
+
+
 def _pack(points: DataFrame, truth: str, group: str | None) -> DataFrame:
-    """Merge equal points and checkpoint them as ``(group_no, size, block)``."""
-    keys = [f"bigint({group or 0}) AS group_no", "features", f"bigint({truth}) AS truth"]
-    merged = aggregate(points, keys, "double(count(1)) AS weight").selectExpr("*", "xxhash64(features, truth) AS hash")
+    """The points as ``(group_no, size, block)``. They are shuffled only if there are groups to bring together."""
+    columns = [
+        f"bigint({group or 0}) AS group_no", "id", "features", f"bigint({truth}) AS truth", "double(1) AS weight"
+    ]
+    rows = points.selectExpr(*columns).selectExpr("*", "xxhash64(features, truth) AS hash")
     if group:
-        merged = merged.repartitionByRange("group_no", "hash").sortWithinPartitions("group_no", "hash")
+        rows = rows.repartitionByRange("group_no", F.xxhash64("id")).sortWithinPartitions("group_no")
 
     def cut(tables: Iterator[pa.Table]) -> Iterator[Record]:
         for table in tables:
             whole, numbers = _to_block(table), table["group_no"].to_numpy()
-            for rows in rows_by_group([table["group_no"]], table.num_rows):
-                # In hash order every block is a fair sample, so each holds its share of the border.
-                shuffled = rows[np.argsort(whole.hash[rows])]
-                for part in np.array_split(shuffled, math.ceil(len(rows) * len(whole.x) / _BLOCK_VALUES)):
-                    yield {"group_no": int(numbers[rows[0]]), "size": len(part), "block": pack(take(whole, part))}
+            for own in np.split(np.arange(len(numbers)), np.flatnonzero(np.diff(numbers)) + 1):
+                merged = _merge_copies(take(whole, own))
+                for part in np.array_split(np.arange(len(merged.hash)), math.ceil(merged.x.size / _BLOCK_VALUES)):
+                    yield {"group_no": int(numbers[own[0]]), "size": len(part), "block": pack(take(merged, part))}
 
     schema = StructType.fromDDL("group_no bigint, size bigint, block binary")
-    return checkpoint(map_chunks(merged, TASK_ROWS.of(points), cut, schema))
+    return map_chunks(rows.drop("id"), TASK_ROWS.of(points), cut, schema)
+
+
+@contextmanager
+def _cached(blocks: DataFrame) -> Iterator[DataFrame]:
+    try:
+        yield blocks.persist()
+    finally:
+        blocks.unpersist()
 
 
 def _fit_in_passes(
     blocks: DataFrame, runs: Sequence[tuple[int, Run]], after_pass: Callable[[], None] | None = None
 ) -> DataFrame:
-    advance_in_passes(blocks, runs, after_pass)
     of_group = positions_by_group(dict(enumerate(runs)))
 
     def count(records: Iterator[Record]) -> Iterator[Record]:
@@ -234,9 +251,11 @@ def _fit_in_passes(
             block = Block(*unpack(record["block"]))
             yield from ({"run": at, **_final_cells(block, runs[at][1])} for at in of_group[record["group_no"]])
 
-    parts = map_blocks(blocks, count, StructType.fromDDL("run int, label int, truth bigint, n bigint, cost double"))
-    cells = defaultdict(list)
-    for position, *cell in aggregate(parts, ["run", "label", "truth"], "sum(n)", "sum(cost)").collect():
-        cells[position].append(cell)
+    cells, schema = defaultdict(list), StructType.fromDDL("run int, label int, truth bigint, n bigint, cost double")
+    with _cached(blocks):
+        advance_in_passes(blocks, runs, after_pass)
+        parts = map_blocks(blocks, count, schema)
+        for position, *cell in aggregate(parts, ["run", "label", "truth"], "sum(n)", "sum(cost)").collect():
+            cells[position].append(cell)
     models = [{"run": at, **_model(run, sorted(cells[at]))} for at, (_, run) in enumerate(runs)]
     return local_table(blocks.sparkSession, models, f"run int, {MODEL_COLUMNS}")

@@ -140,21 +140,17 @@ def positions_by_group(runs: dict[int, tuple[int, Run]]) -> dict[int, list[int]]
 def advance_in_passes(
     blocks: DataFrame, runs: Sequence[tuple[int, Run]], after_pass: Callable[[], None] | None = None
 ) -> None:
-    """Finish each ``(group, run)`` on its group's rows of the table ``(group_no, size, block)``."""
-    cached = blocks.persist()
-    try:
-        sizes = dict(aggregate(cached, ["group_no"], "sum(size)").collect())
-        partitions = cached.rdd.getNumPartitions()
-        for group, run in runs:
-            if group not in sizes:
-                run.finish_on(Block.unweighted(run.centers.T[:, :0]))
-        while active := {at: (group, run) for at, (group, run) in enumerate(runs) if not run.finished}:
-            for position, state in _Pass(active, sizes, BORDER_POINTS.of(blocks)).over(cached, partitions).collect():
-                runs[position][1].restore(json.loads(state))
-            if after_pass:
-                after_pass()
-    finally:
-        cached.unpersist()
+    """Finish each ``(group, run)`` on its group's rows of the cached table ``(group_no, size, block)``."""
+    sizes = dict(aggregate(blocks, ["group_no"], "sum(size)").collect())
+    partitions = blocks.select("size").rdd.getNumPartitions()
+    for group, run in runs:
+        if group not in sizes:
+            run.finish_on(Block.unweighted(run.centers.T[:, :0]))
+    while active := {at: (group, run) for at, (group, run) in enumerate(runs) if not run.finished}:
+        for position, state in _Pass(active, sizes, BORDER_POINTS.of(blocks)).over(blocks, partitions).collect():
+            runs[position][1].restore(json.loads(state))
+        if after_pass:
+            after_pass()
 
 
 @dataclass(frozen=True)

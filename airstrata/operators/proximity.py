@@ -104,26 +104,52 @@ def _closer_than(a: np.ndarray, b: np.ndarray, cutoff: float) -> np.ndarray:
     return close
 
 
-def weight_within(a: np.ndarray, b: np.ndarray, weight: np.ndarray, cutoff: float) -> np.ndarray:
-    """For each point of ``a``, the summed weight of the points of ``b`` strictly closer than ``cutoff``."""
-    total = np.zeros(a.shape[1], dtype=np.int64)
+def _close_parts(
+    a: np.ndarray, b: np.ndarray, cutoff: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray | None]]:
+    """Like ``close_blocks``, but with None in place of a block in which all pairs are close."""
     pending = [(np.arange(a.shape[1]), np.arange(b.shape[1]))]
     while pending:
         points, near = pending.pop()
         part, others = a.take(points, axis=1), b.take(near, axis=1)
         box = corners(part)
         close_to_all = reach(*box, others, others) < cutoff
-        total[points] += weight[near[close_to_all]].sum()
+        yield points, near[close_to_all], None
         near = near[(gap(*box, others, others) < cutoff) & ~close_to_all]
         if len(points) > _part_size(a) and len(points) * len(near) > _PAIRS_WORTH_SPLITTING:
             pending += [(half, near) for half in _halves(points, part)]
         elif near.size:
-            close, heavy = _closer_than(part, b.take(near, axis=1), cutoff), np.flatnonzero(weight[near] > 1)
-            counted = np.bitwise_count(np.packbits(close, axis=1)).sum(axis=1, dtype=np.int64)
-            total[points] += counted + close.take(heavy, axis=1) @ (weight[near[heavy]] - 1)
+            yield points, near, _closer_than(part, b.take(near, axis=1), cutoff)
+
+
+def _row_weights(close: np.ndarray | None, weight: np.ndarray) -> np.ndarray:
+    """``close @ weight``, made fast for weights that are mostly 1."""
+    if close is None:
+        return weight.sum()
+    ones = np.bitwise_count(np.packbits(close, axis=1)) if close.flags.c_contiguous else close
+    heavy = np.flatnonzero(weight > 1)
+    return ones.sum(axis=1, dtype=np.int32) + close[:, heavy] @ (weight[heavy] - 1)
+
+
+def weight_within(a: np.ndarray, b: np.ndarray, weight: np.ndarray, cutoff: float) -> np.ndarray:
+    """For each point of ``a``, the summed weight of the points of ``b`` strictly closer than ``cutoff``."""
+    total = np.zeros(a.shape[1], dtype=np.int64)
+    for points, near, close in _close_parts(a, b, cutoff):
+        total[points] += _row_weights(close, weight[near])
     return total
 
 
+def weights_both_ways(
+    a: np.ndarray, b: np.ndarray, a_weight: np.ndarray, b_weight: np.ndarray, cutoff: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """``weight_within`` from ``a`` to ``b`` and from ``b`` to ``a``, with each pair compared once."""
+    a_total, b_total = np.zeros(a.shape[1], dtype=np.int64), np.zeros(b.shape[1], dtype=np.int64)
+    for points, near, close in _close_parts(a, b, cutoff):
+        a_total[points] += _row_weights(close, b_weight[near])
+        b_total[near] += _row_weights(None if close is None else close.T, a_weight[points])
+    return a_total, b_total
+
+
 def count_within(a: np.ndarray, b: np.ndarray, cutoff: float) -> np.ndarray:
     """For each point of ``a``, the number of points of ``b`` strictly closer than ``cutoff``."""
     return weight_within(a, b, np.ones(b.shape[1], dtype=np.int64), cutoff)

@@ -14,18 +14,18 @@ from airstrata.operators.proximity import compact_parts
 _POINTS_PER_STRATUM = 12
 
 
-def _draw(points: DataFrame, count: int, size: int, seed: int, importance: str = "1") -> pa.Table:
+def draw(points: DataFrame, count: int, size: int, seed: int, importance: str = "1") -> DataFrame:
     """The ``size`` points with the lowest ``lot``: a uniform number divided by an ``importance`` of at least 1."""
     uniform = f"(shiftrightunsigned(xxhash64({seed}, id), 11) + 1) / {double(2**53)}"
     lots = points.selectExpr("id", "features", f"{importance} AS importance", f"{uniform} / ({importance}) AS lot")
     # Enough lots fall below this, by a margin of ten standard deviations, and few others leave their task.
     ceiling = (size + 10 * math.sqrt(size) + 100) / max(count, 1)
-    return lots.where(f"lot <= {double(ceiling)}").orderBy("lot", "id").limit(size).toArrow()
+    return lots.where(f"lot <= {double(ceiling)}").orderBy("lot", "id").limit(size)
 
 
 def uniform_sample(points: DataFrame, count: int, size: int, seed: int) -> pa.Table:
     """``(id, features)`` of ``size`` of the table's ``count`` points, or of all if there are fewer, in random order."""
-    return _draw(points, count, size, seed).select(["id", "features"])
+    return draw(points, count, size, seed).toArrow().select(["id", "features"])
 
 
 def stratified_sample(points: DataFrame, count: int, size: int, seed: int) -> pa.Table:
@@ -55,7 +55,7 @@ def coreset(points: DataFrame, dimensions: int, size: int, seed: int) -> tuple[n
     if not count:
         return np.empty((dimensions, 0)), np.empty(0)
     remoteness = f"try_divide(pow({EUCLIDEAN.sql(values, [double(value) for value in mean])}, 2), {double(variance)})"
-    drawn = _draw(points, count, size + 1, seed, f"1 + coalesce(nanvl({remoteness}, 0), 0)")
+    drawn = draw(points, count, size + 1, seed, f"1 + coalesce(nanvl({remoteness}, 0), 0)").toArrow()
     first_rejected = drawn["lot"][size].as_py() if drawn.num_rows > size else np.inf
     kept = drawn.slice(0, size)
     return coordinates(kept["features"]), 1 / np.minimum(kept["importance"].to_numpy() * first_rejected, 1)

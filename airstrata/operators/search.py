@@ -1,23 +1,26 @@
-"""Exact neighbour searches over tiles, as a chain of equi-joins.
+"""Exact neighbour searches over tiles, as equi-joins and two shuffles.
 
-Each tile first answers for its own points. The points that another tile may still matter to become
-*probes*, which are joined down the directory, one level at a time, to exactly those tiles. The
-partial answers are then shuffled back to their home tile. Every row on the way holds at most one
-tile's worth of points.
+The points of a tile become *probes*, which are joined down the directory of boxes to the bundles that can
+matter to them. One shuffle brings each bundle together with its probes, so a point travels once per bundle
+and a tile once per task. A second takes the partial answers back to their home tile. Nothing on the way is
+stored, and every row holds at most one tile's worth of points.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
-from typing import NamedTuple, Protocol
+from operator import itemgetter
+from typing import ClassVar, NamedTuple, Protocol
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.operators.blocks import Record, map_blocks, pack, schema_of, take, unpack
-from airstrata.operators.joins import Lookup, join_lookup, measure
+from airstrata.functions.sql import aggregate
+from airstrata.limits import SLICE_BYTES
+from airstrata.operators.blocks import Record, concatenate, map_blocks, pack, schema_of, take, unpack
+from airstrata.operators.joins import join_lookup, measure_part
 from airstrata.operators.proximity import (
     best_case,
     best_partners,
@@ -28,9 +31,9 @@ from airstrata.operators.proximity import (
     pairs_within,
     reach,
     weight_within,
+    weights_both_ways,
 )
-from airstrata.operators.tiles import Boxes, Cloud, Tiles, directory, read_entries
-from airstrata.storage.checkpoints import checkpoint_and_measure
+from airstrata.operators.tiles import Boxes, Cloud, Level, Tiles, box_of, directory, read_entries
 
 Answer = tuple[np.ndarray, ...]
 
@@ -38,7 +41,12 @@ ANY_TAG = np.iinfo(np.int64).min
 _MESSAGE = "home bigint, node bigint, goal int, payload binary"
 _ADDRESS = ["group_key", "node"]
 _OWN_CLOUD = -1
-_FEW_NODES_SHARE = 0.1
+# The name of a point that only stands in for others, and whose answers nobody needs.
+_NOBODY = -1
+# One point in this many is routed in advance, to see how many probes each bundle will get.
+_REHEARSED_EVERY = 16
+# Most tasks that the slices of crowded bundles add for each partition of tiles.
+_TASKS_PER_PARTITION = 2
 
 
 class Probe(NamedTuple):
@@ -48,6 +56,7 @@ class Probe(NamedTuple):
     """
 
     names: np.ndarray
+    weight: np.ndarray
     tag: np.ndarray
     bound: np.ndarray
     x: np.ndarray
@@ -55,11 +64,20 @@ class Probe(NamedTuple):
     @staticmethod
     def of(cloud: Cloud) -> "Probe":
         """All points of a tile."""
-        return Probe(np.arange(len(cloud.ids), dtype=np.int32), cloud.tag, np.full(len(cloud.ids), np.inf), cloud.x)
+        count = len(cloud.ids)
+        return Probe(np.arange(count, dtype=np.int32), cloud.weight, cloud.tag, np.full(count, np.inf), cloud.x)
 
 
 class Goal(Protocol):
-    """What a search looks for."""
+    """What a search looks for.
+
+    A ``mutual`` goal also has ``exchange(probe, cloud)``, which gives pairs of answers to both sides, so that two
+    tiles meet only once. Other goals visit their home tile before they set out, to tighten their bounds.
+    """
+
+    mutual: ClassVar[bool]
+    # Makes one answer of two, where they can be added up.
+    merge: Callable[[Answer, Answer], Answer] | None
 
     def ask(self, cloud: Cloud, top_tag: int) -> Probe:
         """Those points of a tile that take part, given the greatest tag of their group."""
@@ -80,6 +98,9 @@ class Pairs:
 
     cutoff: float
 
+    mutual: ClassVar[bool] = True
+    merge: ClassVar[None] = None
+
     def ask(self, cloud: Cloud, top_tag: int) -> Probe:
         return Probe.of(cloud)._replace(names=cloud.ids)
 
@@ -90,50 +111,80 @@ class Pairs:
         for i, j in pairs_within(probe.x, cloud.x, self.cutoff):
             yield probe.names[i], cloud.ids[j], distances(probe.x.take(i, axis=1), cloud.x.take(j, axis=1))
 
+    def exchange(self, probe: Probe, cloud: Cloud) -> Iterator[tuple[Answer, Answer]]:
+        return (((own, other, apart), (other, own, apart)) for own, other, apart in self.visit(probe, cloud))
+
 
 @dataclass(frozen=True)
 class Count:
     """The weight of the other points strictly closer than ``cutoff``.
 
     ``counts(own_tag, tags)`` may say which points count for a point; without it all do. A box whose
-    points share one tag is not opened if they do not count, nor if it lies wholly within the cutoff.
+    points share one tag is not visited if neither side counts, nor by points that have all of it in reach.
     """
 
     cutoff: float
     counts: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
 
+    mutual: ClassVar[bool] = True
+
     def ask(self, cloud: Cloud, top_tag: int) -> Probe:
         return Probe.of(cloud)
 
     def route(self, probe: Probe, boxes: Boxes, own: np.ndarray) -> Iterator[tuple[int | None, Probe | Answer]]:
         for box, near in _boxes_within(probe, boxes, self.cutoff):
             if boxes.least_tag[box] == boxes.tag[box] and not own[box]:
-                counted = self._counted(near.tag, boxes.tag[box])
-                whole = counted & (reach(near.x, near.x, boxes.low[:, [box]], boxes.high[:, [box]]) < self.cutoff)
-                yield None, (near.names[whole], np.full(whole.sum(), boxes.weight[box]))
-                near = take(near, np.flatnonzero(counted & ~whole))
+                tag = np.full_like(near.tag, boxes.tag[box])
+                gains, gives = self._counted(near.tag, tag), self._counted(tag, near.tag)
+                whole = reach(near.x, near.x, boxes.low[:, [box]], boxes.high[:, [box]]) < self.cutoff
+                yield None, (near.names[whole & gains], np.full((whole & gains).sum(), boxes.weight[box]))
+                settled, doubtful = (
+                    take(near, np.flatnonzero(mask)) for mask in (whole & gives, ~whole & (gains | gives))
+                )
+                near = concatenate([doubtful, _stand_ins(settled)])
             yield box, near
 
     def visit(self, probe: Probe, cloud: Cloud) -> Iterator[Answer]:
         if self.counts is None:
             yield probe.names, weight_within(probe.x, cloud.x, cloud.weight, self.cutoff)
-            return
-        found = np.zeros(len(probe.names), dtype=np.int64)
-        for points, near, close in close_blocks(probe.x, cloud.x, self.cutoff):
-            found[points] = (close & self.counts(probe.tag[points, None], cloud.tag[near])) @ cloud.weight[near]
-        yield probe.names, found
+        else:
+            yield from (own for own, _ in self.exchange(probe, cloud))
+
+    def exchange(self, probe: Probe, cloud: Cloud) -> Iterator[tuple[Answer, Answer]]:
+        if self.counts is None:
+            gained, given = weights_both_ways(probe.x, cloud.x, probe.weight, cloud.weight, self.cutoff)
+        else:
+            gained, given = np.zeros_like(probe.weight), np.zeros_like(cloud.weight)
+            for points, near, close in close_blocks(probe.x, cloud.x, self.cutoff):
+                gained[points] = (close & self.counts(probe.tag[points, None], cloud.tag[near])) @ cloud.weight[near]
+                given[near] += probe.weight[points] @ (close & self.counts(cloud.tag[near], probe.tag[points, None]))
+        yield (probe.names, gained), (np.flatnonzero(given), given[given > 0])
+
+    def merge(self, first: Answer, second: Answer) -> Answer:
+        names, found = map(np.concatenate, zip(first, second))
+        total = np.zeros(names.max() + 2, dtype=np.int64)
+        np.add.at(total, names, found)
+        counted = np.flatnonzero(total[:_NOBODY])
+        return counted.astype(np.int32), total[counted]
 
     def combine(self, cloud: Cloud, answers: Iterable[Answer]) -> np.ndarray:
         """The count of every point of the home tile, which leaves out the point itself."""
-        total = np.zeros(len(cloud.ids), dtype=np.int64)
+        total = np.zeros(len(cloud.ids) + 1, dtype=np.int64)
         for at, found in answers:
             total[at] += found
-        return total - self._counted(cloud.tag, cloud.tag)
+        return total[:_NOBODY] - self._counted(cloud.tag, cloud.tag)
 
     def _counted(self, own_tag: np.ndarray, tag: np.ndarray) -> np.ndarray:
         return np.True_ if self.counts is None else self.counts(own_tag, tag)
 
 
+def _stand_ins(probe: Probe) -> Probe:
+    """One of the points for each tag, with the weight of them all."""
+    _, first, kind = np.unique(probe.tag, return_index=True, return_inverse=True)
+    weight = np.bincount(kind, probe.weight).astype(np.int64)
+    return take(probe, first)._replace(names=np.full(len(first), _NOBODY, dtype=np.int32), weight=weight)
+
+
 def _boxes_within(probe: Probe, boxes: Boxes, cutoff: float) -> Iterator[tuple[int, Probe]]:
     for box in np.flatnonzero(gap(*corners(probe.x), boxes.low, boxes.high) < cutoff):
         near = gap(probe.x, probe.x, boxes.low[:, [box]], boxes.high[:, [box]]) < cutoff
@@ -172,6 +223,8 @@ class Partner:
     tolerance: float = 1.0
     exact_within: float = 0.0
 
+    mutual: ClassVar[bool] = False
+
     def route(self, probe: Probe, boxes: Boxes, own: np.ndarray) -> Iterator[tuple[int, Probe]]:
         promise = best_case(self.sign, *corners(probe.x), boxes.low, boxes.high)
         offers = []
@@ -192,6 +245,12 @@ class Partner:
         found = partner >= 0
         yield probe.names[found], cloud.ids[partner[found]], score[found]
 
+    def merge(self, first: Answer, second: Answer) -> Answer:
+        names, partner, score = map(np.concatenate, zip(first, second))
+        order = np.lexsort((partner, score, names))
+        best = order[np.diff(names[order], prepend=-1) > 0]
+        return names[best], partner[best], score[best]
+
     def combine(self, cloud: Cloud, answers: Iterable[Answer]) -> tuple[np.ndarray, np.ndarray]:
         """The partner's id and distance for every point of the home tile, masked where it has none."""
         partner, score = np.zeros_like(cloud.ids), np.full(len(cloud.ids), np.nan)
@@ -203,15 +262,15 @@ class Partner:
 
 def search(tiles: Tiles, goals: Sequence[Goal]) -> DataFrame:
     """The partial answers ``(group_key, home, goal, payload)`` of all points to each of ``goals``."""
-    top, *lower = directory(tiles)
-    homes = tiles.table.rows.selectExpr("group_key", "tile AS home", "bigint(0) AS node", "cloud")
-    schema = schema_of(homes, ["group_key"], _MESSAGE)
-    roots = top.nodes.select("group_key", "entries")
-    messages = map_blocks(join_lookup(homes, roots, ["group_key"]), partial(_set_out, goals, top.span), schema)
-    for level in lower:
-        messages = map_blocks(_deliver(messages, level.nodes), partial(_descend, goals, level.span), schema)
-    arrived = _deliver(messages, tiles.table.select("group_key", "tile AS node", "cloud"))
-    return map_blocks(arrived, partial(_arrive, goals), schema).drop("node")
+    levels, columns = directory(tiles), ["group_key", "home", "node", "goal", "payload"]
+    clouds = tiles.table.rows.selectExpr("group_key", "tile", f"tile DIV {tiles.span}", str(_OWN_CLOUD), "cloud")
+    rows = clouds.toDF(*columns).unionByName(_dispatch(tiles, levels, goals))
+    sliced, extra = _slice_crowded_bundles(rows, tiles, levels, goals)
+    own_task = f"if(node < 0, home, node * {tiles.span}) DIV {tiles.stride}"
+    task = f"int(if(slice = 0, {own_task}, {tiles.partitions} + pmod(xxhash64(node, slice), {max(extra, 1)})))"
+    met = sliced.repartitionById(tiles.partitions + extra, F.expr(task))
+    ordered = met.sortWithinPartitions("node", "slice", "group_key", "goal", "home")
+    return map_blocks(ordered, partial(_arrive, goals), schema_of(rows, ["group_key"], _MESSAGE)).drop("node")
 
 
 def gather(
@@ -240,44 +299,71 @@ def gather(
     return map_blocks(ordered, combine, schema_of(clouds, ["group_key"], columns))
 
 
-def _deliver(messages: DataFrame, nodes: Lookup) -> DataFrame:
-    """Join each message to the node that it is addressed to."""
-    if nodes.fits_broadcast:
-        return join_lookup(messages, nodes, _ADDRESS, "left")
-    stored, found = checkpoint_and_measure(messages, addressed="approx_count_distinct(greatest(node, 0))")
-    if found["addressed"] < nodes.count * _FEW_NODES_SHARE:
-        # Probes for farthest points all head for a few outer tiles, which may then fit a broadcast.
-        addresses = measure(stored.where("node >= 0").select(*_ADDRESS).distinct())
-        nodes = measure(join_lookup(nodes.rows, addresses, _ADDRESS, "left_semi"))
-    return join_lookup(stored, nodes, _ADDRESS, "left")
+def _dispatch(tiles: Tiles, levels: Sequence[Level], goals: Sequence[Goal], every: int = 1) -> DataFrame:
+    """The probes of each ``every``-th point, with the bundle that they are bound for as ``node``.
+
+    The few answers found on the way come along under a negative number, which matches no node.
+    """
+    top, *lower = levels
+    homes = tiles.table.rows.selectExpr("group_key", "tile AS home", "cloud")
+    schema, roots = schema_of(homes, ["group_key"], _MESSAGE), top.nodes.select("group_key", "entries")
+    messages = map_blocks(join_lookup(homes, roots, ["group_key"]), partial(_set_out, goals, top.span, every), schema)
+    for level in lower:
+        messages = map_blocks(
+            join_lookup(messages, level.nodes, _ADDRESS, "left"), partial(_descend, goals, level.span), schema
+        )
+    return messages
+
+
+def _slice_crowded_bundles(
+    rows: DataFrame, tiles: Tiles, levels: Sequence[Level], goals: Sequence[Goal]
+) -> tuple[DataFrame, int]:
+    """Deal the probes of much-visited bundles into slices, each with a copy of the tiles. Counts the added slices."""
+    limit = SLICE_BYTES.of(rows)
+    if tiles.table.size <= limit:
+        return rows.selectExpr("*", "0 AS slice"), 0
+    rehearsal = _dispatch(tiles, levels, goals, _REHEARSED_EVERY).where("node >= 0")
+    loads = aggregate(rehearsal, ["node"], f"ceil(sum(length(payload)) * {_REHEARSED_EVERY} / {limit}) AS slices")
+    _, crowded, found = measure_part(loads, "slices > 1", extra="coalesce(sum(slices - 1), 0)")
+    own = f"if(goal = {_OWN_CLOUD}, sequence(0L, slices - 1), array(pmod(xxhash64(home), slices)))"
+    sized = join_lookup(rows, crowded, ["node"], "left").fillna(1, ["slices"])
+    return sized.selectExpr(*rows.columns, f"explode({own}) AS slice"), min(
+        found["extra"], _TASKS_PER_PARTITION * tiles.partitions
+    )
 
 
 def _reply(message: Record, answers: Iterable[Answer]) -> Iterator[Record]:
-    # An answer rides through the remaining joins under a negative number, which matches no node.
     return ({**message, "node": -1 - message["home"], "payload": pack(found)} for found in answers if found[0].size)
 
 
-def _forward(
-    message: Record, goal: Goal, probe: Probe, numbers: np.ndarray, boxes: Boxes, span: int
-) -> Iterator[Record]:
-    """Address a probe's points to the entries of one directory node. The home tile has already answered."""
-    own = numbers == message["home"] // span
-    for box, content in goal.route(probe, boxes, own):
-        if box is None:
-            yield from _reply(message, [content])
-        elif content.names.size and not (span == 1 and own[box]):
-            yield {**message, "node": int(numbers[box]), "payload": pack(content)}
+def _destinations(
+    goal: Goal, probe: Probe, own: int, numbers: np.ndarray, boxes: Boxes
+) -> Iterator[tuple[int | None, Probe | Answer]]:
+    """``goal.route`` among numbered boxes, of which the one numbered ``own`` contains the probe's home."""
+    if goal.mutual and own in numbers:
+        # Of two siblings only one visits the other. Going by parity gives each about half of the visitors.
+        visited = np.flatnonzero((numbers >= own) == ((numbers - own) % 2 == 0))
+        numbers, boxes = numbers[visited], take(boxes, visited)
+    for box, content in goal.route(probe, boxes, numbers == own):
+        if content[0].size:
+            yield None if box is None else int(numbers[box]), content
 
 
-def _set_out(goals: Sequence[Goal], span: int, homes: Iterator[Record]) -> Iterator[Record]:
+def _forward(message: Record, goal: Goal, probe: Probe, span: int) -> Iterator[Record]:
+    """Address a probe's points to the entries of the directory node that its message has met."""
+    for node, content in _destinations(goal, probe, message["home"] // span, *message["entries"]):
+        yield from _reply(message, [content]) if node is None else [{**message, "node": node, "payload": pack(content)}]
+
+
+def _set_out(goals: Sequence[Goal], span: int, every: int, homes: Iterator[Record]) -> Iterator[Record]:
     for home in homes:
-        cloud, (numbers, boxes) = Cloud(*unpack(home["cloud"])), read_entries(home["entries"])
+        cloud, entries = Cloud(*unpack(home["cloud"])), read_entries(home["entries"])
+        cloud = take(cloud, np.arange(0, len(cloud.ids), every))
         for number, goal in enumerate(goals):
-            message = {**home, "goal": number}
-            probe = goal.ask(cloud, boxes.tag.max())
+            message, probe = {**home, "goal": number, "entries": entries}, goal.ask(cloud, entries[1].tag.max())
             if probe.names.size:
-                yield from _reply(message, goal.visit(probe, cloud))
-                yield from _forward(message, goal, probe, numbers, boxes, span)
+                yield from _reply(message, [] if goal.mutual else goal.visit(probe, cloud))
+                yield from _forward(message, goal, probe, span)
 
 
 def _descend(goals: Sequence[Goal], span: int, messages: Iterator[Record]) -> Iterator[Record]:
@@ -285,14 +371,44 @@ def _descend(goals: Sequence[Goal], span: int, messages: Iterator[Record]) -> It
         if message["entries"] is None:
             yield message
         else:
-            probe = Probe(*unpack(message["payload"]))
-            yield from _forward(message, goals[message["goal"]], probe, *read_entries(message["entries"]), span)
-
-
-def _arrive(goals: Sequence[Goal], messages: Iterator[Record]) -> Iterator[Record]:
-    for message in messages:
-        if message["cloud"] is None:
-            yield message
+            message["entries"] = read_entries(message["entries"])
+            yield from _forward(message, goals[message["goal"]], Probe(*unpack(message["payload"])), span)
+
+
+def _visit_bundle(
+    goal: Goal, probe: Probe, home: int, clouds: dict[int, Cloud], boxes: Boxes
+) -> Iterator[tuple[int, Answer]]:
+    """The answers that come of a probe's visit to a bundle, each with the tile that it is meant for."""
+    for tile, content in _destinations(goal, probe, home, np.array(list(clouds)), boxes):
+        if tile is None:
+            yield home, content
+        elif goal.mutual and tile != home:
+            for both in goal.exchange(content, clouds[tile]):
+                yield from zip((home, tile), both)
+        elif goal.mutual or tile != home:
+            yield from ((home, answer) for answer in goal.visit(content, clouds[tile]))
+
+
+def _arrive(goals: Sequence[Goal], records: Iterator[Record]) -> Iterator[Record]:
+    """Let each bundle, whose tiles come first, answer its probes. Answers to the same tile are merged."""
+    clouds, boxes = {}, None
+    for (node, *_, number), run in groupby(records, itemgetter("node", "slice", "group_key", "goal")):
+        if node < 0:
+            yield from run
+        elif number == _OWN_CLOUD:
+            clouds = {tile["home"]: Cloud(*unpack(tile["payload"])) for tile in run}
+            boxes = concatenate([box_of(cloud) for cloud in clouds.values()])
         else:
-            probe, cloud = Probe(*unpack(message["payload"])), Cloud(*unpack(message["cloud"]))
-            yield from _reply(message, goals[message["goal"]].visit(probe, cloud))
+            goal, held = goals[number], {}
+            for message in run:
+                for tile, answer in _visit_bundle(
+                    goal, Probe(*unpack(message["payload"])), message["home"], clouds, boxes
+                ):
+                    if goal.merge is None:
+                        yield from _reply({**message, "home": tile}, [answer])
+                    elif answer[0].size:
+                        held[tile] = goal.merge(held[tile], answer) if tile in held else answer
+                if message["home"] in held.keys() - clouds.keys():
+                    yield from _reply(message, [held.pop(message["home"])])
+            for tile, answer in held.items():
+                yield from _reply({**message, "home": tile}, [answer])

@@ -5,6 +5,7 @@ Dense regions simply get more and smaller tiles.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.functions.sql import aggregate, struct
-from airstrata.limits import FANOUT, TASK_ROWS, TILE_POINTS, task_count
+from airstrata.limits import FANOUT, SLICE_BYTES, TASK_ROWS, TILE_POINTS, task_count
 from airstrata.operators.blocks import (
     Record,
     concatenate,
@@ -69,23 +70,29 @@ class Boxes(NamedTuple):
 class Tiles:
     """A checkpointed table ``(group_key, tile, cloud, box)``.
 
-    Tile numbers follow the curve. Partition ``p`` holds those from ``p * stride`` on.
+    Tile numbers follow the curve. Partition ``p`` holds those from ``p * stride`` on. Each run of ``span``
+    numbers is a *bundle*, whose tiles one task can hold in memory.
     """
 
     table: Lookup
     keys: Sequence[str]
     partitions: int
     stride: int
+    span: int
 
     def with_keys(self, rows: DataFrame) -> DataFrame:
         """Replace the ``group_key`` of rows made from these tiles by the key columns."""
         return rows.selectExpr(*(f"group_key.{key}" for key in self.keys), "* EXCEPT (group_key)")
 
 
+def box_of(cloud: Cloud) -> Boxes:
+    """The summary of one tile."""
+    return Boxes(cloud.weight, cloud.tag, cloud.tag, cloud.x, cloud.x, cloud.x).enclosed()
+
+
 def tile_record(cloud: Cloud) -> Record:
     """The ``cloud`` and ``box`` columns of a tile."""
-    box = Boxes(cloud.weight, cloud.tag, cloud.tag, cloud.x, cloud.x, cloud.x).enclosed()
-    return {"cloud": pack(cloud), "box": pack(box)}
+    return {"cloud": pack(cloud), "box": pack(box_of(cloud))}
 
 
 def _curve_position(features: pa.Array) -> pa.Array:
@@ -115,9 +122,13 @@ def make_tiles(points: DataFrame, keys: Sequence[str]) -> Tiles:
     schema = schema_of(keyed, ["group_key"], "nth bigint, cloud binary, box binary")
     packed = map_chunks(ranged.drop("position"), TASK_ROWS.of(points), cut, schema)
     located = packed.selectExpr("*", "bigint(spark_partition_id()) AS part")
-    _, stored, found = measure_part(located, "true", stride="coalesce(max(nth), 0) + 1")
-    numbered = stored.select("group_key", f"part * {found['stride']} + nth AS tile", "cloud", "box")
-    return Tiles(numbered, keys, partitions, found["stride"])
+    _, stored, found = measure_part(
+        located, "true", most="coalesce(max(nth), 0) + 1", largest="coalesce(max(length(cloud)), 1)"
+    )
+    span = max(1, min(found["most"], SLICE_BYTES.of(points) // found["largest"]))
+    stride = math.ceil(found["most"] / span) * span
+    numbered = stored.select("group_key", f"part * {stride} + nth AS tile", "cloud", "box")
+    return Tiles(numbered, keys, partitions, stride, span)
 
 
 def _tiles_of(table: pa.Table, size: int) -> Iterator[Record]:
@@ -136,26 +147,30 @@ class Level(NamedTuple):
 
 
 def read_entries(entries: Sequence[Record]) -> tuple[np.ndarray, Boxes]:
-    """The numbers and boxes of the entries of one directory node."""
-    ordered = sorted(entries, key=lambda entry: entry["entry"])
-    boxes = concatenate([Boxes(*unpack(entry["box"])) for entry in ordered])
-    return np.array([entry["entry"] for entry in ordered]), boxes
+    """The numbers and boxes of the entries of one directory node. Boxes under the same number become one."""
+    parts = defaultdict(list)
+    for entry in sorted(entries, key=lambda entry: (entry["entry"], entry["box"])):
+        parts[entry["entry"]].append(Boxes(*unpack(entry["box"])))
+    return np.array(list(parts)), concatenate([concatenate(boxes).enclosed() for boxes in parts.values()])
 
 
 def directory(tiles: Tiles) -> list[Level]:
-    """Nested boxes over the tiles, top level first. At the top each group has the single node 0.
+    """Nested boxes over the bundles, top level first. At the top each group has the single node 0.
 
     No node has more entries than the fanout; larger tables get more levels instead.
     """
     fanout = FANOUT.of(tiles.table.rows)
-    entries = tiles.table.rows.selectExpr("group_key", "tile AS entry", "box")
-    levels, span = [], 1
-    while min(tiles.table.count, math.ceil(tiles.partitions * tiles.stride / span)) > fanout:
-        nodes = measure(_nodes(entries, f"entry DIV {fanout}"))
-        levels.insert(0, Level(nodes, span))
-        entries, span = map_blocks(nodes.rows, _enclose, entries.schema), span * fanout
-    roots = Lookup(_nodes(entries, "bigint(0)"), tiles.table.count, tiles.table.size)
-    return [Level(roots if roots.fits_broadcast else measure(roots.rows), span), *levels]
+    boxes = tiles.table.rows.selectExpr("group_key", f"tile DIV {tiles.span} AS entry", "box")
+    if min(tiles.table.count, tiles.partitions * tiles.stride) <= fanout and tiles.table.fits_broadcast:
+        return [Level(Lookup(_nodes(boxes, "bigint(0)"), tiles.table.count, tiles.table.size), tiles.span)]
+    levels, span = [], tiles.span
+    while True:
+        entries = map_blocks(_nodes(boxes, "entry"), _enclose, boxes.schema)
+        if min(tiles.table.count, math.ceil(tiles.partitions * tiles.stride / span)) <= fanout:
+            return [Level(measure(_nodes(entries, "bigint(0)")), span), *levels]
+        levels.insert(0, Level(measure(_nodes(entries, f"entry DIV {fanout}")), span))
+        boxes = levels[0].nodes.rows.selectExpr("group_key", "node AS entry", "explode(entries.box) AS box")
+        span *= fanout
 
 
 def _nodes(entries: DataFrame, number: str) -> DataFrame:
@@ -165,4 +180,4 @@ def _nodes(entries: DataFrame, number: str) -> DataFrame:
 def _enclose(nodes: Iterator[Record]) -> Iterator[Record]:
     for node in nodes:
         _, boxes = read_entries(node["entries"])
-        yield {"group_key": node["group_key"], "entry": node["node"], "box": pack(boxes.enclosed())}
+        yield {"group_key": node["group_key"], "entry": node["node"], "box": pack(boxes)}

@@ -8,7 +8,7 @@ from airstrata.defaults import CLUSTERS, CUTOFF, SEED
 from airstrata.functions.sql import aggregate, matrix, unpack_vector
 from airstrata.operators import estimates
 from airstrata.operators.blocks import local_table
-from airstrata.operators.centers import distance, nearest_fixed_cluster, require_sets
+from airstrata.operators.centers import CenterSet, distance, for_all_sets, nearest_fixed_cluster
 from airstrata.operators.density_peaks import relaxed_parents
 from airstrata.operators.outlines import nearly_farthest
 from airstrata.sources.center_sets import SEASON_CENTERS, read_centers
@@ -75,8 +75,11 @@ def approx_kmeans(
 
 def approx_silhouette(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:
     """Judge every stored centre set without seasons, by how well its clusters are separated."""
-    sets = require_sets(read_centers(spark, data_dir, only_in_use=False), ["set_id"])
-    names = [{"set_no": number, **found.key} for number, found in enumerate(sets)]
-    scores = estimates.estimate_silhouettes(read_points(spark, data_dir), [found.centers for found in sets], seed)
-    named = local_table(spark, names, "set_no int, set_id bigint").join(scores, "set_no", "left")
-    return named.selectExpr("set_id", "coalesce(clusters, 0) AS clusters", "silhouette")
+
+    def judge(sets: Sequence[CenterSet]) -> DataFrame:
+        names = [{"set_no": number, **found.key} for number, found in enumerate(sets)]
+        scores = estimates.estimate_silhouettes(read_points(spark, data_dir), [found.centers for found in sets], seed)
+        named = local_table(spark, names, "set_no int, set_id bigint").join(scores, "set_no", "left")
+        return named.selectExpr("set_id", "coalesce(clusters, 0) AS clusters", "silhouette")
+
+    return for_all_sets(read_centers(spark, data_dir, only_in_use=False), ["set_id"], judge)

@@ -11,7 +11,7 @@ from airstrata.functions.metrics import EUCLIDEAN, NAMED_METRICS, MetricLike, as
 from airstrata.functions.numbers import to_bigint
 from airstrata.functions.sql import aggregate, array, double, elements, matrix, text, unpack_vector, unpivot
 from airstrata.operators.blocks import local_table
-from airstrata.operators.centers import mean_vector, nearest_fixed_cluster, require_sets
+from airstrata.operators.centers import CenterSet, for_all_sets, mean_vector, nearest_fixed_cluster
 from airstrata.operators.kmeans import TOTAL_COST, fit, fit_groups, model_centers, trace
 from airstrata.operators.lloyd import Run, UpdateRules
 from airstrata.operators.online import OnlineCenters
@@ -32,7 +32,8 @@ from airstrata.sources.readings import DIMENSIONS, FEATURES, WEATHER, invalid_re
 from airstrata.sources.tables import read_table
 from airstrata.sources.vectors import EMBEDDINGS
 from airstrata.storage.checkpoints import checkpoint
-from airstrata.storage.folders import Location, output_folder, resumable_folder
+from airstrata.storage.folders import Location, output_folder, resumable_folder, scratch_folder
+from airstrata.storage.tables import AppendTable
 
 Centers = Sequence[Sequence[float]]
 
@@ -152,12 +153,15 @@ def kmeans_start_sets(spark: SparkSession, data_dir: str, output: str | None = N
 
     Writes ``centers``.
     """
-    sets = require_sets(read_centers(spark, data_dir, only_in_use=False), ["set_id"])
-    names = [{"run": run, "numbers": found.clusters, **found.key} for run, found in enumerate(sets)]
-    fitted = fit(read_points(spark, data_dir), [Run(found.centers) for found in sets], "season")
-    models = with_ari(fitted).join(local_table(spark, names, "run int, set_id bigint, numbers array<int>"), "run")
+
+    def fit_sets(sets: Sequence[CenterSet]) -> DataFrame:
+        names = [{"run": run, "numbers": found.clusters, **found.key} for run, found in enumerate(sets)]
+        fitted = fit(read_points(spark, data_dir), [Run(found.centers) for found in sets], "season")
+        return with_ari(fitted).join(local_table(spark, names, "run int, set_id bigint, numbers array<int>"), "run")
+
+    models = for_all_sets(read_centers(spark, data_dir, only_in_use=False), ["set_id"], fit_sets)
     centers = model_centers(models, "set_id", "numbers[place] AS cluster_no").drop("cluster")
-    (output_folder(spark, output, "kmeans_start_sets") / "centers").write_table(centers.coalesce(1))
+    (output_folder(spark, output, "kmeans_start_sets") / "centers").write_table(centers.hint("rebalance"))
     return models.selectExpr(
         "set_id",
         "size(centers) AS k",
@@ -221,23 +225,29 @@ def kmeans_monthly_refresh(
 ) -> DataFrame:
     """Keep centres current month by month, from each new month's readings and the stored centres alone.
 
-    Stores the centres and counts under ``months`` after each month. Run again on the same ``output``,
-    it takes up only the months after the last stored one, so feed it complete months.
+    Stores the centres and counts under ``months`` after each month, and the ids of the readings as ``counted``.
+    Run again on the same ``output``, it takes up the months after the last stored one. Stored months are never
+    revised: readings that have arrived for them since are added, once, to the table ``late``.
     """
-    months = resumable_folder(spark, output, "kmeans_monthly_refresh", start=start) / "months"
+    folder = resumable_folder(spark, output, "kmeans_monthly_refresh", start=start)
+    months, counted = folder / "months", AppendTable(folder / "counted", "id bigint")
     states = {name.removesuffix(".json"): OnlineCenters(**(months / name).read_json()) for name in months.names()}
-    points, state = read_points(spark, data_dir), OnlineCenters.starting_at(start)
+    points = read_points(spark, data_dir).selectExpr("id", f"string({month_start('ts')}) AS month", "features")
+    state = OnlineCenters.starting_at(start)
     if states:
-        points = points.where(f"ts >= CAST(add_months({text(max(states))}, 1) AS timestamp_ntz)")
-        state = states[max(states)]
+        late = AppendTable(folder / "late", "id bigint, month string, features array<double>")
+        known = counted.read().union(late.read().select("id"))
+        late.add(points.where(f"month <= {text(max(states))}").join(known, "id", "left_anti"))
+        points, state = points.where(f"month > {text(max(states))}"), states[max(states)]
+    counted.add((points.join(counted.read(), "id", "left_anti") if counted.batches() else points).select("id"))
 
     # One scan sorts the points into folders, so that each step reads only its own month.
-    by_month = output_folder(spark, None, "points_by_month")
-    monthly = points.selectExpr(f"string({month_start('ts')}) AS month", "features")
-    stored = by_month.save(monthly.hint("rebalance", "month"), ["month"])
-    for month in (name.removeprefix("month=") for name in by_month.names()):
-        states[month] = state = state.absorb(stored.where(f"month = {text(month)}"))
-        (months / f"{month}.json").write_json(asdict(state))
+    with scratch_folder(spark) as scratch:
+        by_month = scratch / "points"
+        stored = by_month.save(points.drop("id").hint("rebalance", "month"), ["month"])
+        for month in (name.removeprefix("month=") for name in by_month.names()):
+            states[month] = state = state.absorb(stored.where(f"month = {text(month)}"))
+            (months / f"{month}.json").write_json(asdict(state))
 
     rows = [{"month": month, **row} for month, state in states.items() for row in state.rows()]
     return local_table(spark, rows, f"month string, {OnlineCenters.COLUMNS}").selectExpr(
@@ -261,17 +271,17 @@ def kmeans_long_vectors(
 
 
 def predict_season_holdout(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, before: str = TRAINING_END, max_updates: int = 5
+    spark: SparkSession, data_dir: str, output: str | None = None, *, before: str = TRAINING_END
 ) -> DataFrame:
     """Learn clusters and their seasons from the readings ``before`` a day, and predict the season of later ones.
 
-    K-means on standardised features starts from the mean of each calendar month, and every cluster
-    takes its most frequent season. Writes ``model``, the ``predictions`` made from it, and their
-    accuracy and adjusted Rand index as ``score``.
+    Each season's readings are clustered on their own, by k-means on standardised features that starts from
+    the means of the season's months and runs to its end. Writes ``model``, the ``predictions`` made from
+    it, and their accuracy and adjusted Rand index as ``score``.
     """
     folder, points = output_folder(spark, output, "predict_season_holdout"), read_points(spark, data_dir)
     is_earlier = f"ts < CAST({text(before)} AS timestamp_ntz)"
-    model = (folder / "model").save(_learn_seasons(points.where(is_earlier), max_updates))
+    model = (folder / "model").save(_learn_seasons(points.where(is_earlier)))
     predictions = (folder / "predictions").save(_predict_seasons(points.where(f"NOT {is_earlier}"), model))
     scored = with_ari(gather_cells(predictions, [], "predicted_season", "season"))
     accuracy = f"try_divide({rows_where('cell.cluster = cell.truth')}, points) AS accuracy"
@@ -279,18 +289,14 @@ def predict_season_holdout(
     return predictions
 
 
-def _learn_seasons(points: DataFrame, max_updates: int) -> DataFrame:
-    scales, monthly = side_by_side(
-        points.sparkSession,
-        lambda: _deviations(points),
-        lambda: sorted(aggregate(points, ["month(ts) AS month"], f"{mean_vector(DIMENSIONS)} AS mean").collect()),
-    )
-    runs = [Run([row.mean for row in monthly], scaled_euclidean(scales), UpdateRules(max_updates))] if monthly else []
-    own_cells = "filter(cells, cell -> cell.cluster = cluster)"
-    commonest = f"array_min(transform({own_cells}, cell -> struct(-cell.n AS rarity, cell.truth AS season))).season"
-    filled = model_centers(fit(points, runs, "season"), "cells").where("members > 0")
+def _learn_seasons(points: DataFrame) -> DataFrame:
+    monthly = aggregate(points, ["season", "month(ts) AS month"], f"{mean_vector(DIMENSIONS)} AS mean")
+    starts = aggregate(monthly, ["season"], "sort_array(collect_list(struct(month, mean))).mean AS start")
+    scales = _deviations(points)
+    models = fit_groups(points, ["season"], starts, [scaled_euclidean(scales)])
+    filled = model_centers(models, "season", "updates", "converged").where("members > 0")
     return filled.selectExpr(
-        "cluster", "center", f"{array(map(double, scales))} AS scales", f"int({commonest}) AS season"
+        "season", "cluster", "center", f"{array(map(double, scales))} AS scales", "updates", "converged"
     )
 
 

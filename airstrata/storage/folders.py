@@ -1,12 +1,13 @@
 """Output folders on any file system that Spark can reach.
 
 Tables and documents are written under a hidden name and then renamed, so whatever is visible is
-complete. Nothing is ever overwritten or deleted.
+complete. Nothing is ever overwritten, and only a run's own scratch folders are deleted.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property, partial
 from typing import Any
@@ -130,3 +131,14 @@ def output_folder(spark: SparkSession, path: str | None, job: str) -> Location:
 def resumable_folder(spark: SparkSession, path: str | None, job: str, **settings: Any) -> Location:
     """An output folder that a later run may continue in, provided that its settings are the same."""
     return output_folder(spark, path, job).claim(job=job, **settings)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[Location]:
+    """A new folder that every executor can reach. It is made here and removed when the block ends."""
+    folder = output_folder(spark, None, "scratch")
+    folder._file_system.mkdirs(folder._hadoop_path)
+    try:
+        yield folder
+    finally:
+        folder._file_system.delete(folder._hadoop_path, True)

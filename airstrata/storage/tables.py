@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from airstrata.functions.sql import aggregate, struct
 from airstrata.storage.folders import Location
@@ -16,11 +17,13 @@ _MOST_BATCHES_UNCOMPACTED = 512
 class AppendTable:
     """A table with one folder per numbered batch. A batch that is already there is not written again.
 
-    Without a ``schema`` it is read with that of its files, and so only once it has some.
+    Without a ``schema`` it is read with that of its files, and so only once it has some. With
+    ``partition_by``, which needs a schema, filters on those columns skip the other folders of each batch.
     """
 
     location: Location
     schema: str | None = None
+    partition_by: Sequence[str] = ()
 
     def batches(self) -> list[int]:
         """The numbers of the stored batches, ascending."""
@@ -34,12 +37,20 @@ class AppendTable:
         """Add a batch, unless an earlier attempt has."""
         folder = self.folder_of(batch)
         if not folder.exists():
-            folder.write_table(rows)
+            arranged = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+            folder.write_table(arranged, self.partition_by)
+
+    def add(self, rows: DataFrame) -> None:
+        """Add ``rows`` as the next batch."""
+        self.append(max(self.batches(), default=-1) + 1, rows)
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all."""
         paths = [self.folder_of(batch).path for batch in (self.batches() if batches is None else batches)]
-        return self.location.spark.read.load(paths, format="parquet", schema=self.schema)
+        if not (self.partition_by and paths):
+            return self.location.spark.read.load(paths, format="parquet", schema=self.schema)
+        reader = self.location.spark.read.schema(self.schema).option("basePath", self.location.path)
+        return reader.parquet(*paths).select(StructType.fromDDL(self.schema).names)
 
     def read_last(self) -> DataFrame:
         """The rows of the newest batch."""
@@ -59,14 +70,15 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     version: Sequence[str]
+    partition_by: Sequence[str] = ()
 
     @property
     def _changes(self) -> AppendTable:
-        return AppendTable(self.location / "changes", self.schema)
+        return AppendTable(self.location / "changes", self.schema, self.partition_by)
 
     @property
     def _snapshots(self) -> AppendTable:
-        return AppendTable(self.location / "snapshots", self.schema)
+        return AppendTable(self.location / "snapshots", self.schema, self.partition_by)
 
     def next_batch(self) -> int:
         """The number after that of the last upsert."""

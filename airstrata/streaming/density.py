@@ -1,5 +1,7 @@
 """Local densities kept current as survey points arrive."""
 
+from itertools import product
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -7,10 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from airstrata.defaults import CUTOFF
 from airstrata.functions.numbers import bin_of
 from airstrata.functions.sql import double, unpack_vector, unpivot
+from airstrata.limits import COLLECTED_ROWS
 from airstrata.operators.joins import join_lookup, measure
 from airstrata.operators.neighbors import count_neighbors
 from airstrata.sources.vectors import SURVEY_POINTS
-from airstrata.storage.checkpoints import checkpoint, checkpoint_and_measure
+from airstrata.storage.checkpoints import checkpoint
 from airstrata.storage.folders import Location
 from airstrata.storage.tables import KeyedTable
 from airstrata.streaming.feeds import for_each_batch
@@ -19,12 +22,14 @@ from airstrata.streaming.feeds import for_each_batch
 _MAP_AXES = ("east", "north")
 # Squares of the map are a little over two cutoffs wide, so a neighbourhood touches at most four.
 _CUTOFFS_PER_SQUARE = 2.125
+# Densities are stored in one folder for each region of 128 by 128 squares.
+_REGION = "concat_ws('_', 'r', shiftright(east_square, 7), shiftright(north_square, 7)) AS region"
 
 
 def densities(folder: Location) -> KeyedTable:
     """The table that ``keep_local_density`` maintains. A density only grows, so it is its own version."""
-    columns = "id bigint, features array<double>, east double, north double, rho bigint"
-    return KeyedTable(folder / "densities", columns, keys=["id"], version=["rho"])
+    columns = "id bigint, features array<double>, east double, north double, region string, rho bigint"
+    return KeyedTable(folder / "densities", columns, keys=["id"], version=["rho"], partition_by=["region"])
 
 
 def keep_local_density(
@@ -32,8 +37,8 @@ def keep_local_density(
 ) -> StreamingQuery:
     """Keep for every point the number of other points, from any batch, strictly closer than the cutoff.
 
-    A batch is compared only with the stored points in the map squares around it, only pairs with a
-    new point are counted, and only new and changed densities are written.
+    A batch reads only the folders of the regions that it touches and is compared only with the stored points
+    in the map squares around it. Only pairs with a new point count, and only changed densities are written.
     """
     table = densities(folder.claim(cutoff=cutoff))
 
@@ -41,35 +46,30 @@ def keep_local_density(
         if number < table.next_batch():
             return
         placed = SURVEY_POINTS.to_points(batch).selectExpr("id", "features", *unpack_vector("features", _MAP_AXES))
-        new, extent = checkpoint_and_measure(placed, **{axis: f"array(min({axis}), max({axis}))" for axis in _MAP_AXES})
-        if None in extent["east"]:
+        new = measure(placed.selectExpr("*", *_square(cutoff)).selectExpr(*placed.columns, _REGION))
+        if not new.count:
             return
-        old = table.winners(_in_squares_around(new, _near_extent(table.versions(), extent, cutoff), cutoff))
-        both = checkpoint(old.unionByName(new, allowMissingColumns=True))
+        old = table.winners(_in_squares_around(new.rows, table.versions(), cutoff))
+        both = checkpoint(old.unionByName(new.rows, allowMissingColumns=True))
         gained = count_neighbors(both, cutoff, tag="rho IS NULL", counts=np.logical_or)
         changed = both.join(gained, "id").where("rho IS NULL OR neighbors > 0")
-        table.upsert(number, changed.selectExpr(*new.columns, "coalesce(rho, 0) + neighbors AS rho"))
+        table.upsert(number, changed.selectExpr(*new.rows.columns, "coalesce(rho, 0) + neighbors AS rho"))
 
     return for_each_batch(feed, folder, absorb, interval)
 
 
-def _near_extent(stored: DataFrame, extent: dict[str, list[float]], cutoff: float) -> DataFrame:
-    """A filter that reaches the Parquet scan, so that files from other districts are skipped."""
-    for axis, (low, high) in extent.items():
-        stored = stored.where(f"{axis} BETWEEN {double(low - cutoff)} AND {double(high + cutoff)}")
-    return stored
+def _square(cutoff: float, shifts: tuple[float, float] = (0, 0)) -> list[str]:
+    return [
+        f"{bin_of(f'({axis} + {double(shift)})', _CUTOFFS_PER_SQUARE * cutoff)} AS {axis}_square"
+        for axis, shift in zip(_MAP_AXES, shifts)
+    ]
 
 
 def _in_squares_around(new: DataFrame, stored: DataFrame, cutoff: float) -> DataFrame:
     """The stored rows in the map squares that the neighbourhood of a new point touches."""
-
-    def square(*shifts: float) -> list[str]:
-        return [
-            f"{bin_of(f'({axis} + {double(shift)})', _CUTOFFS_PER_SQUARE * cutoff)} AS {axis}_square"
-            for axis, shift in zip(_MAP_AXES, shifts)
-        ]
-
-    corners = unpivot(square(east, north) for east in (-cutoff, cutoff) for north in (-cutoff, cutoff))
-    touched = measure(new.selectExpr(corners).distinct())
+    corners = unpivot(_square(cutoff, shifts) for shifts in product((-cutoff, cutoff), repeat=2))
+    touched, bound = measure(new.selectExpr(corners).distinct()), COLLECTED_ROWS.of(new)
+    regions = [region for (region,) in touched.rows.selectExpr(_REGION).distinct().limit(bound + 1).collect()]
+    nearby = stored.where(stored["region"].isin(regions)) if len(regions) <= bound else stored
     squares = touched.rows.columns
-    return join_lookup(stored.selectExpr("*", *square(0, 0)), touched, squares, "left_semi").drop(*squares)
+    return join_lookup(nearby.selectExpr("*", *_square(cutoff)), touched, squares, "left_semi").drop(*squares)

@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from airstrata.limits import STATE_PARTITIONS
 from airstrata.sources.exports import TEXT_COLUMNS
 from airstrata.sources.tables import SCHEMAS
 from airstrata.storage.checkpoints import checkpoint
@@ -29,7 +28,7 @@ def _pace(files_per_batch: int | None) -> dict[str, int]:
     return {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
 
 
-def writer(rows: DataFrame, folder: Location, interval: str | None) -> DataStreamWriter:
+def _writer(rows: DataFrame, folder: Location, interval: str | None) -> DataStreamWriter:
     """A writer that keeps its offsets and state in ``folder``."""
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     return rows.writeStream.option("checkpointLocation", (folder / "checkpoint").path).trigger(**trigger)
@@ -37,25 +36,18 @@ def writer(rows: DataFrame, folder: Location, interval: str | None) -> DataStrea
 
 def for_each_batch(rows: DataFrame, folder: Location, handle: Handler, interval: str | None) -> StreamingQuery:
     """Start a query that calls ``handle`` with the number and the rows of every batch, at least once."""
-    return writer(rows, folder, interval).foreachBatch(lambda batch, number: handle(number, batch)).start()
+    return _writer(rows, folder, interval).foreachBatch(lambda batch, number: handle(number, batch)).start()
 
 
-def for_each_result(
-    aggregates: DataFrame, mode: str, folder: Location, handle: Handler, interval: str | None
-) -> StreamingQuery:
-    """``for_each_batch`` for a running aggregate with few groups, in the output mode 'update' or 'complete'."""
+def for_each_update(aggregates: DataFrame, folder: Location, handle: Handler, interval: str | None) -> StreamingQuery:
+    """``for_each_batch`` for the changed groups of a running aggregate.
+
+    The query keeps as many state stores as the session has shuffle partitions when it first starts.
+    """
 
     def deliver(batch: DataFrame, number: int) -> None:
         # Reading an aggregate is what commits its state, so it must be read exactly once, even when
         # the handler finds a replayed batch already stored.
         handle(number, checkpoint(batch))
 
-    # A query takes its number of state stores from this setting when it first starts. Rows are summed
-    # up before the shuffle, so a cluster's usual thousands would be nearly empty files to commit.
-    settings, setting = aggregates.sparkSession.conf, "spark.sql.shuffle.partitions"
-    usual = settings.get(setting)
-    settings.set(setting, STATE_PARTITIONS.of(aggregates))
-    try:
-        return writer(aggregates, folder, interval).outputMode(mode).foreachBatch(deliver).start()
-    finally:
-        settings.set(setting, usual)
+    return _writer(aggregates, folder, interval).outputMode("update").foreachBatch(deliver).start()

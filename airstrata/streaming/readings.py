@@ -7,18 +7,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from airstrata.functions.calendar import month_start
-from airstrata.functions.sql import aggregate, unpack_vector
+from airstrata.functions.sql import aggregate, array, elements, unpack_vector
 from airstrata.operators.blocks import local_table
-from airstrata.operators.centers import assign_nearest, distance, mean_vector, require_sets
+from airstrata.operators.centers import assign_nearest, distance
 from airstrata.operators.online import OnlineCenters
 from airstrata.operators.reports import measure_series
-from airstrata.operators.scoring import count_cells, gather_cells, with_ari
+from airstrata.operators.scoring import adjusted_rand_index
 from airstrata.session import side_by_side
 from airstrata.sources.center_sets import SEASON_CENTERS
 from airstrata.sources.readings import DIMENSIONS, FEATURES, MEASURES, invalid_readings, to_points
+from airstrata.storage.checkpoints import checkpoint
 from airstrata.storage.folders import Location
 from airstrata.storage.tables import AppendTable, KeyedTable
-from airstrata.streaming.feeds import for_each_batch, for_each_result, writer
+from airstrata.streaming.feeds import for_each_batch, for_each_update
 
 
 def latest_readings(folder: Location) -> KeyedTable:
@@ -49,37 +50,43 @@ def keep_latest_readings(feed: DataFrame, folder: Location, *, interval: str | N
     return for_each_batch(feed, folder, upsert, interval)
 
 
-def _assigned(feed: DataFrame, centers: DataFrame) -> DataFrame:
-    points = to_points(feed).selectExpr("id", "station_id", "ts", "season", "features")
+def _assigned(batch: DataFrame, centers: DataFrame) -> DataFrame:
+    points = to_points(batch).selectExpr("id", "station_id", "ts", "season", "features")
     assigned = assign_nearest(points, centers, DIMENSIONS, ["set_id"])
     return assigned.selectExpr("* EXCEPT (nearest)", "nearest.cluster AS cluster_no", "nearest.distance")
 
 
 def _claim_for(folder: Location, centers: DataFrame) -> Location:
-    """Running totals mean nothing under other centres, so a restart must bring the same ones."""
-    sets = require_sets(centers, ["set_id"])
-    return folder.claim(centers=[(found.key, found.clusters, found.centers.tolist()) for found in sets])
+    """Labels and totals mean nothing under other centres, so a restart must bring the same ones."""
+    return folder.claim(centers=centers.selectExpr("count(1)", "bit_xor(xxhash64(set_id, cluster, center))").first())
 
 
-def labeled_readings(folder: Location) -> DataFrame:
-    """The rows that ``label_readings`` has committed."""
-    columns = "reading_id bigint, set_id bigint, station_id bigint, cluster_no int, distance double"
-    return (folder / "labels").read_table(columns)
+def labeled_readings(folder: Location) -> AppendTable:
+    """The table that ``label_readings`` maintains."""
+    return AppendTable(
+        folder / "labels", "reading_id bigint, set_id bigint, station_id bigint, cluster_no int, distance double"
+    )
 
 
 def label_readings(
     feed: DataFrame, folder: Location, centers: DataFrame, *, interval: str | None = None
 ) -> StreamingQuery:
     """Append every arriving reading to ``labels`` with its nearest centre in each set of ``centers``."""
-    labels = _assigned(feed, centers).selectExpr("id AS reading_id", "set_id", "station_id", "cluster_no", "distance")
-    return writer(labels, folder, interval).format("parquet").start((folder / "labels").path)
+    table = labeled_readings(_claim_for(folder, centers))
+
+    def append(number: int, batch: DataFrame) -> None:
+        labels = _assigned(batch, centers)
+        table.append(number, labels.selectExpr("id AS reading_id", "set_id", "station_id", "cluster_no", "distance"))
+
+    return for_each_batch(feed, folder, append, interval)
 
 
 def center_drift(folder: Location) -> KeyedTable:
-    """The table that ``watch_center_drift`` maintains."""
+    """The table that ``watch_center_drift`` maintains. The ``sums`` of features and distances carry it on."""
     return KeyedTable(
         folder / "drift",
-        "set_id bigint, cluster_no int, month_start date, members bigint, mean_distance double, drift double",
+        """set_id bigint, cluster_no int, month_start date, members bigint, mean_distance double, drift double,
+        sums struct<features: array<double>, distance: double>""",
         keys=["set_id", "cluster_no", "month_start"],
         version=["members"],
     )
@@ -90,19 +97,26 @@ def watch_center_drift(
 ) -> StreamingQuery:
     """Track by month how far the members of each centre lie from it, and how far their mean does."""
     table, fixed = center_drift(_claim_for(folder, centers)), centers.withColumnRenamed("cluster", "cluster_no")
-    months = aggregate(
-        _assigned(feed, centers),
-        ["set_id", "cluster_no", f"{month_start('ts')} AS month_start"],
-        "count(1) AS members",
-        "avg(distance) AS mean_distance",
-        f"{mean_vector(DIMENSIONS)} AS mean",
-    )
+    features = array(f"sum({value})" for value in elements("features", DIMENSIONS))
+    totals = ["sum(members) AS members", f"{features} AS features", "sum(distance) AS distance"]
 
-    def upsert(number: int, changed: DataFrame) -> None:
-        placed = changed.join(fixed, ["set_id", "cluster_no"])
-        table.upsert(number, placed.withColumn("drift", distance("center", "mean", DIMENSIONS)).drop("center", "mean"))
+    def upsert(number: int, batch: DataFrame) -> None:
+        if number < table.next_batch():
+            return
+        dated = _assigned(batch, centers).selectExpr("*", f"{month_start('ts')} AS month_start", "1 AS members")
+        new = checkpoint(aggregate(dated, table.keys, *totals))
+        old = table.winners(table.versions().join(new, table.keys, "left_semi"))
+        summed = aggregate(new.unionByName(old.select(*table.keys, "members", "sums.*")), table.keys, *totals)
+        placed = summed.join(fixed, ["set_id", "cluster_no"]).selectExpr(
+            "*", "transform(features, total -> total / members) AS mean", "distance / members AS mean_distance"
+        )
+        months = placed.withColumn("drift", distance("center", "mean", DIMENSIONS))
+        table.upsert(
+            number,
+            months.selectExpr(*table.keys, "members", "mean_distance", "drift", "struct(features, distance) AS sums"),
+        )
 
-    return for_each_result(months, "update", folder, upsert, interval)
+    return for_each_batch(feed, folder, upsert, interval)
 
 
 def daily_series(folder: Location) -> KeyedTable:
@@ -118,7 +132,7 @@ def daily_series(folder: Location) -> KeyedTable:
 def keep_daily_series(feed: DataFrame, folder: Location, *, interval: str | None = None) -> StreamingQuery:
     """Keep the range and mean of the six measures for every date. A late reading revises its day."""
     days = measure_series(to_points(feed), ["date"], MEASURES)
-    return for_each_result(days, "update", folder, daily_series(folder).upsert, interval)
+    return for_each_update(days, folder, daily_series(folder).upsert, interval)
 
 
 def season_scores(folder: Location) -> AppendTable:
@@ -132,13 +146,16 @@ def keep_season_score(
     """Publish after every batch the counts by centre and season so far, with each set's adjusted Rand index."""
     table = season_scores(_claim_for(folder, centers))
 
-    def publish(number: int, cells: DataFrame) -> None:
-        sets = with_ari(gather_cells(cells.coalesce(1), ["set_id"], "cluster_no", "season", weight="n"))
-        scored = sets.selectExpr("set_id", "inline(cells)", "ari")
-        table.append(number, scored.selectExpr("set_id", "cluster AS cluster_no", "int(truth) AS season", "n", "ari"))
+    def publish(number: int, batch: DataFrame) -> None:
+        if table.folder_of(number).exists():
+            return
+        keys = ["set_id", "cluster_no", "season"]
+        counts = _assigned(batch, centers).selectExpr(*keys, "1 AS n").unionByName(table.read_last().drop("ari"))
+        cells = checkpoint(aggregate(counts, keys, "sum(n) AS n"))
+        scores = adjusted_rand_index(cells, ["set_id"], "cluster_no", "season")
+        table.append(number, cells.join(scores.select("set_id", "ari"), "set_id"))
 
-    cells = count_cells(_assigned(feed, centers), ["set_id"], "cluster_no", "season")
-    return for_each_result(cells, "complete", folder, publish, interval)
+    return for_each_batch(feed, folder, publish, interval)
 
 
 def learned_centers(folder: Location, start: Sequence[Sequence[float]] = SEASON_CENTERS) -> DataFrame:
@@ -153,7 +170,7 @@ def learn_centers(
     feed: DataFrame, folder: Location, *, start: Sequence[Sequence[float]] = SEASON_CENTERS, interval: str | None = None
 ) -> StreamingQuery:
     """Learn k-means centres online: after every batch, each moves to the mean of all readings it was ever given."""
-    states = folder / "centers"
+    states = folder.claim(start=OnlineCenters.starting_at(start).centers) / "centers"
 
     def learn(number: int, batch: DataFrame) -> None:
         state = states / f"{number:012d}.json"

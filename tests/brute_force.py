@@ -61,6 +61,11 @@ def density_peaks(points, cutoff, clusters, count_self=False, farthest_delta=Fal
     rho = dict.fromkeys(points, int(count_self))
     for point, _, _ in close_pairs(points, cutoff):
         rho[point] += 1
+    return peaks_of_densities(points, rho, clusters, farthest_delta)
+
+
+def peaks_of_densities(points, rho, clusters, farthest_delta=False):
+    """``density_peaks`` for given densities."""
     parent, delta = {}, {}
     for point in points:
         denser = [(euclidean(points[point], points[other]), other) for other in points if rho[other] > rho[point]]

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 
+from airstrata import limits
 from airstrata.functions.metrics import EUCLIDEAN
 from airstrata.operators import estimates as operators
 from airstrata.operators.outlines import nearly_farthest
@@ -56,9 +57,15 @@ def test_estimated_densities_are_close_for_nearly_all_points(spark, medium_data,
     assert (np.abs(estimated[network.checked] - rho) <= 0.1 * rho + 0.005 * len(ids)).mean() >= 0.99
 
 
-def test_estimated_density_peaks_are_exact_when_the_sample_is_the_table(spark):
-    expected = [(point, *result) for point, result in brute_force.density_peaks(AWKWARD, 5, 4).items()]
-    assert_same_rows(operators.estimate_density_peaks(points_frame(spark, AWKWARD), 5, 4, seed=1), expected)
+@pytest.mark.parametrize("sample_size", [len(AWKWARD), 20])
+def test_estimated_density_peaks_are_exact_for_their_densities(spark, either_limits, sample_size):
+    found = rows_of(operators.estimate_density_peaks(points_frame(spark, AWKWARD), 5, 4, 1, sample_size))
+    rho = {point: estimate for point, estimate, *_ in found}
+    assert_same_rows(
+        found, [(point, *result) for point, result in brute_force.peaks_of_densities(AWKWARD, rho, 4).items()]
+    )
+    if sample_size == len(AWKWARD):
+        assert all(int(rho[point]) == exact for point, (exact, *_) in brute_force.density_peaks(AWKWARD, 5, 4).items())
 
 
 def test_estimated_density_peaks_recover_blobs_from_a_small_sample(spark):
@@ -71,12 +78,19 @@ def test_estimated_density_peaks_recover_blobs_from_a_small_sample(spark):
     assert {row.cluster for row in largest.collect()} == {1, 2, 3}
 
 
-def test_every_reading_follows_a_parent_into_its_cluster(spark, medium_data, network):
+def test_every_reading_follows_its_nearest_denser_one_into_a_cluster(spark, medium_data, network, checked_distances):
     found = {row.reading_id: row for row in estimates.approx_density_peaks(spark, medium_data).collect()}
     assert sorted(found) == network.table.id.tolist()
     assert sorted(row.cluster for row in found.values() if row.is_center) == [1, 2, 3, 4]
     followers = [row for row in found.values() if row.parent_id is not None and not row.is_center]
     assert all(row.cluster == found[row.parent_id].cluster for row in followers)
+    assert len({row.parent_id for row in followers}) > 8192
+    rows = [found[reading] for reading in network.table.id]
+    rho = np.array([row.rho_estimate for row in rows])
+    for point, distances in zip(network.checked, checked_distances):
+        if rho[point] < rho.max():
+            nearest = np.where(rho > rho[point], distances, np.inf).argmin()
+            assert (rows[point].parent_id, rows[point].delta) == (rows[nearest].reading_id, distances[nearest])
 
 
 def test_the_cheaper_decision_graph_stays_near_the_exact_one(spark, medium_data):
@@ -177,6 +191,16 @@ def test_seasons_of_later_readings_are_predicted_about_as_well_as_by_season_mean
     assert found.reading_id.tolist() == network.table.id[~earlier].tolist()
     assert accuracy >= 0.95 * baseline
     assert spark.read.parquet(str(tmp_path / "score")).first().accuracy == pytest.approx(accuracy)
+    model = spark.read.parquet(str(tmp_path / "model")).select("season", "cluster", "converged")
+    assert_same_rows(model, [(season, cluster, True) for season in (1, 2, 3, 4) for cluster in (1, 2, 3)])
+
+
+@pytest.mark.parametrize("job", [estimates.approx_silhouette, kmeans.kmeans_start_sets])
+def test_more_centres_than_may_be_collected_at_once_give_the_same_rows(spark, set_limits, tmp_path, job):
+    data = write_odd_network(tmp_path)
+    expected = rows_of(job(spark, data))
+    set_limits({limits.COLLECTED_ROWS: 2})
+    assert_same_rows(job(spark, data), expected)
 
 
 @pytest.mark.parametrize(

@@ -104,11 +104,7 @@ def test_a_run_survives_losing_its_cached_blocks(spark, set_limits):
 def test_borders_merge_in_a_tree_when_there_are_many_tasks(spark, set_limits):
     set_limits({limits.FANOUT: 2, limits.BORDER_POINTS: 200})
     vectors, rules = cloud(13, 900), UpdateRules(max_updates=3)
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    try:
-        model = kmeans.fit(points_frame(spark, dict(enumerate(vectors))), [Run(START, rules=rules)])
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    model = kmeans.fit(points_frame(spark, dict(enumerate(vectors))).repartition(8), [Run(START, rules=rules)])
     assert_same_rows(model.select(*MODEL), [brute_force.kmeans(vectors, START, **asdict(rules))])
 
 

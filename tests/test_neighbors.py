@@ -1,6 +1,8 @@
 """Neighbour queries against brute force. Tiny limits give many tiles, several directory levels and salted joins."""
 
+import math
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -9,8 +11,9 @@ from airstrata import limits
 from airstrata.operators import neighbors
 from airstrata.operators.blocks import unpack
 from airstrata.operators.proximity import NEAREST
-from airstrata.operators.search import Count, Partner, below_top, search
+from airstrata.operators.search import Count, Pairs, Partner, below_top, search
 from airstrata.operators.tiles import Cloud, directory
+from airstrata.storage.checkpoints import shared_folder
 from tests import brute_force
 from tests.tables import assert_same_rows, frame, points_frame
 
@@ -85,8 +88,8 @@ def test_a_tile_hears_from_a_few_tiles_however_many_there_are(spark, set_limits)
     assert all(row["count"] < 12 * tiles.table.count for row in answers)
 
 
-def test_only_the_outer_tiles_are_sent_to_the_probes_for_farthest_points(spark, set_limits):
-    set_limits({limits.TILE_POINTS: 16, limits.BROADCAST_BYTES: 50_000})
+def test_the_outer_tiles_are_copied_when_all_probes_for_farthest_points_head_there(spark, set_limits):
+    set_limits({limits.TILE_POINTS: 16, limits.BROADCAST_BYTES: 50_000, limits.SLICE_BYTES: 10_000})
     side = 63
     lattice = spark.range(side**2).selectExpr("id", f"array(double(id % {side}), double(id DIV {side})) AS features")
     corners = {point: divmod(point, side) for point in (0, side - 1, side**2 - side, side**2 - 1)}
@@ -94,6 +97,29 @@ def test_only_the_outer_tiles_are_sent_to_the_probes_for_farthest_points(spark,
     assert_same_rows(neighbors.farthest_neighbors(lattice), expected)
 
 
+def test_each_pair_of_tiles_is_compared_once(spark, tiny_limits):
+    class Meetings(Pairs):
+        def exchange(self, probe, cloud):
+            yield (probe.names[:1], cloud.ids[:1]), (cloud.ids[:0],)
+
+    line = spark.range(500).selectExpr("id", "array(double(id)) AS features")
+    tiles = neighbors.tile_sites(neighbors.tagged(line, []), [])
+    answers = (unpack(row.payload) for row in search(tiles, [Meetings(1000)]).collect())
+    meetings = [frozenset(np.concatenate(answer)) for answer in answers if len(answer) == 2]
+    assert len(meetings) == len(set(meetings)) == math.comb(tiles.table.count, 2)
+
+
+def test_stored_bytes_grow_with_the_points_where_boxes_rule_out_nothing(spark, set_limits):
+    set_limits({limits.TILE_POINTS: 50, limits.BROADCAST_BYTES: 0, limits.SLICE_BYTES: 100_000})
+    folder, stored = Path(shared_folder(spark).removeprefix("file:")), []
+    for count in (500, 2000):
+        before, vectors = set(folder.rglob("rdd-*")), np.random.default_rng(1).normal(size=(count, 64))
+        counted = neighbors.count_neighbors(points_frame(spark, dict(enumerate(vectors.tolist()))), 10)
+        assert counted.count() == count
+        stored.append(sum(file.stat().st_size for rdd in set(folder.rglob("rdd-*")) - before for file in rdd.iterdir()))
+    assert stored[1] < 5 * stored[0]
+
+
 def test_a_cutoff_must_be_positive(spark):
     with pytest.raises(ValueError, match="cutoff"):
         neighbors.radius_join(points_frame(spark, POINTS), 0)

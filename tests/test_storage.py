@@ -113,6 +113,22 @@ def test_a_stopped_refresh_counts_no_month_twice(spark, tmp_path, monkeypatch):
         assert_matches_sql(kmeans.kmeans_monthly_refresh(spark, data, output), data, kmeans_sql.MONTHLY_CENTERS)
 
 
+def test_a_refresh_of_a_grown_table_accounts_for_every_reading_once(spark, tmp_path):
+    def reading(number, month):
+        return number, 1, datetime(2023, month, 9), datetime(2023, 12, 1), number, 50.0, 101300.0, 5.0, 1.0, 1.0
+
+    first, results = [reading(1, 1), reading(2, 3), reading(3, 3)], []
+    grown = [*first, reading(4, 1), reading(5, 2), reading(6, 3), reading(7, 4)]
+    for run, rows in enumerate([first, grown, grown]):
+        (tmp_path / str(run)).mkdir()
+        data = write_table(tmp_path / str(run), "sensor_readings", rows)
+        results.append(kmeans.kmeans_monthly_refresh(spark, data, tmp_path / "out").collect())
+    assert results[2] == results[1] and results[1][:8] == results[0]
+    assert sum(row.added for row in results[2]) == 4
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out" / "late")).select("id"), [(4,), (5,), (6,)])
+    assert not any(name.startswith("scratch") for name in Location(spark, shared_folder(spark)).names())
+
+
 def test_later_points_are_added_without_changing_stored_labels(spark, tmp_path):
     def point(number, year, east):
         return number, date(year, 6, 1), [float(east), 0.0, 0.0, 0.0]

@@ -9,6 +9,7 @@ from datetime import date, datetime
 import pyarrow.parquet as pq
 import pytest
 
+from airstrata import limits
 from airstrata.sources.tables import SCHEMAS
 from airstrata.storage.folders import Location
 from airstrata.streaming import density, exports, readings
@@ -68,6 +69,11 @@ def centers(spark):
     return frame(spark, [(9, 1, COLD), (9, 2, WARM)], "set_id bigint, cluster int, center array<double>")
 
 
+@pytest.fixture(params=[limits.COLLECTED_ROWS.default, 1])
+def collected_rows(request, set_limits):
+    set_limits({limits.COLLECTED_ROWS: request.param})
+
+
 def test_the_reading_received_last_wins_and_invalid_ones_replace_nothing(feed):
     output = feed.replay(readings.keep_latest_readings)
     assert_same_rows(readings.latest_readings(output).read().select("ts", "reading_id"), [(JANUARY, 7), (JULY, 1)])
@@ -75,13 +81,15 @@ def test_the_reading_received_last_wins_and_invalid_ones_replace_nothing(feed):
     assert_same_rows(quarantine, [(3, "ts"), (5, "temperature"), (6, "ts")])
 
 
-def test_every_valid_reading_is_labelled_once(feed, centers):
-    labels = readings.labeled_readings(feed.replay(readings.label_readings, centers))
+def test_every_valid_reading_is_labelled_once(feed, centers, collected_rows):
+    labels = readings.labeled_readings(feed.replay(readings.label_readings, centers)).read()
     assert_same_rows(labels.drop("set_id", "station_id"), [(1, 2, 0.0), (2, 1, 4.0), (4, 2, 6.0), (7, 1, 2.0)])
+    with pytest.raises(ValueError, match="other settings"):
+        feed.replay(readings.label_readings, centers.selectExpr("set_id", "3 - cluster AS cluster", "center"))
 
 
-def test_late_readings_revise_the_drift_of_their_month(feed, centers):
-    drift = readings.center_drift(feed.replay(readings.watch_center_drift, centers)).read()
+def test_late_readings_revise_the_drift_of_their_month(feed, centers, collected_rows):
+    drift = readings.center_drift(feed.replay(readings.watch_center_drift, centers)).read().drop("sums")
     assert_same_rows(drift, [(9, 1, date(2023, 1, 1), 2, 3.0, 1.0), (9, 2, date(2023, 7, 1), 2, 3.0, 3.0)])
 
 
@@ -94,7 +102,7 @@ def test_late_readings_revise_their_day(feed):
     )
 
 
-def test_the_score_is_published_after_every_batch(feed, centers):
+def test_the_score_is_published_after_every_batch(feed, centers, collected_rows):
     scores = readings.season_scores(feed.replay(readings.keep_season_score, centers))
     assert scores.batches() == [0, 1, 2, 3]
     assert_same_rows(scores.read_last(), [(9, 1, 1, 2, 1.0), (9, 2, 3, 2, 1.0)])
@@ -106,6 +114,8 @@ def test_online_centres_are_the_means_of_all_they_were_given(feed):
     start = [COLD, WARM, [99.0] * 4]
     learned = readings.learned_centers(feed.replay(readings.learn_centers, start=start))
     assert_same_rows(learned.select("cluster", "members", "temperature"), [(1, 2, -1.0), (2, 2, 23.0), (3, 0, 99.0)])
+    with pytest.raises(ValueError, match="other settings"):
+        feed.replay(readings.learn_centers, start=start[:2])
 
 
 def test_arriving_points_raise_the_density_of_earlier_ones(feed):
@@ -118,6 +128,20 @@ def test_arriving_points_raise_the_density_of_earlier_ones(feed):
     assert (output / "densities" / "changes" / "batch=2").read_table().count() < len(points)
 
 
+def test_a_local_batch_opens_no_file_of_a_distant_region(spark, feed):
+    def deliver(name, *easts):
+        rows = [(int(east), None, [east, 0.0, 0.0, 0.0]) for east in easts]
+        pq.write_table(arrow_table(rows, SCHEMAS["survey_points"]), feed.landing / name)
+        density.keep_local_density(table_feed(spark, feed.landing, "survey_points"), feed.output).awaitTermination()
+
+    deliver("first", -1.0, 100_000.0)
+    changes = feed.root / "output" / "densities" / "changes"
+    (distant,) = changes.glob("batch=0/region=r_24_0/*.parquet")
+    distant.write_bytes(b"damaged on purpose, so that reading it would fail")
+    deliver("second", 1.0)
+    assert_same_rows(spark.read.parquet(str(changes / "batch=1")).select("id", "rho"), [(-1, 1), (1, 1)])
+
+
 def test_export_files_are_loaded_once_under_their_own_headers(spark, feed):
     files = {
         "plain": "time;temperature;humidity;pressure;pm1;pm25;pm10\nn/a\n2023-01-01T00:00:00;1;2;300;4;5;6",
