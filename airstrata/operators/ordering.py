@@ -1,4 +1,4 @@
-"""Numbering, top rows and medians within groups of any size.
+"""Numbering, running totals, spells, top rows and medians within groups of any size.
 
 A window over a group runs in one task. These operators cut groups into ranges first, so that only
 one summary row per range meets in such a window.
@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airstrata.functions.sql import aggregate
-from airstrata.operators.joins import join_lookup, measure
+from airstrata.limits import TASK_ROWS
+from airstrata.operators.joins import join_lookup, join_on, measure
 from airstrata.storage.checkpoints import checkpoint
 
 Order = Sequence[Column | str]
@@ -50,6 +51,45 @@ def running_total(rows: DataFrame, keys: Sequence[str], order: Order, value: str
     return placed.selectExpr("* EXCEPT (_range, _nth, _before, _total)", f"_before + {within} AS {name}")
 
 
+def number_by_label(rows: DataFrame, keys: Sequence[str], label: str, name: str) -> DataFrame:
+    """``running_number`` by ``label``, nulls last, and then ``id``, where ids are row numbers within each group.
+
+    Such ids cut a group into bounded blocks by themselves, so nothing is sampled or stored. ``rows`` is read twice.
+    """
+    blocked, cell = rows.selectExpr("*", f"id DIV {TASK_ROWS.of(rows)} AS _block"), [*keys, label, "_block"]
+    so_far = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {label} NULLS LAST, _block)"
+    offsets = aggregate(blocked, cell, "count(1) AS n").selectExpr(*cell, f"sum(n) {so_far} - n AS _before")
+    numbered = blocked.selectExpr("*", f"row_number() OVER (PARTITION BY {', '.join(cell)} ORDER BY id) AS _nth")
+    return join_on(numbered, offsets, cell).selectExpr(*rows.columns, f"_before + _nth AS {name}")
+
+
+def spells(rows: DataFrame, keys: Sequence[str], time: str, state: str) -> DataFrame:
+    """The runs of one non-null ``state`` among each group's rows in order of ``time`` and ``id``.
+
+    Returns the keys, ``spell_no`` from 1, the state, ``first_time``, ``last_time``, the number of ``rows`` and the
+    ``next_state``. A block of rows borrows one row from either side to see where runs open and close, and only
+    those rows go on.
+    """
+    size = TASK_ROWS.of(rows)
+    numbered = running_number(rows.select(*keys, time, "id", state), keys, [time, "id"], "_place")
+    lent = numbered.selectExpr("*", f"explode(sequence((_place - 1) DIV {size}, (_place + 1) DIV {size})) AS _block")
+    along = f"OVER (PARTITION BY {', '.join([*keys, '_block'])} ORDER BY _place)"
+    marked = lent.selectExpr(
+        "*", f"int(NOT {state} <=> lag({state}) {along}) AS _opens", f"lead({state}) {along} AS _next"
+    )
+    ends = checkpoint(
+        marked.where(f"_block = _place DIV {size} AND (_opens = 1 OR NOT {state} <=> _next)").drop("id", "_block")
+    )
+    return aggregate(
+        running_total(ends, keys, ["_place"], "_opens", "spell_no"),
+        [*keys, "spell_no", state],
+        f"min({time}) AS first_time",
+        f"max({time}) AS last_time",
+        "max(_place) - min(_place) + 1 AS rows",
+        f"max(nullif(_next, {state})) AS next_state",
+    )
+
+
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, count: int, name: str) -> DataFrame:
     """The first ``count`` points of each group, with their place from 1 in the int column ``name``."""
     if keys:

@@ -37,6 +37,18 @@ def scatter_views(
     return counted.selectExpr(*keys, *names, "label_no", "x_bin", "y_bin", "n")
 
 
+def measure_bins(
+    rows: DataFrame, keys: Sequence[str], x: str, measures: Sequence[str], widths: Mapping[str, float]
+) -> DataFrame:
+    """``(keys, measure, x_bin, y_bin, n)``: whole-number ``measures`` against ``x``, in bins of whole widths."""
+
+    def floor(column: str) -> str:
+        return f"{column} DIV {widths[column]} - int({column} % {widths[column]} < 0)"
+
+    dots = unpivot([f"{text(name)} AS measure", f"{floor(x)} AS x_bin", f"{floor(name)} AS y_bin"] for name in measures)
+    return aggregate(rows.selectExpr(*keys, dots), [*keys, "measure", "x_bin", "y_bin"], "count(1) AS n")
+
+
 def measure_series(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """``(keys, measure, n, min_value, mean_value, max_value)``. It works on streams too.
 

@@ -1,11 +1,12 @@
 """Loading, checking and merging of exports and collected readings."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airstrata.functions.calendar import whole_seconds
 from airstrata.functions.numbers import to_bigint
 from airstrata.functions.sql import aggregate, array, text
-from airstrata.operators.joins import join_lookup, measure
+from airstrata.operators.joins import join_lookup, measure_part
 from airstrata.session import side_by_side
 from airstrata.sources import exports
 from airstrata.sources.exports import IS_DATA_ROW, REQUIRED_COLUMNS
@@ -13,7 +14,7 @@ from airstrata.sources.readings import MEASURES, PASCALS_PER_HECTOPASCAL, invali
 from airstrata.sources.tables import read_table
 from airstrata.storage.checkpoints import checkpoint, checkpoint_and_measure
 from airstrata.storage.folders import Location, output_folder
-from airstrata.storage.tables import KeyedTable
+from airstrata.storage.tables import AppendTable, KeyedTable
 
 _REQUIRED = array(map(text, REQUIRED_COLUMNS))
 _HOLDS_PRESSURE = "contains(column_name, 'pressure')"
@@ -55,12 +56,15 @@ def rejected_rows(spark: SparkSession, source: str, output: str | None = None) -
     return (output_folder(spark, output, "rejected_rows") / "quarantine").save(rejected)
 
 
-def validate_exports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def validate_exports(
+    spark: SparkSession, source: str, output: str | None = None, *, log: str | None = None
+) -> DataFrame:
     """Tell for every delivered or logged file whether a strict load would accept it, and where it first fails.
 
-    Writes ``validation``.
+    ``log`` is the path of a delivery log, which adds the sender's file names and the files that never came.
+    A folder of tables uses its own. Writes ``validation``.
     """
-    checked = exports.check_rows(exports.split_lines(exports.read_lines(spark, data_dir)))
+    checked = exports.check_rows(exports.split_lines(exports.read_lines(spark, source)))
     invalid = f"{IS_DATA_ROW} AND reason IS NOT NULL"
     missing = (f"if(bool_or(array_contains(header, '{name}')), NULL, '{name}')" for name in REQUIRED_COLUMNS)
     files = aggregate(
@@ -71,7 +75,11 @@ def validate_exports(spark: SparkSession, data_dir: str, output: str | None = No
         f"min(id) FILTER (WHERE {invalid}) AS first_invalid_id",
         f"concat_ws(',', {', '.join(missing)}) AS missing_columns",
     )
-    report = files.join(read_table(spark, data_dir, "export_files"), "file_id", "full").selectExpr(
+    logged = exports.read_deliveries(spark, source, log)
+    named = files.selectExpr("*", "string(NULL) AS file_name") if logged is None else files.join(
+        logged, "file_id", "full"
+    )
+    report = named.selectExpr(
         "file_id",
         "file_name",
         "coalesce(data_rows, 0) AS data_rows",
@@ -108,39 +116,51 @@ def extra_column_values(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def merge_exports(spark: SparkSession, data_dir: str, output: str | None = None, *, batches: int = 2) -> DataFrame:
+def merge_exports(
+    spark: SparkSession, source: str, output: str | None = None, *, log: str | None = None, batches: int = 2
+) -> DataFrame:
     """Upsert the valid rows of logged exports into one table with a single row per station and time.
 
-    The latest delivery wins, then the highest file and row id. Deliveries are applied in ``batches``
-    spans of delivery time to the tables ``readings`` and ``quarantine``. Running the job again on
-    the same ``output`` adds new deliveries, and those applied before change nothing.
+    ``log`` is the path of the delivery log; a folder of tables uses its own. The latest delivery wins, then the
+    highest file and row id. Deliveries are applied in ``batches`` spans of delivery time to the tables
+    ``readings`` and ``quarantine``, and then entered in ``applied``. Running the job again on the same ``output``
+    parses and writes only the others, and one that is repeated after a stop changes nothing.
     """
-    folder = output_folder(spark, output, "merge_exports")
-    readings, quarantine = _merged_tables(folder)
-    log = measure(read_table(spark, data_dir, "export_files").drop("file_name"))
-    logged = join_lookup(exports.parse_exports(exports.read_lines(spark, data_dir)), log, ["file_id"])
-    moment = "timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', delivered_at)"
-    parsed, span = checkpoint_and_measure(
-        logged, first=f"coalesce(min({moment}), 0)", last=f"coalesce(max({moment}), 0)"
-    )
-    batch_of_row = f"({moment} - {span['first']}) * {batches} DIV {span['last'] - span['first'] + 1}"
-    for batch in range(batches):
-        _apply_deliveries(parsed.where(f"{batch_of_row} = {batch}"), readings, quarantine)
-    readings.compact()
+    if (deliveries := exports.read_deliveries(spark, source, log)) is None:
+        raise ValueError("merging needs a delivery log, which gives each file's station")
+    folder, file_id = output_folder(spark, output, "merge_exports"), f"file_id {dict(deliveries.dtypes)['file_id']}"
+    (readings, quarantine), applied = _merged_tables(folder, file_id), AppendTable(folder / "applied", file_id)
+    _, new, ids = measure_part(deliveries.join(applied.read(), "file_id", "left_anti"), "true", first="min(file_id)")
+    if new.count:
+        # Files are mostly numbered as they come, so this filter spares the scan the earlier ones.
+        lines = exports.read_lines(spark, source).where(F.col("file_id") >= ids["first"])
+        rows = exports.parse_exports(join_lookup(lines, new, ["file_id"], "left_semi"))
+        moment = "timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', delivered_at)"
+        parsed, span = checkpoint_and_measure(
+            join_lookup(
+                rows, new.select("* EXCEPT (file_name)"), ["file_id"]
+            ), first=f"min({moment})", last=f"max({moment})"
+        )
+        for batch in range(0 if span["first"] is None else batches):
+            own = parsed.where(
+                f"({moment} - {span['first']}) * {batches} DIV {span['last'] - span['first'] + 1} = {batch}"
+            )
+            _apply_deliveries(own, readings, quarantine)
+            applied.add(own.select("file_id").distinct())
     return readings.read().drop("delivered_at")
 
 
-def _merged_tables(folder: Location) -> tuple[KeyedTable, KeyedTable]:
+def _merged_tables(folder: Location, file_id: str) -> tuple[KeyedTable, KeyedTable]:
     readings = KeyedTable(
         folder / "readings",
-        """station_id bigint, ts timestamp_ntz, delivered_at timestamp_ntz, file_id bigint, id bigint,
+        f"""station_id bigint, ts timestamp_ntz, delivered_at timestamp_ntz, {file_id}, id bigint,
         temperature double, humidity double, pressure double, pm1 bigint, pm25 bigint, pm10 bigint""",
         keys=["station_id", "ts"],
         version=["delivered_at", "file_id", "id"],
     )
     quarantine = KeyedTable(
         folder / "quarantine",
-        "file_id bigint, id bigint, line_text string, reason string",
+        f"{file_id}, id bigint, line_text string, reason string",
         keys=["file_id", "id"],
         version=["line_text"],
     )

@@ -12,7 +12,9 @@ from airstrata.functions.sql import aggregate, array, elements, text
 from airstrata.operators import density_peaks as peaks
 from airstrata.operators import neighbors
 from airstrata.operators.joins import join_lookup, measure
+from airstrata.operators.reports import scatter_bins
 from airstrata.operators.scoring import gather_cells, score_clusters
+from airstrata.plans.reports import BIN_WIDTHS
 from airstrata.session import side_by_side
 from airstrata.sources.readings import DIMENSIONS, read_points
 from airstrata.sources.vectors import EMBEDDINGS, SURVEY_POINTS
@@ -40,6 +42,10 @@ def _inclusive_range(first: float, last: float, step: float) -> Sequence[float]:
     return [first + steps * step for steps in range(math.floor(round((last - first) / step, 9)) + 1)]
 
 
+def _number_type(values: Sequence[float]) -> str:
+    return "int" if all(value == int(value) for value in values) else "double"
+
+
 def local_density(spark: SparkSession, data_dir: str, *, cutoff: float = CUTOFF) -> DataFrame:
     """Count for every survey point the other points strictly closer than the cutoff."""
     counted = neighbors.count_neighbors(SURVEY_POINTS.read_points(spark, data_dir), cutoff)
@@ -133,9 +139,8 @@ def sweep_cutoffs(
     """
     cutoffs = _inclusive_range(first, last, step)
     graphs = peaks.decision_graphs(SURVEY_POINTS.read_points(spark, data_dir), cutoffs)
-    kind = "int" if all(cutoff == int(cutoff) for cutoff in cutoffs) else "double"
     return peaks.cut_by_rank(graphs.drop("delta"), clusters, ["cutoff"]).selectExpr(
-        f"{kind}(cutoff) AS cutoff", "id AS point_id", "rho", "is_center", "cluster"
+        f"{_number_type(cutoffs)}(cutoff) AS cutoff", "id AS point_id", "rho", "is_center", "cluster"
     )
 
 
@@ -155,13 +160,45 @@ def sweep_cluster_counts(
     return swept.withColumnRenamed("id", "point_id")
 
 
+def sweep_scatter_bins(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    cutoffs: Sequence[float] = (12, 18, 1),
+    counts: Sequence[int] = (1, 8, 1),
+    clusters: int = CLUSTERS,
+    cutoff: float = CUTOFF,
+) -> DataFrame:
+    """Count the survey points by cluster per bin of temperature and pm1, for every step of both sweeps.
+
+    ``cutoffs`` and ``counts`` each give a sweep's first value, last value and step. The sweep 'cutoff' looks for
+    ``clusters`` clusters, and the sweep 'clusters' uses ``cutoff``. Writes ``sweep_bins`` in folders by sweep and
+    setting.
+    """
+    swept, points = _inclusive_range(*cutoffs), SURVEY_POINTS.read_points(spark, data_dir)
+    graphs = peaks.decision_graphs(points, [*swept, cutoff]).drop("rho", "delta")
+    by_cutoff, by_count = side_by_side(
+        spark,
+        lambda: peaks.cut_by_rank(graphs.where(graphs["cutoff"].isin(swept)), clusters, ["cutoff"]),
+        lambda: peaks.cut_for_each_count(graphs.where(graphs["cutoff"] == cutoff), _inclusive_range(*counts)),
+    )
+    labels = by_cutoff.selectExpr("'cutoff' AS sweep", f"{_number_type(swept)}(cutoff) AS setting", "id", "cluster")
+    labels = labels.union(by_count.selectExpr("'clusters'", "k", "id", "cluster"))
+    plotted = labels.join(points.selectExpr("id", "features[2] AS x", "features[3] AS y"), "id")
+    bins = scatter_bins(
+        plotted, ["sweep", "setting", "cluster"], "x", "y", BIN_WIDTHS["temperature"], BIN_WIDTHS["pm1"]
+    )
+    return (output_folder(spark, output, "sweep_scatter_bins") / "sweep_bins").save(bins, ["sweep", "setting"])
+
+
 def score_cutoffs(
     spark: SparkSession,
     data_dir: str,
     *,
     first: float = 12,
     last: float = 18,
-    step: float = 3,
+    step: float = 1,
     clusters: int = CLUSTERS,
 ) -> DataFrame:
     """Tell for each cutoff how well the clusters recover the season in which the dated points were surveyed."""
@@ -264,7 +301,7 @@ def density_peaks_extend(
     nearest = neighbors.nearest_neighbors(new, old)
     old_labels = measure(old.selectExpr("id AS nearest_id", "cluster"))
     added = join_lookup(nearest, old_labels, ["nearest_id"], "left").join(points, "id")
-    table.append(len(table.batches()), added.selectExpr("id", "features", "cluster", "nearest_id", "distance"))
+    table.add(added.selectExpr("id", "features", "cluster", "nearest_id", "distance"))
     return table.read(table.batches()[1:]).selectExpr("id AS point_id", "nearest_id", "distance", "cluster")
 
 

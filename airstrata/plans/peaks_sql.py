@@ -89,10 +89,18 @@ spread AS (
     SELECT k, child.id, cluster FROM graph child JOIN spread ON child.parent_id = spread.id WHERE place > k)
 SELECT k, id AS point_id, cluster FROM graph CROSS JOIN counts LEFT JOIN spread USING (k, id)"""
 
-SCORES_BY_CUTOFF = _sweep_scores(f"FROM ({CLUSTERS_BY_CUTOFF}) WHERE cutoff IN (12, 15, 18)", "cutoff")
+SCORES_BY_CUTOFF = _sweep_scores(CLUSTERS_BY_CUTOFF, "cutoff")
 
 SCORES_BY_COUNT = _sweep_scores(CLUSTERS_BY_COUNT, "k")
 
+SWEEP_BINS = f"""
+SELECT sweep, setting, cluster, TRY_CAST(floor(features[3] / 2) AS BIGINT) AS x_bin,
+    TRY_CAST(floor(features[4] / 10) AS BIGINT) AS y_bin, count(*) AS n
+FROM (
+    SELECT 'cutoff' AS sweep, cutoff AS setting, point_id, cluster FROM ({CLUSTERS_BY_CUTOFF})
+    UNION ALL SELECT 'clusters', k, point_id, cluster FROM ({CLUSTERS_BY_COUNT}))
+JOIN survey_points USING (point_id) GROUP BY ALL"""
+
 CLUSTERS_BY_THRESHOLD = f"""{_BY_THRESHOLD}
 SELECT id AS point_id, CASE WHEN is_center THEN 'center' WHEN delta >= {MIN_DELTA} THEN 'outlier' ELSE 'member' END
     AS role, center_id, nullif(count(center_id) OVER (PARTITION BY center_id), 0) AS cluster_size

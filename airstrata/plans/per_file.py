@@ -4,7 +4,6 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airstrata.defaults import CLUSTERS, CUTOFF, SEED
 from airstrata.functions.calendar import SEASONS
@@ -15,20 +14,23 @@ from airstrata.operators.density_peaks import PeakRules, density_peaks
 from airstrata.operators.joins import Lookup, join_lookup, measure
 from airstrata.operators.kmeans import TOTAL_COST, fit_groups, model_centers
 from airstrata.operators.lloyd import STANDARD_UPDATES, UpdateRules
-from airstrata.operators.ordering import running_number
-from airstrata.operators.reports import measure_series, scatter_views
-from airstrata.operators.scoring import gather_cells, matched_class, rows_where, score_clusters
+from airstrata.operators.ordering import number_by_label
+from airstrata.operators.reports import measure_bins, measure_series, scatter_views
+from airstrata.operators.scoring import gather_cells, matched_class, rows_where, score_clusters, with_ari
 from airstrata.operators.starts import drawn_centers, feature_ranges, independent_draw, shared_draw
 from airstrata.plans.reports import BIN_WIDTHS, CLUSTER_VIEWS, SEASON_VIEWS
 from airstrata.session import side_by_side
 from airstrata.sources import exports
-from airstrata.sources.readings import DIMENSIONS, FEATURES, MEASURES
+from airstrata.sources.readings import DIMENSIONS, DUST, FEATURES, MEASURES
 from airstrata.storage.checkpoints import checkpoint
 from airstrata.storage.folders import Location, output_folder
 
 _FILE = ["file_id"]
 # The keys of the plot data for each value of the ``plots`` option.
-_PLOT_KEYS = {"pooled": [], "per_file": _FILE, "none": None}
+_PLOT_KEYS = {"per_file": _FILE, "pooled": [], "none": None}
+# What a stored listing shows of each reading.
+_VALUES = [*FEATURES, "day_of_year"]
+_PEAKS_METHOD = "'density_peaks' AS method"
 
 
 @dataclass(frozen=True)
@@ -48,6 +50,7 @@ class _Outputs:
         if (keys := _PLOT_KEYS[self.plots]) is not None:
             tables["plots/by_season"] = scatter_views(points, keys, SEASON_VIEWS, BIN_WIDTHS)
             tables["plots/by_day"] = measure_series(points, [*keys, "day_of_year"], MEASURES)
+            tables["plots/dust"] = measure_bins(points, keys, "day_of_year", DUST, BIN_WIDTHS)
         self.folder.write_tables(tables)
 
     def describe_clusters(self, matched: DataFrame, run_keys: Sequence[str], tables: Mapping[str, DataFrame]) -> None:
@@ -59,10 +62,10 @@ class _Outputs:
         self.folder.write_tables(tables)
 
     def list_points(self, matched: DataFrame, run_keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-        """Write and return the listing: each run's points by matched season and id, under a ``position``."""
-        rows = matched.selectExpr(*(name for name in columns if name != "position"))
-        listing = running_number(rows, [*_FILE, *run_keys], [F.asc_nulls_last("matched_season"), "id"], "position")
-        return (self.folder / "listing").save(listing.selectExpr(*columns))
+        """Write each run's points with their values, by matched season and id. Returns just the ``columns``."""
+        rows = matched.select(*(name for name in columns if name != "position"), *_VALUES)
+        listing = number_by_label(rows, [*_FILE, *run_keys], "matched_season", "position")
+        return (self.folder / "listing").save(listing.select(*columns, *_VALUES)).select(*columns)
 
 
 def density_peaks_job(
@@ -75,23 +78,23 @@ def density_peaks_job(
     count_self: bool = False,
     farthest_delta: bool = False,
     strict: bool = False,
-    plots: str = "pooled",
+    plots: str = "per_file",
 ) -> DataFrame:
     """Cluster each file by density peaks, match its clusters to seasons, score them and list its points.
 
     ``count_self`` and ``farthest_delta`` are the variants of ``PeakRules``. Writes ``listing``,
-    ``decision_graph``, ``scores``, ``quarantine``, and ``plots`` that are 'pooled' over the files,
-    'per_file' or 'none'.
+    ``decision_graph``, ``scores``, ``quarantine``, and ``plots`` that are 'per_file', 'pooled' over
+    the files or 'none'.
     """
     outputs, parsed = _Outputs(output_folder(spark, output, "density_peaks_job"), plots), _parse(spark, source, strict)
-    points = exports.valid_rows(parsed).selectExpr("file_id", "id", "season", "day_of_year", "features")
+    points = exports.valid_rows(parsed).select("file_id", "id", "season", *_VALUES, "features")
     labeled, _ = side_by_side(
         spark,
         lambda: checkpoint(density_peaks(points, cutoff, clusters, _FILE, PeakRules(count_self, farthest_delta))),
         lambda: outputs.describe_input(parsed),
     )
-    scores = measure(score_clusters(gather_cells(labeled, _FILE, "cluster", "season"), SEASONS))
-    matched = _match_seasons(join_lookup(labeled.selectExpr("*", *unpack_vector("features", FEATURES)), scores, _FILE))
+    scores = _score_files(labeled)
+    matched = _match_seasons(join_lookup(labeled, scores, _FILE))
     graph = ["rho", "delta", "parent_id", "is_center"]
     listed = ["file_id", "id", "season", *graph, "cluster", "matched_season", "ari", "position"]
     tables = {"decision_graph": labeled.selectExpr("file_id", "id", *graph, "gamma"), "scores": scores.rows}
@@ -128,13 +131,13 @@ def kmeans_job(
     moving_features: Sequence[str] = FEATURES,
     sequential: bool = False,
     strict: bool = False,
-    plots: str = "pooled",
+    plots: str = "per_file",
 ) -> DataFrame:
     """Cluster each file by k-means under each metric, match the clusters to seasons, score them and list the points.
 
     Only the ``moving_features`` of a centre move, and with ``sequential`` centres move one at a time.
     Writes ``listing``, the starting and final ``centers``, ``scores``, ``quarantine``, and ``plots``
-    that are 'pooled' over the files, 'per_file' or 'none'.
+    that are 'per_file', 'pooled' over the files or 'none'.
     """
     chosen = [as_metric(metric) for metric in metrics]
     rules = UpdateRules(moving=tuple(map(FEATURES.index, moving_features)), sequential=sequential)
@@ -177,12 +180,101 @@ def compare_methods(
         lambda: density_peaks(points, cutoff, clusters, _FILE),
         lambda: _fit_files(points, clusters, list(NAMED_METRICS.values()), seed, STANDARD_UPDATES),
     )
-    by_peaks = gather_cells(labeled, _FILE, "cluster", "season").selectExpr("file_id", "'density_peaks'", "cells")
+    by_peaks = gather_cells(labeled, _FILE, "cluster", "season").selectExpr("file_id", _PEAKS_METHOD, "cells")
     scores = score_clusters(models.selectExpr("file_id", "metric AS method", "cells").union(by_peaks), SEASONS)
     place = "rank() OVER (PARTITION BY file_id ORDER BY ari DESC) AS place"
     return scores.selectExpr("file_id", "method", "points", "clusters", "unassigned", "correct", "ari", place)
 
 
+def readings_listing(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    clusters: int = CLUSTERS,
+    cutoff: float = CUTOFF,
+    seed: int = SEED,
+) -> DataFrame:
+    """List every file's readings, cluster by cluster, under density peaks and k-means with each of four metrics.
+
+    Each reading shows its values beside the season matched to its cluster. Writes ``listing`` in folders by
+    method, sorted by file and position, and ``quarantine``.
+    """
+    folder, parsed = output_folder(spark, output, "readings_listing"), _parse(spark, source)
+    points = exports.valid_rows(parsed).select("file_id", "id", "season", *_VALUES, "features")
+    metrics, shown = list(NAMED_METRICS.values()), ["matched_season", *_VALUES]
+
+    def by_peaks() -> DataFrame:
+        labeled = checkpoint(density_peaks(points, cutoff, clusters, _FILE))
+        matched = _match_seasons(join_lookup(labeled, _score_files(labeled), _FILE))
+        return matched.selectExpr("file_id", _PEAKS_METHOD, "id", *shown, "rho", "delta", "parent_id")
+
+    def by_kmeans() -> DataFrame:
+        models = measure(score_clusters(_fit_files(points, clusters, metrics, seed, STANDARD_UPDATES), SEASONS))
+        return _match_seasons(_label(points, models, clusters, metrics)).selectExpr(
+            "file_id", "metric AS method", "id", *shown
+        )
+
+    peaks, means, _ = side_by_side(spark, by_peaks, by_kmeans, lambda: _Outputs(folder, "none").describe_input(parsed))
+    both = peaks.unionByName(means, allowMissingColumns=True)
+    listing = number_by_label(both, ["file_id", "method"], "matched_season", "position").select(
+        "file_id", "method", "id", "position", *shown, "rho", "delta", "parent_id"
+    )
+    return (folder / "listing").save(listing.sortWithinPartitions("method", "file_id", "position"), ["method"])
+
+
+def dust_scatter_bins(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Count each file's readings per week of the year and per 10 µg/m³ of pm1, pm25 and pm10.
+
+    Writes ``dust_bins`` in folders by measure, sorted by file.
+    """
+    points = exports.valid_rows(exports.parse_exports(exports.read_lines(spark, source)))
+    bins = measure_bins(points, _FILE, "day_of_year", DUST, BIN_WIDTHS).sortWithinPartitions("measure", "file_id")
+    return (output_folder(spark, output, "dust_scatter_bins") / "dust_bins").save(bins, ["measure"])
+
+
+def density_peaks_stability(
+    spark: SparkSession, source: str, *, folds: int = 5, clusters: int = CLUSTERS, cutoff: float = CUTOFF
+) -> DataFrame:
+    """Test whether each file's clusters can be trusted, by clustering it again with each fold of its rows left out.
+
+    A row's fold is its number modulo ``folds``. Each rerun is compared, over the rows that it kept, with the full
+    run (``same_centers``, ``ari``) and with the seasons (``season_ari``).
+    """
+    if folds < 2:
+        raise ValueError(f"at least two folds are needed, not {folds}")
+    points, keys = exports.valid_rows(_parse(spark, source)), ["file_id", "fold"]
+    # The fold numbered ``folds`` leaves nothing out, so the full run shares the work of the reruns.
+    runs = points.selectExpr("file_id", "id", "season", "features", f"explode(sequence(0, {folds})) AS fold")
+    labeled = density_peaks(runs.where(f"id % {folds} != fold"), cutoff, clusters, keys)
+    full = f"max(if(fold = {folds}, struct(cluster, is_center), NULL)) OVER (PARTITION BY file_id, id) AS full"
+    cells = aggregate(
+        labeled.selectExpr("*", full).where(f"fold < {folds}"),
+        [*keys, "cluster", "full.cluster AS full_cluster", "season"],
+        "count(1) AS n",
+        "count_if(is_center AND full.is_center) AS centers",
+    )
+    against = unpivot([f"{name == 'season'} AS by_season", f"{name} AS truth"] for name in ("full_cluster", "season"))
+    paired = aggregate(
+        cells.selectExpr("*", against),
+        [*keys, "by_season", "cluster", "truth"],
+        "sum(n) AS n",
+        "sum(centers) AS centers",
+    )
+    gathered = aggregate(
+        paired, [*keys, "by_season"], "collect_list(struct(cluster, truth, n)) AS cells", "sum(centers) AS centers"
+    )
+    return aggregate(
+        with_ari(gathered),
+        keys,
+        "max(points) AS points",
+        "int(max(centers)) AS same_centers",
+        f"max({rows_where('cell.cluster IS NULL')}) AS unassigned",
+        "max(ari) FILTER (WHERE NOT by_season) AS ari",
+        "max(ari) FILTER (WHERE by_season) AS season_ari",
+    )
+
+
 def kmeans_random_restarts(
     spark: SparkSession,
     source: str,
@@ -219,6 +311,10 @@ def _parse(spark: SparkSession, source: str, strict: bool = False) -> DataFrame:
     return parsed
 
 
+def _score_files(labeled: DataFrame) -> Lookup:
+    return measure(score_clusters(gather_cells(labeled, _FILE, "cluster", "season"), SEASONS))
+
+
 def _shared_starts(points: DataFrame, clusters: int, seed: int) -> DataFrame:
     start = drawn_centers(clusters, FEATURES, shared_draw(seed))
     return feature_ranges(points, _FILE, DIMENSIONS).selectExpr("file_id", f"{start} AS start")

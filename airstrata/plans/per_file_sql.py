@@ -54,3 +54,30 @@ SELECT *, CAST(rank() OVER (PARTITION BY file_id ORDER BY ari DESC) AS INT) AS p
         SELECT file_id, 'density_peaks' AS method, season, cluster, matched_season, ari FROM ({DENSITY_PEAKS_LISTING})
         UNION ALL SELECT file_id, metric, season, cluster, matched_season, ari FROM ({KMEANS_LISTING}))
     GROUP BY ALL)"""
+
+READINGS_LISTING = f"""WITH RECURSIVE {EXPORT_CTES}
+SELECT file_id, method, id, position, matched_season, temperature, humidity, pressure, pm1, day_of_year,
+    rho, delta, parent_id
+FROM (
+    SELECT 'density_peaks' AS method, * FROM ({DENSITY_PEAKS_LISTING})
+    UNION ALL BY NAME SELECT metric AS method, * FROM ({KMEANS_LISTING}))
+JOIN loaded USING (file_id, id)"""
+
+DUST_BINS = f"""WITH RECURSIVE {EXPORT_CTES}
+SELECT file_id, measure, CAST(day_of_year // 7 AS BIGINT) AS x_bin,
+    value // 10 - CAST(value % 10 < 0 AS INT) AS y_bin, count(*) AS n
+FROM (SELECT *, unnest(['pm1', 'pm25', 'pm10']) AS measure, unnest([pm1, pm25, pm10]) AS value FROM loaded)
+GROUP BY ALL"""
+
+FOLD_STABILITY = f"""WITH RECURSIVE {EXPORT_CTES},
+runs AS MATERIALIZED (
+    SELECT dense_rank() OVER (ORDER BY file_id, range) AS grp, file_id, CAST(range AS INT) AS fold, id, season, features
+    FROM loaded, range(6) WHERE id % 5 != range),
+{peak_ctes("runs")},
+compared AS MATERIALIZED (
+    SELECT rerun.*, whole.cluster AS full_cluster, rerun.is_center AND whole.is_center AS center_in_both
+    FROM clustered rerun JOIN clustered whole USING (file_id, id) WHERE whole.fold = 5 AND rerun.fold < 5)
+SELECT file_id, fold, count(*) AS points, CAST(count(*) FILTER (WHERE center_in_both) AS INT) AS same_centers,
+    count(*) - count(cluster) AS unassigned, with_full.ari AS ari, with_season.ari AS season_ari
+FROM compared JOIN {agreement("compared", "file_id, fold", "cluster", "full_cluster")} with_full USING (file_id, fold)
+JOIN {agreement("compared", "file_id, fold", "cluster", "season")} with_season USING (file_id, fold) GROUP BY ALL"""

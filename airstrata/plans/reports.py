@@ -1,13 +1,14 @@
-"""Tables to plot from: scatter views and daily series."""
+"""Tables to plot from: scatter views, daily series and timelines."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airstrata.operators import reports
-from airstrata.operators.centers import nearest_fixed_cluster
+from airstrata.operators.centers import assign_nearest, nearest_fixed_cluster
+from airstrata.operators.ordering import spells
 from airstrata.operators.reports import View
-from airstrata.sources.center_sets import SEASON_CENTERS
+from airstrata.sources.center_sets import SEASON_CENTERS, read_centers
 from airstrata.sources.labelings import read_labeled_points
-from airstrata.sources.readings import MEASURES, read_points
+from airstrata.sources.readings import DIMENSIONS, MEASURES, read_points
 from airstrata.storage.folders import output_folder
 
 # The standard scatter plots, coloured by the true season and by the cluster found.
@@ -24,7 +25,7 @@ CLUSTER_VIEWS = (
     View("cluster", "day_of_year", "pm1"),
     View("cluster", "temperature", "pm1"),
 )
-BIN_WIDTHS = {"temperature": 2, "humidity": 5, "pressure": 2, "pm1": 10, "day_of_year": 7}
+BIN_WIDTHS = {"temperature": 2, "humidity": 5, "pressure": 2, "pm1": 10, "pm25": 10, "pm10": 10, "day_of_year": 7}
 
 
 def scatter_bins(
@@ -55,3 +56,19 @@ def daily_series(spark: SparkSession, data_dir: str, output: str | None = None)
     """Follow the six measures over the days of the year, all stations and years pooled. Writes ``daily_series``."""
     series = reports.measure_series(read_points(spark, data_dir), ["day_of_year"], MEASURES)
     return (output_folder(spark, output, "daily_series") / "daily_series").save(series)
+
+
+def cluster_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each station's timeline: when it entered a cluster, how long it stayed, and which cluster came next.
+
+    A reading belongs to the nearest centre of each set in use. Only a change of cluster ends a spell, never a gap
+    in time or an invalid reading.
+    """
+    points = read_points(spark, data_dir).select("id", "station_id", "ts", "features")
+    assigned = assign_nearest(points, read_centers(spark, data_dir, only_in_use=True), DIMENSIONS, ["set_id"])
+    found = spells(
+        assigned.selectExpr("*", "nearest.cluster AS cluster_no"), ["set_id", "station_id"], "ts", "cluster_no"
+    )
+    return found.withColumnsRenamed(
+        {"first_time": "first_ts", "last_time": "last_ts", "rows": "points", "next_state": "next_cluster"}
+    )

@@ -1,6 +1,6 @@
 """The plot tables stated plainly in DuckDB SQL, as a cross-check on the Spark jobs."""
 
-from airstrata.plans.distances_sql import SEASON_START, distance
+from airstrata.plans.distances_sql import SEASON_START, assigned_ctes, distance
 from airstrata.plans.evaluation_sql import LABEL_CTES
 from airstrata.plans.ingest_sql import READING_CTES
 from airstrata.plans.reports import BIN_WIDTHS, CLUSTER_VIEWS, SEASON_VIEWS
@@ -36,3 +36,13 @@ labeled AS (
         list_position(distances, list_min(distances)) AS cluster
     FROM readings)
 {_VIEWS}"""
+
+CLUSTER_SPELLS = f"""WITH {assigned_ctes()},
+changes AS (
+    SELECT *, cluster_no IS DISTINCT FROM lag(cluster_no) OVER (PARTITION BY set_id, station_id ORDER BY ts, id)
+        AS opens
+    FROM assigned),
+numbered AS (SELECT *, count_if(opens) OVER (PARTITION BY set_id, station_id ORDER BY ts, id) AS spell FROM changes)
+SELECT set_id, station_id, CAST(spell AS BIGINT) AS spell_no, cluster_no, min(ts) AS first_ts, max(ts) AS last_ts,
+    count(*) AS points, lead(cluster_no) OVER (PARTITION BY set_id, station_id ORDER BY spell) AS next_cluster
+FROM numbered GROUP BY set_id, station_id, spell, cluster_no"""

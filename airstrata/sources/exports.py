@@ -12,7 +12,7 @@ from airstrata.functions.delimited import named_cell, names_backwards, split_cel
 from airstrata.functions.numbers import fits_bigint, is_finite, parse_decimal
 from airstrata.functions.sql import aggregate, text, unpivot
 from airstrata.sources.readings import DUST, MEASURES, WEATHER, first_failure, normalize
-from airstrata.sources.tables import read_table, table_path
+from airstrata.sources.tables import SCHEMAS, read_table, table_path
 from airstrata.storage.folders import Location
 
 REQUIRED_COLUMNS = ("time", *MEASURES)
@@ -39,11 +39,35 @@ def read_lines(spark: SparkSession, source: str) -> DataFrame:
     ``source`` is a folder of tables that holds ``export_lines``, or else a delimited file, a folder
     of them or a glob. Files are identified by their path.
     """
-    if Location(spark, table_path(source, "export_lines")).exists():
+    if _holds_tables(spark, source):
         return lines_of_table(read_table(spark, source, "export_lines"))
     return lines_of_text(spark.read.text(str(source), recursiveFileLookup=True).selectExpr(*TEXT_COLUMNS))
 
 
+def _holds_tables(spark: SparkSession, source: str) -> bool:
+    return Location(spark, table_path(source, "export_lines")).exists()
+
+
+def read_deliveries(spark: SparkSession, source: str, log: str | None) -> DataFrame | None:
+    """The delivery log, under the file ids of ``read_lines``, or None if there is none.
+
+    ``log`` is the path of a table like ``export_files``; a folder of tables has its own. Delimited files are
+    matched to the latest entry with their name, and a logged file that is missing has that name as its id.
+    """
+    if _holds_tables(spark, source):
+        stored = Location(spark, str(log or table_path(source, "export_files")))
+        return stored.read_table(SCHEMAS["export_files"]) if log or stored.exists() else None
+    if log is None:
+        return None
+    logged = Location(spark, str(log)).read_table(SCHEMAS["export_files"])
+    latest = aggregate(logged, ["file_name"], "max(struct(delivered_at, station_id)) AS entry")
+    files = spark.read.load(str(source), format="binaryFile", recursiveFileLookup=True)
+    named = files.selectExpr("_metadata.file_path AS file_id", "substring_index(path, '/', -1) AS file_name")
+    return latest.join(named, "file_name", "left").selectExpr(
+        "coalesce(file_id, file_name) AS file_id", "file_name", "entry.*"
+    )
+
+
 def lines_of_table(export_lines: DataFrame) -> DataFrame:
     """The lines of a table ``(file_id, byte_offset, line_text)``."""
     return export_lines.selectExpr(

@@ -36,7 +36,7 @@ def test_the_density_peaks_job_writes_all_its_tables(run):
     assert_same_rows(centers.select("id", "rho"), [(1, 3), (4, 3), (7, 3), (10, 3)])
     plots = output / "plots"
     totals = {name: (plots / name).read_table().selectExpr("sum(n)").first()[0] for name in plots.names()}
-    assert totals == {"by_season": 4 * 12, "by_cluster": 5 * 12, "by_day": 6 * 12}
+    assert totals == {"by_season": 4 * 12, "by_cluster": 5 * 12, "by_day": 6 * 12, "dust": 3 * 12}
 
 
 def test_the_kmeans_job_takes_metrics_clusters_and_seed(run):

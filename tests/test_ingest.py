@@ -6,6 +6,7 @@ from datetime import date, datetime
 import pytest
 
 from airstrata.plans import ingest
+from airstrata.sources import exports
 from airstrata.sources.exports import InvalidRowError
 from tests.tables import assert_same_rows, export_line_rows, rows_of, write_table
 
@@ -100,3 +101,39 @@ def test_deliveries_merge_in_any_order_and_any_number_of_times(spark, tmp_path):
     assert_same_rows(
         merged.selectExpr("hour(ts)", "file_id", "temperature"), [(1, 2, 21.0), (2, 1, 10.0), (3, 1, 10.0)]
     )
+
+
+def write_files_and_log(folder, files, logged):
+    (folder / "exports").mkdir(exist_ok=True)
+    for name, lines in files.items():
+        (folder / "exports" / name).write_text("\n".join(lines))
+    write_table(
+        folder, "export_files", [(day, 5, name, datetime(2023, 2, day)) for day, name in enumerate(logged, start=1)]
+    )
+    return str(folder / "exports"), str(folder / "export_files.parquet")
+
+
+def test_delimited_files_are_validated_with_or_without_a_log(spark, tmp_path):
+    files, log = write_files_and_log(tmp_path, {"good one": MIXED_FILE[:3], "bad": MIXED_FILE}, ["good one", "missing"])
+    columns = ["file_name", "data_rows", "first_invalid_id", "accepted"]
+    assert_same_rows(
+        ingest.validate_exports(spark, files).select(columns), [(None, 2, None, True), (None, 7, 2, False)]
+    )
+    assert_same_rows(
+        ingest.validate_exports(spark, files, log=log).select(columns),
+        [("good one", 2, None, True), (None, 7, 2, False), ("missing", 0, None, False)],
+    )
+
+
+def test_a_repeated_merge_parses_and_writes_only_the_new_delivery(spark, tmp_path, monkeypatch):
+    lines = {name: [HEADER, f"2023-01-01T{hour}:00:00;1;50;100000;1;2;3", "bad"] for hour, name in enumerate("acb")}
+    files, log = write_files_and_log(tmp_path, lines, "ac")
+    assert ingest.merge_exports(spark, files, tmp_path / "store", log=log).count() == 2
+    parsed, parse = [], exports.parse_exports
+    monkeypatch.setattr(exports, "parse_exports", lambda given: parsed.append(given.count()) or parse(given))
+    write_files_and_log(tmp_path, {}, "acb")
+    for _ in range(2):
+        assert ingest.merge_exports(spark, files, tmp_path / "store", log=log).count() == 3
+    assert parsed == [len(lines["b"])]
+    for table in ("readings", "quarantine"):
+        assert spark.read.parquet(str(tmp_path / "store" / table), recursiveFileLookup=True).count() == 3

@@ -2,14 +2,21 @@
 
 import random
 import statistics
-from itertools import product
+from itertools import accumulate, groupby, product
 
 import pytest
 from pyspark.sql import functions as F
 
 from airstrata import limits
 from airstrata.operators.joins import join_lookup, measure, pair_with
-from airstrata.operators.ordering import describe_values, running_number, top_rows
+from airstrata.operators.ordering import (
+    describe_values,
+    number_by_label,
+    running_number,
+    running_total,
+    spells,
+    top_rows,
+)
 from tests.tables import assert_same_rows, frame
 
 GROUPS = ("hot", None, "pair", "lone")
@@ -83,3 +90,25 @@ def test_medians_are_exact_across_ranges(either_limits, table, rows):
     summaries = (len, min, statistics.fmean, statistics.median, max)
     expected = [(group, *(summary(own) for summary in summaries)) for group, own in values.items()]
     assert_same_rows(describe_values(table, ["name"], "value"), expected)
+
+
+def test_running_totals_and_label_order_cross_ranges_and_blocks(table, rows, either_limits):
+    labeled = table.selectExpr("*", "nullif(int(value) % 3, 2) AS label")
+    expected = []
+    for group in GROUPS:
+        own = [row for row in rows if row[0] == group]
+        place = {row: at for at, row in enumerate(sorted(own, key=lambda row: row[2] % 3), start=1)}
+        expected += [(row[1], total, place[row]) for row, total in zip(own, accumulate(row[2] for row in own))]
+    summed = running_total(labeled, ["name"], ["id"], "value", "total")
+    assert_same_rows(number_by_label(summed, ["name"], "label", "place").select("id", "total", "place"), expected)
+
+
+def test_spells_run_on_across_blocks(table, rows, either_limits):
+    expected = []
+    for group in GROUPS:
+        own = (row for row in rows if row[0] == group)
+        runs = [(state, [row[1] // 2 for row in run]) for state, run in groupby(own, lambda row: int(row[2] < 5))]
+        for number, ((state, times), (after, _)) in enumerate(zip(runs, [*runs[1:], (None, [])]), start=1):
+            expected.append((group, number, state, times[0], times[-1], len(times), after))
+    timed = table.selectExpr("*", "id DIV 2 AS moment", "int(value < 5) AS state")
+    assert_same_rows(spells(timed, ["name"], "moment", "state"), expected)
