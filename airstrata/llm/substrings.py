@@ -1,7 +1,7 @@
 """Removing passages that an earlier document already holds, with a count-min sketch as a prefilter.
 
 Most windows of words occur once, and grouping them all would shuffle many times the corpus. So a count-min
-sketch (Cormode and Muthukrishnan, 2005) first counts them at about three bytes each. It never underestimates,
+sketch (Cormode and Muthukrishnan, 2005) first counts them at four to eight bytes each. It never underestimates,
 so a window that it counts once is unique. Only the others are grouped, by a SHA-256 digest of their words.
 
 Documents are dealt into *blocks* and the range of window hashes is cut into *shards*. Both have a fixed size and
@@ -14,18 +14,21 @@ grow in number with the corpus, so the sketch never fills up, and it is neither
 5. Each block cuts the words of its losing windows.
 
 A block sends a window once however often it holds it, so even a passage that every document shares is harmless.
+What a block has for a shard travels as one row. These rows get shorter as shards multiply, down to one window,
+so they are made and read as whole columns.
 """
 
 import hashlib
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from airstrata.llm.arrays import is_first, mix, ranges
 from airstrata.llm.documents import distinct_texts
@@ -39,50 +42,79 @@ _LARGEST = np.iinfo(np.int64).max
 _LOST = -1
 _TO_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 
-# The messages between blocks and shards. All columns but these two are packed arrays.
-_ADDRESS = ("block", "shard")
-_SKETCH = ("counters", "twice")
-_ESTIMATES = ("repeated",)
-_CLAIMS = ("starts", "digests", "doc_ids", "leaders")
-_LOSSES = ("starts", "leaders")
+# Counter numbers must fit the two 15-bit halves of ``_encode``, beside a flag.
+_LARGEST_BLOCK_BYTES = 64 << 20
+
+# A message between a block and a shard. A ``memo`` is one that a block sends itself, for the last step.
+_MESSAGE = "block int, shard int, memo boolean, content binary"
+_CLAIM = np.dtype([("digest", "V16"), ("doc_id", "<i8")])
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 _RESULT = """doc_id bigint, n_words bigint, n_removed bigint,
     removed array<struct<start: bigint, end: bigint>>, text binary"""
 
 
-def _schema(fields: Iterable[str]) -> str:
-    return ", ".join([*(f"{name} int" for name in _ADDRESS), *(f"{name} binary" for name in fields)])
+def _binary(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """An array cut into values of the given numbers of items."""
+    offsets = np.cumulative_sum(lengths * data.itemsize, dtype=np.int32, include_initial=True)
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(data.tobytes())])
+
+
+def _run_lengths(ordered: np.ndarray) -> np.ndarray:
+    return np.diff(np.flatnonzero(is_first(ordered)), append=len(ordered))
+
+
+def _ask(block: int, shards: np.ndarray, items: np.ndarray, memo: bool = False) -> pa.Table:
+    """A block's messages: one to each of the ascending ``shards``, with its ``items``."""
+    first = is_first(shards)
+    contents = _binary(items, _run_lengths(shards))
+    address = {"block": np.full(len(contents), block, np.int32), "shard": shards[first].astype(np.int32)}
+    return pa.table(address | {"memo": np.full(len(contents), memo), "content": contents})
 
 
-def _messages(rows: Iterable[dict], fields: Iterable[str]) -> pa.Table:
-    schema = pa.schema([*((name, pa.int32()) for name in _ADDRESS), *((name, pa.binary()) for name in fields)])
-    return pa.Table.from_pylist(list(rows), schema)
+def _items(messages: pa.Table, dtype: np.dtype | str) -> tuple[np.ndarray, np.ndarray]:
+    """The items of all messages, end to end, and how many each has."""
+    contents = messages["content"].combine_chunks()
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(contents)], contents), b"")[0].as_py()
+    return np.frombuffer(joined, dtype), pc.binary_length(contents).to_numpy() // np.dtype(dtype).itemsize
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """Compress mostly ascending numbers: their differences, byte by byte."""
-    steps = np.diff(numbers.astype("<i8"), prepend=0)
-    return zstandard.compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+def _bit_places(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where bits stand if each run of ``counts`` starts a new byte, and the bytes of each run."""
+    lengths = (counts + 7) // 8
+    return ranges(8 * (np.cumsum(lengths) - lengths), counts), lengths
 
 
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return np.frombuffer(planes.T.tobytes(), "<i8").cumsum()
+def _answer(messages: pa.Table, counts: np.ndarray, flags: np.ndarray) -> pa.Table:
+    """The replies to messages with ``counts`` questions each: one bit per question."""
+    places, lengths = _bit_places(counts)
+    bits = np.zeros(8 * lengths.sum(), bool)
+    bits[places] = flags
+    return messages.drop_columns("content").append_column("content", _binary(np.packbits(bits), lengths))
 
 
-def _flags(packed: bytes, count: int) -> np.ndarray:
-    return np.unpackbits(np.frombuffer(packed, np.uint8), count=count).view(bool)
+def _flags(replies: pa.Table, shards: np.ndarray) -> np.ndarray:
+    """The answer to each question that a block has put to the ascending ``shards``."""
+    packed, _ = _items(replies.sort_by("shard"), "u1")
+    return np.unpackbits(packed).view(bool)[_bit_places(_run_lengths(shards))[0]]
 
 
-def _runs(ordered: np.ndarray) -> Iterator[tuple[int, slice]]:
-    """Each distinct value with the slice that holds it."""
-    bounds = [*np.flatnonzero(is_first(ordered)).tolist(), len(ordered)]
-    return ((int(ordered[first]), slice(first, last)) for first, last in pairwise(bounds))
+def _encode(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of up to 30 bits as one or two 16-bit units each, and which of the two. A top bit says: one more."""
+    long = numbers >= 1 << 15
+    units = np.stack([numbers & 0x7FFF | long << 15, numbers >> 15], axis=1, dtype="<u2", casting="unsafe")
+    return units[np.stack([np.ones_like(long), long], axis=1)], 1 + long
 
 
-def _smallest_by_digest(digests: bytes, values: np.ndarray) -> np.ndarray:
+def _decode(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of ``_encode``, and whether each unit begins one."""
+    long = units >= 1 << 15
+    begins = ~np.roll(long, 1)
+    return (units & 0x7FFF | (np.roll(units, -1) * long).astype(np.int32) << 15)[begins], begins
+
+
+def _smallest_by_digest(digests: np.ndarray, values: np.ndarray) -> np.ndarray:
     """For each value, the smallest of those that have the same 16-byte digest."""
-    keys = pa.Array.from_buffers(pa.binary(16), len(values), [None, pa.py_buffer(digests)])
+    keys = pa.Array.from_buffers(pa.binary(16), len(values), [None, pa.py_buffer(digests.tobytes())])
     groups, smallest = keys.dictionary_encode().indices.to_numpy(), np.full(len(values), _LARGEST)
     np.minimum.at(smallest, groups, values)
     return smallest[groups]
@@ -95,7 +127,7 @@ def _in_order(docs: pa.Table) -> pa.Table:
 
 @dataclass(frozen=True)
 class Sketch:
-    """Steps 1 to 3, on ``shards`` sketches of ``_SKETCH_ROWS`` rows of ``width`` counters that stop at two."""
+    """Steps 1 to 3, on ``shards`` sketches of ``_SKETCH_ROWS`` rows of ``width`` counters."""
 
     window: int
     shards: int
@@ -118,96 +150,85 @@ class Sketch:
         ).view(np.int64)
 
     def build(self, docs: pa.Table) -> pa.Table:
-        """The counters that a block raises, and whether it raises them twice."""
+        """The counters that a block raises, each as its distance from the last, with a bit for twice or more."""
         _, counters = self.counters(Words.of(docs["text"].to_pylist()))
-        ordered, block = np.sort(counters, axis=None), docs["block"][0].as_py()
+        ordered = np.sort(counters, axis=None)
         first = is_first(ordered)
-        raised, twice = ordered[first], ~np.roll(first, -1)[first]
-        parts = (
-            {
-                "block": block,
-                "shard": shard,
-                "counters": _pack(raised[run] % self.size),
-                "twice": np.packbits(twice[run]).tobytes(),
-            }
-            for shard, run in _runs(raised // self.size)
-        )
-        return _messages(parts, _SKETCH)
+        shards, raised = np.divmod(ordered[first], self.size)
+        steps = np.where(is_first(shards), raised, np.diff(raised, prepend=0))
+        units, lengths = _encode(2 * steps + ~np.roll(first, -1)[first])
+        return _ask(docs["block"][0].as_py(), shards.repeat(lengths), units)
 
     def merge(self, parts: pa.Table) -> pa.Table:
-        """Add up the parts of one shard, and answer each with a bit for every counter that it raised."""
-        parts, counts = parts.to_pylist(), np.zeros(self.size, np.uint8)
-        raised = [_unpack(part["counters"]) for part in parts]
-        for part, counters in zip(parts, raised):
-            counts[counters] = np.minimum(counts[counters] + 1 + _flags(part["twice"], len(counters)), 2)
-        answers = (part | {"repeated": np.packbits(counts[own] > 1).tobytes()} for part, own in zip(parts, raised))
-        return _messages(answers, _ESTIMATES)
+        """Add up the parts of one shard, and tell each which of its counters reached two."""
+        units, lengths = _items(parts, "<u2")
+        numbers, begins = _decode(units)
+        counts = np.add.reduceat(begins, np.cumsum(lengths) - lengths)
+        raised = np.cumulative_sum(numbers >> 1, dtype=np.int64, include_initial=True)
+        raised = raised[1:] - raised[np.cumsum(counts) - counts].repeat(counts)
+        sketch = np.zeros(self.size, np.uint32)
+        np.add.at(sketch, raised, 1 + numbers.view(np.uint32) % 2)
+        return _answer(parts, counts, sketch[raised] > 1)
 
     def suspects(self, words: Words, estimates: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The start and the shard of each window whose counters all reached two."""
         starts, counters = self.counters(words)
         raised, positions = np.unique(counters, return_inverse=True)
-        answers = dict(zip(estimates["shard"].to_pylist(), estimates["repeated"].to_pylist()))
-        repeated = np.zeros(len(raised), bool)
-        for shard, run in _runs(raised // self.size):
-            repeated[run] = _flags(answers[shard], run.stop - run.start)
-        suspect = repeated[positions].all(axis=0)
+        suspect = _flags(estimates, raised // self.size)[positions].all(axis=0)
         return starts[suspect], counters[0, suspect] // self.size
 
     def claim(self, docs: pa.Table, estimates: pa.Table) -> pa.Table:
-        """Claim each distinct suspect by its first occurrence. A last message lists the others with their leaders."""
+        """Claim each distinct suspect by its first occurrence, its *leader*, and note all suspects in a memo."""
         docs, block = _in_order(docs), docs["block"][0].as_py()
         spaced = (text.translate(_TO_SPACES) for text in docs["text"].to_pylist())
         words = Words.of([b" ".join(text.split()) if b"  " in text else text for text in spaced])
         starts, shards = self.suspects(words, estimates)
-        digests = bytearray()
-        for first, last in zip(words.starts[starts].tolist(), words.ends[starts + self.window - 1].tolist()):
-            digests += hashlib.sha256(words.data[first:last]).digest()[:16]
-
+        stretches = zip(words.starts[starts].tolist(), words.ends[starts + self.window - 1].tolist())
         doc_ids = docs["doc_id"].fill_null(_LARGEST).to_numpy().repeat(np.diff(words.bounds))
-        leaders = _smallest_by_digest(digests, starts)
-        leading, following = np.flatnonzero(leaders == starts), leaders != starts
-        leading = leading[np.argsort(shards[leading], kind="stable")]
-        claims = [
-            {
-                "shard": shard,
-                "starts": _pack(starts[leading[run]]),
-                "digests": np.frombuffer(digests, "V16")[leading[run]].tobytes(),
-                "doc_ids": _pack(doc_ids[starts[leading[run]]]),
-            }
-            for shard, run in _runs(shards[leading])
-        ]
+        claims = np.empty(len(starts), _CLAIM)
+        claims["digest"] = np.fromiter((hashlib.sha256(words.data[a:b]).digest()[:16] for a, b in stretches), "V16")
+        claims["doc_id"] = doc_ids[starts]
+
+        leaders = _smallest_by_digest(claims["digest"], starts)
         leaders[doc_ids[leaders] < doc_ids[starts]] = _LOST
-        claims.append(
-            {"shard": block % self.shards, "starts": _pack(starts[following]), "leaders": _pack(leaders[following])}
+        claimed = _claimed(starts, shards, leaders)
+        steps = np.diff([starts, shards, leaders], prepend=0).astype("<i4")
+        memo = np.frombuffer(zstandard.compress(steps.tobytes(), 1), np.uint8)
+        own_shard = np.full(len(memo), block % self.shards)
+        return pa.concat_tables(
+            [_ask(block, shards[claimed], claims[claimed]), _ask(block, own_shard, memo, memo=True)]
         )
-        return _messages((claim | {"block": block} for claim in claims), _CLAIMS)
+
+
+def _claimed(starts: np.ndarray, shards: np.ndarray, leaders: np.ndarray) -> np.ndarray:
+    """The suspects that are their own leaders, in the order of their claims."""
+    leading = np.flatnonzero(leaders == starts)
+    return leading[np.argsort(shards[leading], kind="stable")]
 
 
 def _settle(messages: pa.Table) -> pa.Table:
-    """Step 4: the claims on one shard that lose. The lists of followers only pass through."""
-    messages = messages.to_pylist()
-    claims = [message for message in messages if message["leaders"] is None]
-    answers = [message for message in messages if message["leaders"] is not None]
-    if claims:
-        claimants = [_unpack(claim["doc_ids"]) for claim in claims]
-        doc_ids = np.concatenate(claimants)
-        lost = doc_ids > _smallest_by_digest(b"".join(claim["digests"] for claim in claims), doc_ids)
-        for claim, own in zip(claims, np.split(lost, np.cumsum(list(map(len, claimants))))):
-            if own.any():
-                answers.append(claim | {"starts": _pack(_unpack(claim["starts"])[own])})
-    return _messages(answers, _LOSSES)
-
-
-def _cut(docs: pa.Table, losses: pa.Table, window: int) -> pa.Table:
+    """Step 4: whether each claim on one shard loses. Memos only pass through."""
+    asking = messages.filter(~pc.field("memo"))
+    claims, counts = _items(asking, _CLAIM)
+    lost = claims["doc_id"] > _smallest_by_digest(claims["digest"], claims["doc_id"])
+    return pa.concat_tables([_answer(asking, counts, lost), messages.filter(pc.field("memo"))])
+
+
+def _losing_starts(replies: pa.Table, word_count: int) -> np.ndarray:
+    """The windows of a block whose leader has lost, ascending."""
+    (memo,) = replies.filter(pc.field("memo"))["content"].to_pylist()
+    starts, shards, leaders = np.frombuffer(zstandard.decompress(memo), "<i4").reshape(3, -1).cumsum(axis=1)
+    claimed, lost = _claimed(starts, shards, leaders), np.append(np.zeros(word_count, bool), True)
+    lost[starts[claimed]] = _flags(replies.filter(~pc.field("memo")), shards[claimed])
+    return starts[lost[leaders]]
+
+
+def _cut(docs: pa.Table, replies: pa.Table, window: int) -> pa.Table:
     """Step 5: a block's documents without the words of their losing windows."""
     docs = _in_order(docs)
     contents = docs["text"].to_pylist()
     words = Words.of(contents)
-    lost = np.append(np.zeros(len(words), bool), True)
-    for loss in sorted(losses.to_pylist(), key=lambda loss: loss["leaders"] is not None):
-        lost[_unpack(loss["starts"])] = loss["leaders"] is None or lost[_unpack(loss["leaders"])]
-    starts = np.flatnonzero(lost[:_LOST])
+    starts = _losing_starts(replies, len(words))
     owners = words.text_of(starts)
     opens = is_first(owners) | (np.diff(starts, prepend=0) > window)
 
@@ -245,8 +266,8 @@ def remove_repeated_passages(docs: DataFrame, *, window_words: int = 50, block_b
     one document stay. Rows that are equal in id and text give one row, and rows with the same id never cut each
     other. Null ids rank last. Other columns are ignored, and an empty table gives no rows.
     """
-    if window_words < 1:
-        raise ValueError("a window has at least one word")
+    if window_words < 1 or not 0 < block_bytes <= _LARGEST_BLOCK_BYTES:
+        raise ValueError(f"a window has at least one word, and a block 1 to {_LARGEST_BLOCK_BYTES} bytes")
     rows = distinct_texts(docs)
     (size,) = rows.selectExpr("coalesce(sum(length(text) + 16), 1)").first()
     tasks = min(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // _SMALLEST_BLOCK_BYTES)
@@ -254,17 +275,16 @@ def remove_repeated_passages(docs: DataFrame, *, window_words: int = 50, block_b
     # One counter for each byte of text leaves most counters of a row empty.
     sketch = Sketch(window_words, shard_count, width=math.ceil(size / shard_count))
 
-    def blocks() -> DataFrame:
-        return rows.selectExpr(f"int(pmod(xxhash64(doc_id, text), {block_count})) AS block", "doc_id", "text")
+    def blocks() -> GroupedData:
+        """Every use gets columns of its own, yet all share one shuffle."""
+        block = f"int(pmod(xxhash64(doc_id, text), {block_count})) AS block"
+        return rows.selectExpr(block, "doc_id", "text").groupBy("block")
 
-    def cut(block: pa.Table, losses: pa.Table) -> pa.Table:
-        return _cut(block, losses, window_words)
+    def with_blocks(replies: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        return blocks().cogroup(replies.groupBy("block")).applyInArrow(lambda block, own: step(block, own), schema)
 
-    parts = blocks().groupBy("block").applyInArrow(lambda block: sketch.build(block), _schema(_SKETCH))
-    estimates = parts.groupBy("shard").applyInArrow(lambda shard: sketch.merge(shard), _schema(_ESTIMATES))
-    claims = blocks().groupBy("block").cogroup(estimates.groupBy("block")).applyInArrow(
-        lambda block, answers: sketch.claim(block, answers), _schema(_CLAIMS)
-    )
-    losses = claims.groupBy("shard").applyInArrow(_settle, _schema(_LOSSES))
-    result = blocks().groupBy("block").cogroup(losses.groupBy("block")).applyInArrow(cut, _RESULT)
+    parts = blocks().applyInArrow(lambda block: sketch.build(block), _MESSAGE)
+    estimates = parts.groupBy("shard").applyInArrow(lambda shard: sketch.merge(shard), _MESSAGE)
+    losses = with_blocks(estimates, sketch.claim, _MESSAGE).groupBy("shard").applyInArrow(_settle, _MESSAGE)
+    result = with_blocks(losses, partial(_cut, window=window_words), _RESULT)
     return result.withColumn("text", result["text"].cast("string"))

@@ -101,7 +101,7 @@ def test_texts_are_shuffled_once_and_nothing_is_broadcast(spark, small_data):
     assert final.count("FileScan") == 1 and "Broadcast" not in final
 
 
-@pytest.mark.parametrize(("width", "most_false"), [(3, 1.0), (20_000, 0.03)])
+@pytest.mark.parametrize(("width", "most_false"), [(3, 1.0), (20_000, 0.03), (5_000_000, 0.001)])
 def test_merged_sketches_miss_no_repeat_and_pass_few_others(width, most_false):
     sketch = substrings.Sketch(window=5, shards=3, width=width)
     texts = [
