@@ -52,7 +52,7 @@ RULES = (
         "word_chars BETWEEN 4 * n_words AND 7 * n_words",
     ),
     Rule("capitals", "n_capitals > 10 + 0.5 * word_chars", "n_capitals < 0.2 * word_chars"),
-    Rule("sentence_ends", "n_closed_lines < 0.5 * n_lines", "n_closed_lines = n_lines"),
+    Rule("sentence_ends", "n_closed_lines + 5 < 0.2 * n_lines", "n_closed_lines = n_lines"),
     Rule("repeated_lines", "n_dup_lines > 1 + 0.3 * n_lines", "n_lines > 2 AND n_dup_lines < 0.1 * n_lines"),
     Rule("repeated_phrases", "n_repeat_words > 0.2 * n_words", "n_words >= 50 AND n_repeat_words < 0.05 * n_words"),
     Rule("stutter", "n_echo_words > 2 + 0.2 * n_words", "n_echo_words < 0.05 * n_words"),
