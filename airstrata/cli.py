@@ -3,7 +3,8 @@
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from types import ModuleType
 
 from pyspark.sql import SparkSession
 
@@ -14,12 +15,19 @@ from airstrata.storage.folders import Location
 from airstrata.streaming import density, exports, readings
 from airstrata.streaming.feeds import export_feed, table_feed
 
-BATCH_JOBS = {
-    name: job
-    for module in (ingest, per_file, distances, peaks, kmeans, evaluation, reports, estimates)
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def jobs_of(*modules: ModuleType) -> dict[str, Callable]:
+    """The public functions of some modules that take a session first, by name."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+        if next(iter(inspect.signature(job).parameters)) == "spark"
+    }
+
+
+BATCH_JOBS = jobs_of(ingest, per_file, distances, peaks, kmeans, evaluation, reports, estimates)
 
 # Each streaming job with the table whose rows its feed delivers. Exports arrive as text files.
 STREAM_JOBS = {
@@ -56,15 +64,17 @@ def _add_job(commands: argparse.Action, job: Callable, input_help: str) -> argpa
     return command
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs."""
-    parser = argparse.ArgumentParser(prog="airstrata", description="Cluster air-quality readings on Spark.")
+def build_parser(
+    program: str, description: str, batch_jobs: Iterable[Callable], stream_jobs: Iterable[Callable] = ()
+) -> argparse.ArgumentParser:
+    """A parser with a subcommand for each job."""
+    parser = argparse.ArgumentParser(prog=program, description=description)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in BATCH_JOBS.values():
+    for job in batch_jobs:
         reads_text = "source" in inspect.signature(job).parameters
         command = _add_job(commands, job, "folder of tables" + (", or delimited files" if reads_text else ""))
         command.add_argument("--output", help="folder for the job's tables; without it, some rows are shown")
-    for job in STREAM_JOBS:
+    for job in stream_jobs:
         command = _add_job(commands, job, "folder in which new files land")
         command.add_argument("--output", required=True, help="folder for the job's tables and checkpoint")
         command.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
@@ -90,9 +100,15 @@ def _run_stream(spark: SparkSession, job: Callable, landing: str, output: str, o
     job(feed, Location(spark, output), **options).awaitTermination()
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def run_command(parser: argparse.ArgumentParser, arguments: Sequence[str] | None = None) -> None:
     """Run the job that the command line names."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(parser.parse_args(arguments))
     job, source, output = (options.pop(name) for name in ("job", "input", "output"))
     run = _run_stream if job in STREAM_JOBS else _run_batch
     run(application_session(), job, source, output, options)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """The command line of the clustering jobs."""
+    parser = build_parser("airstrata", "Cluster air-quality readings on Spark.", BATCH_JOBS.values(), STREAM_JOBS)
+    run_command(parser, arguments)

@@ -62,9 +62,8 @@ def test_a_streaming_job_works_through_what_has_landed(run):
 
 
 def test_every_job_explains_itself(capsys):
-    parser = cli.build_parser()
     for job in [*cli.BATCH_JOBS.values(), *cli.STREAM_JOBS]:
         with pytest.raises(SystemExit):
-            parser.parse_args([job.__name__, "--help"])
+            cli.main([job.__name__, "--help"])
         assert job.__doc__.split()[0] in capsys.readouterr().out
     assert "kmeans_job" in parser.format_help()
