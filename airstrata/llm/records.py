@@ -10,6 +10,7 @@ the index. So a lost executor can leave a stray file, but never a missing, parti
 """
 
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -59,6 +60,11 @@ def unframe(record: bytes) -> bytes:
     return payload
 
 
+def _open_folder(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The PyArrow file system and path for an address as Hadoop writes it."""
+    return pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
 def _write_shards(ordered: DataFrame, folder: str, settings: dict, end_id: int) -> DataFrame:
     """Write each partition as one shard. Returns a row for each record, with positions inside its shard."""
     # A broadcast value lives as long as its Python worker, so the encoder kept in it serves task after task.
@@ -72,7 +78,7 @@ def _write_shards(ordered: DataFrame, folder: str, settings: dict, end_id: int)
         if "encoder" not in shared.value:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             shared.value["encoder"] = Encoder(**shared.value["settings"])
-        file_system, root = pyarrow.fs.FileSystem.from_uri(folder)
+        file_system, root = _open_folder(folder)
         file_system.create_dir(root)
         shard, before = f"part-{first['part'][0].as_py():08}-{uuid.uuid4().hex}.rec", np.zeros((3, 1), np.int64)
         with file_system.open_output_stream(f"{root}/{shard}") as stream:
@@ -153,7 +159,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     shards, dtype = (location / "shards").uri, (location / "settings.json").read_json()["dtype"]
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = pyarrow.fs.FileSystem.from_uri(shards)
+        file_system, root = _open_folder(shards)
         for batch in batches:
             for first, last in pairwise(even_cuts(batch["length"].to_numpy(), _READ_BYTES)):
                 some, ids = batch.slice(first, last - first), {}
