@@ -23,6 +23,7 @@ from airstrata.storage.checkpoints import checkpoint_and_measure
 
 _SLICE_BYTES = 128 << 10
 _BUCKET_BITS = 22
+_LEAST_LOG_RATIO = 1.0
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -95,6 +96,7 @@ def select_features(counts: np.ndarray, totals: np.ndarray, most: int) -> tuple[
 
     ``counts[label, bucket]`` of the ``totals[label]`` documents hold each bucket. Buckets rank by the G statistic.
     Those that chance alone would lift as high are left out, unless the examples are too few to show any better.
+    So are those that are nearly as common in both classes: among enough examples any difference is significant.
     """
     seen = np.flatnonzero(counts.any(axis=0))
     strength = np.zeros(len(seen))
@@ -103,10 +105,11 @@ def select_features(counts: np.ndarray, totals: np.ndarray, most: int) -> tuple[
             expected = cells.sum(axis=0) * (total / max(totals.sum(), 1))
             strength += 2 * observed * np.log(np.maximum(observed, 1e-9) / np.maximum(expected, 1e-9))
     needed = min(1.5 * math.log(max(len(seen), 1)), strength.max(initial=0) / 3)
-    telling = np.flatnonzero(strength > max(needed, 1e-6))
-    buckets = np.sort(seen[telling[np.argsort(-strength[telling], kind="stable")[:most]]])
-    clean, toxic = (counts[:, buckets] + (totals[:, None] + 1) / (totals.sum() + 2)) / (totals[:, None] + 1)
-    return buckets, np.log(toxic / clean)
+    clean, toxic = (counts[:, seen] + (totals[:, None] + 1) / (totals.sum() + 2)) / (totals[:, None] + 1)
+    ratios = np.log(toxic / clean)
+    telling = np.flatnonzero((strength > max(needed, 1e-6)) & (np.abs(ratios) >= _LEAST_LOG_RATIO))
+    chosen = np.sort(telling[np.argsort(-strength[telling], kind="stable")[:most]])
+    return seen[chosen], ratios[chosen]
 
 
 def fit_toxicity_model(
