@@ -78,6 +78,25 @@ class _LengthTable:
         return np.divmod(distinct(self.items[ranges(first[hits], counts)] * len(windows) + rows), len(windows))
 
 
+def _class_bit(table: _LengthTable) -> int:
+    return 1 << table.length % _LENGTH_CLASSES
+
+
+class _Gaps:
+    """A running count of the word pairs that no item has."""
+
+    def __init__(self, unknown: np.ndarray, overhang: int) -> None:
+        self._size = len(unknown)
+        self._before = np.cumulative_sum(
+            np.append(unknown, np.ones(overhang, bool)), dtype=np.int32, include_initial=True
+        )
+
+    def few_from(self, table: _LengthTable) -> np.ndarray:
+        """The starts of the windows with few enough unknown pairs for this table."""
+        inside = self._before[table.length - 1 :][: self._size] - self._before[: self._size]
+        return np.flatnonzero(inside <= 2 * table.edits)
+
+
 class _ItemIndex:
     """A block of benchmark items, ready to be searched for."""
 
@@ -86,15 +105,15 @@ class _ItemIndex:
         symbols, lengths = self.words.hashes(), np.diff(self.words.bounds)
         # For each slot of a word pair, a bit for every class of item lengths in which such a pair occurs.
         self.pairs = np.zeros(1 << max(18, (_SLOTS_PER_PAIR * len(symbols)).bit_length()), np.uint32)
-        slots, self.tables = _pair_slots(symbols, len(self.pairs)), []
+        slots, self.tables, self.longest = _pair_slots(symbols, len(self.pairs)), [], lengths.max(initial=0)
         for length in distinct(lengths[lengths > 0]).tolist():
             items, edits = np.flatnonzero(lengths == length), math.floor(max_edit_share * length + 1e-9)
             positions = self.words.bounds[items, None] + np.arange(length)
-            self.pairs[slots[positions[:, :-1]]] |= 1 << length % _LENGTH_CLASSES
             hasher = Hasher.for_recall(length, edits, recall, seed)
             hashes = hasher.hashes(symbols[positions]).ravel()
             order = hashes.argsort()
             self.tables.append(_LengthTable(length, edits, hasher, hashes[order], items[order // hasher.repetitions]))
+            self.pairs[slots[positions[:, :-1]]] |= _class_bit(self.tables[-1])
 
     def search(self, contents: Sequence[bytes]) -> dict[tuple[int, int], int]:
         """The edit distance for each pair of a text and an item that it quotes, both by position."""
@@ -111,9 +130,8 @@ class _ItemIndex:
             lasts = np.minimum(starts + 2 * table.length + table.edits, ends)[rows]
             opens = np.ones(len(rows), bool)
             opens[1:] = (items[1:] != items[:-1]) | (firsts[1:] >= lasts[:-1])
-            for text, item, first, last in zip(
-                owners[rows][opens], items[opens], firsts[opens], lasts[np.roll(opens, -1)]
-            ):
+            stretches = zip(owners[rows][opens], items[opens], firsts[opens], lasts[np.roll(opens, -1)])
+            for text, item, first, last in stretches:
                 wanted = self.words.between(*self.words.bounds[item : item + 2])
                 distance = substring_distance(wanted, words.between(first, last))
                 if distance <= found.get((text, item), table.edits):
@@ -121,25 +139,24 @@ class _ItemIndex:
         return found
 
     def _plausible_windows(self, symbols: np.ndarray) -> Iterator[tuple[_LengthTable, np.ndarray]]:
-        """Where windows of each length start that lack at most two of the items' word pairs per allowed edit."""
-        overhang = np.zeros(max((table.length for table in self.tables), default=0), np.uint32)
-        classes = np.concatenate([self.pairs[_pair_slots(symbols, len(self.pairs))], overhang])
-        unknown = np.concatenate([[0], np.cumsum(classes == 0)], dtype=np.int32)
-        for edits, tables in groupby(self.tables, lambda table: table.edits):
-            starts = None
+        """Where windows of each length start that lack at most two of the items' word pairs per allowed edit.
+
+        The pairs of all items rule out most of a text at once. The rest is tried against each class of lengths.
+        """
+        classes = self.pairs[_pair_slots(np.append(symbols, np.uint64(PADDING)), len(self.pairs))]
+        gaps, reach = _Gaps(classes == 0, self.longest), np.zeros(len(symbols), np.int64)
+        for _, (shortest, *longer) in groupby(self.tables, lambda table: table.edits):
+            starts = gaps.few_from(shortest)
+            reach[starts] = starts + max(table.length for table in [shortest, *longer])
+        left = np.flatnonzero(np.maximum.accumulate(reach) > np.arange(len(reach)))
+        classes = classes[left]
+        for bit, tables in groupby(sorted(self.tables, key=_class_bit), _class_bit):
+            gaps = _Gaps(classes & bit == 0, self.longest)
             for table in tables:
-                pairs = table.length - 1
-                if starts is None:
-                    starts = np.flatnonzero(
-                        unknown[pairs : pairs + len(symbols)] - unknown[: len(symbols)] <= 2 * edits
-                    )
-                starts = starts[unknown[starts + pairs] - unknown[starts] <= 2 * edits]
-                step = max(1, _CELLS_AT_ONCE // max(table.length, table.hasher.repetitions))
-                for first in range(0, len(starts), step):
-                    some = starts[first : first + step]
-                    known = classes[some[:, None] + np.arange(pairs)] & 1 << table.length % _LENGTH_CLASSES
-                    if len(plausible := some[np.count_nonzero(known, axis=1) >= pairs - 2 * edits]):
-                        yield table, plausible
+                starts, step = left[gaps.few_from(table)], _CELLS_AT_ONCE // (
+                    table.length + table.hasher.repetitions
+                ) + 1
+                yield from ((table, starts[first : first + step]) for first in range(0, len(starts), step))
 
 
 def _search(docs: DataFrame, items: DataFrame, max_edit_share: float, recall: float, seed: int) -> DataFrame:
