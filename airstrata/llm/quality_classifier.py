@@ -36,6 +36,8 @@ _CHARACTER_CLASSES = [characters.encode() for characters in (string.punctuation,
 _SENTENCE_ENDS = tuple(mark.encode() for mark in '.!?"”»。')
 # Ridge scores are pooled into these bins for calibration. The outer ones take all beyond them.
 _SCORE_EDGES = np.linspace(-0.5, 1.5, 1001)
+# A statistic that barely varies among the examples must not make every other document look alien.
+_LEAST_SPREAD = 0.1
 _ROWS_AT_ONCE = 2048
 
 
@@ -54,7 +56,7 @@ def describe(text: bytes) -> list[float]:
         sum(map(operator.eq, words, words[1:])) / len(words),
         (triples - len(set(map(hash, zip(words, words[1:], words[2:]))))) / len(words),
         1 - len(set(lines)) / len(lines),
-        sum(not line.endswith(_SENTENCE_ENDS) for line in lines) / len(lines),
+        sum(not line.endswith(_SENTENCE_ENDS) for line in lines[:-1]) / len(lines),
     ]
 
 
@@ -132,14 +134,13 @@ class QualityModel:
 
 
 def _spreads(examples: DataFrame, count: int) -> np.ndarray:
-    """The standard deviation of each statistic, or 1 where it does not vary."""
+    """The standard deviation of each statistic, but no less than ``_LEAST_SPREAD``."""
 
     def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
         total += [_matrix(batch).sum(axis=0), np.square(_matrix(batch)).sum(axis=0)]
 
     mean, mean_square = sum_over_partitions(examples, add, (2, len(STATISTICS))) / max(count, 1)
-    variance = mean_square - mean**2
-    return np.sqrt(np.where(variance > 1e-12, variance, 1))
+    return np.sqrt(np.maximum(mean_square - mean**2, _LEAST_SPREAD**2))
 
 
 def fit_quality_model(
