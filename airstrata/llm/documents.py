@@ -9,6 +9,10 @@ from airstrata.operators.joins import join_lookup, measure, measure_part
 
 # What tells documents apart. The hash keeps verdicts with the right text where ids are null or reused.
 KEY = ("doc_id", "text_hash")
+# A word is a run of anything but ASCII white space. This is a SQL literal.
+WORD_PATTERN = r"r'[^\x20\x09-\x0D]+'"
+
+_COPIES_AT_ONCE = 1000
 
 
 def _by_position(rows: DataFrame) -> DataFrame:
@@ -72,6 +76,9 @@ def repeat(docs: DataFrame, counts: DataFrame, keys: Sequence[str] = KEY) -> Dat
     if found["merged"]:
         alike = marked.where("present > 1 AND wanted > 0")
         merged = aggregate(alike, [*keys, "wanted"], "min_by(row, xxhash64(to_json(row))) AS row")
-        chosen = chosen.unionByName(merged.select("row", "wanted"))
+        lots = merged.selectExpr(
+            "*", f"explode(sequence(0, wanted - 1, {_COPIES_AT_ONCE})) AS done"
+        ).repartition(*keys, "done")
+        chosen = chosen.union(lots.selectExpr("row", f"least(wanted - done, {_COPIES_AT_ONCE})"))
     copies = chosen.selectExpr("row", "explode(array_repeat(true, int(wanted)))")
     return copies.select("row.*").toDF(*docs.columns)

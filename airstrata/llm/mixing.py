@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.functions.sql import aggregate, array, double
-from airstrata.llm.documents import KEY, repeat, texts
-from airstrata.llm.words import WORD_PATTERN
+from airstrata.llm.documents import KEY, WORD_PATTERN, repeat, texts
 from airstrata.operators.joins import join_lookup, measure
 from airstrata.operators.ordering import running_number, running_total
 from airstrata.storage.checkpoints import checkpoint, checkpoint_and_measure

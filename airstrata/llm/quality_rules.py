@@ -12,8 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from airstrata.functions.sql import aggregate, double
-from airstrata.llm.documents import KEY, texts, without
-from airstrata.llm.words import WORD_PATTERN
+from airstrata.llm.documents import KEY, WORD_PATTERN, texts, without
 from airstrata.storage.checkpoints import checkpoint
 
 _WINDOW_WORDS = 5

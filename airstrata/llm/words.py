@@ -10,8 +10,7 @@ import pyarrow.compute as pc
 
 from airstrata.llm.arrays import even_cuts, mix, places
 
-# A word is a run of anything but ASCII white space: as a SQL pattern, and as a table of its bytes.
-WORD_PATTERN = r"r'[^\x20\x09-\x0D]+'"
+# The bytes of words: all but ASCII white space.
 NOT_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
 # The bytes of words when ASCII punctuation separates them too.
 NOT_SPACE_OR_PUNCTUATION = bytes(byte > 127 or bytes([byte]).isalnum() for byte in range(256))
