@@ -45,3 +45,8 @@ def bin_of(value: str, width: float) -> str:
     if width <= 0:
         raise ValueError(f"a bin width must be positive, not {width}")
     return f"floor({value} / {double(width)})"
+
+
+def bin_or_null(value: str, width: float) -> str:
+    """``bin_of``, but null for a bin beyond bigint, where ``bin_of`` stops at the last one."""
+    return f"if({fits_bigint(f'({value} / {double(width)})')}, {bin_of(value, width)}, NULL)"

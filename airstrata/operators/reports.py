@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from airstrata.functions.numbers import bin_of
+from airstrata.functions.numbers import bin_or_null
 from airstrata.functions.sql import aggregate, array, quote, struct, text, unpivot
 
 
@@ -19,7 +19,7 @@ class View(NamedTuple):
 
 def scatter_bins(rows: DataFrame, keys: Sequence[str], x: str, y: str, x_width: float, y_width: float) -> DataFrame:
     """``(keys, x_bin, y_bin, n)``: the joint distribution of two columns in each group."""
-    bins = [f"{bin_of(quote(x), x_width)} AS x_bin", f"{bin_of(quote(y), y_width)} AS y_bin"]
+    bins = [f"{bin_or_null(quote(x), x_width)} AS x_bin", f"{bin_or_null(quote(y), y_width)} AS y_bin"]
     return aggregate(rows, [*keys, *bins], "count(1) AS n")
 
 
@@ -27,7 +27,7 @@ def scatter_views(
     rows: DataFrame, keys: Sequence[str], views: Sequence[View], widths: Mapping[str, float]
 ) -> DataFrame:
     """``(keys, label_kind, x_name, y_name, label_no, x_bin, y_bin, n)`` for several views, from one scan."""
-    bins = {column: bin_of(column, width) for column, width in widths.items()}
+    bins = {column: bin_or_null(column, width) for column, width in widths.items()}
     dots = unpivot(
         [f"{number} AS view", f"{label} AS label_no", f"{bins[x]} AS x_bin", f"{bins[y]} AS y_bin"]
         for number, (label, x, y) in enumerate(views)

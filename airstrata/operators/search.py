@@ -318,7 +318,7 @@ def _dispatch(tiles: Tiles, levels: Sequence[Level], goals: Sequence[Goal], ever
 def _slice_crowded_bundles(
     rows: DataFrame, tiles: Tiles, levels: Sequence[Level], goals: Sequence[Goal]
 ) -> tuple[DataFrame, int]:
-    """Deal the probes of much-visited bundles into slices, each with a copy of the tiles. Counts the added slices."""
+    """Deal the probes of much-visited bundles into slices, each with a copy of the tiles. Counts the added tasks."""
     limit = SLICE_BYTES.of(rows)
     if tiles.table.size <= limit:
         return rows.selectExpr("*", "0 AS slice"), 0
@@ -327,9 +327,8 @@ def _slice_crowded_bundles(
     _, crowded, found = measure_part(loads, "slices > 1", extra="coalesce(sum(slices - 1), 0)")
     own = f"if(goal = {_OWN_CLOUD}, sequence(0L, slices - 1), array(pmod(xxhash64(home), slices)))"
     sized = join_lookup(rows, crowded, ["node"], "left").fillna(1, ["slices"])
-    return sized.selectExpr(*rows.columns, f"explode({own}) AS slice"), min(
-        found["extra"], _TASKS_PER_PARTITION * tiles.partitions
-    )
+    extra = min(found["extra"], _TASKS_PER_PARTITION * tiles.partitions)
+    return sized.selectExpr(*rows.columns, f"explode({own}) AS slice"), extra
 
 
 def _reply(message: Record, answers: Iterable[Answer]) -> Iterator[Record]:

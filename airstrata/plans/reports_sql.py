@@ -18,14 +18,14 @@ GROUP BY ALL"""
 DAILY_SERIES = series_by("day_of_year")
 
 LABELED_SCATTER = f"""WITH {LABEL_CTES}, {READING_CTES}
-SELECT labeling_id, label_no, CAST(floor(temperature / 2) AS BIGINT) AS x_bin,
-    CAST(floor(pm1 / 10) AS BIGINT) AS y_bin, count(*) AS n
+SELECT labeling_id, label_no, TRY_CAST(floor(temperature / 2) AS BIGINT) AS x_bin,
+    TRY_CAST(floor(pm1 / 10) AS BIGINT) AS y_bin, count(*) AS n
 FROM given JOIN readings ON id = reading_id GROUP BY ALL"""
 
 _VIEWS = " UNION ALL ".join(
     f"""SELECT '{label}' AS label_kind, '{x}' AS x_name, '{y}' AS y_name, {label} AS label_no,
-        CAST(floor({x} / {BIN_WIDTHS[x]}) AS BIGINT) AS x_bin, CAST(floor({y} / {BIN_WIDTHS[y]}) AS BIGINT) AS y_bin,
-        count(*) AS n
+        TRY_CAST(floor({x} / {BIN_WIDTHS[x]}) AS BIGINT) AS x_bin,
+        TRY_CAST(floor({y} / {BIN_WIDTHS[y]}) AS BIGINT) AS y_bin, count(*) AS n
     FROM labeled GROUP BY ALL"""
     for label, x, y in SEASON_VIEWS + CLUSTER_VIEWS
 )

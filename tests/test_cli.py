@@ -66,4 +66,6 @@ def test_every_job_explains_itself(capsys):
         with pytest.raises(SystemExit):
             cli.main([job.__name__, "--help"])
         assert job.__doc__.split()[0] in capsys.readouterr().out
-    assert "kmeans_job" in parser.format_help()
+    with pytest.raises(SystemExit):
+        cli.main(["--help"])
+    assert "kmeans_job" in capsys.readouterr().out

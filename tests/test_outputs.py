@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airstrata.operators.centers import ColumnMetric
+from airstrata.operators.reports import scatter_bins
 from airstrata.plans import distances, evaluation, ingest, kmeans, peaks, per_file, reports
 from airstrata.storage.folders import Location
 from tests.tables import assert_same_rows, export_line_rows, write_table
@@ -161,6 +162,11 @@ def test_the_bins_of_every_sweep_step_add_up_to_the_points(spark, data, output):
     assert_same_rows(stored(output, "sweep_bins/sweep=clusters/setting=1", "*"), [(1, 1, -1, 3), (None, 1, -1, 4)])
 
 
+def test_a_bin_beyond_bigint_is_null(spark):
+    rows = spark.sql("SELECT * FROM VALUES (1e300, -0.5D), (-1e300, -0.5D), (3D, 1e18) AS rows(x, y)")
+    assert_same_rows(scatter_bins(rows, [], "x", "y", 2, 10), [(None, -1, 2), (1, 10**17, 1)])
+
+
 def test_a_join_takes_a_metric_of_two_columns(spark, data):
     warmer = ColumnMetric(lambda reading, center: F.greatest(reading[0] - center[0], F.lit(0)))
     joined = distances.custom_metric_join(spark, data, metric=warmer).where("reading_id = 2")
