@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from airstrata.functions.sql import aggregate
 from airstrata.limits import TASK_ROWS
-from airstrata.operators.joins import join_lookup, join_on, measure
+from airstrata.operators.joins import Lookup, join_lookup, measure
 from airstrata.storage.checkpoints import checkpoint
 
 Order = Sequence[Column | str]
@@ -51,16 +51,26 @@ def running_total(rows: DataFrame, keys: Sequence[str], order: Order, value: str
     return placed.selectExpr("* EXCEPT (_range, _nth, _before, _total)", f"_before + {within} AS {name}")
 
 
-def number_by_label(rows: DataFrame, keys: Sequence[str], label: str, name: str) -> DataFrame:
+def long_groups(rows: DataFrame, keys: Sequence[str]) -> Lookup:
+    """The groups whose row numbers ``id`` run beyond what one task should hold."""
+    return measure(rows.where(f"id >= {TASK_ROWS.of(rows)}").select(*keys).distinct())
+
+
+def number_by_label(rows: DataFrame, keys: Sequence[str], label: str, name: str, long: Lookup) -> DataFrame:
     """``running_number`` by ``label``, nulls last, and then ``id``, where ids are row numbers within each group.
 
-    Such ids cut a group into bounded blocks by themselves, so nothing is sampled or stored. ``rows`` is read twice.
+    Such ids cut a group into bounded blocks by themselves, so nothing is sampled or stored. Only the rows of the
+    ``long_groups``, which may be named by some of the keys, are read twice, to count what other blocks put first.
     """
     blocked, cell = rows.selectExpr("*", f"id DIV {TASK_ROWS.of(rows)} AS _block"), [*keys, label, "_block"]
-    so_far = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {label} NULLS LAST, _block)"
-    offsets = aggregate(blocked, cell, "count(1) AS n").selectExpr(*cell, f"sum(n) {so_far} - n AS _before")
-    numbered = blocked.selectExpr("*", f"row_number() OVER (PARTITION BY {', '.join(cell)} ORDER BY id) AS _nth")
-    return join_on(numbered, offsets, cell).selectExpr(*rows.columns, f"_before + _nth AS {name}")
+    group, order = f"PARTITION BY {', '.join(keys)}", f"ORDER BY {label} NULLS LAST"
+    numbered = blocked.selectExpr("*", f"bigint(row_number() OVER ({group}, _block {order}, id)) AS {name}")
+    if not long.count:
+        return numbered.drop("_block")
+    counts = aggregate(join_lookup(blocked, long, long.rows.columns, "left_semi"), cell, "count(1) AS n")
+    elsewhere = f"sum(n) OVER ({group} {order}, _block) - sum(n) OVER ({group}, _block {order}) AS _elsewhere"
+    placed = join_lookup(numbered, measure(counts.selectExpr(*cell, elsewhere)), cell, "left")
+    return placed.selectExpr(*rows.columns, f"{name} + coalesce(_elsewhere, 0) AS {name}")
 
 
 def spells(rows: DataFrame, keys: Sequence[str], time: str, state: str) -> DataFrame:

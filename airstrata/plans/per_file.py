@@ -1,6 +1,6 @@
 """Clustering of every export file on its own, from its text to scores, listings and plot data."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from airstrata.operators.density_peaks import PeakRules, density_peaks
 from airstrata.operators.joins import Lookup, join_lookup, measure
 from airstrata.operators.kmeans import TOTAL_COST, fit_groups, model_centers
 from airstrata.operators.lloyd import STANDARD_UPDATES, UpdateRules
-from airstrata.operators.ordering import number_by_label
+from airstrata.operators.ordering import long_groups, number_by_label
 from airstrata.operators.reports import measure_bins, measure_series, scatter_views
 from airstrata.operators.scoring import gather_cells, matched_class, rows_where, score_clusters, with_ari
 from airstrata.operators.starts import drawn_centers, feature_ranges, independent_draw, shared_draw
@@ -53,19 +53,23 @@ class _Outputs:
             tables["plots/dust"] = measure_bins(points, keys, "day_of_year", DUST, BIN_WIDTHS)
         self.folder.write_tables(tables)
 
-    def describe_clusters(self, matched: DataFrame, run_keys: Sequence[str], tables: Mapping[str, DataFrame]) -> None:
-        """Write ``tables`` and the plots by cluster, which show a cluster under the number of its season."""
-        if (keys := _PLOT_KEYS[self.plots]) is not None:
-            renamed = matched.selectExpr("* EXCEPT (cluster)", "matched_season AS cluster")
-            views = scatter_views(renamed, [*keys, *run_keys], CLUSTER_VIEWS, BIN_WIDTHS)
-            tables = {**tables, "plots/by_cluster": views}
-        self.folder.write_tables(tables)
+    def describe_clusters(
+        self, matched: DataFrame, run_keys: Sequence[str], columns: Sequence[str], long_files: Lookup
+    ) -> DataFrame:
+        """Write the listing and, from it, the plots by cluster. Returns just the ``columns`` of the listing.
 
-    def list_points(self, matched: DataFrame, run_keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-        """Write each run's points with their values, by matched season and id. Returns just the ``columns``."""
+        It holds each run's points with their values, by matched season and id, under a ``position``. The plots
+        show a cluster under the number of its season.
+        """
         rows = matched.select(*(name for name in columns if name != "position"), *_VALUES)
-        listing = number_by_label(rows, [*_FILE, *run_keys], "matched_season", "position")
-        return (self.folder / "listing").save(listing.select(*columns, *_VALUES)).select(*columns)
+        numbered = number_by_label(rows, [*_FILE, *run_keys], "matched_season", "position", long_files)
+        listing = (self.folder / "listing").save(numbered.select(*columns, *_VALUES))
+        if (keys := _PLOT_KEYS[self.plots]) is not None:
+            renamed = listing.selectExpr("* EXCEPT (cluster)", "matched_season AS cluster")
+            (self.folder / "plots/by_cluster").write_table(
+                scatter_views(renamed, [*keys, *run_keys], CLUSTER_VIEWS, BIN_WIDTHS)
+            )
+        return listing.select(*columns)
 
 
 def density_peaks_job(
@@ -88,9 +92,10 @@ def density_peaks_job(
     """
     outputs, parsed = _Outputs(output_folder(spark, output, "density_peaks_job"), plots), _parse(spark, source, strict)
     points = exports.valid_rows(parsed).select("file_id", "id", "season", *_VALUES, "features")
-    labeled, _ = side_by_side(
+    labeled, long_files, _ = side_by_side(
         spark,
         lambda: checkpoint(density_peaks(points, cutoff, clusters, _FILE, PeakRules(count_self, farthest_delta))),
+        lambda: long_groups(points, _FILE),
         lambda: outputs.describe_input(parsed),
     )
     scores = _score_files(labeled)
@@ -99,7 +104,9 @@ def density_peaks_job(
     listed = ["file_id", "id", "season", *graph, "cluster", "matched_season", "ari", "position"]
     tables = {"decision_graph": labeled.selectExpr("file_id", "id", *graph, "gamma"), "scores": scores.rows}
     listing, _ = side_by_side(
-        spark, lambda: outputs.list_points(matched, [], listed), lambda: outputs.describe_clusters(matched, [], tables)
+        spark,
+        lambda: outputs.describe_clusters(matched, [], listed, long_files),
+        lambda: outputs.folder.write_tables(tables),
     )
     return listing
 
@@ -143,9 +150,10 @@ def kmeans_job(
     rules = UpdateRules(moving=tuple(map(FEATURES.index, moving_features)), sequential=sequential)
     outputs, parsed = _Outputs(output_folder(spark, output, "kmeans_job"), plots), _parse(spark, source, strict)
     points = exports.valid_rows(parsed)
-    models, _ = side_by_side(
+    models, long_files, _ = side_by_side(
         spark,
         lambda: measure(score_clusters(_fit_files(points, clusters, chosen, seed, rules), SEASONS)),
+        lambda: long_groups(points, _FILE),
         lambda: outputs.describe_input(parsed),
     )
     matched = _match_seasons(_label(points, models, clusters, chosen))
@@ -156,8 +164,8 @@ def kmeans_job(
     }
     listing, _ = side_by_side(
         spark,
-        lambda: outputs.list_points(matched, ["metric"], [*listed, "updates", "converged"]),
-        lambda: outputs.describe_clusters(matched, ["metric"], tables),
+        lambda: outputs.describe_clusters(matched, ["metric"], [*listed, "updates", "converged"], long_files),
+        lambda: outputs.folder.write_tables(tables),
     )
     return listing
 
@@ -215,9 +223,15 @@ def readings_listing(
             "file_id", "metric AS method", "id", *shown
         )
 
-    peaks, means, _ = side_by_side(spark, by_peaks, by_kmeans, lambda: _Outputs(folder, "none").describe_input(parsed))
+    peaks, means, long_files, _ = side_by_side(
+        spark,
+        by_peaks,
+        by_kmeans,
+        lambda: long_groups(points, _FILE),
+        lambda: _Outputs(folder, "none").describe_input(parsed),
+    )
     both = peaks.unionByName(means, allowMissingColumns=True)
-    listing = number_by_label(both, ["file_id", "method"], "matched_season", "position").select(
+    listing = number_by_label(both, ["file_id", "method"], "matched_season", "position", long_files).select(
         "file_id", "method", "id", "position", *shown, "rho", "delta", "parent_id"
     )
     return (folder / "listing").save(listing.sortWithinPartitions("method", "file_id", "position"), ["method"])

@@ -11,6 +11,7 @@ from airstrata import limits
 from airstrata.operators.joins import join_lookup, measure, pair_with
 from airstrata.operators.ordering import (
     describe_values,
+    long_groups,
     number_by_label,
     running_number,
     running_total,
@@ -100,7 +101,8 @@ def test_running_totals_and_label_order_cross_ranges_and_blocks(table, rows, eit
         place = {row: at for at, row in enumerate(sorted(own, key=lambda row: row[2] % 3), start=1)}
         expected += [(row[1], total, place[row]) for row, total in zip(own, accumulate(row[2] for row in own))]
     summed = running_total(labeled, ["name"], ["id"], "value", "total")
-    assert_same_rows(number_by_label(summed, ["name"], "label", "place").select("id", "total", "place"), expected)
+    numbered = number_by_label(summed, ["name"], "label", "place", long_groups(table, ["name"]))
+    assert_same_rows(numbered.select("id", "total", "place"), expected)
 
 
 def test_spells_run_on_across_blocks(table, rows, either_limits):
