@@ -3,6 +3,9 @@
 A window of every item length starts at every word of a document. Windows are hashed as in ``cgk``, a shared
 hash makes an item a candidate, and the exact edit distance decides. Windows that provably hold too few of
 the benchmark's word pairs to be near any item are not hashed, which loses nothing.
+
+Walks drift apart over many edits, so an item of more than 64 words is hashed in even pieces. One of them has
+no more than its share of a quote's edits, and the distance is still that of the whole item.
 """
 
 import math
@@ -17,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from airstrata.functions.sql import aggregate
-from airstrata.llm.arrays import distinct, mix, ranges
+from airstrata.llm.arrays import distinct, is_first, mix, places, ranges
 from airstrata.llm.cgk import PADDING, Hasher
 from airstrata.llm.documents import KEY, pick, texts, without
 from airstrata.llm.words import NOT_SPACE_OR_PUNCTUATION, Words, text_slices
@@ -28,6 +31,7 @@ _SLICE_BYTES = 2 << 20
 _CELLS_AT_ONCE = 1 << 18
 # What an item's hashes and bookkeeping count towards the size of its block.
 _ITEM_BYTES = 128
+_PIECE_WORDS = 64
 _SLOTS_PER_PAIR = 4
 _LENGTH_CLASSES = 32
 
@@ -36,6 +40,10 @@ def _normal_words(contents: Iterable[bytes]) -> Words:
     return Words.of([text.decode(errors="replace").casefold().encode() for text in contents], NOT_SPACE_OR_PUNCTUATION)
 
 
+def _allowed_edits(lengths: np.ndarray | int, share: float) -> np.ndarray:
+    return np.floor(share * lengths + 1e-9).astype(int)
+
+
 def _pair_slots(symbols: np.ndarray, slots: int) -> np.ndarray:
     """For each word but the last, the slot of the pair that it starts. ``slots`` is a power of two."""
     return (mix(symbols[:-1] * np.uint64(3) + symbols[1:]) & np.uint64(slots - 1)).view(np.int64)
@@ -60,7 +68,7 @@ def substring_distance(item: Sequence[bytes], passage: Iterable[bytes]) -> int:
 
 @dataclass(frozen=True)
 class _LengthTable:
-    """The sorted ``hashes`` of the items of one length, and the item that each belongs to."""
+    """The sorted ``hashes`` of the items or pieces of one length, and the item that each belongs to."""
 
     length: int
     edits: int
@@ -85,10 +93,10 @@ def _class_bit(table: _LengthTable) -> int:
 class _Gaps:
     """A running count of the word pairs that no item has."""
 
-    def __init__(self, unknown: np.ndarray, overhang: int) -> None:
+    def __init__(self, unknown: np.ndarray) -> None:
         self._size = len(unknown)
         self._before = np.cumulative_sum(
-            np.append(unknown, np.ones(overhang, bool)), dtype=np.int32, include_initial=True
+            np.append(unknown, np.ones(_PIECE_WORDS, bool)), dtype=np.int32, include_initial=True
         )
 
     def few_from(self, table: _LengthTable) -> np.ndarray:
@@ -103,55 +111,66 @@ class _ItemIndex:
     def __init__(self, contents: Sequence[bytes], max_edit_share: float, recall: float, seed: int) -> None:
         self.words = _normal_words(contents)
         symbols, lengths = self.words.hashes(), np.diff(self.words.bounds)
-        # For each slot of a word pair, a bit for every class of item lengths in which such a pair occurs.
+        self.lengths, self.edits = lengths, _allowed_edits(lengths, max_edit_share)
+        counts = -(-lengths // _PIECE_WORDS)
+        items = np.repeat(np.arange(len(lengths)), counts)
+        starts, ends = (
+            self.words.bounds[items] + (places(counts) + end) * lengths[items] // counts[items] for end in (0, 1)
+        )
+        # For each slot of a word pair, a bit for every class of lengths in which such a pair occurs.
         self.pairs = np.zeros(1 << max(18, (_SLOTS_PER_PAIR * len(symbols)).bit_length()), np.uint32)
-        slots, self.tables, self.longest = _pair_slots(symbols, len(self.pairs)), [], lengths.max(initial=0)
-        for length in distinct(lengths[lengths > 0]).tolist():
-            items, edits = np.flatnonzero(lengths == length), math.floor(max_edit_share * length + 1e-9)
-            positions = self.words.bounds[items, None] + np.arange(length)
-            hasher = Hasher.for_recall(length, edits, recall, seed)
+        slots, self.tables = _pair_slots(symbols, len(self.pairs)), []
+        for length in distinct(ends - starts).tolist():
+            own, edits = ends - starts == length, int(_allowed_edits(length, max_edit_share))
+            positions, hasher = starts[own, None] + np.arange(length), Hasher.for_recall(length, edits, recall, seed)
             hashes = hasher.hashes(symbols[positions]).ravel()
-            order = hashes.argsort()
-            self.tables.append(_LengthTable(length, edits, hasher, hashes[order], items[order // hasher.repetitions]))
+            order = hashes.argsort(kind="stable")
+            hashes, owners = hashes[order], items[own][order // hasher.repetitions]
+            new = is_first(hashes) | is_first(owners)
+            self.tables.append(_LengthTable(length, edits, hasher, hashes[new], owners[new]))
             self.pairs[slots[positions[:, :-1]]] |= _class_bit(self.tables[-1])
 
     def search(self, contents: Sequence[bytes]) -> dict[tuple[int, int], int]:
         """The edit distance for each pair of a text and an item that it quotes, both by position."""
         words, found = _normal_words(contents), {}
-        symbols = words.hashes()
-        for table, starts in self._plausible_windows(symbols):
-            owners = words.text_of(starts)
-            positions, ends = starts[:, None] + np.arange(table.length), words.bounds[owners + 1]
-            items, rows = table.collisions(
-                np.where(positions < ends[:, None], symbols.take(positions, mode="clip"), PADDING)
-            )
-            # Whatever match overlaps a colliding window lies in this stretch. Overlapping stretches are joined.
-            firsts = np.maximum(starts - table.length - table.edits, words.bounds[owners])[rows]
-            lasts = np.minimum(starts + 2 * table.length + table.edits, ends)[rows]
-            opens = np.ones(len(rows), bool)
-            opens[1:] = (items[1:] != items[:-1]) | (firsts[1:] >= lasts[:-1])
-            stretches = zip(owners[rows][opens], items[opens], firsts[opens], lasts[np.roll(opens, -1)])
-            for text, item, first, last in stretches:
+        items, starts = self._candidates(words)
+        # Whatever quote overlaps a colliding window lies in this stretch. Overlapping stretches are joined.
+        owners, longest = words.text_of(starts), self.lengths[items] + self.edits[items]
+        firsts = np.maximum(starts - longest, words.bounds[owners])
+        lasts = np.minimum(starts + np.minimum(longest, _PIECE_WORDS) + longest, words.bounds[owners + 1])
+        opens = is_first(items) | (firsts >= np.roll(lasts, 1))
+        for text, item, first, last in zip(owners[opens], items[opens], firsts[opens], lasts[np.roll(opens, -1)]):
+            if last - first >= self.lengths[item] - self.edits[item]:
                 wanted = self.words.between(*self.words.bounds[item : item + 2])
                 distance = substring_distance(wanted, words.between(first, last))
-                if distance <= found.get((text, item), table.edits):
+                if distance <= found.get((text, item), self.edits[item]):
                     found[text, item] = distance
         return found
 
+    def _candidates(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of an item and the start of a window that shares a hash with it, in order."""
+        symbols, pairs = words.hashes(), [np.zeros(0, np.int64)]
+        for table, starts in self._plausible_windows(symbols):
+            positions = starts[:, None] + np.arange(table.length)
+            inside = positions < words.bounds[words.text_of(starts) + 1, None]
+            items, rows = table.collisions(np.where(inside, symbols.take(positions, mode="clip"), PADDING))
+            pairs.append(items * len(words) + starts[rows])
+        return np.divmod(distinct(np.concatenate(pairs)), len(words))
+
     def _plausible_windows(self, symbols: np.ndarray) -> Iterator[tuple[_LengthTable, np.ndarray]]:
         """Where windows of each length start that lack at most two of the items' word pairs per allowed edit.
 
         The pairs of all items rule out most of a text at once. The rest is tried against each class of lengths.
         """
         classes = self.pairs[_pair_slots(np.append(symbols, np.uint64(PADDING)), len(self.pairs))]
-        gaps, reach = _Gaps(classes == 0, self.longest), np.zeros(len(symbols), np.int64)
+        gaps, reach = _Gaps(classes == 0), np.zeros(len(symbols), np.int64)
         for _, (shortest, *longer) in groupby(self.tables, lambda table: table.edits):
             starts = gaps.few_from(shortest)
             reach[starts] = starts + max(table.length for table in [shortest, *longer])
         left = np.flatnonzero(np.maximum.accumulate(reach) > np.arange(len(reach)))
         classes = classes[left]
         for bit, tables in groupby(sorted(self.tables, key=_class_bit), _class_bit):
-            gaps = _Gaps(classes & bit == 0, self.longest)
+            gaps = _Gaps(classes & bit == 0)
             for table in tables:
                 starts, step = left[gaps.few_from(table)], _CELLS_AT_ONCE // (
                     table.length + table.hasher.repetitions

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from airstrata.functions.sql import aggregate, double
+from airstrata.functions.sql import aggregate, double, text
 from airstrata.llm.documents import KEY, WORD_PATTERN, texts, without
 from airstrata.storage.checkpoints import checkpoint
 
@@ -189,7 +189,7 @@ def judge_quality(docs: DataFrame, *, rules: Sequence[Rule] = RULES, threshold:
         f"CASE {rule.vote} WHEN 1 THEN {double(weight[1])} WHEN -1 THEN {double(weight[-1])} ELSE 0 END"
         for rule, weight in zip(rules, model.weights)
     )
-    objections = ", ".join(f"if({rule.bad}, '{rule.name}', NULL)" for rule in rules)
+    objections = ", ".join(f"if({rule.bad}, {text(rule.name)}, NULL)" for rule in rules)
     judged = statistics.selectExpr(
         "*",
         f"{BASE_FAILURE} AS base_failed",

@@ -90,6 +90,15 @@ def test_odd_rows_on_both_sides(spark, either_limits):
     assert_same_rows([row[:2] for row in drop_contaminated(docs, benchmark).collect()], clean)
 
 
+def test_long_items_are_found_whole_or_not_at_all(spark):
+    item = prose("long item", 400)
+    rows = [(n, f"{prose(n)} {edited(item, 80, n)} {prose(-n)}") for n in range(20)]
+    expected = [(n, 1, plain_distance(normal_words(item), normal_words(text))) for n, text in rows]
+    rows += [(20, item[: len(item) // 2]), (21, " ".join(item.split()[80:])), (22, edited(LONG_TEXT, 1, 1))]
+    quotes = find_quotes(docs_frame(spark, rows), items_frame(spark, [(1, item), (2, LONG_TEXT)]))
+    assert_same_rows(quotes.drop("text_hash"), [*expected, (21, 1, 80), (22, 2, 1)])
+
+
 def test_a_quote_does_not_run_from_one_document_into_the_next(spark):
     words = prose("split", 30).split()
     docs = docs_frame(
