@@ -107,7 +107,7 @@ def trace(points: DataFrame, run: Run) -> DataFrame:
     """Fit ``run`` and return ``(step, moved, cost)`` for its start and for every update.
 
     ``moved`` counts the points whose label differs from the step before. All steps are measured
-    together, in one pass after the fit.
+    together, in one pass after the fit. Without points there are no rows.
     """
     with _cached(_pack(points, "NULL", group=None)) as blocks:
         advance_in_passes(blocks, [(0, run)])
@@ -121,7 +121,8 @@ def trace(points: DataFrame, run: Run) -> DataFrame:
                 moved[step] += block.weight @ (labels != before)
                 cost[step] += np.nansum(block.weight * np.fmin.reduce(distances) ** 2)
                 before = labels
-        yield {"step": np.arange(len(moved)), "moved": moved.astype(np.int64), "cost": cost}
+        if moved.any():
+            yield {"step": np.arange(len(moved)), "moved": moved.astype(np.int64), "cost": cost}
 
     parts = map_blocks(blocks, replay, StructType.fromDDL("step int, moved bigint, cost double"))
     return aggregate(parts, ["step"], "sum(moved) AS moved", "sum(cost) AS cost")
