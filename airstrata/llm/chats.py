@@ -84,21 +84,22 @@ def format_chats(
     """
     turns = _turns(conversations)
     prefixes = _prefixes(turns)
-    surviving = join_lookup(prefixes.drop("prefix"), measure(_maximal(prefixes)), ["conv_id"])
-    pieces = join_lookup(turns, measure(surviving), _TURN_KEY).selectExpr(
+    overflow = prefixes.selectExpr(*_TURN_KEY, f"(position - 1) DIV {int(part_turns)} AS part").where("part > 0")
+    surviving = join_lookup(turns, measure(_maximal(prefixes)), ["conv_id"])
+    pieces = join_lookup(surviving, measure(overflow), _TURN_KEY, "left").selectExpr(
         "*",
-        f"(position - 1) DIV {int(part_turns)} AS part",
         f"concat({text(template.before_role)}, role, {text(template.before_text)}) AS head",
         f"concat(text, {text(template.after_text)}) AS body",
         f"role = {text(trained_role)} AS trained",
     )
-    keys = ["conv_id", "n_turns", "n_copies", "part"]
-    parts = aggregate(pieces, keys, "sort_array(collect_set(struct(position, head, body, trained))) AS turns")
-    ends = "(ends, turn) -> array_append(ends, element_at(ends, -1) + length(turn.head) + length(turn.body))"
-    spans = """ends -> array_compact(transform(turns, (turn, n) ->
-        if(turn.trained, struct(ends[n] + length(turn.head) AS start, ends[n + 1] AS end), NULL)))"""
+    keys, turn = ["conv_id", "n_turns", "n_copies"], "struct(turn IS NULL, turn, role, high, low, head, body, trained)"
+    parts = aggregate(pieces, [*keys, "coalesce(part, 0) AS part"], f"sort_array(collect_set({turn})) AS turns")
+    ends = "(ends, own) -> array_append(ends, element_at(ends, -1) + length(own.head) + length(own.body))"
+    spans = """ends -> array_compact(transform(turns, (own, n) ->
+        if(own.trained, struct(ends[n] + length(own.head) AS start, ends[n + 1] AS end), NULL)))"""
     return parts.selectExpr(
         *keys,
-        "array_join(transform(turns, turn -> turn.head || turn.body), '') AS text",
+        "part",
+        "array_join(transform(turns, own -> own.head || own.body), '') AS text",
         f"aggregate(turns, array(0L), {ends}, {spans}) AS trained_spans",
     )
