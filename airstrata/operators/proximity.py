@@ -127,7 +127,7 @@ def _row_weights(close: np.ndarray | None, weight: np.ndarray) -> np.ndarray:
     if close is None:
         return weight.sum()
     ones = np.bitwise_count(np.packbits(close, axis=1)) if close.flags.c_contiguous else close
-    heavy = np.flatnonzero(weight > 1)
+    heavy = np.flatnonzero(weight != 1)
     return ones.sum(axis=1, dtype=np.int32) + close[:, heavy] @ (weight[heavy] - 1)
 
 

@@ -24,7 +24,6 @@ from airstrata.operators.joins import join_lookup, measure_part
 from airstrata.operators.proximity import (
     best_case,
     best_partners,
-    close_blocks,
     corners,
     distances,
     gap,
@@ -119,8 +118,8 @@ class Pairs:
 class Count:
     """The weight of the other points strictly closer than ``cutoff``.
 
-    ``counts(own_tag, tags)`` may say which points count for a point; without it all do. A box whose
-    points share one tag is not visited if neither side counts, nor by points that have all of it in reach.
+    ``counts(own_tag, tags)`` may say which points count for a point; without it all do. Points that count for
+    each other in neither direction are not compared, and those with a whole box in reach do not visit it.
     """
 
     cutoff: float
@@ -151,13 +150,14 @@ class Count:
             yield from (own for own, _ in self.exchange(probe, cloud))
 
     def exchange(self, probe: Probe, cloud: Cloud) -> Iterator[tuple[Answer, Answer]]:
-        if self.counts is None:
-            gained, given = weights_both_ways(probe.x, cloud.x, probe.weight, cloud.weight, self.cutoff)
-        else:
-            gained, given = np.zeros_like(probe.weight), np.zeros_like(cloud.weight)
-            for points, near, close in close_blocks(probe.x, cloud.x, self.cutoff):
-                gained[points] = (close & self.counts(probe.tag[points, None], cloud.tag[near])) @ cloud.weight[near]
-                given[near] += probe.weight[points] @ (close & self.counts(cloud.tag[near], probe.tag[points, None]))
+        gained, given = np.zeros_like(probe.weight), np.zeros_like(cloud.weight)
+        for tag in np.unique(probe.tag):
+            own, tags = np.flatnonzero(probe.tag == tag), np.full_like(cloud.tag, tag)
+            gains, gives = self._counted(tags, cloud.tag), self._counted(cloud.tag, tags)
+            wanted = np.flatnonzero(gains | gives)
+            a, b = take(probe, own), take(cloud, wanted)
+            gained[own], found = weights_both_ways(a.x, b.x, a.weight, b.weight * gains[wanted], self.cutoff)
+            given[wanted] += found * gives[wanted]
         yield (probe.names, gained), (np.flatnonzero(given), given[given > 0])
 
     def merge(self, first: Answer, second: Answer) -> Answer:
@@ -175,7 +175,7 @@ class Count:
         return total[:_NOBODY] - self._counted(cloud.tag, cloud.tag)
 
     def _counted(self, own_tag: np.ndarray, tag: np.ndarray) -> np.ndarray:
-        return np.True_ if self.counts is None else self.counts(own_tag, tag)
+        return np.ones(len(tag), dtype=bool) if self.counts is None else self.counts(own_tag, tag)
 
 
 def _stand_ins(probe: Probe) -> Probe:
