@@ -70,7 +70,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_tokens(docs: DataFrame, output: str | None = None, tokenizer: str | None = None) -> DataFrame:
-    """Write ``docs`` as token records, read all back, and give each one's place, length and CRC-32 of its ids.
+    """Write ``docs`` as token records, and list them as they are read back.
 
     By default the records go to a new folder inside ``spark.checkpoint.dir``, and the tokenizer is
     ``TOKENIZER_FILE`` in the folder that the environment variable ``TOKENIZER_DIR`` names.
@@ -79,8 +79,7 @@ def export_tokens(docs: DataFrame, output: str | None = None, tokenizer: str | N
     records.write_records(
         docs, folder, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), end_id=0
     )
-    stored = records.read_records(records.read_index(docs.sparkSession, folder), folder)
-    return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32", "record")
+    return records.list_records(docs.sparkSession, folder)
 
 
 def token_records(

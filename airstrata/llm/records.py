@@ -175,3 +175,9 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                 yield found.append_column("ids", pa.array([values.tobytes() for values in ordered]))
 
     return index.mapInArrow(read, "record bigint, doc_id bigint, start bigint, n_tokens bigint, ids binary")
+
+
+def list_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Read all records back: ``doc_id``, ``start``, ``n_tokens``, the CRC-32 of the ``ids``, and ``record``."""
+    stored = read_records(read_index(spark, folder), folder)
+    return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32", "record")
