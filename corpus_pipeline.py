@@ -15,10 +15,11 @@ from airstrata.llm.decontamination import drop_contaminated
 from airstrata.llm.mixing import mix_sources
 from airstrata.llm.quality_rules import drop_low_quality
 from airstrata.llm.queries import SOURCE_WEIGHTS, export_tokens
+from airstrata.llm.records import list_records
 from airstrata.llm.simhash import drop_near_duplicates
 from airstrata.llm.tables import read_table
 from airstrata.session import application_session
-from airstrata.storage.folders import resumable_folder
+from airstrata.storage.folders import Location, resumable_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +43,12 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Write a record of token ids for every row, copies and empty texts included, and list the stored records."""
+    """Write a record of token ids for every row, copies and empty texts included, and list the stored records.
+
+    Records that a stopped run has completed in ``output`` are listed without being written again.
+    """
+    if output is not None and (Location(spark, output) / "index").exists():
+        return list_records(spark, output)
     return export_tokens(docs, output)
 
 
