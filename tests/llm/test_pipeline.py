@@ -32,6 +32,7 @@ def test_every_stage_acts_on_what_the_one_before_kept_and_a_rerun_resumes(spark,
 
     shards = sorted((output / "records" / "shards").iterdir())
     assert_same_rows(corpus_pipeline.run(spark, tables, str(output)), result)
+    assert_same_rows(corpus_pipeline.write_tokens(spark, stored[-2], tables, str(output / "records")), result)
     assert shards == sorted((output / "records" / "shards").iterdir())
 
 
