@@ -2,7 +2,10 @@
 
 Services often log a whole conversation again after every turn. A rolling hash over the turns gives each prefix
 of each conversation a fingerprint, and a conversation whose last fingerprint is also a proper prefix of
-another is such a snapshot. Only hashes are sorted and joined until the survivors are known.
+another is such a snapshot.
+
+Turns are shuffled once, into *parts* of a bounded number of turns, and both the hashing and the rendering read
+that shuffle. An ordinary conversation is one part. Only longer ones are sorted across tasks to be cut up first.
 
 Input is one row per turn: ``conv_id``, ``turn``, ``role`` and ``text``. Turns stand in order of ``turn``, nulls
 last, and ties go by role and a hash of the text. Only that order matters, not the numbers. Repeated rows count
@@ -17,11 +20,13 @@ from pyspark.sql import functions as F
 
 from airstrata.functions.sql import aggregate, text
 from airstrata.llm.documents import pick
-from airstrata.operators.joins import join_lookup, measure
+from airstrata.operators.joins import Lookup, join_lookup, measure
 from airstrata.operators.ordering import running_number, running_total
-from airstrata.storage.checkpoints import checkpoint
 
-_TURN_KEY = ["conv_id", "turn", "role", "high", "low"]
+_PART_TURNS = 1024
+_TURN_ORDER = ("turn IS NULL", "turn", "role", "high", "low")
+# Names a part. It is never null, so a plain join on it keeps null ids and needs no new shuffle.
+_UNIT = "struct(conv_id, part) AS unit"
 # A turn's share of the rolling hash: 94 bits of its content and position, which leaves room to add up billions.
 _TERM = "CAST(xxhash64(position, high) AS decimal(19, 0)) * 1073741824 + pmod(xxhash64(position, low), 1073741824)"
 
@@ -38,26 +43,48 @@ class ChatTemplate:
 CHATML = ChatTemplate("<|im_start|>", "\n", "<|im_end|>\n")
 
 
-def _turns(conversations: DataFrame) -> DataFrame:
-    """The turns, with a 128-bit hash of role and text in ``high`` and ``low``."""
-    rows = pick(conversations, conv_id="bigint", turn="bigint", role="string", text="string")
-    filled = rows.fillna({"role": "unknown", "text": ""})
-    return filled.selectExpr("*", "xxhash64(1, role, text) AS high", "xxhash64(2, role, text) AS low")
+def _hashed(turns: DataFrame) -> DataFrame:
+    """Add a 128-bit hash of role and text, in ``high`` and ``low``."""
+    return turns.selectExpr("*", "xxhash64(1, role, text) AS high", "xxhash64(2, role, text) AS low")
+
 
+def _cut(turns: DataFrame, part_turns: int) -> tuple[DataFrame, Lookup]:
+    """The distinct turns with their ``part``, and for each ``unit`` the rolling hash of all ``earlier`` turns."""
+    numbered = running_number(_hashed(turns.distinct()), ["conv_id"], list(map(F.expr, _TURN_ORDER)), "position")
+    parted = numbered.selectExpr("*", f"(position - 1) DIV {part_turns} AS part")
+    sums = aggregate(parted, ["conv_id", "part"], f"sum({_TERM}) AS own")
+    rolled = running_total(sums, ["conv_id"], ["part"], "own", "through")
+    return parted.select(*turns.columns, "part"), measure(rolled.selectExpr(_UNIT, "through - own AS earlier"))
 
-def _prefixes(turns: DataFrame) -> DataFrame:
-    """Each distinct turn with its ``position`` from 1 and the hash of the ``prefix`` that it ends."""
-    order = [F.asc_nulls_last("turn"), "role", "high", "low"]
-    numbered = running_number(turns.select(*_TURN_KEY).distinct(), ["conv_id"], order, "position")
-    rolled = running_total(numbered.selectExpr("*", f"{_TERM} AS term"), ["conv_id"], ["position"], "term", "prefix")
-    return checkpoint(rolled.drop("term"))
+
+def _deal(conversations: DataFrame, part_turns: int) -> tuple[DataFrame, Lookup]:
+    """The hashed turns, partitioned by ``unit``, and the ``earlier`` hashes of the parts of long conversations."""
+    rows = pick(conversations, conv_id="bigint", turn="bigint", role="string", text="string")
+    turns = rows.fillna({"role": "unknown", "text": ""})
+    sizes = aggregate(turns, ["conv_id"], "count(1) AS n")
+    oversized = measure(sizes.where(f"n > {part_turns}").select("conv_id"))
+    short, long = (join_lookup(turns, oversized, ["conv_id"], how) for how in ("left_anti", "left_semi"))
+    parted, earlier = _cut(long, part_turns)
+    dealt = short.selectExpr("*", "0L AS part").unionByName(parted).selectExpr(_UNIT, "turn", "role", "text")
+    return _hashed(dealt.repartition("unit")), earlier
+
+
+def _prefixes(turns: DataFrame, earlier: Lookup, part_turns: int) -> DataFrame:
+    """Each distinct turn's ``conv_id`` and ``position`` from 1, with the hashes ``before`` and ``through`` it."""
+    in_order = f"OVER (PARTITION BY unit ORDER BY {', '.join(_TURN_ORDER)} ROWS UNBOUNDED PRECEDING)"
+    distinct = turns.drop("text").distinct()
+    numbered = distinct.selectExpr("*", f"unit.part * {part_turns} + row_number() {in_order} AS position")
+    rolled = numbered.selectExpr("unit", "position", f"{_TERM} AS term", f"sum({_TERM}) {in_order} AS own")
+    return join_lookup(rolled, earlier, ["unit"], "left").selectExpr(
+        "unit.conv_id", "position", "coalesce(earlier, 0) + own AS through", "through - term AS before"
+    )
 
 
 def _maximal(prefixes: DataFrame) -> DataFrame:
-    wholes = aggregate(prefixes, ["conv_id"], "max(position) AS n_turns", "max_by(prefix, position) AS prefix")
+    wholes = aggregate(prefixes, ["conv_id"], "max(position) AS n_turns", "max_by(through, position) AS prefix")
     merged = aggregate(wholes, ["prefix"], "min(conv_id) AS conv_id", "max(n_turns) AS n_turns", "count(1) AS n_copies")
-    continued = prefixes.where("position > 1").selectExpr(f"prefix - ({_TERM}) AS prefix").distinct()
-    return merged.join(continued, "prefix", "left_anti").drop("prefix")
+    continued = prefixes.where("position > 1").selectExpr("before AS prefix").distinct()
+    return merged.join(continued.hint("merge"), "prefix", "left_anti").drop("prefix")
 
 
 def maximal_conversations(conversations: DataFrame) -> DataFrame:
@@ -65,7 +92,7 @@ def maximal_conversations(conversations: DataFrame) -> DataFrame:
 
     Of conversations with the same roles and texts, the one with the smallest id stands for all ``n_copies``.
     """
-    return _maximal(_prefixes(_turns(conversations)))
+    return _maximal(_prefixes(*_deal(conversations, _PART_TURNS), _PART_TURNS))
 
 
 def format_chats(
@@ -73,7 +100,7 @@ def format_chats(
     template: ChatTemplate = CHATML,
     *,
     trained_role: str = "assistant",
-    part_turns: int = 1024,
+    part_turns: int = _PART_TURNS,
 ) -> DataFrame:
     """Render the ``maximal_conversations``. See the module's description for odd input.
 
@@ -82,24 +109,27 @@ def format_chats(
     is one row with ``part`` 0, unless it has more than ``part_turns`` turns: then it goes on in further parts,
     whose texts join to the whole, so that no task ever holds an endless conversation.
     """
-    turns = _turns(conversations)
-    prefixes = _prefixes(turns)
-    overflow = prefixes.selectExpr(*_TURN_KEY, f"(position - 1) DIV {int(part_turns)} AS part").where("part > 0")
-    surviving = join_lookup(turns, measure(_maximal(prefixes)), ["conv_id"])
-    pieces = join_lookup(surviving, measure(overflow), _TURN_KEY, "left").selectExpr(
+    if part_turns < 1:
+        raise ValueError("a part has at least one turn")
+    turns, earlier = _deal(conversations, part_turns)
+    maximal = _maximal(_prefixes(turns, earlier, part_turns))
+    surviving = maximal.selectExpr("*", f"explode(sequence(0, (n_turns - 1) DIV {part_turns})) AS part")
+    pieces = turns.join(surviving.selectExpr(_UNIT, "n_turns", "n_copies").hint("merge"), "unit").selectExpr(
         "*",
         f"concat({text(template.before_role)}, role, {text(template.before_text)}) AS head",
         f"concat(text, {text(template.after_text)}) AS body",
         f"role = {text(trained_role)} AS trained",
     )
-    keys, turn = ["conv_id", "n_turns", "n_copies"], "struct(turn IS NULL, turn, role, high, low, head, body, trained)"
-    parts = aggregate(pieces, [*keys, "coalesce(part, 0) AS part"], f"sort_array(collect_set({turn})) AS turns")
+    turn = f"struct({', '.join(_TURN_ORDER)}, head, body, trained)"
+    parts = aggregate(pieces, ["unit", "n_turns", "n_copies"], f"sort_array(collect_set({turn})) AS turns")
     ends = "(ends, own) -> array_append(ends, element_at(ends, -1) + length(own.head) + length(own.body))"
     spans = """ends -> array_compact(transform(turns, (own, n) ->
         if(own.trained, struct(ends[n] + length(own.head) AS start, ends[n + 1] AS end), NULL)))"""
     return parts.selectExpr(
-        *keys,
-        "part",
+        "unit.conv_id",
+        "n_turns",
+        "n_copies",
+        "unit.part",
         "array_join(transform(turns, own -> own.head || own.body), '') AS text",
         f"aggregate(turns, array(0L), {ends}, {spans}) AS trained_spans",
     )

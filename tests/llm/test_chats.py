@@ -86,5 +86,23 @@ def test_an_endless_conversation_comes_in_parts_that_join_to_the_whole(spark):
     assert "".join(row.text for row in parts) == "".join(f"[user]{turn};" for turn in range(250))
 
 
+def test_snapshots_collapse_whether_or_not_they_are_cut_into_parts(spark):
+    lengths = {1: 3, 2: 4, 3: 5, 4: 9, None: 9}
+    rows = [(conv_id, turn, "user", str(turn)) for conv_id, count in lengths.items() for turn in range(count)]
+    other_start = [(5, turn, "user", str(turn or "other")) for turn in range(8)]
+    logged_again = [(6, 0, "user", "again")] * 50
+    found = format_chats(turns_frame(spark, rows + other_start + logged_again), PLAIN, part_turns=4)
+    expected = [(4, 9, 2, 0), (4, 9, 2, 1), (4, 9, 2, 2), (5, 8, 1, 0), (5, 8, 1, 1), (6, 1, 1, 0)]
+    assert_same_rows(found.select("conv_id", "n_turns", "n_copies", "part"), expected)
+
+
+def test_hashing_and_rendering_share_one_shuffle_of_the_texts(spark, small_data, capsys):
+    chats = queries.formatted_chats(spark, small_data)
+    chats.collect()
+    chats.explain()
+    final_plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert final_plan.count("FileScan parquet") == 1
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert format_chats(turns_frame(spark, [])).count() == 0
