@@ -2,15 +2,19 @@
 
 import json
 import re
-from collections.abc import Iterator, Sequence
-from itertools import batched, islice, pairwise
+from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 _WORDS_PER_CALL = 256
 _LONGEST_REMEMBERED_BYTES = 48
+_ENCODED = pa.schema({"word": pa.large_binary(), "ids": pa.large_binary()})
+# Words that start with a space or line end and do not end in white space keep a break between them when joined.
+_JOINABLE = r"(?s)^[ \n].*[^\t-\r\x1c-\x1f\x85\p{Z}]$"
 
 
 def _byte_table(pattern: bytes) -> bytes:
@@ -53,6 +57,11 @@ def _word_breaks(data: bytes) -> np.ndarray:
     return places[np.where(codes[places] <= ord(" "), after_solid, np.frombuffer(_LETTERS, bool)[before[0]])]
 
 
+def _pieces(data: bytes, cuts: np.ndarray) -> pa.Array:
+    """The stretches of ``data`` between consecutive 64-bit ``cuts``, without copying them."""
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+
+
 class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, packed as ``dtype``.
 
@@ -68,7 +77,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = plain_specials
         self._dtype, self._capacity = np.dtype(dtype), remembered_words
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.record_batch([[], []], schema=_ENCODED)
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
@@ -80,35 +89,35 @@ class Encoder:
             return [self._ids(text).tobytes() for text in texts]
         data, bounds = b"".join(texts), np.cumsum([0, *map(len, texts)])
         cuts = np.sort(np.concatenate([_word_breaks(data), bounds]), kind="stable")
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-        words = words.dictionary_encode()
-        ids = pa.array(self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        words = _pieces(data, cuts).dictionary_encode()
+        ids = self._look_up(words.dictionary)
         _, offsets, packed = ids.take(words.indices).buffers()
         ends = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, bounds)]
         return [packed[first:last].to_pybytes() for first, last in pairwise(ends.tolist())]
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words. Only these are put in a hash table; the remembered ones stream past it."""
         if len(self._known) > self._capacity:
             # Common words are met early, so the older ones are the more useful.
-            self._known = dict(islice(self._known.items(), self._capacity * 3 // 4))
-        known = list(map(self._known.get, words))
-        learned = dict(self._encode_words([word for word, ids in zip(words, known) if ids is None]))
-        self._known.update(entry for entry in learned.items() if len(entry[0]) <= _LONGEST_REMEMBERED_BYTES)
-        return [learned[word] if ids is None else ids for word, ids in zip(words, known)]
-
-    def _encode_words(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
-        """Words that have a break between them when joined are encoded as one text, and cut apart by their bytes."""
-        joinable = []
-        for word in words:
-            if word.startswith((b" ", b"\n")) and not word.decode()[-1].isspace():
-                joinable.append(word)
-            else:
-                yield word, self._ids(word).tobytes()
-        for some in batched(joinable, _WORDS_PER_CALL):
-            ids = self._ids(b"".join(some))
-            ends = np.searchsorted(self._token_bytes[ids].cumsum(), np.cumsum(list(map(len, some))), side="right")
-            packed, cuts = ids.tobytes(), [0, *(ends * self._dtype.itemsize).tolist()]
-            yield from zip(some, [packed[first:last] for first, last in pairwise(cuts)])
+            self._known = self._known.slice(0, self._capacity * 3 // 4)
+        known = self._known.filter(pc.is_in(self._known["word"], words))
+        learned = self._encode_words(words.filter(pc.invert(pc.is_in(words, known["word"]))))
+        short = pc.less_equal(pc.binary_length(learned["word"]), _LONGEST_REMEMBERED_BYTES)
+        self._known = pa.concat_batches([self._known, learned.filter(short)])
+        encoded = pa.concat_batches([known, learned])
+        return encoded["ids"].take(pc.index_in(words, encoded["word"]))
+
+    def _encode_words(self, words: pa.Array) -> pa.RecordBatch:
+        """Each ``word`` with its ``ids``. Joinable words are encoded as a few texts, and cut apart by their bytes."""
+        joinable = pc.match_substring_regex(words.view(pa.large_string()), _JOINABLE)
+        joined, alone = words.filter(joinable), words.filter(pc.invert(joinable))
+        cuts = np.cumulative_sum(pc.binary_length(joined).to_numpy(), include_initial=True)
+        texts = _pieces(joined.buffers()[2], np.append(cuts[::_WORDS_PER_CALL], cuts[-1]))
+        ids = np.concatenate([self._ids(text) for text in texts.to_pylist()])
+        ends = np.searchsorted(self._token_bytes[ids].cumsum(), cuts, side="right") * self._dtype.itemsize
+        singly = [self._ids(word).tobytes() for word in alone.to_pylist()]
+        both = ([joined, _pieces(ids.tobytes(), ends)], [alone, singly])
+        return pa.concat_batches([pa.record_batch(columns, schema=_ENCODED) for columns in both])
 
     def _ids(self, text: bytes) -> np.ndarray:
         return np.array(
