@@ -9,8 +9,8 @@ from airstrata.operators.joins import join_lookup, measure, measure_part
 
 # What tells documents apart. The hash keeps verdicts with the right text where ids are null or reused.
 KEY = ("doc_id", "text_hash")
-# A word is a run of anything but ASCII white space. This is a SQL literal.
-WORD_PATTERN = r"r'[^\x20\x09-\x0D]+'"
+# A word is a run of anything but ASCII white space, the only kind that Java's \S excludes. This is a SQL literal.
+WORD_PATTERN = r"r'\S+'"
 
 _COPIES_AT_ONCE = 1000
 

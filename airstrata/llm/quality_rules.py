@@ -65,6 +65,11 @@ def _indices(count: str) -> str:
     return f"if({count} > 0, sequence(0, {count} - 1), array())"
 
 
+def _window(values: str) -> str:
+    """The entries of an array for the window that starts at word ``i``."""
+    return ", ".join(f"{values}[i + {offset}]" for offset in range(_WINDOW_WORDS))
+
+
 def _count_of(characters: str) -> str:
     """How many of the given ASCII characters the text holds."""
     return f"bigint(octet_length(text) - octet_length(regexp_replace(text, r'[{characters}]+', '')))"
@@ -79,16 +84,16 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     five words that the text has more than once; ``n_lines``, those with a word; ``n_dup_lines``, equal to an
     earlier one; ``n_closed_lines``, which end like a sentence.
     """
-    window = ", ".join(f"words[i + {offset}]" for offset in range(_WINDOW_WORDS))
     starts = _indices(f"size(words) - {_WINDOW_WORDS - 1}")
     split = texts(docs).selectExpr(
         "*",
         f"regexp_extract_all(text, {WORD_PATTERN}, 0) AS words",
         rf"filter(split(text, '\n'), line -> line RLIKE {WORD_PATTERN}) AS lines",
     )
-    hashed = split.selectExpr("*", f"transform({starts}, i -> xxhash64({window})) AS hashes")
+    coded = split.selectExpr("*", "transform(words, word -> xxhash64(word)) AS codes")
+    hashed = coded.selectExpr("*", f"transform({starts}, i -> xxhash64({_window('codes')})) AS hashes")
     # Distinct hashes prove distinct windows. Only the other texts sort their windows, to compare neighbours.
-    windows = f"transform(hashes, (hash, i) -> struct(hash, concat_ws(' ', {window}) AS phrase, i))"
+    windows = f"transform(hashes, (hash, i) -> struct(hash, concat_ws(' ', {_window('words')}) AS phrase, i))"
     ordered = hashed.selectExpr(
         "*", f"if(size(array_distinct(hashes)) = size(hashes), array(), sort_array({windows})) AS windows"
     )

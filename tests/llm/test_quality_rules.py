@@ -47,6 +47,12 @@ def test_odd_rows_are_counted_like_brute_force(spark):
     )
 
 
+def test_only_ascii_white_space_separates_words(spark):
+    rows = [(code, f"a{chr(code)}b") for code in [*range(256), 0x1680, 0x2003, 0x2028, 0x2029, 0x3000, 0xFEFF]]
+    separated = text_statistics(docs_frame(spark, rows)).where("n_words = 2").select("doc_id")
+    assert_same_rows(separated, [(code,) for code in b" \t\n\v\f\r"])
+
+
 def test_filtering_keeps_each_clean_row_whatever_its_id(spark, either_limits):
     # Deliberately corrupted text, made up for the test, under the id of a clean row and under none.
     junk = prose("junk").replace(" ", "### ")
@@ -83,4 +89,4 @@ def test_the_objection_of_an_unreliable_rule_is_outvoted(spark, medium_data):
 def test_statistics_need_no_python_and_no_shuffle(spark, small_data):
     plan = plan_of(text_statistics(spark.read.parquet(f"{small_data}/documents.parquet")))
     assert not any(step in plan for step in ("Python", "Arrow", "Exchange"))
-    assert plan.count(r"[^\x20\x09-\x0D]+, 0)") == 1
+    assert plan.count(r"\S+, 0)") == 1
