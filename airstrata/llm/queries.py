@@ -1,13 +1,14 @@
 """Jobs that apply one operator, with its production settings, to a whole table in a folder of tables."""
 
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airstrata.llm import records
 from airstrata.llm.chats import format_chats
 from airstrata.llm.decontamination import flag_contaminated
-from airstrata.llm.mixing import cyclic_weights, plan_mix
+from airstrata.llm.mixing import cyclic_weights, named_weights, plan_mix
 from airstrata.llm.quality_classifier import score_quality
 from airstrata.llm.quality_rules import judge_quality
 from airstrata.llm.simhash import near_duplicate_groups
@@ -52,10 +53,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "quality_probability", "objections")
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page: by ``URL_RULES``, or else by trees that learn the look of unwanted hosts."""
+def url_verdicts(
+    spark: SparkSession, data_dir: str, *, labelled: str | None = None, rules: Mapping[str, str] = URL_RULES
+) -> DataFrame:
+    """Allow or block each page: by the ``rules``, or else by trees that learn the look of unwanted URLs.
+
+    They learn from the Parquet table at ``labelled``, with ``url`` and ``label`` (1 to block, 0 to allow).
+    Without one, they learn from the pages themselves, labelled by the ``UNWANTED_HOST_WORDS``.
+    """
     pages = read_table(spark, data_dir, "pages")
-    return judge_urls(pages, fit_url_model(label_by_host_words(pages, UNWANTED_HOST_WORDS)), URL_RULES)
+    examples = spark.read.parquet(labelled) if labelled else label_by_host_words(pages, UNWANTED_HOST_WORDS)
+    return judge_urls(pages, fit_url_model(examples), rules)
 
 
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +113,18 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.selectExpr("doc_id", "n_words", "n_removed", f"sha2({kept}, 256) AS kept_sha256")
 
 
-def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words taken from each document when sources weigh 1, 2 and 3 in turn and repeat at most thrice."""
-    plan = plan_mix(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS, share=1.0, max_repeats=3)
+def source_mix(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    weights: Mapping[str, float] | None = None,
+    share: float = 1.0,
+    max_repeats: float = 3,
+) -> DataFrame:
+    """The words taken from each document when sources divide ``share`` of all words among them by weight.
+
+    Sources weigh 1, 2 and 3 in turn unless ``weights`` names them, and none gives over ``max_repeats`` times its size.
+    """
+    weigh = SOURCE_WEIGHTS if weights is None else named_weights(weights)
+    plan = plan_mix(read_table(spark, data_dir, "documents"), weigh, share=share, max_repeats=max_repeats)
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")

@@ -4,7 +4,7 @@ import pytest
 
 from airstrata.llm.__main__ import main
 from tests.llm.corpus import prose, write_tables
-from tests.tables import assert_same_rows
+from tests.tables import assert_same_rows, frame
 
 
 def test_a_job_stores_its_result_under_its_name(spark, tmp_path):
@@ -14,6 +14,26 @@ def test_a_job_stores_its_result_under_its_name(spark, tmp_path):
     assert_same_rows(stored.select("doc_id", "component_id"), [(0, 0), (1, 0), (2, 2)])
 
 
+def test_urls_are_judged_by_the_callers_labels_and_rules(spark, tmp_path):
+    # The URLs are made up for the test.
+    urls = ["https://shop.test/a", "https://90817.test/a", "https://90817.test/help/a"]
+    tables = write_tables(tmp_path, pages=[(n, url, None) for n, url in enumerate(urls)])
+    labelled, output = str(tmp_path / "labelled"), tmp_path / "out"
+    examples, rules = [("https://news.test/b", 0), ("https://35246.test/b", 1)] * 5, '{"test/help/": "allow"}'
+    frame(spark, examples, "url string, label int").write.parquet(labelled)
+    main(["url_verdicts", tables, "--labelled", labelled, "--rules", rules, "--output", str(output)])
+    stored = spark.read.parquet(str(output / "url_verdicts")).select("page_id", "rule", "verdict")
+    assert_same_rows(stored, [(0, None, "allow"), (1, None, "block"), (2, "test/help/", "allow")])
+
+
+def test_sources_are_mixed_by_the_callers_weights(spark, tmp_path):
+    sources = ["books", "web", "web", "forum"]
+    tables = write_tables(tmp_path, documents=[(n, prose(n), None, source, None) for n, source in enumerate(sources)])
+    main(["source_mix", tables, "--weights", '{"books": 1, "web": 1}', "--output", str(tmp_path / "out")])
+    stored = spark.read.parquet(str(tmp_path / "out" / "source_mix"))
+    assert_same_rows(stored.select("doc_id", "copies"), [(0, 2), (1, 1), (2, 1), (3, 0)])
+
+
 def test_the_help_lists_the_jobs(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])
