@@ -1,19 +1,19 @@
 """Token ids as length-delimited binary records, with an offset index for reading them in any order.
 
 An output folder holds ``shards/*.rec``, the Parquet table ``index`` and ``settings.json``. All numbers are
-little-endian. A record is framed like a TFRecord, but with the CRC-32 of zlib::
+little-endian. A shard is a TFRecord file whose payloads are the bare ids::
 
-    uint64 length | uint32 masked CRC of the length | ids | uint32 masked CRC of the ids
+    uint64 length | uint32 masked CRC-32C of the length | ids | uint32 masked CRC-32C of the ids
 
 Every task attempt writes a shard under a name of its own, and only the attempts that Spark commits reach
 the index. So a lost executor can leave a stray file, but never a missing, partial or doubled record.
+A reader that does without the index takes the names of the files from ``list_shards``.
 """
 
 import os
 import re
 import uuid
-import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain, groupby, pairwise
 from pathlib import Path
 
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from airstrata.functions.sql import aggregate
 from airstrata.llm.arrays import even_cuts
+from airstrata.llm.checksums import crc32c
 from airstrata.llm.documents import texts
 from airstrata.llm.tokenizing import Encoder, id_type
 from airstrata.llm.words import text_slices
@@ -36,28 +37,30 @@ INDEX_SCHEMA = "record bigint, doc_id bigint, start bigint, shard string, offset
 
 _LENGTH_BYTES, _CHECKSUM_BYTES = 8, 4
 # Added to the rotated checksum, as in TFRecord, so that data which holds checksums is still checked well.
-_MASK_DELTA = 0xA282EAD8
+_MASK_DELTA = np.uint32(0xA282EAD8)
 _SLICE_BYTES = 2 << 20
 _READ_BYTES = 4 << 20
 
 
-def _masked_checksum(data: bytes) -> bytes:
-    checksum = zlib.crc32(data)
-    return ((checksum >> 15 | checksum << 17) + _MASK_DELTA & 0xFFFFFFFF).to_bytes(_CHECKSUM_BYTES, "little")
+def _checked(fields: Sequence[bytes]) -> Iterator[bytes]:
+    """Each field followed by its masked checksum."""
+    checksums = crc32c(fields)
+    masked = ((checksums >> 15 | checksums << 17) + _MASK_DELTA).tolist()
+    return (field + checksum.to_bytes(_CHECKSUM_BYTES, "little") for field, checksum in zip(fields, masked))
 
 
-def frame(payload: bytes) -> bytes:
-    """The record that holds ``payload``."""
-    length = len(payload).to_bytes(_LENGTH_BYTES, "little")
-    return b"".join([length, _masked_checksum(length), payload, _masked_checksum(payload)])
+def frame(payloads: Sequence[bytes]) -> list[bytes]:
+    """The record that holds each payload."""
+    lengths = [len(payload).to_bytes(_LENGTH_BYTES, "little") for payload in payloads]
+    return [head + body for head, body in zip(_checked(lengths), _checked(payloads))]
 
 
-def unframe(record: bytes) -> bytes:
-    """The payload of a record. Raises ``ValueError`` unless its length and both checksums are right."""
-    payload = record[_LENGTH_BYTES + _CHECKSUM_BYTES : -_CHECKSUM_BYTES]
-    if frame(payload) != record:
+def unframe(records: Sequence[bytes]) -> list[bytes]:
+    """The payload of each record. Raises ``ValueError`` unless all lengths and checksums are right."""
+    payloads = [record[_LENGTH_BYTES + _CHECKSUM_BYTES : -_CHECKSUM_BYTES] for record in records]
+    if frame(payloads) != list(records):
         raise ValueError("damaged record: its length or a checksum is wrong")
-    return payload
+    return payloads
 
 
 def _open_folder(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
@@ -84,7 +87,7 @@ def _write_shards(ordered: DataFrame, folder: str, settings: dict, end_id: int)
         with file_system.open_output_stream(f"{root}/{shard}") as stream:
             for batch in chain([first], slices):
                 payloads = [ids + end for ids in shared.value["encoder"].encode(batch["text"].to_pylist())]
-                records = list(map(frame, payloads))
+                records = frame(payloads)
                 stream.write(b"".join(records))
                 sizes = np.array([(1, len(ids) // len(end), len(record)) for ids, record in zip(payloads, records)]).T
                 record, start, offset = before + sizes.cumsum(axis=1) - sizes
@@ -144,11 +147,37 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     return (Location(spark, folder) / "index").read_table(INDEX_SCHEMA)
 
 
+def list_shards(index: DataFrame) -> DataFrame:
+    """The files that belong to an index, in order: ``shard``, ``first_record``, ``n_records`` and ``n_bytes``."""
+    totals = ("min(record) AS first_record", "count(1) AS n_records", "sum(length) AS n_bytes")
+    return aggregate(index, ["shard"], *totals).orderBy("first_record")
+
+
 def shuffled(index: DataFrame, seed: int) -> DataFrame:
     """An index in a random order that depends only on the seed. The records themselves are not moved."""
     return index.orderBy(F.xxhash64(F.lit(seed), "record"), "record")
 
 
+def _read_places(file: pa.NativeFile, offsets: np.ndarray, lengths: np.ndarray) -> Iterator[bytes]:
+    """The bytes at ascending places. Adjoining ones share a read, which on an object store is a request."""
+    ends = offsets + lengths
+    for first, last in pairwise([0, *(np.flatnonzero(offsets[1:] != ends[:-1]) + 1), len(offsets)]):
+        bounds = (np.append(offsets[first:last], ends[last - 1]) - offsets[first]).tolist()
+        data = file.read_at(bounds[-1], int(offsets[first]))
+        yield from (data[start:end] for start, end in pairwise(bounds))
+
+
+def fetch_records(file_system: pyarrow.fs.FileSystem, root: str, index: pa.RecordBatch) -> list[bytes]:
+    """The framed records that some rows of the index name, in their order, from the shards in ``root``."""
+    shards, offsets, lengths = index["shard"].to_pylist(), index["offset"].to_numpy(), index["length"].to_numpy()
+    by_place, records = sorted(range(len(index)), key=lambda row: (shards[row], offsets[row])), {}
+    for shard, own in groupby(by_place, lambda row: shards[row]):
+        rows = list(own)
+        with file_system.open_input_file(f"{root}/{shard}") as file:
+            records.update(zip(rows, _read_places(file, offsets[rows], lengths[rows])))
+    return [records[row] for row in range(len(index))]
+
+
 def read_records(index: DataFrame, folder: str) -> DataFrame:
     """The records that some rows of the index name, in their order, after checking lengths and checksums.
 
@@ -162,17 +191,10 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
         file_system, root = _open_folder(shards)
         for batch in batches:
             for first, last in pairwise(even_cuts(batch["length"].to_numpy(), _READ_BYTES)):
-                some, ids = batch.slice(first, last - first), {}
-                places = zip(*(some[name].to_pylist() for name in ("shard", "offset", "length")), range(len(some)))
-                for shard, wanted in groupby(sorted(places), lambda place: place[0]):
-                    with file_system.open_input_file(f"{root}/{shard}") as file:
-                        for _, offset, length, row in wanted:
-                            ids[row] = np.frombuffer(unframe(file.read_at(length, offset)), dtype).astype("<u4")
-                ordered = [ids[row] for row in range(len(some))]
-                found = some.select(["record", "doc_id", "start"]).append_column(
-                    "n_tokens", pa.array(map(len, ordered))
-                )
-                yield found.append_column("ids", pa.array([values.tobytes() for values in ordered]))
+                some = batch.slice(first, last - first)
+                ids = [np.frombuffer(payload, dtype) for payload in unframe(fetch_records(file_system, root, some))]
+                found = some.select(["record", "doc_id", "start"]).append_column("n_tokens", pa.array(map(len, ids)))
+                yield found.append_column("ids", pa.array([values.astype("<u4").tobytes() for values in ids]))
 
     return index.mapInArrow(read, "record bigint, doc_id bigint, start bigint, n_tokens bigint, ids binary")
 

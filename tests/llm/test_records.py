@@ -1,18 +1,22 @@
 """Token records against the tokenizer itself, and their files against a plain reader."""
 
+import io
 import os
 import struct
 import zlib
 from itertools import accumulate
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from airstrata.llm import queries, records
+from airstrata.llm.checksums import crc32c
 from airstrata.llm.tokenizing import Encoder
 from tests.llm.corpus import ODD_ROWS, docs_frame, prose, read_rows, with_clashes
 from tests.tables import assert_same_rows, rows_of
@@ -28,11 +32,17 @@ def plain_ids(text):
     return [*TOKENIZER.encode(text or "", add_special_tokens=False).ids, 0]
 
 
-def plain_records(folder):
+def java_crc32c(spark, data):
+    checksum = getattr(spark._jvm, "java.util.zip.CRC32C")()
+    checksum.update(data, 0, len(data))
+    return checksum.getValue()
+
+
+def plain_records(spark, folder):
     """The ids of every record, reading the shards from end to end without the index."""
 
     def masked(data):
-        checksum = zlib.crc32(data)
+        checksum = java_crc32c(spark, data)
         return (checksum // 2**15 + checksum % 2**15 * 2**17 + 0xA282EAD8) % 2**32
 
     for shard in sorted((folder / "shards").glob("*.rec")):
@@ -74,7 +84,7 @@ def test_the_job_stores_every_document_in_order(spark, medium_data, tmp_path):
     checksums = (zlib.crc32(struct.pack(f"<{len(own)}I", *own)) for own in ids)
     expected = zip(doc_ids, accumulate(map(len, ids), initial=0), map(len, ids), checksums, range(len(ids)))
     assert_same_rows(queries.token_records(spark, medium_data, str(tmp_path)), expected)
-    assert tuple(plain_records(tmp_path)) == ids
+    assert tuple(plain_records(spark, tmp_path)) == ids
 
 
 def test_odd_rows_and_a_run_of_copies_over_several_shards(spark, tmp_path, either_limits):
@@ -88,19 +98,22 @@ def test_odd_rows_and_a_run_of_copies_over_several_shards(spark, tmp_path, eithe
     assert_same_rows(
         [(row.doc_id, str(own)) for row, own in zip(stored, ids)], [(i, str(plain_ids(text))) for i, text in rows]
     )
-    assert list(plain_records(folder)) == ids
+    assert list(plain_records(spark, folder)) == ids
     assert records.read_index(spark, str(folder)).where("doc_id = 10").select("shard").distinct().count() > 1
 
 
 def test_shuffled_reads_ignore_stray_files_and_notice_damage(spark, tmp_path):
     docs = docs_frame(spark, [(n, prose(n, 20)) for n in range(50)])
     records.write_records(docs, str(tmp_path), BYTE_BPE, shards=3)
-    shard = min((tmp_path / "shards").glob("*.rec"))
+    shard, *others = sorted((tmp_path / "shards").glob("*.rec"))
     (tmp_path / "shards" / "part-00000000-lost.rec").write_bytes(shard.read_bytes()[:30])
     mixed = rows_of(
         records.read_records(records.shuffled(records.read_index(spark, str(tmp_path)), seed=1), str(tmp_path))
     )
     assert mixed != sorted(mixed) == sorted(rows_of(read_all(spark, tmp_path)))
+    listed = records.list_shards(records.read_index(spark, str(tmp_path))).collect()
+    assert [(row.shard, row.n_bytes) for row in listed] == [(own.name, own.stat().st_size) for own in [shard, *others]]
+    assert [*(row.first_record for row in listed), 50] == list(accumulate((row.n_records for row in listed), initial=0))
     with pytest.raises(FileExistsError):
         records.write_records(docs, str(tmp_path), BYTE_BPE)
     shard.write_bytes(shard.read_bytes()[:-1])
@@ -109,11 +122,36 @@ def test_shuffled_reads_ignore_stray_files_and_notice_damage(spark, tmp_path):
 
 
 def test_every_flipped_byte_of_a_record_is_noticed():
-    record = records.frame(b"payload")
-    assert records.unframe(record) == b"payload"
+    sound, record = records.frame([b"", b"payload"])
+    assert records.unframe([sound, record]) == [b"", b"payload"]
     for place in range(len(record)):
         with pytest.raises(ValueError, match="damaged"):
-            records.unframe(record[:place] + bytes([record[place] ^ 1]) + record[place + 1 :])
+            records.unframe([sound, record[:place] + bytes([record[place] ^ 1]) + record[place + 1 :]])
+
+
+def test_checksums_are_those_of_the_standard_and_of_java(spark):
+    # The usual check value, and two examples from RFC 3720.
+    assert crc32c([b"123456789", bytes(32), bytes(range(32))]).tolist() == [0xE3069283, 0x8A9136AA, 0x46DD794E]
+    assert crc32c([]).tolist() == []
+    chance = np.random.default_rng(1)
+    messages = [chance.bytes(length) for length in [*range(70), 1019, 1020, 1021, 16_380, 16_381, 0, 5_000_003, 1]]
+    expected = [java_crc32c(spark, message) for message in messages]
+    assert crc32c(messages).tolist() == [crc32c([message])[0] for message in messages] == expected
+
+
+@pytest.mark.parametrize(("wanted", "expected_reads"), [([0, 1, 2, 3], [8]), ([3, 0, 1], [4, 2]), ([2, 2], [2, 2])])
+def test_adjoining_records_are_fetched_in_one_read(wanted, expected_reads):
+    stored, reads = [b"aa", b"bb", b"cc", b"dd"], []
+
+    class Shard(io.BytesIO):
+        def read(self, size):
+            reads.append(size)
+            return super().read(size)
+
+    files = SimpleNamespace(open_input_file=lambda path: pa.PythonFile(Shard(b"".join(stored)), "r"))
+    index = pa.RecordBatch.from_pylist([{"shard": "only", "offset": 2 * n, "length": 2} for n in wanted])
+    assert records.fetch_records(files, "root", index) == [stored[n] for n in wanted]
+    assert reads == expected_reads
 
 
 def test_an_empty_table_gives_an_empty_index(spark):
