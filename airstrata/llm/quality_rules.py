@@ -16,6 +16,8 @@ from airstrata.llm.documents import KEY, WORD_PATTERN, texts, without
 from airstrata.storage.checkpoints import checkpoint
 
 _WINDOW_WORDS = 5
+# Enough for any position in an array.
+_POSITION_BITS = 31
 _ENDS_A_SENTENCE = r"""contains('.!?"”»。', right(rtrim(' \t\r', line), 1))"""
 # No vote saves a document that is too short or mostly repeats itself.
 BASE_FAILURE = "n_words < 10 OR 100 * n_repeat_words > 20 * n_words"
@@ -61,18 +63,37 @@ RULES = (
 )
 
 
-def _indices(count: str) -> str:
-    return f"if({count} > 0, sequence(0, {count} - 1), array())"
+def _count_of(characters: str) -> str:
+    """How many of the given ASCII characters the text holds."""
+    return f"bigint(octet_length(text) - octet_length(regexp_replace(text, r'[{characters}]+', '')))"
 
 
-def _window(values: str) -> str:
-    """The entries of an array for the window that starts at word ``i``."""
-    return ", ".join(f"{values}[i + {offset}]" for offset in range(_WINDOW_WORDS))
+def _with_window_hashes(rows: DataFrame) -> DataFrame:
+    """Add ``hashes``, one for each window of ``words``. Each pass joins the hashes of two shorter windows."""
+    rows, width = rows.selectExpr("*", "transform(words, word -> xxhash64(word)) AS hashes"), 1
+    while step := min(width, _WINDOW_WORDS - width):
+        early, late = (f"slice(hashes, {1 + skipped}, greatest(size(hashes) - {step}, 0))" for skipped in (0, step))
+        joined = f"zip_with({early}, {late}, (early, late) -> early ^ shiftleft(late, {width}))"
+        rows, width = rows.selectExpr("* EXCEPT (hashes)", f"{joined} AS hashes"), width + step
+    return rows
 
 
-def _count_of(characters: str) -> str:
-    """How many of the given ASCII characters the text holds."""
-    return f"bigint(octet_length(text) - octet_length(regexp_replace(text, r'[{characters}]+', '')))"
+def _with_repeats(rows: DataFrame) -> DataFrame:
+    """Add ``repeats``: the ascending starts of the windows that ``words`` holds more than once.
+
+    Distinct hashes prove distinct windows, which settles most texts. The others sort plain numbers, each a part
+    of a hash above a position, and only the windows that tie there are compared word by word.
+    """
+    keys = f"sort_array(transform(hashes, (hash, i) -> coalesce(shiftleft(hash, {_POSITION_BITS}) | i, 0)))"
+    keyed = _with_window_hashes(rows).selectExpr(
+        "*", f"if(size(array_distinct(hashes)) = size(hashes), array(), {keys}) AS keys"
+    )
+    tied = " OR ".join(f"shiftright(key ^ get(keys, n {side} 1), {_POSITION_BITS}) = 0" for side in "-+")
+    starts = f"transform(filter(keys, (key, n) -> {tied}), key -> int(key & {(1 << _POSITION_BITS) - 1}))"
+    window = f"struct(concat_ws(' ', slice(words, i + 1, {_WINDOW_WORDS})) AS phrase, i)"
+    suspects = keyed.selectExpr("*", f"sort_array(transform({starts}, i -> {window})) AS windows")
+    equal = " OR ".join(f"own.phrase = get(windows, n {side} 1).phrase" for side in "-+")
+    return suspects.selectExpr(*rows.columns, f"sort_array(filter(windows, (own, n) -> {equal}).i) AS repeats")
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -84,26 +105,13 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     five words that the text has more than once; ``n_lines``, those with a word; ``n_dup_lines``, equal to an
     earlier one; ``n_closed_lines``, which end like a sentence.
     """
-    starts = _indices(f"size(words) - {_WINDOW_WORDS - 1}")
     split = texts(docs).selectExpr(
         "*",
         f"regexp_extract_all(text, {WORD_PATTERN}, 0) AS words",
         rf"filter(split(text, '\n'), line -> line RLIKE {WORD_PATTERN}) AS lines",
     )
-    coded = split.selectExpr("*", "transform(words, word -> xxhash64(word)) AS codes")
-    hashed = coded.selectExpr("*", f"transform({starts}, i -> xxhash64({_window('codes')})) AS hashes")
-    # Distinct hashes prove distinct windows. Only the other texts sort their windows, to compare neighbours.
-    windows = f"transform(hashes, (hash, i) -> struct(hash, concat_ws(' ', {_window('words')}) AS phrase, i))"
-    ordered = hashed.selectExpr(
-        "*", f"if(size(array_distinct(hashes)) = size(hashes), array(), sort_array({windows})) AS windows"
-    )
-    repeated = ordered.selectExpr(
-        "*",
-        """sort_array(filter(windows, (own, n) ->
-            own.phrase = get(windows, n - 1).phrase OR own.phrase = get(windows, n + 1).phrase).i) AS repeats""",
-    )
     covered = f"transform(repeats, (i, n) -> least(get(repeats, n + 1) - i, {_WINDOW_WORDS}))"
-    return repeated.selectExpr(
+    return _with_repeats(split).selectExpr(
         *KEY,
         "bigint(size(words)) AS n_words",
         "bigint(length(concat_ws('', words))) AS word_chars",

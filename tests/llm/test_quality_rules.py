@@ -2,10 +2,11 @@
 
 import random
 from collections import Counter
+from itertools import product
 
 import pytest
 
-from airstrata.llm import queries
+from airstrata.llm import quality_rules, queries
 from airstrata.llm.quality_rules import RULES, Rule, drop_low_quality, fit_label_model, judge_quality, text_statistics
 from tests.llm.corpus import ODD_ROWS, docs_frame, plan_of, prose, read_rows, with_clashes, words_of
 from tests.tables import assert_same_rows, rows_of
@@ -90,3 +91,19 @@ def test_statistics_need_no_python_and_no_shuffle(spark, small_data):
     plan = plan_of(text_statistics(spark.read.parquet(f"{small_data}/documents.parquet")))
     assert not any(step in plan for step in ("Python", "Arrow", "Exchange"))
     assert plan.count(r"\S+, 0)") == 1
+
+
+@pytest.mark.parametrize("colliding", [False, True])
+def test_repeated_windows_are_exact_even_if_all_hashes_collide(spark, monkeypatch, colliding):
+    hashed, zeros = quality_rules._with_window_hashes, "transform(hashes, hash -> 0L) AS hashes"
+    if colliding:
+        monkeypatch.setattr(
+            quality_rules, "_with_window_hashes", lambda rows: hashed(rows).selectExpr("* EXCEPT (hashes)", zeros)
+        )
+    sequences, expected = [words for length in range(12) for words in product("ab", repeat=length)], []
+    for doc_id, words in enumerate(sequences):
+        windows = [words[start : start + 5] for start in range(len(words) - 4)]
+        covered = {start + n for start, window in enumerate(windows) if windows.count(window) > 1 for n in range(5)}
+        expected.append((doc_id, len(covered)))
+    statistics = quality_rules.text_statistics(docs_frame(spark, list(enumerate(map(" ".join, sequences)))))
+    assert_same_rows(statistics.select("doc_id", "n_repeat_words"), expected)
