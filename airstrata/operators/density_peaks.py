@@ -6,6 +6,7 @@ farthest point. The points of largest ``gamma = rho * delta`` are the centres, a
 takes the cluster of the first centre on its parent chain.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
@@ -17,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from airstrata.functions.sql import aggregate, array, double
-from airstrata.limits import PEAKS_GROUP_POINTS
+from airstrata.limits import PEAKS_GROUP_POINTS, TASK_ROWS
 from airstrata.operators.blocks import Record, coordinates, schema_of, to_batch
 from airstrata.operators.chains import inherit_labels
 from airstrata.operators.groups import size_groups
@@ -72,7 +73,10 @@ def _density_tiles(points: DataFrame, cutoffs: Sequence[float], keys: Sequence[s
 
     dense = gather(tiles, goals, retag, "cutoff double, tile bigint, cloud binary, box binary")
     keyed = dense.selectExpr("struct(group_key.*, cutoff) AS group_key", "tile", "cloud", "box")
-    return replace(tiles, table=measure(keyed), keys=[*keys, "cutoff"])
+    per_lane = max(1, TASK_ROWS.of(points) * tiles.partitions // max(tiles.points, 1))
+    lane = f"(array_position({array(double(goal.cutoff) for goal in goals)}, group_key.cutoff) - 1) DIV {per_lane}"
+    lanes = math.ceil(len(goals) / per_lane)
+    return replace(tiles, table=measure(keyed), keys=[*keys, "cutoff"], lanes=lanes, lane=lane)
 
 
 def site_graphs(

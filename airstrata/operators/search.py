@@ -266,9 +266,9 @@ def search(tiles: Tiles, goals: Sequence[Goal]) -> DataFrame:
     clouds = tiles.table.rows.selectExpr("group_key", "tile", f"tile DIV {tiles.span}", str(_OWN_CLOUD), "cloud")
     rows = clouds.toDF(*columns).unionByName(_dispatch(tiles, levels, goals))
     sliced, extra = _slice_crowded_bundles(rows, tiles, levels, goals)
-    own_task = f"if(node < 0, home, node * {tiles.span}) DIV {tiles.stride}"
-    task = f"int(if(slice = 0, {own_task}, {tiles.partitions} + pmod(xxhash64(node, slice), {max(extra, 1)})))"
-    met = sliced.repartitionById(tiles.partitions + extra, F.expr(task))
+    own_task = tiles.task_of(f"if(node < 0, home, node * {tiles.span})")
+    added_task = f"{tiles.tasks} + pmod(xxhash64(node, slice, {tiles.lane}), {max(extra, 1)})"
+    met = sliced.repartitionById(tiles.tasks + extra, F.expr(f"int(if(slice = 0, {own_task}, {added_task}))"))
     ordered = met.sortWithinPartitions("node", "slice", "group_key", "goal", "home")
     return map_blocks(ordered, partial(_arrive, goals), schema_of(rows, ["group_key"], _MESSAGE)).drop("node")
 
@@ -285,7 +285,7 @@ def gather(
     """
     clouds = tiles.table.rows.selectExpr("group_key", "tile AS home", f"{_OWN_CLOUD} AS goal", "cloud AS payload")
     returned = clouds.unionByName(search(tiles, goals))
-    at_home = returned.repartitionById(tiles.partitions, F.expr(f"int(home DIV {tiles.stride})"))
+    at_home = returned.repartitionById(tiles.tasks, F.expr(tiles.task_of("home")))
 
     def combine(messages: Iterator[Record]) -> Iterator[Record]:
         for (home, key), received in groupby(messages, lambda message: (message["home"], message["group_key"])):
@@ -323,11 +323,12 @@ def _slice_crowded_bundles(
     if tiles.table.size <= limit:
         return rows.selectExpr("*", "0 AS slice"), 0
     rehearsal = _dispatch(tiles, levels, goals, _REHEARSED_EVERY).where("node >= 0")
-    loads = aggregate(rehearsal, ["node"], f"ceil(sum(length(payload)) * {_REHEARSED_EVERY} / {limit}) AS slices")
+    lane, load = f"{tiles.lane} AS lane", f"sum(length(payload)) * {_REHEARSED_EVERY}"
+    loads = aggregate(rehearsal.selectExpr("*", lane), ["node", "lane"], f"ceil({load} / {limit}) AS slices")
     _, crowded, found = measure_part(loads, "slices > 1", extra="coalesce(sum(slices - 1), 0)")
     own = f"if(goal = {_OWN_CLOUD}, sequence(0L, slices - 1), array(pmod(xxhash64(home), slices)))"
-    sized = join_lookup(rows, crowded, ["node"], "left").fillna(1, ["slices"])
-    extra = min(found["extra"], _TASKS_PER_PARTITION * tiles.partitions)
+    sized = join_lookup(rows.selectExpr("*", lane), crowded, ["node", "lane"], "left").fillna(1, ["slices"])
+    extra = min(found["extra"], _TASKS_PER_PARTITION * tiles.tasks)
     return sized.selectExpr(*rows.columns, f"explode({own}) AS slice"), extra
 
 

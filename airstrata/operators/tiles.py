@@ -72,6 +72,9 @@ class Tiles:
 
     Tile numbers follow the curve. Partition ``p`` holds those from ``p * stride`` on. Each run of ``span``
     numbers is a *bundle*, whose tiles one task can hold in memory.
+
+    A table that holds its ``points`` several times over, under several keys, spreads each partition over ``lanes``
+    tasks. ``lane`` is a SQL expression on ``group_key`` that picks one of them.
     """
 
     table: Lookup
@@ -79,6 +82,18 @@ class Tiles:
     partitions: int
     stride: int
     span: int
+    points: int
+    lanes: int = 1
+    lane: str = "0"
+
+    @property
+    def tasks(self) -> int:
+        """The number of tasks that share the tiles."""
+        return self.partitions * self.lanes
+
+    def task_of(self, tile: str) -> str:
+        """A SQL expression for the task that holds a tile of the row's group."""
+        return f"int(({tile}) DIV {self.stride} * {self.lanes} + {self.lane})"
 
     def with_keys(self, rows: DataFrame) -> DataFrame:
         """Replace the ``group_key`` of rows made from these tiles by the key columns."""
@@ -111,7 +126,8 @@ def make_tiles(points: DataFrame, keys: Sequence[str]) -> Tiles:
     position = F.arrow_udf(_curve_position, "binary")("features")
     keyed = points.selectExpr(f"{struct(keys or ['0'])} AS group_key", "id", "weight", "tag", "features")
     placed, found = checkpoint_and_measure(keyed.withColumn("position", position), count="count(1)")
-    partitions, size = task_count(points, found["count"]), TILE_POINTS.of(points)
+    count = found["count"]
+    partitions, size = task_count(points, count), TILE_POINTS.of(points)
     order = ["group_key", "position", "features", "id"]
     ranged = placed.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
 
@@ -128,7 +144,7 @@ def make_tiles(points: DataFrame, keys: Sequence[str]) -> Tiles:
     span = max(1, min(found["most"], SLICE_BYTES.of(points) // found["largest"]))
     stride = math.ceil(found["most"] / span) * span
     numbered = stored.select("group_key", f"part * {stride} + nth AS tile", "cloud", "box")
-    return Tiles(numbered, keys, partitions, stride, span)
+    return Tiles(numbered, keys, partitions, stride, span, count)
 
 
 def _tiles_of(table: pa.Table, size: int) -> Iterator[Record]:

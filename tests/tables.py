@@ -6,6 +6,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -40,6 +41,18 @@ def points_frame(spark, points):
     return frame(spark, points.items(), "id bigint, features array<double>")
 
 
+def counting_reads(points):
+    """The same points, and an accumulator of how many vectors have been read from them."""
+    reads = points.sparkSession.sparkContext.accumulator(0)
+    counted = F.udf(lambda vector: reads.add(1) or vector, "array<double>")
+    return points.withColumn("features", counted.asNondeterministic()("features")), reads
+
+
+def fullest_task(rows, weight="1"):
+    """The most rows, or the most of a SQL ``weight``, that one partition holds."""
+    return max(total for _, total in rows.groupBy(F.spark_partition_id()).agg(F.expr(f"sum({weight})")).collect())
+
+
 def write_table(folder, name, rows):
     """Store tuples as one of the network's tables, and return the folder as text."""
     pq.write_table(arrow_table(rows, SCHEMAS[name]), table_path(folder, name))

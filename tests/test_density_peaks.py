@@ -10,7 +10,7 @@ from airstrata.operators import density_peaks as peaks
 from airstrata.operators.chains import inherit_labels
 from airstrata.operators.density_peaks import PeakRules
 from tests import brute_force
-from tests.tables import assert_same_rows, frame, points_frame, rows_of
+from tests.tables import assert_same_rows, frame, fullest_task, points_frame, rows_of
 
 RESULT = ("id", "rho", "parent_id", "delta", "is_center", "cluster")
 LEGACY = PeakRules(count_self=True, farthest_delta=True)
@@ -115,3 +115,9 @@ def test_labels_pass_down_long_scattered_chains(spark, set_limits):
 
     found = inherit_labels(frame(spark, links, "id bigint, parent_id bigint, name string"), "name")
     assert_same_rows(found.select("id", "name", "hops"), [(point, *inherited(point)) for point, _, _ in links])
+
+
+def test_more_cutoffs_make_more_tasks_and_not_larger_ones(spark, set_limits):
+    set_limits({limits.TASK_ROWS: 100})
+    graphs = peaks.site_graphs(points_frame(spark, on_a_line(*range(200))), [2, 3, 4, 5, 6])
+    assert fullest_task(graphs) <= 150
