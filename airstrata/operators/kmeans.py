@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from airstrata.functions.metrics import Metric
 from airstrata.functions.sql import aggregate, array, text
-from airstrata.limits import COLLECTED_ROWS, KMEANS_GROUP_POINTS, TASK_ROWS
+from airstrata.limits import COLLECTED_ROWS, KMEANS_GROUP_POINTS, TASK_ROWS, task_count
 from airstrata.operators.blocks import (
     Record,
     coordinates,
@@ -214,7 +214,10 @@ def _merge_copies(block: Block) -> Block:
 
 
 def _pack(points: DataFrame, truth: str, group: str | None) -> DataFrame:
-    """The points as ``(group_no, size, block)``. They are shuffled only if there are groups to bring together."""
+    """The points as ``(group_no, size, block)``. Single points are shuffled only to bring groups together.
+
+    One split of a compressed file can hold millions of points, so the blocks of a large table are dealt out anew.
+    """
     columns = [
         f"bigint({group or 0}) AS group_no", "id", "features", f"bigint({truth}) AS truth", "double(1) AS weight"
     ]
@@ -231,7 +234,8 @@ def _pack(points: DataFrame, truth: str, group: str | None) -> DataFrame:
                     yield {"group_no": int(numbers[own[0]]), "size": len(part), "block": pack(take(merged, part))}
 
     schema = StructType.fromDDL("group_no bigint, size bigint, block binary")
-    return map_chunks(rows.drop("id"), TASK_ROWS.of(points), cut, schema)
+    blocks, count = map_chunks(rows.drop("id"), TASK_ROWS.of(points), cut, schema), points.count()
+    return blocks.repartition(task_count(points, count)) if count > TASK_ROWS.of(points) else blocks
 
 
 @contextmanager

@@ -15,7 +15,7 @@ from airstrata.operators.passes import Border, Outlook
 from airstrata.plans import per_file
 from airstrata.plans.ingest import load_readings
 from tests import brute_force
-from tests.tables import assert_same_rows, frame, points_frame
+from tests.tables import assert_same_rows, frame, fullest_task, points_frame
 
 MODEL = ("centers", "members", "updates", "converged")
 START = [[-20, 5, 0], [0, 0, 0], [10, 10, 10], [10, 10, 10], [9999, 0, 0]]
@@ -176,3 +176,12 @@ def test_random_restarts_follow_from_their_starts_and_mark_the_cheapest(spark, s
     cheapest = [(file_id, min(row.cost for row in result if row.file_id == file_id)) for file_id in files]
     assert_same_rows([(row.file_id, row.cost) for row in result if row.is_best], cheapest * 4)
     assert_same_rows(spark.read.parquet(str(tmp_path / "best_centers")).select("file_id", "cost"), cheapest * 4)
+
+
+def test_the_blocks_of_one_large_split_are_dealt_out_to_many_tasks(spark, set_limits):
+    set_limits({limits.TASK_ROWS: 50})
+    vectors, rules = cloud(13, 400), UpdateRules(max_updates=3)
+    points = points_frame(spark, dict(enumerate(vectors))).coalesce(1)
+    assert fullest_task(kmeans._pack(points, "NULL", group=None), "size") <= 50
+    model = kmeans.fit(points, [Run(START, rules=rules)])
+    assert_same_rows(model.select(*MODEL), [brute_force.kmeans(vectors, START, **asdict(rules))])
