@@ -4,11 +4,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airstrata.defaults import CLUSTERS, CUTOFF, SEED
 from airstrata.functions.calendar import SEASONS
 from airstrata.functions.metrics import EUCLIDEAN, NAMED_METRICS, Metric, MetricLike, as_metric
 from airstrata.functions.sql import aggregate, array, text, unpack_vector, unpivot
+from airstrata.limits import TASK_ROWS, task_count
 from airstrata.operators.centers import nearest_cluster
 from airstrata.operators.density_peaks import PeakRules, density_peaks
 from airstrata.operators.joins import Lookup, join_lookup, measure
@@ -22,7 +24,7 @@ from airstrata.plans.reports import BIN_WIDTHS, CLUSTER_VIEWS, SEASON_VIEWS
 from airstrata.session import side_by_side
 from airstrata.sources import exports
 from airstrata.sources.readings import DIMENSIONS, DUST, FEATURES, MEASURES
-from airstrata.storage.checkpoints import checkpoint
+from airstrata.storage.checkpoints import checkpoint, checkpoint_and_measure
 from airstrata.storage.folders import Location, output_folder
 
 _FILE = ["file_id"]
@@ -33,6 +35,24 @@ _VALUES = [*FEATURES, "day_of_year"]
 _PEAKS_METHOD = "'density_peaks' AS method"
 
 
+@dataclass(frozen=True)
+class _Parsed:
+    """The stored rows of the exports, their number, and the highest row number in any file."""
+
+    rows: DataFrame
+    count: int
+    last_id: int
+
+    def by_file(self, rows: DataFrame, copies: int) -> DataFrame:
+        """Deal out ``rows`` by file, for work that holds ``copies`` entries per parsed row. Long files are cut up.
+
+        Sorts and bins per file take memory by the row, whereas Spark would size their tasks by compressed bytes.
+        """
+        size = TASK_ROWS.of(rows)
+        block = [F.expr(f"id DIV {size}")] if self.last_id >= size else []
+        return rows.repartition(task_count(rows, self.count * copies), *_FILE, *block)
+
+
 @dataclass(frozen=True)
 class _Outputs:
     """The tables that both clustering jobs write."""
@@ -44,28 +64,39 @@ class _Outputs:
         if self.plots not in _PLOT_KEYS:
             raise ValueError(f"plots must be one of {', '.join(_PLOT_KEYS)}, not {self.plots!r}")
 
-    def describe_input(self, parsed: DataFrame) -> None:
+    def _plotted(self, parsed: _Parsed, rows: DataFrame, copies: int) -> DataFrame:
+        return parsed.by_file(rows, copies) if _PLOT_KEYS[self.plots] else rows
+
+    def describe_input(self, parsed: _Parsed) -> None:
         """Write the quarantine and the plots that need no clusters."""
-        tables, points = {"quarantine": exports.invalid_rows(parsed)}, exports.valid_rows(parsed)
+        tables, points = {"quarantine": exports.invalid_rows(parsed.rows)}, exports.valid_rows(parsed.rows)
         if (keys := _PLOT_KEYS[self.plots]) is not None:
+            points = self._plotted(parsed, points, len(SEASON_VIEWS))
             tables["plots/by_season"] = scatter_views(points, keys, SEASON_VIEWS, BIN_WIDTHS)
             tables["plots/by_day"] = measure_series(points, [*keys, "day_of_year"], MEASURES)
             tables["plots/dust"] = measure_bins(points, keys, "day_of_year", DUST, BIN_WIDTHS)
         self.folder.write_tables(tables)
 
     def describe_clusters(
-        self, matched: DataFrame, run_keys: Sequence[str], columns: Sequence[str], long_files: Lookup
+        self,
+        parsed: _Parsed,
+        matched: DataFrame,
+        columns: Sequence[str],
+        long_files: Lookup,
+        run_keys: Sequence[str] = (),
+        runs: int = 1,
     ) -> DataFrame:
         """Write the listing and, from it, the plots by cluster. Returns just the ``columns`` of the listing.
 
         It holds each run's points with their values, by matched season and id, under a ``position``. The plots
-        show a cluster under the number of its season.
+        show a cluster under the number of its season. Each file has ``runs`` runs, told apart by ``run_keys``.
         """
-        rows = matched.select(*(name for name in columns if name != "position"), *_VALUES)
+        rows = parsed.by_file(matched.select(*(name for name in columns if name != "position"), *_VALUES), runs)
         numbered = number_by_label(rows, [*_FILE, *run_keys], "matched_season", "position", long_files)
         listing = (self.folder / "listing").save(numbered.select(*columns, *_VALUES))
         if (keys := _PLOT_KEYS[self.plots]) is not None:
-            renamed = listing.selectExpr("* EXCEPT (cluster)", "matched_season AS cluster")
+            plotted = self._plotted(parsed, listing, runs * len(CLUSTER_VIEWS))
+            renamed = plotted.selectExpr("* EXCEPT (cluster)", "matched_season AS cluster")
             (self.folder / "plots/by_cluster").write_table(
                 scatter_views(renamed, [*keys, *run_keys], CLUSTER_VIEWS, BIN_WIDTHS)
             )
@@ -91,7 +122,7 @@ def density_peaks_job(
     the files or 'none'.
     """
     outputs, parsed = _Outputs(output_folder(spark, output, "density_peaks_job"), plots), _parse(spark, source, strict)
-    points = exports.valid_rows(parsed).select("file_id", "id", "season", *_VALUES, "features")
+    points = exports.valid_rows(parsed.rows).select("file_id", "id", "season", *_VALUES, "features")
     labeled, long_files, _ = side_by_side(
         spark,
         lambda: checkpoint(density_peaks(points, cutoff, clusters, _FILE, PeakRules(count_self, farthest_delta))),
@@ -105,7 +136,7 @@ def density_peaks_job(
     tables = {"decision_graph": labeled.selectExpr("file_id", "id", *graph, "gamma"), "scores": scores.rows}
     listing, _ = side_by_side(
         spark,
-        lambda: outputs.describe_clusters(matched, [], listed, long_files),
+        lambda: outputs.describe_clusters(parsed, matched, listed, long_files),
         lambda: outputs.folder.write_tables(tables),
     )
     return listing
@@ -149,7 +180,7 @@ def kmeans_job(
     chosen = [as_metric(metric) for metric in metrics]
     rules = UpdateRules(moving=tuple(map(FEATURES.index, moving_features)), sequential=sequential)
     outputs, parsed = _Outputs(output_folder(spark, output, "kmeans_job"), plots), _parse(spark, source, strict)
-    points = exports.valid_rows(parsed)
+    points = exports.valid_rows(parsed.rows)
     models, long_files, _ = side_by_side(
         spark,
         lambda: measure(score_clusters(_fit_files(points, clusters, chosen, seed, rules), SEASONS)),
@@ -158,13 +189,14 @@ def kmeans_job(
     )
     matched = _match_seasons(_label(points, models, clusters, chosen))
     listed = ["file_id", "metric", "id", "season", "cluster", "matched_season", "ari", "position"]
+    listed += ["updates", "converged"]
     tables = {
         "centers": model_centers(models.rows, "file_id", "metric", "start[place] AS start_center"),
         "scores": models.rows.drop("start", "centers", "members", "costs"),
     }
     listing, _ = side_by_side(
         spark,
-        lambda: outputs.describe_clusters(matched, ["metric"], [*listed, "updates", "converged"], long_files),
+        lambda: outputs.describe_clusters(parsed, matched, listed, long_files, ["metric"], len(chosen)),
         lambda: outputs.folder.write_tables(tables),
     )
     return listing
@@ -182,7 +214,7 @@ def compare_methods(
     spark: SparkSession, source: str, *, clusters: int = CLUSTERS, cutoff: float = CUTOFF, seed: int = SEED
 ) -> DataFrame:
     """Rank density peaks and k-means under the four metrics by how well they recover each file's seasons."""
-    points = exports.valid_rows(_parse(spark, source)).selectExpr("file_id", "id", "season", "features")
+    points = exports.valid_rows(_parse(spark, source).rows).selectExpr("file_id", "id", "season", "features")
     labeled, models = side_by_side(
         spark,
         lambda: density_peaks(points, cutoff, clusters, _FILE),
@@ -209,7 +241,7 @@ def readings_listing(
     method, sorted by file and position, and ``quarantine``.
     """
     folder, parsed = output_folder(spark, output, "readings_listing"), _parse(spark, source)
-    points = exports.valid_rows(parsed).select("file_id", "id", "season", *_VALUES, "features")
+    points = exports.valid_rows(parsed.rows).select("file_id", "id", "season", *_VALUES, "features")
     metrics, shown = list(NAMED_METRICS.values()), ["matched_season", *_VALUES]
 
     def by_peaks() -> DataFrame:
@@ -257,7 +289,7 @@ def density_peaks_stability(
     """
     if folds < 2:
         raise ValueError(f"at least two folds are needed, not {folds}")
-    points, keys = exports.valid_rows(_parse(spark, source)), ["file_id", "fold"]
+    points, keys = exports.valid_rows(_parse(spark, source).rows), ["file_id", "fold"]
     # The fold numbered ``folds`` leaves nothing out, so the full run shares the work of the reruns.
     runs = points.selectExpr("file_id", "id", "season", "features", f"explode(sequence(0, {folds})) AS fold")
     labeled = density_peaks(runs.where(f"id % {folds} != fold"), cutoff, clusters, keys)
@@ -302,7 +334,7 @@ def kmeans_random_restarts(
 
     Writes ``best_centers``.
     """
-    points = exports.valid_rows(_parse(spark, source))
+    points = exports.valid_rows(_parse(spark, source).rows)
     numbered = feature_ranges(points, _FILE, DIMENSIONS).selectExpr("*", f"explode(sequence(1, {runs}, 1)) AS run_no")
     start = drawn_centers(clusters, FEATURES, independent_draw(seed, ["file_id", "run_no"]))
     models = fit_groups(points, _FILE, numbered.selectExpr("file_id", "run_no", f"{start} AS start"), [EUCLIDEAN])
@@ -318,11 +350,12 @@ def kmeans_random_restarts(
     return centers
 
 
-def _parse(spark: SparkSession, source: str, strict: bool = False) -> DataFrame:
-    parsed = checkpoint(exports.parse_exports(exports.read_lines(spark, source)))
+def _parse(spark: SparkSession, source: str, strict: bool = False) -> _Parsed:
+    rows = exports.parse_exports(exports.read_lines(spark, source))
+    parsed, found = checkpoint_and_measure(rows, count="count(1)", last_id="coalesce(max(id), 0)")
     if strict:
         exports.require_valid(parsed)
-    return parsed
+    return _Parsed(parsed, **found)
 
 
 def _score_files(labeled: DataFrame) -> Lookup:
