@@ -4,6 +4,10 @@ Between two updates most points cannot change cluster, because they lie much nea
 centre than to any other. A pass adds these *settled* points up once and keeps only a bounded number
 of *border* points. One task per run then makes update after update on the border alone, until some
 centre has travelled so far that the triangle inequality no longer vouches for the settled points.
+
+The larger the table, the thinner a border of bounded size, and the fewer updates it lasts. A very large
+table therefore first keeps a fixed share of its points, the *belt*, spread over the executors. Borders are
+drawn from the belt for as long as it lasts, so the number of full scans does not depend on the border's size.
 """
 
 import json
@@ -23,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from airstrata.functions.metrics import Metric
 from airstrata.functions.sql import aggregate, array
-from airstrata.limits import BORDER_POINTS, FANOUT
+from airstrata.limits import BORDER_POINTS, FANOUT, task_count
 from airstrata.operators.blocks import Record, concatenate, map_blocks, pack, take, unpack
 from airstrata.operators.lloyd import Block, Run, Tally, nearest_centers, tally
 
@@ -35,8 +39,11 @@ _SLOWEST_PACE = 0.3
 _LEAD_SHARE, _LONGEST_LEAD = 0.7, 1.0
 _SMALLEST_BORDER = 16
 _MERGED_AT_ONCE = 256
+# A belt keeps one point in this many. It pays off in groups with more points than this many borders.
+_BELT_ONE_IN, _BORDERS_FOR_BELT = 16, 48
 
-_BORDERS = StructType().add("run", "integer").add("source", "integer").add("size", "long").add("border", "binary")
+_BORDERS = StructType().add("run", "integer").add("source", "integer").add("size", "long")
+_BORDERS.add("horizon", "double").add("border", "binary")
 _STATES = StructType().add("run", "integer").add("state", "string")
 
 
@@ -92,6 +99,17 @@ class Outlook(NamedTuple):
         return labels, np.fmin.reduce(margins)
 
 
+class Belt(NamedTuple):
+    """The ``outlook`` under which a run's belt was drawn, and the least leeway of the points that it left out."""
+
+    outlook: Outlook
+    horizon: float
+
+    def covers(self, centers: np.ndarray) -> bool:
+        """Whether the points outside the belt keep their labels under ``centers``."""
+        return self.outlook.covers(centers, self.horizon)
+
+
 class Border(NamedTuple):
     """The points whose leeway is below ``horizon``, and a tally of all others."""
 
@@ -120,11 +138,12 @@ class Border(NamedTuple):
         settled = self.settled.plus(tally(take(self.points, far), self.labels[far], len(self.settled.members)))
         return Border(take(self.points, near), self.labels[near], self.leeway[near], settled, float(horizon))
 
-    def advance(self, run: Run, outlook: Outlook) -> None:
+    def advance(self, run: Run, outlook: Outlook, *belts: Belt) -> None:
         """Advance the run for as long as the settled points are sure to stay so."""
         # If the anchors overshot, a horizon of 0 puts the next ones on the centres, where progress is certain.
         run.horizon = 0.0
-        while not run.finished and outlook.covers(run.centers, self.horizon):
+        bounds = [Belt(outlook, self.horizon), *belts]
+        while not run.finished and all(bound.covers(run.centers) for bound in bounds):
             run.advance(run.label(self.points).plus(self.settled))
             run.horizon = max(self.horizon, 0.0)
 
@@ -147,10 +166,36 @@ def advance_in_passes(
         if group not in sizes:
             run.finish_on(Block.unweighted(run.centers.T[:, :0]))
     while active := {at: (group, run) for at, (group, run) in enumerate(runs) if not run.finished}:
-        for position, state in _Pass(active, sizes, BORDER_POINTS.of(blocks)).over(blocks, partitions).collect():
-            runs[position][1].restore(json.loads(state))
-        if after_pass:
-            after_pass()
+        for states in _passes_of_one_scan(blocks, partitions, active, sizes):
+            for position, state in states.collect():
+                runs[position][1].restore(json.loads(state))
+            if after_pass:
+                after_pass()
+
+
+def _passes_of_one_scan(
+    blocks: DataFrame, partitions: int, runs: dict[int, tuple[int, Run]], sizes: dict[int, int]
+) -> Iterator[DataFrame]:
+    """The ``(run, state)`` of each pass that one scan allows. The runs must take their states between passes."""
+    limit = BORDER_POINTS.of(blocks)
+    if not all(run.metric.triangle and sizes[group] > _BORDERS_FOR_BELT * limit for group, run in runs.values()):
+        yield _Pass(runs, sizes, limit).over(blocks, partitions)
+        return
+    kept = _BeltScan(runs, sizes, limit).borders(blocks).persist()
+    try:
+        horizons = aggregate(kept, ["run"], "min(horizon)").collect()
+        belts = {at: Belt(Outlook.of(runs[at][1]), horizon) for at, horizon in horizons}
+        while runs:
+            points = sum(sizes[group] for group, _ in runs.values()) // _BELT_ONE_IN
+            tasks, own = min(task_count(blocks, points), partitions), kept.where(F.col("run").isin(list(runs)))
+            yield _PassOverBelts(runs, sizes, limit, belts).over(own.coalesce(tasks), tasks)
+            runs = {
+                at: (group, run)
+                for at, (group, run) in runs.items()
+                if not run.finished and belts[at].covers(run.centers)
+            }
+    finally:
+        kept.unpersist()
 
 
 @dataclass(frozen=True)
@@ -161,9 +206,13 @@ class _Pass:
     group_sizes: dict[int, int]
     border_limit: int
 
+    def borders(self, blocks: DataFrame) -> DataFrame:
+        """The border of each run in each partition."""
+        return map_blocks(blocks, self._scan, _BORDERS)
+
     def over(self, blocks: DataFrame, partitions: int) -> DataFrame:
         """``(run, state)`` with the state that each run reaches."""
-        borders, fanout = map_blocks(blocks, self._scan, _BORDERS), FANOUT.of(blocks)
+        borders, fanout = self.borders(blocks), FANOUT.of(blocks)
         while partitions > fanout:
             partitions = math.ceil(partitions / fanout)
             borders = map_blocks(_by_run(borders, partitions, "source"), self._merge_by_run, _BORDERS)
@@ -201,9 +250,35 @@ class _Pass:
     def _advance(self, records: Iterator[Record]) -> Iterator[Record]:
         for position, _, border in self._merged(records):
             run = self.runs[position][1]
-            border.advance(run, Outlook.of(run))
+            border.advance(run, Outlook.of(run), *self._belts_of(position))
             yield {"run": position, "state": json.dumps(run.state())}
 
+    def _belts_of(self, position: int) -> list[Belt]:
+        return []
+
+
+class _BeltScan(_Pass):
+    """A scan whose borders hold a fixed share of the points."""
+
+    def _quota(self, position: int, size: int) -> int:
+        return size // _BELT_ONE_IN + _SMALLEST_BORDER
+
+
+@dataclass(frozen=True)
+class _PassOverBelts(_Pass):
+    """A pass that reads the borders of a ``_BeltScan`` in place of the blocks."""
+
+    belts: dict[int, Belt]
+
+    def _scan(self, records: Iterator[Record]) -> Iterator[Record]:
+        for record in records:
+            position, size, belt = record["run"], record["size"], _read_border(record)
+            border = Border.of(belt.points, Outlook.of(self.runs[position][1]), self._quota(position, size))
+            yield _border_record(position, size, border._replace(settled=border.settled.plus(belt.settled)))
+
+    def _belts_of(self, position: int) -> list[Belt]:
+        return [self.belts[position]]
+
 
 def _by_run(borders: DataFrame, partitions: int, slot: str) -> DataFrame:
     return borders.repartitionById(partitions, F.expr(slot)).sortWithinPartitions("run", "source")
@@ -211,7 +286,8 @@ def _by_run(borders: DataFrame, partitions: int, slot: str) -> DataFrame:
 
 def _border_record(position: int, size: int, border: Border) -> Record:
     packed = pack(border._replace(points=tuple(border.points), settled=tuple(border.settled)))
-    return {"run": position, "source": TaskContext.get().partitionId(), "size": size, "border": packed}
+    source = TaskContext.get().partitionId()
+    return {"run": position, "source": source, "size": size, "horizon": border.horizon, "border": packed}
 
 
 def _read_border(record: Record) -> Border:
