@@ -109,8 +109,6 @@ def trace(points: DataFrame, run: Run) -> DataFrame:
     ``moved`` counts the points whose label differs from the step before. All steps are measured
     together, in one pass after the fit. Without points there are no rows.
     """
-    with _cached(_pack(points, "NULL", group=None)) as blocks:
-        advance_in_passes(blocks, [(0, run)])
 
     def replay(records: Iterator[Record]) -> Iterator[Record]:
         moved, cost = np.zeros((2, len(run.history)))
@@ -124,8 +122,10 @@ def trace(points: DataFrame, run: Run) -> DataFrame:
         if moved.any():
             yield {"step": np.arange(len(moved)), "moved": moved.astype(np.int64), "cost": cost}
 
-    parts = map_blocks(blocks, replay, StructType.fromDDL("step int, moved bigint, cost double"))
-    return aggregate(parts, ["step"], "sum(moved) AS moved", "sum(cost) AS cost")
+    with _cached(_pack(points, "NULL", group=None)) as blocks:
+        advance_in_passes(blocks, [(0, run)])
+        parts = map_blocks(blocks, replay, StructType.fromDDL("step int, moved bigint, cost double"))
+        return checkpoint(aggregate(parts, ["step"], "sum(moved) AS moved", "sum(cost) AS cost"))
 
 
 def _to_block(table: pa.Table) -> Block:
