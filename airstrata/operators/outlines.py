@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from airstrata.functions.sql import aggregate, struct
-from airstrata.limits import FANOUT, TASK_ROWS
+from airstrata.limits import FANOUT, TASK_ROWS, task_count
 from airstrata.operators.blocks import (
     Record,
     concatenate,
@@ -52,7 +52,8 @@ def nearly_farthest(points: DataFrame, dimensions: int, accuracy: float, keys: S
     """
     axes, fanout = _axes(dimensions, accuracy), FANOUT.of(points)
     keyed = points.selectExpr(f"{struct(keys or ['0'])} AS group_key", "id", "features")
-    ranged = keyed.repartitionByRange("group_key", "id").sortWithinPartitions("group_key", "id")
+    tasks = task_count(points, points.count())
+    ranged = keyed.repartitionByRange(tasks, "group_key", "id").sortWithinPartitions("group_key", "id")
     schema = schema_of(keyed, ["group_key"], "nth bigint, block binary, outline binary")
     packed = map_chunks(ranged, TASK_ROWS.of(points), partial(_cut, axes), schema)
     blocks, found = checkpoint_and_measure(
