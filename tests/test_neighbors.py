@@ -1,6 +1,7 @@
 """Neighbour queries against brute force. Tiny limits give many tiles, several directory levels and salted joins."""
 
 import math
+import tracemalloc
 from collections import Counter
 from pathlib import Path
 
@@ -109,7 +110,10 @@ def test_each_pair_of_tiles_is_compared_once(spark, tiny_limits):
     assert len(meetings) == len(set(meetings)) == math.comb(tiles.table.count, 2)
 
 
-def test_stored_bytes_grow_with_the_points_where_boxes_rule_out_nothing(spark, set_limits):
+def test_stored_bytes_grow_with_the_points_where_boxes_rule_out_nothing(spark, set_limits, monkeypatch):
+    # Spark's cleaner may delete a checkpoint as soon as nothing refers to it, so all are held until counted.
+    held, store = [], type(spark.range(0)).checkpoint
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda rows: held.append(store(rows)) or held[-1])
     set_limits({limits.TILE_POINTS: 50, limits.BROADCAST_BYTES: 0, limits.SLICE_BYTES: 100_000})
     folder, stored = Path(shared_folder(spark).removeprefix("file:")), []
     for count in (500, 2000):
@@ -123,3 +127,16 @@ def test_stored_bytes_grow_with_the_points_where_boxes_rule_out_nothing(spark, s
 def test_a_cutoff_must_be_positive(spark):
     with pytest.raises(ValueError, match="cutoff"):
         neighbors.radius_join(points_frame(spark, POINTS), 0)
+
+
+def test_close_pairs_take_memory_by_their_number_and_not_by_the_length_of_their_vectors():
+    ids, goal = np.arange(400), Pairs(100)
+    cloud = Cloud(ids, np.ones_like(ids), np.zeros_like(ids), np.random.default_rng(1).normal(size=(64, len(ids))))
+    tracemalloc.start()
+    try:
+        pairs = sum(len(own) for own, _, _ in goal.visit(goal.ask(cloud, 0), cloud))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert pairs == len(ids) ** 2
+    assert peak < 128 * pairs
