@@ -52,3 +52,19 @@ def test_the_best_partner_is_the_first_among_equals(case, sign):
     partner, score = proximity.best_partners(a, b, sign, above, tag)
     assert score.tolist() == scores.min(axis=1).tolist()
     assert partner.tolist() == np.where(np.isinf(score), -1, scores.argmin(axis=1)).tolist()
+
+
+@examples
+@given(blocks(), st.sampled_from([3, 80_000, 10**9]))
+def test_weights_are_exact_in_both_directions_however_heavy(case, heaviest):
+    a, b, cutoff, rng = case
+    close = all_distances(a, b) < cutoff
+    a_weight, b_weight = (rng.integers(heaviest, size=x.shape[1]) for x in (a, b))
+    totals = proximity.weights_both_ways(a, b, a_weight, b_weight, cutoff)
+    assert [total.tolist() for total in totals] == [(close @ b_weight).tolist(), (a_weight @ close).tolist()]
+
+
+def test_a_round_part_settles_points_that_the_corners_of_its_box_leave_in_doubt(monkeypatch):
+    monkeypatch.setattr(proximity, "_closer_than", lambda *_: pytest.fail("pairs were compared"))
+    part, others = np.hstack([np.eye(4), -np.eye(4)]), np.full((4, 2), [1.9, 3.1])
+    assert proximity.count_within(part, others, 5).tolist() == [1] * 8
