@@ -21,7 +21,7 @@ from airstrata.operators.centers import distance
 from airstrata.operators.density_peaks import cut_by_rank, graph_of_tiles
 from airstrata.operators.joins import join_lookup, measure
 from airstrata.operators.lloyd import Block, Run, nearest_centers
-from airstrata.operators.neighbors import check_cutoff, expand_sites, tagged, tile_sites
+from airstrata.operators.neighbors import check_cutoff, expand_sites, slim_sites, tagged, tile_sites
 from airstrata.operators.proximity import count_within, rough_squares
 from airstrata.operators.sampling import coreset, draw, stratified_sample, uniform_sample
 from airstrata.operators.tiles import Cloud, tile_record
@@ -119,7 +119,7 @@ def estimate_density_peaks(
             yield record | tile_record(cloud._replace(tag=rho * _STEPS + fraction))
 
     dense = replace(tiles, table=measure(map_blocks(tiles.table.rows, estimate, tiles.table.rows.schema)))
-    sites = cut_by_rank(checkpoint(graph_of_tiles(dense)), clusters).selectExpr("*", "id AS site_id")
+    sites = cut_by_rank(checkpoint(slim_sites(graph_of_tiles(dense))), clusters).selectExpr("*", "id AS site_id")
     return expand_sites(sites, points, []).selectExpr(
         "id",
         f"if(id = site_id, rho / {_STEPS}, rho DIV {_STEPS}) AS rho_estimate",

@@ -42,15 +42,25 @@ def site_record(cloud: Cloud) -> Record:
     return {"id": cloud.ids, "weight": cloud.weight, "tag": cloud.tag, "features": cloud.x}
 
 
+def slim_sites(sites: DataFrame) -> DataFrame:
+    """Blank the vectors that ``expand_sites`` will not need: those of the sites without copies."""
+    return sites.selectExpr("* EXCEPT (features)", "if(weight > 1, features, NULL) AS features")
+
+
 def expand_sites(sites: DataFrame, points: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Turn results per site into results per point. Only sites that have copies are joined."""
-    slim = sites.selectExpr("* EXCEPT (features)", "if(weight > 1, features, NULL) AS features")
-    stored, shared, _ = measure_part(slim, "weight > 1")
+    stored, shared, found = measure_part(slim_sites(sites), "weight > 1", heaviest="max(weight)")
     firsts = stored.drop("weight", "features")
     if not shared.count:
         return firsts
     renamed = shared.select("id AS first_id", "* EXCEPT (id)")
-    copies = join_lookup(points.selectExpr(*keys, "id", "features"), renamed, [*keys, "features"])
+    vectors, site = points.selectExpr(*keys, "id", "features"), [*keys, "features"]
+    if renamed.fits_broadcast or found["heaviest"] > TASK_ROWS.of(points):
+        copies = join_lookup(vectors, renamed, site)
+    else:
+        # The weights show that no key is hot. Sorting by a hash first spares most comparisons of vectors.
+        hashed = (side.selectExpr("*", "xxhash64(features) AS _hash") for side in (vectors, renamed.rows.hint("merge")))
+        copies = join_on(*hashed, ["_hash", *site])
     return firsts.union(copies.where("id != first_id").selectExpr(*firsts.columns))
 
 
