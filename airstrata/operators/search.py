@@ -6,6 +6,7 @@ and a tile once per task. A second takes the partial answers back to their home
 stored, and every row holds at most one tile's worth of points.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -45,8 +46,10 @@ _OWN_CLOUD = -1
 _NOBODY = -1
 # One point in this many is routed in advance, to see how many probes each bundle will get.
 _REHEARSED_EVERY = 16
-# Most tasks that the slices of crowded bundles add for each partition of tiles.
+# Small slices share tasks once they would add more than this many for each partition of tiles.
 _TASKS_PER_PARTITION = 2
+# Bytes of probes up to which slices may share a task.
+_SHARED_TASK_BYTES = 64 << 20
 
 
 class Probe(NamedTuple):
@@ -285,7 +288,7 @@ def _meetings(tiles: Tiles, goals: Sequence[Goal]) -> DataFrame:
     rows = clouds.toDF(*columns).unionByName(_dispatch(tiles, levels, goals))
     sliced, extra = _slice_crowded_bundles(rows, tiles, levels, goals)
     own_task = tiles.task_of(f"if(node < 0, home, node * {tiles.span})")
-    added_task = f"{tiles.tasks} + pmod(xxhash64(node, slice, {tiles.lane}), {max(extra, 1)})"
+    added_task = f"{tiles.tasks} + pmod(slice, {max(extra, 1)})"
     met = sliced.repartitionById(tiles.tasks + extra, F.expr(f"int(if(slice = 0, {own_task}, {added_task}))"))
     return met.sortWithinPartitions("node", "slice", "group_key", "goal", "home")
 
@@ -335,18 +338,26 @@ def _dispatch(tiles: Tiles, levels: Sequence[Level], goals: Sequence[Goal], ever
 def _slice_crowded_bundles(
     rows: DataFrame, tiles: Tiles, levels: Sequence[Level], goals: Sequence[Goal]
 ) -> tuple[DataFrame, int]:
-    """Deal the probes of much-visited bundles into slices, each with a copy of the tiles. Counts the added tasks."""
+    """Deal the probes of much-visited bundles into slices, each with a copy of the tiles. Counts the added tasks.
+
+    ``slice`` 0 stays with the bundle. The others are numbered from 1 across all bundles, so that they can be dealt
+    to the added tasks in turn.
+    """
     limit = SLICE_BYTES.of(rows)
     if tiles.table.size <= limit:
         return rows.selectExpr("*", "0 AS slice"), 0
     rehearsal = _dispatch(tiles, levels, goals, _REHEARSED_EVERY).where("node >= 0")
     lane, load = f"{tiles.lane} AS lane", f"sum(length(payload)) * {_REHEARSED_EVERY}"
     loads = aggregate(rehearsal.selectExpr("*", lane), ["node", "lane"], f"ceil({load} / {limit}) AS slices")
-    _, crowded, found = measure_part(loads, "slices > 1", extra="coalesce(sum(slices - 1), 0)")
+    earlier = "sum(slices - 1) OVER (ORDER BY node, lane) - (slices - 1) AS earlier"
+    numbered = loads.where("slices > 1").selectExpr("*", earlier)
+    _, crowded, found = measure_part(numbered, "true", added="coalesce(sum(slices - 1), 0)")
     own = f"if(goal = {_OWN_CLOUD}, sequence(0L, slices - 1), array(pmod(xxhash64(home), slices)))"
     sized = join_lookup(rows.selectExpr("*", lane), crowded, ["node", "lane"], "left").fillna(1, ["slices"])
-    extra = min(found["extra"], _TASKS_PER_PARTITION * tiles.tasks)
-    return sized.selectExpr(*rows.columns, f"explode({own}) AS slice"), extra
+    dealt = sized.selectExpr("*", f"explode({own}) AS nth")
+    needed = math.ceil(found["added"] / max(1, _SHARED_TASK_BYTES // limit))
+    extra = max(needed, min(found["added"], _TASKS_PER_PARTITION * tiles.tasks))
+    return dealt.selectExpr(*rows.columns, "if(nth = 0, 0, earlier + nth) AS slice"), extra
 
 
 def _reply(message: Record, answers: Iterable[Answer]) -> Iterator[Record]:

@@ -9,6 +9,7 @@ from airstrata.defaults import CLUSTERS, CUTOFF, EMBEDDING_CLUSTERS, EMBEDDING_C
 from airstrata.functions.calendar import SEASONS, season
 from airstrata.functions.numbers import bin_of, round_down
 from airstrata.functions.sql import aggregate, array, elements, text
+from airstrata.limits import task_count
 from airstrata.operators import density_peaks as peaks
 from airstrata.operators import neighbors
 from airstrata.operators.joins import join_lookup, measure
@@ -176,16 +177,20 @@ def sweep_scatter_bins(
     ``clusters`` clusters, and the sweep 'clusters' uses ``cutoff``. Writes ``sweep_bins`` in folders by sweep and
     setting.
     """
-    swept, points = _inclusive_range(*cutoffs), SURVEY_POINTS.read_points(spark, data_dir)
+    swept, cluster_counts = _inclusive_range(*cutoffs), _inclusive_range(*counts)
+    points = SURVEY_POINTS.read_points(spark, data_dir)
     graphs = peaks.decision_graphs(points, [*swept, cutoff]).drop("rho", "delta")
     by_cutoff, by_count = side_by_side(
         spark,
         lambda: peaks.cut_by_rank(graphs.where(graphs["cutoff"].isin(swept)), clusters, ["cutoff"]),
-        lambda: peaks.cut_for_each_count(graphs.where(graphs["cutoff"] == cutoff), _inclusive_range(*counts)),
+        lambda: peaks.cut_for_each_count(graphs.where(graphs["cutoff"] == cutoff), cluster_counts),
     )
     labels = by_cutoff.selectExpr("'cutoff' AS sweep", f"{_number_type(swept)}(cutoff) AS setting", "id", "cluster")
     labels = labels.union(by_count.selectExpr("'clusters'", "k", "id", "cluster"))
-    plotted = labels.join(points.selectExpr("id", "features[2] AS x", "features[3] AS y"), "id")
+    positions = points.selectExpr("id", "features[2] AS x", "features[3] AS y")
+    # A point has a label from every run, and labels compress so well that tasks sized by bytes would hold too many.
+    tasks = task_count(points, points.count() * (len(swept) + len(cluster_counts)))
+    plotted = labels.repartition(tasks, "id").join(positions.repartition(tasks, "id"), "id")
     bins = scatter_bins(
         plotted, ["sweep", "setting", "cluster"], "x", "y", BIN_WIDTHS["temperature"], BIN_WIDTHS["pm1"]
     )

@@ -2,6 +2,7 @@
 
 from airstrata import limits
 from airstrata.operators import density_peaks
+from airstrata.plans import peaks
 from airstrata.plans.peaks import sweep_scatter_bins
 from tests.tables import assert_same_rows, fullest_task, write_table
 
@@ -16,3 +17,14 @@ def test_a_cutoff_beside_the_sweep_gets_tasks_of_its_own(spark, set_limits, tmp_
     runs = [("cutoff", 12), ("cutoff", 13), ("clusters", 2)]
     assert_same_rows(bins, [(*run, cluster, 1, -1, 3) for run in runs for cluster in (1, 2)])
     assert fullest_task(graphs[0]) == len(points)
+
+
+def test_the_labels_of_all_runs_are_binned_in_tasks_of_bounded_size(spark, set_limits, tmp_path, monkeypatch):
+    set_limits({limits.TASK_ROWS: 400})
+    points = [(point, None, [point * 7 % 401, point * point % 23, 3, 5]) for point in range(400)]
+    plotted, plot = [], peaks.scatter_bins
+    monkeypatch.setattr(peaks, "scatter_bins", lambda rows, *given: plotted.append(rows) or plot(rows, *given))
+    bins = sweep_scatter_bins(spark, write_table(tmp_path, "survey_points", points), cutoffs=(15, 15, 1))
+    runs = [("cutoff", 15), *(("clusters", count) for count in range(1, 9))]
+    assert_same_rows(bins.groupBy("sweep", "setting").sum("n"), [(*run, len(points)) for run in runs])
+    assert fullest_task(plotted[0]) <= 600
