@@ -344,7 +344,8 @@ def _slice_crowded_bundles(
     to the added tasks in turn.
     """
     limit = SLICE_BYTES.of(rows)
-    if tiles.table.size <= limit:
+    # A bundle may be visited by every point once for each goal.
+    if tiles.table.size * len(goals) <= limit:
         return rows.selectExpr("*", "0 AS slice"), 0
     rehearsal = _dispatch(tiles, levels, goals, _REHEARSED_EVERY).where("node >= 0")
     lane, load = f"{tiles.lane} AS lane", f"sum(length(payload)) * {_REHEARSED_EVERY}"
@@ -352,7 +353,7 @@ def _slice_crowded_bundles(
     earlier = "sum(slices - 1) OVER (ORDER BY node, lane) - (slices - 1) AS earlier"
     numbered = loads.where("slices > 1").selectExpr("*", earlier)
     _, crowded, found = measure_part(numbered, "true", added="coalesce(sum(slices - 1), 0)")
-    own = f"if(goal = {_OWN_CLOUD}, sequence(0L, slices - 1), array(pmod(xxhash64(home), slices)))"
+    own = f"if(goal = {_OWN_CLOUD}, sequence(0L, slices - 1), array((pmod(xxhash64(home), slices) + goal) % slices))"
     sized = join_lookup(rows.selectExpr("*", lane), crowded, ["node", "lane"], "left").fillna(1, ["slices"])
     dealt = sized.selectExpr("*", f"explode({own}) AS nth")
     needed = math.ceil(found["added"] / max(1, _SHARED_TASK_BYTES // limit))

@@ -3,6 +3,7 @@
 from airstrata import limits
 from airstrata.operators import neighbors, search
 from airstrata.operators.search import Count
+from tests.tables import fullest_task
 
 
 def lattice_tiles(spark, side):
@@ -18,3 +19,11 @@ def test_every_full_slice_of_a_crowded_bundle_has_a_task_of_its_own(spark, set_l
     tasks = [row.task for row in set(met.collect()) if row.slice]
     assert len(tasks) > 2 * tiles.tasks
     assert len(set(tasks)) == len(tasks)
+
+
+def test_many_cutoffs_on_a_table_within_the_limit_make_no_task_larger(spark, set_limits, monkeypatch):
+    tiles = lattice_tiles(spark, 30)
+    set_limits({limits.SLICE_BYTES: tiles.table.size})
+    monkeypatch.setattr(search, "_SHARED_TASK_BYTES", tiles.table.size, raising=False)
+    met = search._meetings(tiles, [Count(cutoff) for cutoff in range(1, 13)])
+    assert fullest_task(met, "if(goal < 0, 0, length(payload))") <= 2 * tiles.table.size
