@@ -7,7 +7,7 @@ takes the cluster of the first centre on its parent chain.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -80,17 +80,21 @@ def _density_tiles(points: DataFrame, cutoffs: Sequence[float], keys: Sequence[s
 
 
 def site_graphs(
-    points: DataFrame, cutoffs: Sequence[float], keys: Sequence[str] = (), rules: PeakRules = STANDARD_PEAKS
+    points: DataFrame,
+    cutoffs: Sequence[float],
+    keys: Sequence[str] = (),
+    rules: PeakRules = STANDARD_PEAKS,
+    all_vectors: bool = True,
 ) -> DataFrame:
     """The decision graph per cutoff with one row per distinct vector.
 
     Returns ``(keys, cutoff, id, weight, features, rho, parent_id, delta, gamma)``, where ``id`` is
-    the lowest among the vector's ``weight`` copies.
+    the lowest among the vector's ``weight`` copies. Without ``all_vectors``, the features are NaN at weight 1.
     """
-    return graph_of_tiles(_density_tiles(points, cutoffs, keys, rules.count_self), rules.farthest_delta)
+    return graph_of_tiles(_density_tiles(points, cutoffs, keys, rules.count_self), rules.farthest_delta, all_vectors)
 
 
-def graph_of_tiles(tiles: Tiles, farthest_delta: bool = False) -> DataFrame:
+def graph_of_tiles(tiles: Tiles, farthest_delta: bool = False, all_vectors: bool = True) -> DataFrame:
     """``site_graphs`` for tiles whose tags are the densities."""
     goals = [Partner(NEAREST, below_top), Partner(FARTHEST, all_points if farthest_delta else at_top)]
 
@@ -98,8 +102,8 @@ def graph_of_tiles(tiles: Tiles, farthest_delta: bool = False) -> DataFrame:
         (parent_id, nearest), (_, farthest) = partners
         yield {**site_record(cloud), "parent_id": parent_id, "delta": np.where(farthest.mask, nearest, farthest)}
 
-    sites = tiles.with_keys(gather(tiles, goals, finish, f"{SITE_COLUMNS}, parent_id bigint, delta double"))
-    return sites.selectExpr(
+    sites = gather(tiles, goals, finish, f"{SITE_COLUMNS}, parent_id bigint, delta double", all_vectors)
+    return tiles.with_keys(sites).selectExpr(
         *tiles.keys, "id", "weight", "features", "tag AS rho", "parent_id", "delta", "nanvl(tag * delta, 0) AS gamma"
     )
 
@@ -108,7 +112,7 @@ def decision_graphs(
     points: DataFrame, cutoffs: Sequence[float], keys: Sequence[str] = (), rules: PeakRules = STANDARD_PEAKS
 ) -> DataFrame:
     """``(keys, cutoff, id, rho, parent_id, delta, gamma)`` for several cutoffs, from one tiling."""
-    return expand_sites(site_graphs(points, cutoffs, keys, rules), points, keys)
+    return expand_sites(site_graphs(points, cutoffs, keys, rules, all_vectors=False), points, keys)
 
 
 def decision_graph(
@@ -184,15 +188,18 @@ def cut_by_thresholds(graph: DataFrame, min_rho: int, min_delta: float) -> DataF
     return inherit_labels(marked, "center_id").drop("hops")
 
 
-def cut_for_each_count(graph: DataFrame, counts: Sequence[int]) -> DataFrame:
+def cut_for_each_count(
+    graph: DataFrame, counts: Sequence[int], enrich: Callable[[DataFrame], DataFrame] = lambda labels: labels
+) -> DataFrame:
     """``(k, id, cluster)`` as ``cut_by_rank`` gives it for each number of clusters in ``counts``.
 
     The chains are followed once, for the largest count. With fewer centres, the cluster of a dropped
-    centre passes to the cluster of that centre's parent.
+    centre passes to the cluster of that centre's parent. ``enrich`` may join further columns to the rows
+    ``(id, cluster)`` before they are repeated for each count.
     """
     labeled = cut_by_rank(graph.selectExpr("id", "parent_id", "gamma"), max(counts))
     centers = labeled.where("is_center").selectExpr("cluster AS child", "parent_id AS id")
-    absorbed_by = dict(labeled.join(centers, "id").select("child", "cluster").collect())
+    absorbed_by = dict(labeled.join(F.broadcast(centers), "id").select("child", "cluster").collect())
 
     def survivor(cluster: int | None, count: int) -> str:
         while cluster is not None and cluster > count:
@@ -203,9 +210,8 @@ def cut_for_each_count(graph: DataFrame, counts: Sequence[int]) -> DataFrame:
         f"struct({count} AS k, {array(survivor(old, count) for old in range(1, max(counts) + 1))} AS renamed)"
         for count in counts
     )
-    return labeled.selectExpr("id", "cluster", f"inline({renamings})").selectExpr(
-        "k", "id", "renamed[cluster - 1] AS cluster"
-    )
+    repeated = enrich(labeled.select("id", "cluster")).selectExpr("*", f"inline({renamings})")
+    return repeated.selectExpr("k", "* EXCEPT (k, cluster, renamed)", "renamed[cluster - 1] AS cluster")
 
 
 def mark_halo(labeled: DataFrame, points: DataFrame, cutoff: float) -> DataFrame:

@@ -4,6 +4,8 @@ The points of a tile become *probes*, which are joined down the directory of box
 matter to them. One shuffle brings each bundle together with its probes, so a point travels once per bundle
 and a tile once per task. A second takes the partial answers back to their home tile. Nothing on the way is
 stored, and every row holds at most one tile's worth of points.
+
+A bundle already has the points of its own tiles, so most searches send it a short *note* in place of their probe.
 """
 
 import math
@@ -18,11 +20,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.functions.sql import aggregate
+from airstrata.functions.sql import aggregate, array
 from airstrata.limits import SLICE_BYTES
 from airstrata.operators.blocks import Record, concatenate, map_blocks, pack, schema_of, take, unpack
 from airstrata.operators.joins import join_lookup, measure_part
 from airstrata.operators.proximity import (
+    NEAREST,
     best_case,
     best_partners,
     corners,
@@ -79,6 +82,8 @@ class Goal(Protocol):
     """
 
     mutual: ClassVar[bool]
+    # Whether every point visits its home bundle, and can do so without the bounds that other bundles give.
+    resident: bool
     # Makes one answer of two, where they can be added up.
     merge: Callable[[Answer, Answer], Answer] | None
 
@@ -102,6 +107,7 @@ class Pairs:
     cutoff: float
 
     mutual: ClassVar[bool] = True
+    resident: ClassVar[bool] = True
     merge: ClassVar[None] = None
 
     def ask(self, cloud: Cloud, top_tag: int) -> Probe:
@@ -130,6 +136,7 @@ class Count:
     counts: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
 
     mutual: ClassVar[bool] = True
+    resident: ClassVar[bool] = True
 
     def ask(self, cloud: Cloud, top_tag: int) -> Probe:
         return Probe.of(cloud)
@@ -229,6 +236,10 @@ class Partner:
 
     mutual: ClassVar[bool] = False
 
+    @property
+    def resident(self) -> bool:
+        return self.sign == NEAREST and self.tolerance == 1
+
     def route(self, probe: Probe, boxes: Boxes, own: np.ndarray) -> Iterator[tuple[int, Probe]]:
         promise = best_case(self.sign, *corners(probe.x), boxes.low, boxes.high)
         offers = []
@@ -244,10 +255,21 @@ class Partner:
         return ((box, take(probe, hopeful[offer <= probe.bound[hopeful]])) for box, hopeful, offer in offers)
 
     def visit(self, probe: Probe, cloud: Cloud) -> Iterator[Answer]:
+        partner = self.choose(probe, cloud)
+        found = partner >= 0
+        yield probe.names[found], cloud.ids[partner[found]], probe.bound[found]
+
+    def choose(self, probe: Probe, cloud: Cloud) -> np.ndarray:
+        """The position of each point's partner in a tile, or -1. The partner's score becomes the point's bound."""
         partner, score = best_partners(probe.x, cloud.x, self.sign, probe.tag, cloud.tag, probe.bound)
         probe.bound[:] = score
-        found = partner >= 0
-        yield probe.names[found], cloud.ids[partner[found]], score[found]
+        return partner
+
+    def recall(self, probe: Probe, cloud: Cloud, partner: np.ndarray) -> Answer:
+        """The bounds and the answer of a ``visit`` whose partners are already chosen."""
+        found = np.flatnonzero(partner >= 0)
+        probe.bound[found] = self.sign * pair_distances(probe.x, cloud.x, found, partner[found])
+        return probe.names[found], cloud.ids[partner[found]], probe.bound[found]
 
     def merge(self, first: Answer, second: Answer) -> Answer:
         names, partner, score = map(np.concatenate, zip(first, second))
@@ -285,7 +307,9 @@ def _meetings(tiles: Tiles, goals: Sequence[Goal]) -> DataFrame:
     """Each bundle's tiles, followed in the same task by the probes that are bound for it."""
     levels, columns = directory(tiles), ["group_key", "home", "node", "goal", "payload"]
     clouds = tiles.table.rows.selectExpr("group_key", "tile", f"tile DIV {tiles.span}", str(_OWN_CLOUD), "cloud")
-    rows = clouds.toDF(*columns).unionByName(_dispatch(tiles, levels, goals))
+    own_bundle, resident = f"home DIV {tiles.span}", f"{array(goal.resident for goal in goals)}[goal]"
+    sent = _dispatch(tiles, levels, goals).where(f"NOT ({resident} AND node <=> {own_bundle})")
+    rows = clouds.toDF(*columns).unionByName(sent.withColumn("node", F.expr(f"coalesce(node, {own_bundle})")))
     sliced, extra = _slice_crowded_bundles(rows, tiles, levels, goals)
     own_task = tiles.task_of(f"if(node < 0, home, node * {tiles.span})")
     added_task = f"{tiles.tasks} + pmod(slice, {max(extra, 1)})"
@@ -298,12 +322,16 @@ def gather(
     goals: Sequence[Count | Partner],
     finish: Callable[[Cloud, list], Iterable[Record]],
     columns: str,
+    all_vectors: bool = True,
 ) -> DataFrame:
     """Search, and call ``finish`` with each tile and the combined answer to every goal.
 
-    The result has ``group_key`` and the DDL ``columns``, which may include ``tile``.
+    The result has ``group_key`` and the DDL ``columns``, which may include ``tile``. Without ``all_vectors``,
+    ``finish`` gets NaN for the coordinates of points of weight 1, which then take no room in the compressed shuffle.
     """
     clouds = tiles.table.rows.selectExpr("group_key", "tile AS home", f"{_OWN_CLOUD} AS goal", "cloud AS payload")
+    if not all_vectors:
+        clouds = map_blocks(clouds, _blank_single_points, clouds.schema)
     returned = clouds.unionByName(search(tiles, goals))
     at_home = returned.repartitionById(tiles.tasks, F.expr(tiles.task_of("home")))
 
@@ -319,10 +347,17 @@ def gather(
     return map_blocks(ordered, combine, schema_of(clouds, ["group_key"], columns))
 
 
+def _blank_single_points(tiles: Iterator[Record]) -> Iterator[Record]:
+    for tile in tiles:
+        cloud = Cloud(*unpack(tile["payload"]))
+        yield {**tile, "payload": pack(cloud._replace(x=np.where(cloud.weight > 1, cloud.x, np.nan)))}
+
+
 def _dispatch(tiles: Tiles, levels: Sequence[Level], goals: Sequence[Goal], every: int = 1) -> DataFrame:
     """The probes of each ``every``-th point, with the bundle that they are bound for as ``node``.
 
-    The few answers found on the way come along under a negative number, which matches no node.
+    The few answers found on the way come along under a negative number, which matches no node. The notes of
+    resident goals have a null ``node``. The probes that they replace are still listed, as a measure of the work.
     """
     top, *lower = levels
     homes = tiles.table.rows.selectExpr("group_key", "tile AS home", "cloud")
@@ -387,12 +422,17 @@ def _forward(message: Record, goal: Goal, probe: Probe, span: int) -> Iterator[R
 def _set_out(goals: Sequence[Goal], span: int, every: int, homes: Iterator[Record]) -> Iterator[Record]:
     for home in homes:
         cloud, entries = Cloud(*unpack(home["cloud"])), read_entries(home["entries"])
-        cloud = take(cloud, np.arange(0, len(cloud.ids), every))
+        cloud, top_tag = take(cloud, np.arange(0, len(cloud.ids), every)), int(entries[1].tag.max())
         for number, goal in enumerate(goals):
-            message, probe = {**home, "goal": number, "entries": entries}, goal.ask(cloud, entries[1].tag.max())
-            if probe.names.size:
-                yield from _reply(message, [] if goal.mutual else goal.visit(probe, cloud))
-                yield from _forward(message, goal, probe, span)
+            message, probe = {**home, "goal": number, "entries": entries}, goal.ask(cloud, top_tag)
+            if not probe.names.size:
+                continue
+            if goal.resident:
+                note = top_tag, None if goal.mutual else goal.choose(probe, cloud)
+                yield {**message, "node": None, "payload": pack(note)}
+            else:
+                yield from _reply(message, goal.visit(probe, cloud))
+            yield from _forward(message, goal, probe, span)
 
 
 def _descend(goals: Sequence[Goal], span: int, messages: Iterator[Record]) -> Iterator[Record]:
@@ -418,6 +458,20 @@ def _visit_bundle(
             yield from ((home, answer) for answer in goal.visit(content, clouds[tile]))
 
 
+def _receive(goal: Goal, message: Record, clouds: dict[int, Cloud], boxes: Boxes) -> Iterator[tuple[int, Answer]]:
+    """``_visit_bundle`` for the probe that a message holds, or that its note stands for."""
+    home, content = message["home"], unpack(message["payload"])
+    if goal.resident and home in clouds:
+        top_tag, partner = content
+        probe = goal.ask(clouds[home], top_tag)
+        known = [] if goal.mutual else [(home, goal.recall(probe, clouds[home], partner))]
+    else:
+        probe, known = Probe(*content), []
+    yield from _visit_bundle(goal, probe, home, clouds, boxes)
+    # The home tile's answer is the longest. Coming last, it is merged only once.
+    yield from known
+
+
 def _arrive(goals: Sequence[Goal], records: Iterator[Record]) -> Iterator[Record]:
     """Let each bundle, whose tiles come first, answer its probes. Answers to the same tile are merged."""
     clouds, boxes = {}, None
@@ -430,14 +484,12 @@ def _arrive(goals: Sequence[Goal], records: Iterator[Record]) -> Iterator[Record
         else:
             goal, held = goals[number], {}
             for message in run:
-                for tile, answer in _visit_bundle(
-                    goal, Probe(*unpack(message["payload"])), message["home"], clouds, boxes
-                ):
+                for tile, answer in _receive(goal, message, clouds, boxes):
                     if goal.merge is None:
                         yield from _reply({**message, "home": tile}, [answer])
                     elif answer[0].size:
                         held[tile] = goal.merge(held[tile], answer) if tile in held else answer
-                if message["home"] in held.keys() - clouds.keys():
+                if message["home"] in held and not (goal.mutual and message["home"] in clouds):
                     yield from _reply(message, [held.pop(message["home"])])
             for tile, answer in held.items():
                 yield from _reply({**message, "home": tile}, [answer])

@@ -180,17 +180,21 @@ def sweep_scatter_bins(
     swept, cluster_counts = _inclusive_range(*cutoffs), _inclusive_range(*counts)
     points = SURVEY_POINTS.read_points(spark, data_dir)
     graphs = peaks.decision_graphs(points, [*swept, cutoff]).drop("rho", "delta")
-    by_cutoff, by_count = side_by_side(
-        spark,
-        lambda: peaks.cut_by_rank(graphs.where(graphs["cutoff"].isin(swept)), clusters, ["cutoff"]),
-        lambda: peaks.cut_for_each_count(graphs.where(graphs["cutoff"] == cutoff), cluster_counts),
-    )
-    labels = by_cutoff.selectExpr("'cutoff' AS sweep", f"{_number_type(swept)}(cutoff) AS setting", "id", "cluster")
-    labels = labels.union(by_count.selectExpr("'clusters'", "k", "id", "cluster"))
     positions = points.selectExpr("id", "features[2] AS x", "features[3] AS y")
     # A point has a label from every run, and labels compress so well that tasks sized by bytes would hold too many.
     tasks = task_count(points, points.count() * (len(swept) + len(cluster_counts)))
-    plotted = labels.repartition(tasks, "id").join(positions.repartition(tasks, "id"), "id")
+
+    def place(labels: DataFrame) -> DataFrame:
+        return labels.repartition(tasks, "id").join(positions.repartition(tasks, "id"), "id")
+
+    by_cutoff, by_count = side_by_side(
+        spark,
+        lambda: place(peaks.cut_by_rank(graphs.where(graphs["cutoff"].isin(swept)), clusters, ["cutoff"])),
+        lambda: peaks.cut_for_each_count(graphs.where(graphs["cutoff"] == cutoff), cluster_counts, place),
+    )
+    dots = ["cluster", "x", "y"]
+    plotted = by_cutoff.selectExpr("'cutoff' AS sweep", f"{_number_type(swept)}(cutoff) AS setting", *dots)
+    plotted = plotted.union(by_count.selectExpr("'clusters'", "k", *dots))
     bins = scatter_bins(
         plotted, ["sweep", "setting", "cluster"], "x", "y", BIN_WIDTHS["temperature"], BIN_WIDTHS["pm1"]
     )

@@ -1,9 +1,15 @@
 """How a neighbour search spreads its probes over tasks."""
 
+import math
+
+import pytest
+
 from airstrata import limits
 from airstrata.operators import neighbors, search
-from airstrata.operators.search import Count
-from tests.tables import fullest_task
+from airstrata.operators.density_peaks import site_graphs
+from airstrata.operators.proximity import NEAREST
+from airstrata.operators.search import Count, Partner, all_points
+from tests.tables import fullest_task, points_frame
 
 
 def lattice_tiles(spark, side):
@@ -27,3 +33,16 @@ def test_many_cutoffs_on_a_table_within_the_limit_make_no_task_larger(spark, set
     monkeypatch.setattr(search, "_SHARED_TASK_BYTES", tiles.table.size, raising=False)
     met = search._meetings(tiles, [Count(cutoff) for cutoff in range(1, 13)])
     assert fullest_task(met, "if(goal < 0, 0, length(payload))") <= 2 * tiles.table.size
+
+
+@pytest.mark.parametrize("goals", [[Count(2), Count(3)], [Partner(NEAREST, all_points)]], ids=["counts", "nearest"])
+def test_a_bundle_is_not_sent_its_own_points_a_second_time(spark, goals):
+    tiles = lattice_tiles(spark, 40)
+    from_itself = search._meetings(tiles, goals).where(f"goal >= 0 AND (node < 0 OR node = home DIV {tiles.span})")
+    assert sum(len(row.payload) for row in from_itself.collect()) < tiles.table.size / 4
+
+
+def test_a_graph_can_leave_behind_all_vectors_but_those_with_copies(spark):
+    points = points_frame(spark, {1: [0.0], 2: [0.0], 3: [1.0]})
+    features = dict(site_graphs(points, [2], all_vectors=False).selectExpr("id", "features[0]").collect())
+    assert features[1] == 0 and math.isnan(features[3])

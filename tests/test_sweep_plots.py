@@ -28,3 +28,21 @@ def test_the_labels_of_all_runs_are_binned_in_tasks_of_bounded_size(spark, set_l
     runs = [("cutoff", 15), *(("clusters", count) for count in range(1, 9))]
     assert_same_rows(bins.groupBy("sweep", "setting").sum("n"), [(*run, len(points)) for run in runs])
     assert fullest_task(plotted[0]) <= 600
+
+
+def test_labels_are_repeated_for_each_count_only_after_their_shuffle(spark, tmp_path, monkeypatch):
+    points = [(point, None, [point, 0, 3, 5]) for point in range(20)]
+    plotted, plot = [], peaks.scatter_bins
+    monkeypatch.setattr(peaks, "scatter_bins", lambda rows, *given: plotted.append(rows) or plot(rows, *given))
+    sweep_scatter_bins(spark, write_table(tmp_path, "survey_points", points), cutoffs=(15, 15, 1))
+    by_count = plotted[0]._jdf.queryExecution().optimizedPlan().children().last().toString()
+    assert by_count.rindex("Generate") < by_count.index("Repartition")
+
+
+def test_rows_that_share_an_id_meet_each_other_and_odd_vectors_are_left_out(spark, tmp_path):
+    vectors = [(1, [0, 0, 3, 5]), (1, [0, 0, 3, 5]), (2, [9, 0, 3, 5]), (3, [18, 0, 3, 5]), (3, [18, 0, 5, 5])]
+    vectors += [(4, None), (5, []), (6, [0, None, 3, 5]), (7, [0, 0, float("nan"), 5]), (8, [0, 0, 3, 1e30])]
+    data = write_table(tmp_path, "survey_points", [(point, None, vector) for point, vector in vectors])
+    bins = sweep_scatter_bins(spark, data, cutoffs=(15, 15, 1), counts=(1, 1, 1), clusters=1)
+    counted = [(1, 0, 5), (2, 0, 2), (1, None, 1)]
+    assert_same_rows(bins, [(*run, 1, *found) for run in [("cutoff", 15), ("clusters", 1)] for found in counted])
