Cluster all folds of a file from one shuffle in density_peaks_stability

Symptom: density_peaks_stability wrote 310 MB and read 360 MB of shuffle for 1.2 million export lines (26 MB of Parquet).
Evidence: Five copies of each reading were shuffled to be clustered (127 MB) and again to meet the label of the full run (72 MB). Four aggregates then wrote 60 MB. Parsing the text accounts for 50 MB written and 100 MB read, and is unchanged.
Fix: density_peaks takes the number of folds, shuffles a small file once and leaves out each fold inside the task, where the full run's labels are at hand. Two aggregates score the reruns. Files too large for one task are still spread out fold by fold.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1684 -> 1434 s, shuffle 3.64 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 537 -> 201 MB; at 6 GB of input CPU 9113 -> 7131 s, shuffle 24.17 -> 5.87 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 1.62 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 906 -> 336 MB; with hot keys, at 1 GB of input CPU 1830 -> 1438 s, shuffle 3.64 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 537 -> 201 MB.

@@ -9,6 +9,7 @@ takes the cluster of the first centre on its parent chain.
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,7 @@ from airstrata.operators.tiles import Cloud, Tiles, tile_record
 from airstrata.storage.checkpoints import checkpoint
 
 _RESULT_COLUMNS = "rho bigint, parent_id bigint, delta double, gamma double, is_center boolean, cluster int"
+_RERUN_COLUMNS = f"{_RESULT_COLUMNS}, fold int, full_is_center boolean, full_cluster int"
 
 
 @dataclass(frozen=True)
@@ -232,21 +234,31 @@ def mark_halo(labeled: DataFrame, points: DataFrame, cutoff: float) -> DataFrame
 
 
 def density_peaks(
-    points: DataFrame, cutoff: float, clusters: int, keys: Sequence[str] = (), rules: PeakRules = STANDARD_PEAKS
+    points: DataFrame,
+    cutoff: float,
+    clusters: int,
+    keys: Sequence[str] = (),
+    rules: PeakRules = STANDARD_PEAKS,
+    folds: int = 0,
 ) -> DataFrame:
     """Cluster each group. Adds ``rho``, ``parent_id``, ``delta``, ``gamma``, ``is_center`` and ``cluster``.
 
     Groups that are counted small are clustered in one shuffle, each inside a task. Larger groups,
     and a table without keys, are tiled. ``points`` is read several times, so store it first if it
     is costly to compute.
+
+    With ``folds``, each group is clustered again with each fold of its points left out; a point's fold is its id
+    modulo ``folds``. The result then holds these reruns, each under the ``fold`` that it leaves out, with every
+    point's ``full_is_center`` and ``full_cluster`` from the run over the whole group.
     """
+    cluster_large = partial(_cluster_folds_apart, folds=folds) if folds else _cluster_tiled
     if not keys:
-        return _cluster_tiled(points, cutoff, clusters, keys, rules)
+        return cluster_large(points, cutoff, clusters, keys, rules)
     sizes = size_groups(points, keys, PEAKS_GROUP_POINTS.of(points))
-    small = _cluster_in_tasks(sizes.in_small_groups(points), cutoff, clusters, keys, rules)
+    small = _cluster_in_tasks(sizes.in_small_groups(points, max(folds, 1)), cutoff, clusters, keys, rules, folds)
     if not sizes.large.count:
         return small
-    return small.unionByName(_cluster_tiled(checkpoint(sizes.in_large_groups(points)), cutoff, clusters, keys, rules))
+    return small.unionByName(cluster_large(checkpoint(sizes.in_large_groups(points)), cutoff, clusters, keys, rules))
 
 
 def _cluster_tiled(points: DataFrame, cutoff: float, clusters: int, keys: Sequence[str], rules: PeakRules) -> DataFrame:
@@ -254,21 +266,48 @@ def _cluster_tiled(points: DataFrame, cutoff: float, clusters: int, keys: Sequen
     return join_on(points, labeled.drop("center_id", "hops"), [*keys, "id"])
 
 
+def _cluster_folds_apart(
+    points: DataFrame, cutoff: float, clusters: int, keys: Sequence[str], rules: PeakRules, folds: int
+) -> DataFrame:
+    """The reruns of groups that are too large for one task, each as a group of its own."""
+    # The fold numbered ``folds`` leaves nothing out, so the full run shares the work of the reruns.
+    runs = points.selectExpr("*", f"explode(sequence(0, {folds})) AS fold").where(f"pmod(id, {folds}) != fold")
+    labeled = density_peaks(runs, cutoff, clusters, [*keys, "fold"], rules)
+    same_point = f"OVER (PARTITION BY {', '.join([*keys, 'id'])})"
+    full = [f"max(if(fold = {folds}, {name}, NULL)) {same_point} AS full_{name}" for name in ("is_center", "cluster")]
+    return labeled.selectExpr("*", *full).where(f"fold < {folds}")
+
+
 def _cluster_in_tasks(
-    points: DataFrame, cutoff: float, clusters: int, keys: Sequence[str], rules: PeakRules
+    points: DataFrame, cutoff: float, clusters: int, keys: Sequence[str], rules: PeakRules, folds: int
 ) -> DataFrame:
     cutoff, clusters = check_cutoff(cutoff), _check_clusters(clusters)
-    added = to_arrow_schema(StructType.fromDDL(_RESULT_COLUMNS))
+    columns = _RERUN_COLUMNS if folds else _RESULT_COLUMNS
+    added = to_arrow_schema(StructType.fromDDL(columns))
 
-    def cluster_group(group: pa.Table) -> pa.Table:
-        group = group.sort_by("id")
-        ids, x = group["id"].to_numpy(), coordinates(group["features"])
+    def cluster(rows: pa.Table) -> Record:
+        ids, x = rows["id"].to_numpy(), coordinates(rows["features"])
         with np.errstate(all="ignore"):
             rho = count_within(x, x, cutoff) - 1 + rules.count_self
-            result = _cluster_block(ids, x, rho, clusters, rules.farthest_delta)
-        return pa.table([*group.columns, *to_batch(result, added).columns], [*group.column_names, *added.names])
-
-    return points.groupBy(*keys).applyInArrow(cluster_group, schema_of(points, points.columns, _RESULT_COLUMNS))
+            return _cluster_block(ids, x, rho, clusters, rules.farthest_delta)
+
+    def with_result(rows: pa.Table, result: Record) -> list[pa.RecordBatch]:
+        names = [*rows.column_names, *added.names]
+        return pa.table([*rows.columns, *to_batch(result, added).columns], names).to_batches()
+
+    def cluster_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group = pa.Table.from_batches(batches).sort_by("id")
+        full = cluster(group)
+        if not folds:
+            yield from with_result(group, full)
+        for fold in range(folds):
+            kept = np.flatnonzero(group["id"].to_numpy() % folds != fold)
+            if kept.size:
+                rerun = group.take(kept)
+                in_full = {"full_is_center": full["is_center"][kept], "full_cluster": full["cluster"][kept]}
+                yield from with_result(rerun, {**cluster(rerun), "fold": fold, **in_full})
+
+    return points.groupBy(*keys).applyInArrow(cluster_group, schema_of(points, points.columns, columns))
 
 
 def _cluster_block(

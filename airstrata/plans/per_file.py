@@ -290,34 +290,24 @@ def density_peaks_stability(
     if folds < 2:
         raise ValueError(f"at least two folds are needed, not {folds}")
     points, keys = exports.valid_rows(_parse(spark, source).rows), ["file_id", "fold"]
-    # The fold numbered ``folds`` leaves nothing out, so the full run shares the work of the reruns.
-    runs = points.selectExpr("file_id", "id", "season", "features", f"explode(sequence(0, {folds})) AS fold")
-    labeled = density_peaks(runs.where(f"id % {folds} != fold"), cutoff, clusters, keys)
-    full = f"max(if(fold = {folds}, struct(cluster, is_center), NULL)) OVER (PARTITION BY file_id, id) AS full"
-    cells = aggregate(
-        labeled.selectExpr("*", full).where(f"fold < {folds}"),
-        [*keys, "cluster", "full.cluster AS full_cluster", "season"],
-        "count(1) AS n",
-        "count_if(is_center AND full.is_center) AS centers",
-    )
+    reruns = density_peaks(points.select("file_id", "id", "season", "features"), cutoff, clusters, _FILE, folds=folds)
     against = unpivot([f"{name == 'season'} AS by_season", f"{name} AS truth"] for name in ("full_cluster", "season"))
     paired = aggregate(
-        cells.selectExpr("*", against),
+        reruns.selectExpr("*", against),
         [*keys, "by_season", "cluster", "truth"],
-        "sum(n) AS n",
-        "sum(centers) AS centers",
+        "count(1) AS n",
+        "count_if(is_center AND full_is_center) AS centers",
     )
     gathered = aggregate(
-        paired, [*keys, "by_season"], "collect_list(struct(cluster, truth, n)) AS cells", "sum(centers) AS centers"
-    )
-    return aggregate(
-        with_ari(gathered),
+        paired,
         keys,
-        "max(points) AS points",
-        "int(max(centers)) AS same_centers",
-        f"max({rows_where('cell.cluster IS NULL')}) AS unassigned",
-        "max(ari) FILTER (WHERE NOT by_season) AS ari",
-        "max(ari) FILTER (WHERE by_season) AS season_ari",
+        "collect_list(struct(cluster, truth, n)) FILTER (WHERE by_season) AS cells",
+        "collect_list(struct(cluster, truth, n)) FILTER (WHERE NOT by_season) AS full_cells",
+        "int(sum(centers) FILTER (WHERE NOT by_season)) AS same_centers",
+    )
+    against_full = with_ari(gathered).selectExpr(*keys, "same_centers", "ari AS season_ari", "full_cells AS cells")
+    return with_ari(against_full).selectExpr(
+        *keys, "points", "same_centers", f"{rows_where('cell.cluster IS NULL')} AS unassigned", "ari", "season_ari"
     )
 
 

@@ -121,3 +121,15 @@ def test_more_cutoffs_make_more_tasks_and_not_larger_ones(spark, set_limits):
     set_limits({limits.TASK_ROWS: 100})
     graphs = peaks.site_graphs(points_frame(spark, on_a_line(*range(200))), [2, 3, 4, 5, 6])
     assert fullest_task(graphs) <= 150
+
+
+def test_each_rerun_equals_a_separate_run_and_knows_the_labels_of_the_full_one(spark):
+    groups = {None: brute_force.awkward_points(seed=12, count=60), "lone": {3: [1.0, 2.0, 3.0]}}
+    expected = []
+    for name, points in groups.items():
+        full = brute_force.density_peaks(points, 5, 4)
+        for fold in range(3):
+            rerun = brute_force.density_peaks({at: points[at] for at in points if at % 3 != fold}, 5, 4)
+            expected += [(name, fold, point, *result, *full[point][-2:]) for point, result in rerun.items()]
+    reruns = peaks.density_peaks(grouped_frame(spark, groups), 5, 4, ["name"], folds=3)
+    assert_same_rows(reruns.select("name", "fold", *RESULT, "full_is_center", "full_cluster"), expected)

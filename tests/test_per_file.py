@@ -3,8 +3,15 @@
 import pyarrow.parquet as pq
 
 from airstrata import limits
-from airstrata.plans.per_file import kmeans_job
-from tests.tables import export_line_rows, write_table
+from airstrata.plans.per_file import density_peaks_stability, kmeans_job
+from airstrata.plans.per_file_sql import FOLD_STABILITY
+from tests.tables import assert_matches_sql, export_line_rows, write_table
+from tests.test_plans import final_plan
+
+
+def export_of(readings):
+    rows = (f"2023-{at % 12 + 1}-1T0:0:0;{at * 7 % 41};{at * at % 53};100000;9;9;9" for at in range(readings))
+    return ["time;temperature;humidity;pressure;pm1;pm25;pm10", *rows]
 
 
 def test_listings_and_plots_are_made_in_tasks_sized_by_their_rows(spark, set_limits, tmp_path):
@@ -15,3 +22,22 @@ def test_listings_and_plots_are_made_in_tasks_sized_by_their_rows(spark, set_lim
     assert kmeans_job(spark, data, tmp_path / "out", metrics=["euclidean", "cosine"]).count() == 800
     for table in ("listing", "plots/by_cluster", "plots/by_season"):
         assert max(pq.read_metadata(part).num_rows for part in (tmp_path / "out" / table).glob("*.parquet")) <= 300
+
+
+def test_all_folds_of_a_file_share_one_shuffle_of_its_points(spark, tmp_path):
+    data = write_table(tmp_path, "export_lines", export_line_rows({1: export_of(30), 2: export_of(12)}))
+    scoring, clustering = final_plan(density_peaks_stability(spark, data)).split("FlatMapGroupsInArrow")
+    assert clustering.count("Exchange") == 1 and "Generate" not in clustering
+    assert scoring.count("Exchange") <= 2 and "Window" not in scoring
+
+
+def test_stability_of_long_short_repetitive_and_broken_files(spark, set_limits, tmp_path):
+    set_limits({limits.PEAKS_GROUP_POINTS: 25})
+    header, reading = export_of(1)
+    files = {1: export_of(30), 2: export_of(20), 3: [header, reading], 4: [header], 5: [header, *[reading] * 7]}
+    files[6] = [header, reading, "", "n/a", ";;;;;;", f"{reading};9", reading]
+    lines = [*export_line_rows(files), (2, 10_000, None), (None, 0, header), (None, 50, reading)]
+    stability = density_peaks_stability(spark, write_table(tmp_path, "export_lines", lines))
+    (tmp_path / "named").mkdir()
+    named = write_table(tmp_path / "named", "export_lines", export_line_rows(files))
+    assert_matches_sql(stability, named, FOLD_STABILITY)
