@@ -90,7 +90,7 @@ def count_neighbors(
     def finish(cloud: Cloud, results: list) -> Iterator[Record]:
         yield {**site_record(cloud), "neighbors": results[0]}
 
-    sites = tiles.with_keys(gather(tiles, [goal], finish, f"{SITE_COLUMNS}, neighbors bigint"))
+    sites = tiles.with_keys(gather(tiles, [goal], finish, f"{SITE_COLUMNS}, neighbors bigint", all_vectors=False))
     return expand_sites(sites, points, [*keys, "tag"]).drop("tag")
 
 

@@ -109,10 +109,14 @@ class KeyedTable:
         return self._snapshots.read(snapshot).unionByName(self._changes.read(changes))
 
     def winners(self, rows: DataFrame) -> DataFrame:
-        """The row of greatest version for each key. Repeats of a key are merged before the shuffle."""
-        values = [name for name in rows.columns if name not in self.keys]
-        latest = aggregate(rows, self.keys, f"max_by({struct(values)}, {struct(self.version)}) AS winner")
-        return latest.selectExpr(*self.keys, "winner.*")
+        """The row of greatest version for each key. Repeats of a key are merged before the shuffle.
+
+        The first version column is aggregated apart, so that reading only it and the keys shuffles nothing else.
+        """
+        lead, values = self.version[0], [name for name in rows.columns if name not in self.keys]
+        winner = f"max_by({struct(name for name in values if name != lead)}, {struct(self.version)})"
+        latest = aggregate(rows, self.keys, f"max({lead}) AS {lead}", f"{winner} AS winner")
+        return latest.selectExpr(*self.keys, *(name if name == lead else f"winner.{name}" for name in values))
 
     def _live_batches(self) -> tuple[list[int], list[int]]:
         snapshot = self._snapshots.batches()[-1:]

@@ -45,19 +45,25 @@ def keep_local_density(
     def absorb(number: int, batch: DataFrame) -> None:
         if number < table.next_batch():
             return
-        placed = SURVEY_POINTS.to_points(batch).selectExpr("id", "features", *unpack_vector("features", _MAP_AXES))
-        new = measure(placed.selectExpr("*", *_square(cutoff)).selectExpr(*placed.columns, _REGION))
+        new = measure(_on_map(SURVEY_POINTS.to_points(batch).select("id", "features"), cutoff))
         if not new.count:
             return
-        old = table.winners(_in_squares_around(new.rows, table.versions(), cutoff))
-        both = checkpoint(old.unionByName(new.rows, allowMissingColumns=True))
+        # A point's place on the map follows from its features, so it is left behind until the point is stored.
+        old = table.winners(_in_squares_around(new.rows, table.versions(), cutoff).select("id", "features", "rho"))
+        both = checkpoint(old.unionByName(new.rows.select("id", "features"), allowMissingColumns=True))
         gained = count_neighbors(both, cutoff, tag="rho IS NULL", counts=np.logical_or)
-        changed = both.join(gained, "id").where("rho IS NULL OR neighbors > 0")
+        changed = _on_map(both.join(gained, "id").where("rho IS NULL OR neighbors > 0"), cutoff)
         table.upsert(number, changed.selectExpr(*new.rows.columns, "coalesce(rho, 0) + neighbors AS rho"))
 
     return for_each_batch(feed, folder, absorb, interval)
 
 
+def _on_map(points: DataFrame, cutoff: float) -> DataFrame:
+    """Add each point's map coordinates and ``region``."""
+    placed = points.selectExpr("*", *unpack_vector("features", _MAP_AXES))
+    return placed.selectExpr("*", *_square(cutoff)).selectExpr(*placed.columns, _REGION)
+
+
 def _square(cutoff: float, shifts: tuple[float, float] = (0, 0)) -> list[str]:
     return [
         f"{bin_of(f'({axis} + {double(shift)})', _CUTOFFS_PER_SQUARE * cutoff)} AS {axis}_square"

@@ -16,6 +16,7 @@ from airstrata.streaming import density, exports, readings
 from airstrata.streaming.feeds import export_feed, table_feed
 from tests import brute_force
 from tests.tables import arrow_table, assert_same_rows, frame
+from tests.test_plans import final_plan
 
 JANUARY, JULY = datetime(2023, 1, 5, 12), datetime(2023, 7, 5, 12)
 
@@ -128,6 +129,24 @@ def test_arriving_points_raise_the_density_of_earlier_ones(feed):
     assert (output / "densities" / "changes" / "batch=2").read_table().count() < len(points)
 
 
+def test_resent_and_odd_points_are_stored_with_their_place_on_the_map(feed):
+    here, near, far = [-1.0, 2.0, 0.0, 0.0], [3.0, 4.0, 0.0, 0.0], [5000.0, -1.0, 0.0, 0.0]
+    first = [(1, None, here), (1, None, here), (2, None, near), (7, None, None), (8, None, [])]
+    last = [(2, None, near), (3, None, far), (9, None, [0.0, None, 0.0, float("nan")])]
+    output = feed.replay(density.keep_local_density, table="survey_points", deliveries=[first, [], last])
+    expected = [(1, here, -1.0, 2.0, "r_-1_0", 3), (2, near, 3.0, 4.0, "r_0_0", 4), (3, far, 5000.0, -1.0, "r_1_-1", 0)]
+    assert_same_rows(density.densities(output).read(), expected)
+
+
+def test_densities_are_read_without_their_vectors(spark, feed):
+    table = density.densities(feed.output)
+    for batch, rho in enumerate([2, None, 5, 3]):
+        table.upsert(batch, frame(spark, [(point, [0.0] * 4, 0.0, 0.0, "r", rho) for point in (1, None)], table.schema))
+    current = table.read().select("id", "rho")
+    assert "features" not in final_plan(current)
+    assert_same_rows(current, [(1, 5), (None, 5)])
+
+
 def test_a_local_batch_opens_no_file_of_a_distant_region(spark, feed):
     def deliver(name, *easts):
         rows = [(int(east), None, [east, 0.0, 0.0, 0.0]) for east in easts]
